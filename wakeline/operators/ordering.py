@@ -129,20 +129,23 @@ def with_counts_around(
     )
 
 
-def with_upcoming(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], min_seconds: int, max_seconds: int
+def with_sliding(
+    rows: DataFrame, keys: Sequence[str], time: str, aggregates: Mapping[str, tuple[Column, int, int]]
 ) -> DataFrame:
-    """Add the struct ``upcoming``: the ``columns`` of the key's earliest row so many seconds later, ends included.
+    """Add aggregates over the key's rows in a range of seconds around each row, ends included.
 
-    The first of ``columns`` is a timestamp that is unique within a key.
+    Each value of ``aggregates`` is an aggregate expression and its range, such as ``(F.avg("sog"), -300, 0)``.
+    Rows near the edge of a slice are lent to the slices that need them.
     """
-    second = F.unix_seconds(columns[0])
-    ahead = Window.partitionBy("_slice", *keys).orderBy(second).rangeBetween(min_seconds, max_seconds)
+    second = F.unix_seconds(time)
+    offsets = [0, *(offset for _, *span in aggregates.values() for offset in span)]
+    timeline = Window.partitionBy("_slice", *keys).orderBy("_second")
     return (
-        rows.withColumn("_slice", cells_between(second - max_seconds, second, SLICE_SECONDS))
-        .withColumn("upcoming", F.first(F.struct(*columns)).over(ahead))
-        .where(F.col("_slice") == time_slice(columns[0]))
-        .drop("_slice")
+        rows.select("*", second.alias("_second"))
+        .withColumn("_slice", cells_between(second - max(offsets), second - min(offsets), SLICE_SECONDS))
+        .withColumns({name: value.over(timeline.rangeBetween(*span)) for name, (value, *span) in aggregates.items()})
+        .where(F.col("_slice") == time_slice(time))
+        .drop("_slice", "_second")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import elapsed_seconds
 from wakeline.functions.predicates import is_believable_step, is_moving, is_valid_position
-from wakeline.functions.text import non_empty, tidy_name
+from wakeline.functions.text import UNDEFINED_TYPE, non_empty, tidy_name, tidy_type
 from wakeline.operators.cleaning import deduplicate, with_steps
 from wakeline.operators.ordering import collapse_runs
 from wakeline.settings import MAX_DELAY_SECONDS, TrackRules
@@ -48,6 +48,13 @@ def vessel_register(static_reports: DataFrame) -> DataFrame:
     return plain_register(merge_entries(register_entries(static_reports)))
 
 
+def declared_types(reports: DataFrame) -> DataFrame:
+    """The ``declared_type`` that each vessel reports most often, leaving out those that mostly say "undefined"."""
+    tallies = reports.groupBy("mmsi", tidy_type("ship_type").alias("declared_type")).count().dropna()
+    commonest = F.min_by("declared_type", F.struct(-F.col("count"), "declared_type"))
+    return tallies.groupBy("mmsi").agg(commonest.alias("declared_type")).where(F.col("declared_type") != UNDEFINED_TYPE)
+
+
 def name_history(reports: DataFrame) -> DataFrame:
     """The periods in which each id used one name, ignoring case and padding. Many periods betray a shared id."""
     names = (

@@ -10,6 +10,7 @@ from wakeline.functions.predicates import in_circle, in_period, is_valid_positio
 from wakeline.functions.text import summary_text, support_text
 from wakeline.operators.cleaning import clean_tracks, moving_tracks, valid_reports
 from wakeline.operators.encounters import find_encounters, rank_closest
+from wakeline.operators.maps import draw_maps, encounter_marks
 from wakeline.operators.shapes import area_circles, join_circles
 from wakeline.operators.support import first_supported, supported_encounters
 from wakeline.operators.trajectories import trajectory_windows
@@ -53,7 +54,7 @@ class EncounterSearch:
     def trajectory(self) -> DataFrame:
         """Both vessels' tracks around the selected encounter."""
         seconds = self.settings.trajectory_seconds
-        return trajectory_windows(self.selected, self.tracks, "event_id", "event_timestamp", seconds)
+        return materialize(trajectory_windows(self.selected, self.tracks, "event_id", "event_timestamp", seconds))
 
     def stage_counts(self) -> DataFrame:
         """Rows left after each of the ``STAGES``, and distinct vessels where that is telling.
@@ -75,6 +76,10 @@ class EncounterSearch:
         moving = _stage_rows(self.tracks, moving=(F.count("*"), F.count_distinct("mmsi")))
         return filters.union(moving).union(_stage_rows(self.candidates, candidates=(F.count("*"), None)))
 
+    def summary(self) -> DataFrame:
+        """The selected encounter and its support counts as ``text``."""
+        return self.selected.select(F.concat_ws("\n", summary_text(), support_text()).alias("text"))
+
     def export_candidates(self, output_dir: str) -> None:
         """Write the ranked candidates to ``candidates`` in ``output_dir``."""
         export_single_csv(self.candidates, f"{output_dir}/candidates", ["event_id"])
@@ -84,11 +89,13 @@ class EncounterSearch:
         export_single_csv(self.trajectory, f"{output_dir}/trajectory", ["mmsi", "report_time"])
 
     def export(self, output_dir: str) -> None:
-        """Write ``stage_counts``, ``candidates``, ``trajectory`` and ``summary``, replacing those of earlier runs."""
+        """Write ``stage_counts``, ``candidates``, ``trajectory``, ``summary`` and ``map``, replacing earlier ones."""
         export_single_csv(self.stage_counts(), f"{output_dir}/stage_counts", ["stage_no"])
         self.export_candidates(output_dir)
         self.export_trajectory(output_dir)
-        export_text(self.selected.select(F.concat_ws("\n", summary_text(), support_text())), f"{output_dir}/summary")
+        export_text(self.summary(), f"{output_dir}/summary", "summary.txt")
+        drawn = draw_maps(self.trajectory, encounter_marks(self.selected), "event_id")
+        export_text(drawn.select("svg"), f"{output_dir}/map", "encounter.svg")
 
 
 def _stage_rows(rows: DataFrame, **stages: tuple[Column, Column | None]) -> DataFrame:

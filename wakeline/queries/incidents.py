@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import utc_text
 from wakeline.operators import cleaning, incidents, trajectories
 from wakeline.operators.encounters import participants
 from wakeline.operators.graphs import trace_contacts
+from wakeline.operators.maps import draw_maps
 from wakeline.operators.proximity import close_pairs
 from wakeline.queries.inputs import feed_points, position_reports, study_tracks
 from wakeline.sources.exports import export_grouped_csv
@@ -51,6 +53,18 @@ def track_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.map_frames(_windows(spark, data_dir), "incident_id")
 
 
+def incident_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drawn map of each incident's tracks, with the place that the caller gave."""
+    marks = _notices(spark, data_dir).select(
+        "incident_id",
+        F.format_string("Incident %d | %s UTC", "incident_id", utc_text("incident_time")).alias("title"),
+        F.lit("as notified").alias("tag"),
+        "latitude",
+        "longitude",
+    )
+    return draw_maps(materialize(_windows(spark, data_dir)), marks, "incident_id")
+
+
 def incident_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the position data shows the encounter that each notice describes."""
     return incidents.match_incidents(_notices(spark, data_dir), cleaning.clean_tracks(position_reports(spark, data_dir)))

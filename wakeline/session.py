@@ -8,6 +8,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression dominates the time to build a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A search compiles more classes than the default cache holds, and live jobs need them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wakeline.sources.files import FileSystem
+
 # Standard CSV: doubled quotes, UTC times, and text kept exactly as it is.
 CSV_OPTIONS = {
     "header": "true",
@@ -25,6 +27,9 @@ def export_grouped_csv(rows: DataFrame, folder: str, group: str, order: Sequence
     ordered.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")
 
 
-def export_text(lines: DataFrame, folder: str) -> None:
-    """Write a short single-column result as one text file."""
+def export_text(lines: DataFrame, folder: str, name: str) -> None:
+    """Write a short single-column result as the one file ``name`` in ``folder``."""
     lines.repartition(1).write.mode("overwrite").text(folder)
+    files = FileSystem(lines.sparkSession, folder)
+    (part,) = (written for written in files.names_in(folder) if written.startswith("part-"))
+    files.move(f"{folder}/{part}", f"{folder}/{name}")
