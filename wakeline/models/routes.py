@@ -27,8 +27,9 @@ def passages(tracks: DataFrame, origin: Circle = Circle(), rules: TrackRules = T
 def cluster_routes(runs: DataFrame, clusters: int = 12) -> DataFrame:
     """Add to :func:`passages` the ``cluster_id`` of the nearest of at most ``clusters`` k-means centres."""
     runs = materialize(runs)
-    if runs.isEmpty():
-        return runs.withColumn("cluster_id", F.lit(None).cast("int"))
+    centres = min(clusters, runs.select(*ENDS).distinct().count())
+    if centres < 2:
+        return runs.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=list(ENDS), outputCol="features").transform(runs)
-    model = KMeans(k=clusters, predictionCol="cluster_id", seed=_SEED, tol=0.1).fit(vectors)
+    model = KMeans(k=centres, predictionCol="cluster_id", seed=_SEED, tol=0.1).fit(vectors)
     return model.transform(vectors).drop("features")

@@ -4,7 +4,8 @@ The method splits a section of track at its farthest point, and the two halves a
 Spark makes the first splits of a long run with aggregations, and tasks finish the sections once they are small.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from wakeline.sources.scratch import materialize
 
 SECTION_ROWS = 200_000
 
-_SECTION = ("mmsi", "section")
+# A section is named by the epoch second of its first point.
+_SECTION = ("section", "mmsi")
 
 
 def simplify_tracks(
@@ -33,8 +35,18 @@ def simplify_tracks(
     """
     position = to_plane_km(origin) * 1000
     tolerance = round(tolerance_meters * 1e6)
-    runs = with_run_start(tracks.select(*REPORT_KEY), ["mmsi"], "report_time", rules.max_gap_seconds)
-    points = materialize(runs.withColumns({"section": F.col("run_start"), "x": position.x, "y": position.y}))
+    points = materialize(
+        with_run_start(tracks.select(*REPORT_KEY), ["mmsi"], "report_time", rules.max_gap_seconds).select(
+            "mmsi",
+            F.unix_seconds("report_time").alias("second"),
+            F.unix_seconds("run_start").alias("run"),
+            F.unix_seconds("run_start").alias("section"),
+            "latitude",
+            "longitude",
+            position.x.alias("x"),
+            position.y.alias("y"),
+        )
+    )
 
     short = []
     while not (chords := _chords_of_long_sections(points)).isEmpty():
@@ -42,16 +54,23 @@ def simplify_tracks(
         short.append(lookup_join(points, chords, _SECTION, "left_anti"))
         points = materialize(_split(points, chords, tolerance))
 
-    sections = reduce(DataFrame.unionByName, short, points)
-    kept = sections.groupBy(*_SECTION).applyInArrow(lambda section: _thin(section, tolerance), sections.schema)
     # A split point ends one section and starts the next; it is reported as the end.
-    is_repeat = (F.col("report_time") == F.col("section")) & (F.col("section") != F.col("run_start"))
-    return kept.where(~is_repeat).select("mmsi", "report_time", "run_start", "latitude", "longitude")
+    is_repeat = (F.col("second") == F.col("section")) & (F.col("section") != F.col("run"))
+    return (
+        reduce(DataFrame.unionByName, short, points)
+        .repartition(*_SECTION)
+        .sortWithinPartitions(*_SECTION, "second")
+        .mapInArrow(partial(_thin_sections, tolerance=tolerance), points.schema)
+        .where(~is_repeat)
+        .withColumns({"report_time": F.timestamp_seconds("second"), "run_start": F.timestamp_seconds("run")})
+        .select("mmsi", "report_time", "run_start", "latitude", "longitude")
+    )
 
 
 def _chords_of_long_sections(points: DataFrame) -> DataFrame:
-    ends = (pick(axis, "report_time").alias(f"{end}_{axis}") for end, pick in (("start", F.min_by), ("end", F.max_by)) for axis in "xy")
-    chords = points.groupBy(*_SECTION).agg(F.count("*").alias("size"), F.max("report_time").alias("end_time"), *ends)
+    starts = (F.min_by(axis, "second").alias(f"start_{axis}") for axis in "xy")
+    ends = (F.max_by(axis, "second").alias(f"end_{axis}") for axis in "xy")
+    chords = points.groupBy(*_SECTION).agg(F.count("*").alias("size"), F.max("second").alias("last"), *starts, *ends)
     return chords.where(F.col("size") > SECTION_ROWS)
 
 
@@ -63,36 +82,56 @@ def _split(points: DataFrame, chords: DataFrame, tolerance: int) -> DataFrame:
     distance = micrometers((offset - chord * along).length())
     farthest = materialize(
         lookup_join(points, chords, _SECTION)
-        .groupBy(*_SECTION, "end_time")
-        .agg(F.min(F.when(distance > tolerance, F.struct(-distance, "report_time")))["report_time"].alias("split"))
+        .groupBy(*_SECTION, "last")
+        .agg(F.min(F.when(distance > tolerance, F.struct(-distance, "second")))["second"].alias("split"))
     )
 
-    time, section, split = F.col("report_time"), F.col("section"), F.col("split")
+    second, section, split = F.col("second"), F.col("section"), F.col("split")
     belongs_to = (
-        F.when(time == split, F.array(section, split))
-        .when(time > split, F.array(split))
-        .when((time < split) | (time == section) | (time == F.col("end_time")), F.array(section))
+        F.when(second == split, F.array(section, split))
+        .when(second > split, F.array(split))
+        .when((second < split) | (second == section) | (second == F.col("last")), F.array(section))
     )
     return lookup_join(points, farthest, _SECTION).withColumn("section", F.explode(belongs_to)).select(*points.columns)
 
 
-def _thin(section: pa.Table, tolerance: int) -> pa.Table:
-    section = section.sort_by("report_time")
-    x, y = section["x"].to_numpy(), section["y"].to_numpy()
-    kept, pending = {0, len(x) - 1}, [(0, len(x) - 1)]
-    while pending:
-        first, last = pending.pop()
-        if last - first < 2:
-            continue
+def _thin_sections(batches: Iterator[pa.RecordBatch], tolerance: int) -> Iterator[pa.RecordBatch]:
+    """Thin sorted sections as they stream by, holding back only the one that may continue in the next batch."""
+    held = []
+    for batch in batches:
+        starts = np.flatnonzero(_opens_section(batch))
+        if starts.size:
+            yield _thin(pa.concat_batches([*held, batch.slice(0, starts[-1])]), tolerance)
+            held, batch = [], batch.slice(starts[-1])
+        held.append(batch)
+    if held:
+        yield _thin(pa.concat_batches(held), tolerance)
+
+
+def _opens_section(points: pa.RecordBatch) -> np.ndarray:
+    return points["second"].to_numpy() == points["section"].to_numpy()
+
+
+def _thin(sections: pa.RecordBatch, tolerance: int) -> pa.RecordBatch:
+    """The kept points of whole sections. Each pass splits every span between two kept points at once."""
+    x, y = sections["x"].to_numpy(), sections["y"].to_numpy()
+    kept = _opens_section(sections)
+    kept |= np.roll(kept, -1)
+    undecided = np.flatnonzero(~kept)
+    while undecided.size:
+        anchors = np.flatnonzero(kept)
+        span = np.searchsorted(anchors, undecided)
+        first, last = anchors[span - 1], anchors[span]
         chord_x, chord_y = x[last] - x[first], y[last] - y[first]
-        off_x, off_y = x[first + 1 : last] - x[first], y[first + 1 : last] - y[first]
-        if squared_chord := chord_x * chord_x + chord_y * chord_y:
-            along = ((off_x * chord_x + off_y * chord_y) / squared_chord).clip(0.0, 1.0)
-            off_x, off_y = off_x - chord_x * along, off_y - chord_y * along
-        distances = np.floor(np.sqrt(off_x * off_x + off_y * off_y) * 1e6 + 0.5)
-        farthest = int(distances.argmax())
-        if distances[farthest] > tolerance:
-            split = first + 1 + farthest
-            kept.add(split)
-            pending += [(first, split), (split, last)]
-    return section.take(sorted(kept))
+        off_x, off_y = x[undecided] - x[first], y[undecided] - y[first]
+        squared_chord = np.maximum(chord_x * chord_x + chord_y * chord_y, np.finfo(float).tiny)
+        along = ((off_x * chord_x + off_y * chord_y) / squared_chord).clip(0.0, 1.0)
+        distance = np.floor(np.sqrt((off_x - chord_x * along) ** 2 + (off_y - chord_y * along) ** 2) * 1e6 + 0.5)
+
+        peak = np.zeros(anchors.size)
+        np.maximum.at(peak, span, distance)
+        is_split = peak[span] > tolerance
+        farthest = np.flatnonzero(is_split & (distance == peak[span]))
+        kept[undecided[farthest[np.unique(span[farthest], return_index=True)[1]]]] = True
+        undecided = undecided[is_split & ~kept[undecided]]
+    return sections.filter(kept)
