@@ -41,3 +41,11 @@ def fleet_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("fleet")
     write_fleet(folder)
     return str(folder)
+
+
+@pytest.fixture
+def scattered_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles in separate tasks, as on a cluster, so that no task sees all the rows."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.builders import CENTRE, at, moved, offset, report
+from wakeline.operators.vessels import HULL_SIZES
 
 WEST_PORT, EAST_PORT = moved(CENTRE, 5000, -4000), moved(CENTRE, 5000, 4000)
 DATE_LINE, POLE = (-31.0, 179.9999), (89.9985, 20.0)
 DAY = 86_400
 MIDNIGHT = offset(datetime(2021, 12, 17, tzinfo=UTC))
 PERIOD_START = offset(datetime(2021, 12, 1, tzinfo=UTC))
+UNSET_CLOCK = datetime(1970, 1, 1, tzinfo=UTC)
 
 NAMES = ["ALPHA", "alpha@@", " Straße ", 'BRAVO, "II"', "<ØRN & CO>", "", None]
 STATUSES = ["Under way using engine"] * 12 + ["MOORED", "Unmoored", "Undefined", None]
@@ -87,7 +89,8 @@ def _gathering(chance: random.Random, start: int, place: tuple[float, float], ve
         second = start
         for _ in range(45):
             second += chance.choice([10, 20, 30, 47, 60, 61] * 6 + [600, 601, 1801])
-            rows.append(_heard(chance, mmsi, second, moved(place, chance.uniform(-120, 120), chance.uniform(-120, 120))))
+            nearby = moved(place, chance.uniform(-120, 120), chance.uniform(-120, 120))
+            rows.append(_heard(chance, mmsi, second, nearby))
     return rows
 
 
@@ -98,7 +101,8 @@ def _ferry(chance: random.Random, mmsi: int) -> list[dict]:
         trip, phase = divmod(step, 40)
         share = max(phase - 15, 0) / 25
         east = 8000 * (1 - share if trip % 2 else share)
-        place = moved(WEST_PORT, 4000 * min(share, 1 - share) + chance.uniform(-150, 150), east + chance.uniform(-90, 90))
+        north = 4000 * min(share, 1 - share)
+        place = moved(WEST_PORT, north + chance.uniform(-150, 150), east + chance.uniform(-90, 90))
         speed = chance.choice([12.0 if share else 0.1] * 9 + [None])
         rows.append(_heard(chance, mmsi, MIDNIGHT - 5000 + 400 * (mmsi - 30) + step * 70, place, sog=speed))
     return rows
@@ -116,7 +120,7 @@ def _spoiled(chance: random.Random, clean: list[dict]) -> list[dict]:
             {"report_time": row["report_time"] + timedelta(seconds=3), "latitude": row["latitude"] - 0.2},
             {"mmsi": 900 + number, "sog": 4.0},
             {chance.choice(["mmsi", "report_time", "latitude", "longitude"]): None},
-            chance.choice([{"latitude": 91.0}, {"latitude": 0.0, "longitude": 0.0}, {"report_time": datetime(1970, 1, 1, tzinfo=UTC)}]),
+            chance.choice([{"latitude": 91.0}, {"latitude": 0.0, "longitude": 0.0}, {"report_time": UNSET_CLOCK}]),
         ]
         rows.append(row | faults[number % len(faults)])
     chance.shuffle(rows)
@@ -165,7 +169,8 @@ def _corrections(chance: random.Random, reports: list[dict]) -> list[dict]:
     rows = []
     for correction_id in chance.sample(range(1000), 200):
         target = {name: value for name, value in chance.choice(targets).items() if name != "received_at"}
-        change = chance.choice([{"vessel_name": "AMENDED"}, {"sog": None}, {"longitude": (target["longitude"] or 0) - 1e-4}])
+        shifted = (target["longitude"] or 0) - 1e-4
+        change = chance.choice([{"vessel_name": "AMENDED"}, {"sog": None}, {"longitude": shifted}])
         kind = chance.choice(["upsert", "upsert", "upsert", "delete", "delete", "DELETE"])
         issued = at(chance.choice([-DAY, 5 * DAY, 6 * DAY]))
         rows.append({"correction_id": correction_id, "issued_at": issued, "change_type": kind} | target | change)
@@ -180,7 +185,7 @@ def _declarations(chance: random.Random) -> list[dict]:
             "vessel_name": chance.choice(NAMES),
             "call_sign": chance.choice(["Q1", "q2", "", None]),
             "ship_type": chance.choice(TYPES),
-            **{f"to_{edge}_m": chance.choice([3, 8, 20, 45, 70, 0, 0, -1, None]) for edge in ("bow", "stern", "port", "starboard")},
+            **{size: chance.choice([3, 8, 20, 45, 70, 0, 0, -1, None]) for size in HULL_SIZES},
             "draught_m": chance.choice([4.5, 7.0, None]),
             "destination": chance.choice(["EAST", "WEST", None]),
         }

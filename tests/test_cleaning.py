@@ -1,12 +1,15 @@
 import math
 from datetime import UTC, datetime
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import CENTRE, feed, frame, moved, offset, report, tuples
 from tests.comparison import assert_same_rows
 from wakeline.functions.predicates import is_moving
 from wakeline.operators import cleaning
+from wakeline.schemas import ATTRIBUTES
 from wakeline.settings import Circle, TrackRules
 from wakeline.sources.tables import read_table
 
@@ -70,11 +73,14 @@ def test_what_counts_as_moving(spark):
 
 def test_a_step_starts_at_the_previous_report_inside_the_area(spark):
     reports = [report(1, 0), report(1, 60, (0.0, 0.0)), report(1, 5 * 86_400, moved(CENTRE, 100))]
-    assert tuples(cleaning.clean_tracks(feed(spark, reports)), "report_time", "prev_timestamp") == [(0, None), (432_000, 0)]
+    tracks = cleaning.clean_tracks(feed(spark, reports))
+    assert tuples(tracks, "report_time", "prev_timestamp") == [(0, None), (432_000, 0)]
 
 
-def test_thinning_a_flood_changes_no_track_point(spark, fleet_dir, monkeypatch):
-    reports = read_table(spark, fleet_dir, "position_reports")
-    unthinned = cleaning.track_points(reports)
-    monkeypatch.setattr(cleaning, "FLOODED_SLICE_ROWS", 0)
-    assert_same_rows(cleaning.track_points(reports.union(reports).repartition(5)), unthinned)
+@pytest.mark.parametrize("clean", [cleaning.track_points, partial(cleaning.report_steps, attributes=ATTRIBUTES)])
+def test_floods_are_cleaned_like_any_other_reports(spark, fleet_dir, monkeypatch, scattered_tasks, clean):
+    stuck_clock = [report(1, 0, moved(CENTRE, meters % 97, meters)) for meters in range(400)]
+    reports = read_table(spark, fleet_dir, "position_reports").union(feed(spark, stuck_clock + [report(2, 0)] * 400))
+    as_ordinary = clean(reports)
+    monkeypatch.setattr(cleaning, "FLOODED_SLICE_ROWS", 300)
+    assert_same_rows(clean(reports), as_ordinary)

@@ -53,8 +53,8 @@ def test_days_and_texts_are_utc_also_before_the_epoch(spark):
 def test_timestamps_parse_only_in_the_exact_day_first_form(spark):
     # Made-up corruptions of a receiver's time stamp.
     junk = ["1/12/2021 10:25:03", "31/11/2021 08:00:00", "16/12/2021 24:00:00", "16/12/2021 10:25:60", "16/12/2021"]
-    junk += [" 16/12/2021 10:25:03", "16/12/2021 10:25:03 UTC", "16/12/2021 10:25:03\n", "01/01/0000 00:00:00", "", None]
-    junk += ["29/02/2021 00:00:00", "00/12/2021 00:00:00", "12/25/2021 10:15:00", "16/12/2021 10:60:00"]
+    junk += [" 16/12/2021 10:25:03", "16/12/2021 10:25:03 UTC", "16/12/2021 10:25:03\n", "01/01/0000 00:00:00"]
+    junk += ["29/02/2021 00:00:00", "00/12/2021 00:00:00", "12/25/2021 10:15:00", "16/12/2021 10:60:00", "", None]
     expected = {"16/12/2021 10:25:03": T0, "29/02/2020 23:59:59": datetime(2020, 2, 29, 23, 59, 59, tzinfo=UTC)}
     expected |= dict.fromkeys(junk)
     assert parsed(spark, parsing.parse_timestamp, list(expected)) == expected
@@ -94,8 +94,8 @@ def test_fixed_point_rounds_halves_up_and_has_no_negative_zero(spark):
 
 def test_texts_of_an_encounter(spark):
     values = {"mmsi_a": 111, "vessel_name_a": " Alpha 100%", "mmsi_b": 222, "vessel_name_b": "", "event_timestamp": T0}
-    values |= {"event_latitude": 55.5, "event_longitude": -14.3569534, "distance_meters": 0.194, "time_delta_seconds": 4}
-    values |= {"points_a": 9, "points_before_a": 5, "points_after_a": 3}
+    values |= {"event_latitude": 55.5, "event_longitude": -14.3569534, "distance_meters": 0.194}
+    values |= {"time_delta_seconds": 4, "points_a": 9, "points_before_a": 5, "points_after_a": 3}
     values |= {"points_b": 1100, "points_before_b": 600, "points_after_b": 500}
     encounter = spark.range(1).withColumns({name: F.lit(value) for name, value in values.items()})
     summary, tag, caption, support = encounter.select(

@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from tests.builders import at, frame, tuples
 from wakeline.operators import graphs
 
@@ -9,14 +7,6 @@ CONTACTS = "mmsi_a bigint, mmsi_b bigint, event_timestamp timestamp"
 ORIGINS = "mmsi bigint, reached_at timestamp"
 
 
-@pytest.fixture
-def scattered_tasks(spark):
-    """Keep small shuffles in separate tasks, as on a cluster, so that no task sees a whole graph."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark, scattered_tasks):
     chain = random.Random(1).sample(range(-500, 500), 1000)
     edges = [*zip(chain, chain[1:]), *((5000, spoke) for spoke in range(1000, 1400))]
@@ -30,9 +20,11 @@ def test_no_edges_give_no_components(spark):
 
 
 def test_contact_needs_a_strictly_earlier_arrival(spark):
-    contacts = frame(spark, CONTACTS, [(1, 2, at(0)), (1, 3, at(5)), (3, 4, at(5)), (5, 3, at(6)), (5, 6, at(2)), (1, 7, at(9))])
+    meetings = [(1, 2, 0), (1, 3, 5), (3, 4, 5), (5, 3, 6), (5, 6, 2), (1, 7, 9)]
+    contacts = frame(spark, CONTACTS, [(a, b, at(second)) for a, b, second in meetings])
     origins = frame(spark, ORIGINS, [(1, at(0)), (5, at(50)), (7, at(9)), (8, at(1)), (None, at(0)), (9, None)])
-    assert tuples(graphs.trace_contacts(contacts, origins)) == [(1, 0, True), (3, 5, False), (5, 6, False), (7, 9, True), (8, 1, True)]
+    traced = graphs.trace_contacts(contacts, origins)
+    assert tuples(traced) == [(1, 0, True), (3, 5, False), (5, 6, False), (7, 9, True), (8, 1, True)]
 
 
 def test_tracing_across_tasks_equals_one_sweep_through_time(spark, scattered_tasks):

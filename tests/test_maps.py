@@ -16,7 +16,8 @@ def drawn_lines(svg):
 
 def test_a_map_is_true_to_scale_with_north_up(spark):
     corner = [report(1, 0, moved(CENTRE, 1000)), report(1, 60), report(1, 120, moved(CENTRE, 0, 500))]
-    marks = frame(spark, "event bigint, title string, tag string, latitude double, longitude double", [(1, "a\0<b>", "c", None, None)])
+    schema = "event bigint, title string, tag string, latitude double, longitude double"
+    marks = frame(spark, schema, [(1, "a\0<b>", "c", None, None)])
     ((_, svg),) = tuples(draw_maps(feed(spark, corner).withColumn("event", F.lit(1)), marks, "event"))
     ((north, middle, east),) = drawn_lines(svg)
     assert (north[0], east[1]) == middle
@@ -25,7 +26,7 @@ def test_a_map_is_true_to_scale_with_north_up(spark):
 
 def test_incident_maps_draw_every_point_of_every_track_on_the_canvas(spark, fleet_dir):
     expected = defaultdict(list)
-    for incident_id, _, points in tuples(incidents.track_polylines(spark, fleet_dir), "incident_id", "mmsi", "point_count"):
+    for incident_id, _, points in tuples(incidents.track_polylines(spark, fleet_dir).drop("points")):
         expected[incident_id].append(points)
     maps = {incident_id: drawn_lines(svg) for incident_id, svg in tuples(incidents.incident_maps(spark, fleet_dir))}
     assert {incident_id: list(map(len, lines)) for incident_id, lines in maps.items()} == expected

@@ -32,7 +32,7 @@ def test_ship_types_are_learned_from_movement(spark, data_root):
 
 def test_no_vessel_is_predicted_from_its_own_label(spark):
     fleet = passage(1, (0, 0), (9, 0), ship_type=" Tug") + passage(2, (0, 0), (0, 30), ship_type="CARGO", sog=15.0)
-    fleet += [report(3, 0, ship_type="Undefined", sog=None), report(3, 9, ship_type="undefined"), report(3, 20, ship_type="Tug")]
+    fleet += [report(3, second, ship_type=kind) for second, kind in enumerate(["Undefined", "undefined", "Tug"])]
     *labelled, unlabelled = tuples(predict_ship_types(feed(spark, fleet)))
     assert labelled == [(1, "tug", "cargo"), (2, "cargo", "tug")]
     assert unlabelled in [(3, None, "tug"), (3, None, "cargo")]
@@ -40,7 +40,8 @@ def test_no_vessel_is_predicted_from_its_own_label(spark):
 
 def test_a_single_label_serves_every_vessel_but_its_own(spark):
     fleet = [report(5, 0, ship_type="Tug"), *(report(mmsi, 0, ship_type="") for mmsi in range(4))]
-    assert tuples(predict_ship_types(feed(spark, fleet))) == [*((mmsi, None, "tug") for mmsi in range(4)), (5, "tug", None)]
+    expected = [*((mmsi, None, "tug") for mmsi in range(4)), (5, "tug", None)]
+    assert tuples(predict_ship_types(feed(spark, fleet))) == expected
 
 
 def test_verdicts_are_learned_from_earlier_notices(spark, data_root):
@@ -50,10 +51,11 @@ def test_verdicts_are_learned_from_earlier_notices(spark, data_root):
 
 
 def test_later_verdicts_never_influence_predictions(spark, fleet_dir):
-    notices, points, cutoff = read_table(spark, fleet_dir, "incident_notices"), feed_points(spark, fleet_dir, "sog"), at(200_000)
+    notices, points = read_table(spark, fleet_dir, "incident_notices"), feed_points(spark, fleet_dir, "sog")
+    cutoff = at(200_000)
     is_earlier = F.col("filed_at") < F.lit(cutoff)
     altered = notices.withColumn("verdict", F.when(is_earlier, F.col("verdict")).otherwise("artifact"))
-    first, second = (tuples(predict_verdicts(rows, points, cutoff), "incident_id", "predicted_verdict") for rows in (notices, altered))
+    first, second = (tuples(predict_verdicts(rows, points, cutoff).drop("verdict")) for rows in (notices, altered))
     assert first == second and len(first) == notices.where(~is_earlier).count()
     assert {verdict for _, verdict in first} <= set(VERDICTS)
 
@@ -71,7 +73,8 @@ def test_the_forecast_learns_that_a_fleet_overstates_its_speed(spark):
     fleet += [report(3, 50_000, cog=360.0), report(3, 50_600), report(3, 51_201)]
     forecasts = forecast.forecast_positions(clean_tracks(feed(spark, fleet)), at(40_000))
     assert forecast.forecast_error(forecasts).first().median_miss_meters < 1
-    assert tuples(forecasts.where("mmsi = 3"), "target_time", "predicted_latitude", "predicted_longitude") == [(50_600, *CENTRE)]
+    without_course = forecasts.where("mmsi = 3")
+    assert tuples(without_course, "target_time", "predicted_latitude", "predicted_longitude") == [(50_600, *CENTRE)]
 
 
 def test_route_clusters_explain_most_of_the_spread(spark, data_root):

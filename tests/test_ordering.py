@@ -41,7 +41,7 @@ def test_previous_row_crosses_slices_and_silences(spark):
     assert tuples(flat) == in_order(expected)
 
 
-def test_ordinals_run_through_the_whole_key(spark):
+def test_ordinals_run_through_the_whole_key(spark, scattered_tasks):
     rows = timeline(2)
     expected = [(*row, place) for track in tracks(rows) for place, row in enumerate(track)]
     assert tuples(ordering.with_ordinal(table(spark, rows), ["key"], ["time"])) == expected
@@ -64,7 +64,8 @@ def test_asof_join_takes_the_greatest_of_the_latest_facts(spark):
 def test_counts_around_events(spark, seconds):
     rows = timeline(5)
     events = sorted(timeline(6) + rows[::3] + [(99, 0, 0)])
-    counted = ordering.with_counts_around(table(spark, events), table(spark, rows), {"key": "key"}, "time", "time", seconds)
+    tables = table(spark, events), table(spark, rows)
+    counted = ordering.with_counts_around(*tables, {"key": "key"}, "time", "time", seconds)
 
     def counts(key, second):
         leads = [row[1] - second for row in rows if row[0] == key and abs(row[1] - second) <= seconds]
@@ -76,7 +77,8 @@ def test_counts_around_events(spark, seconds):
 def test_sliding_aggregates_look_back_and_ahead(spark):
     rows = timeline(7)
     spans = {"behind": (-1800, 0), "ahead": (600, 3600)}
-    slid = ordering.with_sliding(table(spark, rows), ["key"], "time", {name: (F.sum("value"), *span) for name, span in spans.items()})
+    sums = {name: (F.sum("value"), *span) for name, span in spans.items()}
+    slid = ordering.with_sliding(table(spark, rows), ["key"], "time", sums)
 
     def total(key, second, low, high):
         return sum(row[2] for row in rows if row[0] == key and low <= row[1] - second <= high) or None
@@ -99,13 +101,14 @@ def test_runs_are_stitched_across_slices(spark, max_gap, by_value):
         rows = [(key, second, None if value == 3 else value) for key, second, value in timeline(8)]
     else:
         rows = timeline(9, steps=(0, 0, 1, 300, 600, 601, 3600, 40_000))
-    runs = ordering.collapse_runs(table(spark, rows), ["key"], "time", max_gap, {"rows": (F.sum, 1)}, ["value"] * by_value)
+    same = ["value"] if by_value else []
+    runs = ordering.collapse_runs(table(spark, rows), ["key"], "time", max_gap, {"rows": (F.sum, 1)}, same)
 
     expected = []
     for track in tracks(rows):
         parts = plain_runs(track, max_gap, by_value)
         following = [part[0][1] for part in parts[1:]] + [None]
-        expected += [(*part[0][:2], part[-1][1], len(part), after) for part, after in zip(parts, following, strict=True)]
+        expected += [(*part[0][:2], part[-1][1], len(part), after) for part, after in zip(parts, following)]
     assert tuples(runs, "key", "start_time", "end_time", "rows", "next_start_time") == expected
 
 

@@ -53,7 +53,13 @@ def test_the_shortlist_needs_no_full_sort(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [encounters.threshold_sweep, incidents.incident_nearby_vessels, nearness.hull_clearance, traffic.port_calls, traffic.zone_visits],
+    [
+        encounters.threshold_sweep,
+        incidents.incident_nearby_vessels,
+        nearness.hull_clearance,
+        traffic.port_calls,
+        traffic.zone_visits,
+    ],
 )
 def test_no_plan_compares_everything_with_everything_or_leaves_the_jvm(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", plan_of(query))

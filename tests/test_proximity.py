@@ -47,7 +47,8 @@ def test_the_grid_finds_exactly_the_pairs_that_comparing_everything_finds(spark,
 
 
 def test_thresholds_include_their_ends_and_no_vessel_meets_itself(spark):
-    reports = [report(5, 0), report(5, -1), report(2, 60, (55.225899, 14.245)), report(3, -62), report(4, -1, (55.2241, 14.245))]
+    just_inside, just_outside = (55.225899, 14.245), (55.2241, 14.245)
+    reports = [report(5, 0), report(5, -1), report(2, 60, just_inside), report(3, -62), report(4, -1, just_outside)]
     pairs = close_pairs(fixes(spark, reports))
     assert tuples(pairs, *ENCOUNTER_KEY, "event_timestamp", "time_delta_seconds") == [(2, 5, 60, 0, 0, 60)]
 
@@ -83,14 +84,16 @@ def test_a_fast_pass_between_reports_is_interpolated(spark):
 def test_only_converging_vessels_are_predicted_to_pass(spark):
     knots = 5 * 3600 / 1852
     reports = [report(1, 0, sog=knots, cog=0.0), report(2, 0, moved(CENTRE, 1400, 30), sog=knots, cog=180.0)]
-    reports += [report(3, 0, moved(CENTRE, 0, -90), sog=knots, cog=0.0), report(4, 0, moved(CENTRE, -50), sog=knots, cog=180.0)]
-    predicted = approaches.predicted_approaches(feed(spark, reports))
-    assert tuples(predicted) == [(1, 2, 57, pytest.approx(823, abs=1), pytest.approx(82.2, abs=0.1), pytest.approx(30, abs=0.1))]
+    abreast = report(3, 0, moved(CENTRE, 0, -90), sog=knots, cog=0.0)
+    receding = report(4, 0, moved(CENTRE, -50), sog=knots, cog=180.0)
+    predicted = approaches.predicted_approaches(feed(spark, [*reports, abreast, receding]))
+    assert tuples(predicted) == [pytest.approx((1, 2, 57, 822.7, 82.2, 30.0), abs=0.1)]
 
 
 def test_hull_clearance_side_by_side_crossed_contained_and_unknown(spark):
     sizes = "mmsi bigint, to_bow_m int, to_stern_m int, to_port_m int, to_starboard_m int"
-    register = frame(spark, sizes, [(1, 80, 20, 5, 15), (2, 50, 50, 4, 2), (3, 50, 50, 2, 2), (4, 1, 1, 1, 1), (6, 9, 9, 2, 2)])
+    hulls_known = [(1, 80, 20, 5, 15), (2, 50, 50, 4, 2), (3, 50, 50, 2, 2), (4, 1, 1, 1, 1), (6, 9, 9, 2, 2)]
+    register = frame(spark, sizes, hulls_known)
     reports = [
         report(1, 0, heading=0.0, cog=90.0),
         report(2, 0, moved(CENTRE, 0, 49.94), heading=511.0, cog=0.0),

@@ -1,4 +1,4 @@
-"""Every query that SQL can state must agree with it: on the sample tables, and on an untidy fleet with cramped limits."""
+"""Queries must agree with their SQL: on the sample tables, and on an untidy fleet with cramped size limits."""
 
 import importlib
 import importlib.util

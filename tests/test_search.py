@@ -41,9 +41,10 @@ def test_artifacts_can_fill_the_shortlist_unless_validation_comes_first(spark):
 
 
 def test_support_at_its_boundaries(spark):
-    offsets = {1: (-600, -1, 0, 1, 600), 2: (-601, -1, 0, 1, 600), 3: (-2, -1, 1, 2), 4: (-3, -2, -1, 0, 1), 5: (), 9: STEPS}
+    offsets = {1: (-600, -1, 0, 1, 600), 2: (-601, -1, 0, 1, 600), 3: (-2, -1, 1, 2), 4: (-3, -2, -1, 0, 1), 9: STEPS}
     tracks = feed(spark, [report(mmsi, second) for mmsi, seconds in offsets.items() for second in seconds])
-    encounters = frame(spark, "mmsi_a bigint, mmsi_b bigint, event_timestamp timestamp", [(mmsi, 9, at(0)) for mmsi in range(1, 6)])
+    meetings = [(mmsi, 9, at(0)) for mmsi in range(1, 6)]
+    encounters = frame(spark, "mmsi_a bigint, mmsi_b bigint, event_timestamp timestamp", meetings)
     assert tuples(with_support(encounters, tracks), "mmsi_a", *SUPPORT_COLUMNS[:3], "supported") == [
         (1, 5, 2, 2, True),
         (2, 4, 1, 2, False),
@@ -64,21 +65,29 @@ def test_stage_counts_exist_for_empty_input(spark):
 
 
 def test_the_search_command_writes_every_output_and_a_rerun_replaces_them(spark, tmp_path, capsys):
-    lines = ["# Timestamp,MMSI,Latitude,Longitude,SOG,Name", "16/12/2021 10:00:00,abc,55.2,14.2,1,", "16/12/2021 10:00:00,7,0,0,1,"]
-    for row in CROSSING:
-        name = (row["vessel_name"] or "").replace('"', '""')
-        lines.append(f'{row["report_time"]:%d/%m/%Y %H:%M:%S},{row["mmsi"]},{row["latitude"]},{row["longitude"]},2,"{name}"')
     source, output = tmp_path / "in" / "deep", tmp_path / "out"
     source.mkdir(parents=True)
-    (source / "day.csv").write_text("\n".join(lines))
+    with (source / "day.csv").open("w", newline="") as file:
+        lines = csv.writer(file)
+        lines.writerow(["# Timestamp", "MMSI", "Latitude", "Longitude", "SOG", "Name"])
+        for row in [*CROSSING, report(None, 0), report(7, 0, (0.0, 0.0))]:
+            values = (row[name] for name in ("mmsi", "latitude", "longitude", "sog", "vessel_name"))
+            lines.writerow([f"{row['report_time']:%d/%m/%Y %H:%M:%S}", *values])
 
     cli.main(["search", str(source.parent), str(output)])
 
     counts = [(row["stage"], row["row_count"], row["vessel_count"]) for row in only_csv(output / "stage_counts")]
-    assert counts == [("in_period", "17", "5"), ("valid", "16", ""), ("in_area", "15", "3"), ("moving", "15", "3"), ("candidates", "7", "")]
+    assert counts == [
+        ("in_period", "17", "5"),
+        ("valid", "16", ""),
+        ("in_area", "15", "3"),
+        ("moving", "15", "3"),
+        ("candidates", "7", ""),
+    ]
     candidates = only_csv(output / "candidates")
     assert [row["event_id"] for row in candidates] == list("1234567")
-    assert (candidates[1]["event_timestamp"], candidates[1]["vessel_name_a"]) == ("2021-12-16T10:25:03.000Z", ' A, "ONE" <&>')
+    assert candidates[1]["event_timestamp"] == "2021-12-16T10:25:03.000Z"
+    assert candidates[1]["vessel_name_a"] == ' A, "ONE" <&>'
     trajectory = [(row["mmsi"], row["report_time"]) for row in only_csv(output / "trajectory")]
     assert trajectory == sorted(trajectory) and len(trajectory) == 14
     summary = (output / "summary" / "summary.txt").read_text()

@@ -55,7 +55,8 @@ def plain_split(fixes):
             able = [
                 (-last[1], number)
                 for number, last in lasts.items()
-                if fix[1] - last[1] <= 1800 and meters_between(fix[2:], last[2:]) <= 100 + TOP_SPEED * (fix[1] - last[1])
+                if fix[1] - last[1] <= 1800
+                and meters_between(fix[2:], last[2:]) <= 100 + TOP_SPEED * (fix[1] - last[1])
             ]
             number = min(able)[1] if able else len(lasts) + 1
             lasts[number] = fix
@@ -165,5 +166,6 @@ def test_the_feed_queries_on_the_untidy_fleet(spark, fleet_dir):
 
 def test_the_track_queries_on_the_untidy_fleet(spark, fleet_dir):
     fixes = tuples(queries.clean_tracks(spark, fleet_dir), *REPORT_KEY)
-    np.testing.assert_allclose(tuples(queries.track_smoothing(spark, fleet_dir)), plain_kalman(fixes), rtol=0, atol=1e-7)
+    smoothed = tuples(queries.track_smoothing(spark, fleet_dir))
+    np.testing.assert_allclose(smoothed, plain_kalman(fixes), rtol=0, atol=1e-7)
     assert tuples(queries.track_simplification(spark, fleet_dir)) == plain_simplification(fixes)

@@ -32,7 +32,7 @@ def test_a_layout_prefers_the_marked_time_header_and_the_first_of_equal_ones():
 def test_each_file_is_read_by_its_own_header_and_bad_files_are_reported(spark, tmp_path, caplog):
     root = tmp_path / "drop {1}"
     contents = {
-        "top.csv": '# Timestamp,MMSI,Latitude,Longitude,Name\nt, 1 ,2,3,"a, ""b"""\n\n# t,4,,"",x,surplus\nt,5',
+        "top.csv": '# Timestamp,MMSI,Latitude,Longitude,Name\nt, 1 ,2,3,"""a"", \\""b"""\n\n# t,4,,"",x,surplus\nt,5',
         "one/two/windows.csv": "\N{BYTE ORDER MARK}Longitude,Latitude,MMSI,Timestamp\r\n3,2,6,t\r\n",
         "one/no id.csv": "Timestamp,Latitude,Longitude\nt,2,3",
         "empty.csv": "",
@@ -42,10 +42,11 @@ def test_each_file_is_read_by_its_own_header_and_bad_files_are_reported(spark, t
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(text.encode())
 
-    assert tuples(CsvArchive(spark, str(root)).read(), "file_path", "timestamp_raw", "mmsi", "longitude", "vessel_name") == [
+    lines = CsvArchive(spark, str(root)).read()
+    assert tuples(lines, "file_path", "timestamp_raw", "mmsi", "longitude", "vessel_name") == [
         ("one/two/windows.csv", "t", "6", "3", None),
         ("top.csv", "# t", "4", None, "x"),
-        ("top.csv", "t", " 1 ", "3", 'a, "b"'),
+        ("top.csv", "t", " 1 ", "3", '"a", \\"b"'),
         ("top.csv", "t", "5", None, None),
     ]
     assert "Rejected one/no id.csv: its header lacks mmsi" in caplog.text
@@ -71,7 +72,8 @@ def test_unpacking_refuses_paths_that_leave_the_folder(spark):
 def test_a_grouped_export_keeps_each_group_together_and_sorted(spark, tmp_path):
     rows = spark.range(600, numPartitions=5).select((F.col("id") % 7).alias("event"), (-F.col("id")).alias("time"))
     export_grouped_csv(rows, str(tmp_path / "out"), "event", ["time"])
-    written = [row for part in (tmp_path / "out").glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    parts = (tmp_path / "out").glob("*.csv")
+    written = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     groups = [[int(row["time"]) for row in group] for _, group in groupby(written, key=lambda row: row["event"])]
     assert len(written) == 600 and len(groups) == 7
     assert all(times == sorted(times) for times in groups)

@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.fleet import MIDNIGHT
 from wakeline import cli
 from wakeline.operators.vessels import vessel_register
+from wakeline.plans.census import VesselCensus
 from wakeline.plans.encounter_store import EncounterStore
 from wakeline.plans.loading import IncrementalLoader, land_archive, load_positions
 from wakeline.plans.positions import PositionStore
@@ -18,7 +19,7 @@ from wakeline.plans.register import VesselRegister
 from wakeline.plans.search import EncounterSearch
 from wakeline.queries.inputs import archive_folder
 from wakeline.schemas import REPORT_COLUMNS, REPORT_SCHEMA
-from wakeline.sources.archive import CsvArchive
+from wakeline.sources.archive import CsvArchive, replay_files
 from wakeline.sources.tables import read_table
 
 EVE, MORNING = date(2021, 12, 16), date(2021, 12, 17)
@@ -36,7 +37,10 @@ def files_under(folder: Path) -> dict[Path, int]:
 def corrections(spark, *changes):
     """Corrections from tuples of id, issue second, kind and report."""
     schema = f"correction_id bigint, issued_at timestamp, change_type string, {REPORT_SCHEMA.toDDL()}"
-    rows = [{"correction_id": number, "issued_at": at(issued), "change_type": kind} | row for number, issued, kind, row in changes]
+    rows = [
+        {"correction_id": number, "issued_at": at(issued), "change_type": kind} | row
+        for number, issued, kind, row in changes
+    ]
     return frame(spark, schema, rows)
 
 
@@ -49,10 +53,13 @@ def test_landing_twice_accounts_for_every_line_once(spark, archive, tmp_path):
     assert (tmp_path / "landed" / "section=reports" / f"report_date={EVE}").is_dir()
 
 
-def test_a_load_that_stops_before_its_ledger_entry_neither_loses_nor_doubles_rows(spark, archive, tmp_path, monkeypatch):
-    loader = IncrementalLoader(spark, str(tmp_path))
-    assert loader.run(archive, max_files=1) == 1
+def test_a_load_stopped_before_its_ledger_entry_loses_and_doubles_nothing(spark, fleet_dir, tmp_path, monkeypatch):
+    archive, loader = str(tmp_path / "inbox"), IncrementalLoader(spark, str(tmp_path))
+    deliveries = replay_files(read_table(spark, fleet_dir, "archive_lines"), archive)
+    next(deliveries)
+    assert loader.run(archive) == 3
     first_load = loader.reports().count()
+    next(deliveries)
 
     write_parquet = DataFrameWriter.parquet
 
@@ -66,7 +73,7 @@ def test_a_load_that_stops_before_its_ledger_entry_neither_loses_nor_doubles_row
         loader.run(archive)
     assert loader.reports().count() == first_load
 
-    assert loader.run(archive, files_per_load=3) == 5
+    assert loader.run(archive, files_per_load=2) == 3
     assert_same_rows(loader.reports().select(*REPORT_COLUMNS), load_positions(spark, archive))
 
     before = files_under(tmp_path)
@@ -77,7 +84,12 @@ def test_a_load_that_stops_before_its_ledger_entry_neither_loses_nor_doubles_row
 def test_an_older_correction_arriving_late_never_undoes_a_newer_one(spark, tmp_path):
     store = PositionStore(spark, str(tmp_path))
     store.create(feed(spark, [report(1, 0), report(2, 0), report(3, 0), report(3, 0)]))
-    newer = corrections(spark, (1, 9, "delete", report(1, 0)), (8, 5, "upsert", report(2, 0, sog=None)), (2, 9, "delete", report(4, 0)))
+    newer = corrections(
+        spark,
+        (1, 9, "delete", report(1, 0)),
+        (8, 5, "upsert", report(2, 0, sog=None)),
+        (2, 9, "delete", report(4, 0)),
+    )
     older = corrections(
         spark,
         (9, 1, "upsert", report(1, 0)),
@@ -102,6 +114,14 @@ def test_the_register_ignores_how_declarations_are_batched(spark, fleet_dir, tmp
     assert_same_rows(register.read(), vessel_register(declarations))
 
 
+def test_adding_reports_to_the_census_again_changes_no_count(spark, fleet_dir, tmp_path):
+    command = ["census", f"{fleet_dir}/position_reports.parquet", f"{fleet_dir}/watch_areas.parquet", str(tmp_path)]
+    cli.main(command)
+    once = tuples(VesselCensus(spark, str(tmp_path)).estimates())
+    cli.main(command)
+    assert tuples(VesselCensus(spark, str(tmp_path)).estimates()) == once != []
+
+
 def midnight_scene():
     """A pair across midnight, and a third vessel that arrives by a jump from a report made an hour before."""
     place, far_away = moved(CENTRE, 90_000), moved(CENTRE, -90_000)
@@ -131,7 +151,7 @@ def test_withdrawing_a_report_revives_the_next_days_encounter(spark, tmp_path):
     withdrawals.write.parquet(corrections_dir)
 
     cli.main(["store-positions", reports_dir, store_dir])
-    cli.main(["backfill", reports_dir, store_dir, str(EVE), str(MORNING)])
+    cli.main(["backfill", store_dir, str(EVE), str(MORNING)])
     cli.main(["correct", corrections_dir, store_dir])
 
     store = EncounterStore(spark, store_dir)

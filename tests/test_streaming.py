@@ -9,7 +9,7 @@ from wakeline import cli
 from wakeline.queries import live
 from wakeline.queries.inputs_sql import IS_VALID, REPORT
 from wakeline.queries.live_sql import ON_TIME_REPORTS
-from wakeline.schemas import REPORT_KEY
+from wakeline.schemas import REPORT_KEY, SUPPORT_COLUMNS
 from wakeline.sources.stored import SnapshotTable
 from wakeline.streaming.encounters import EncounterEpisodes, ValidatedEncounters
 from wakeline.streaming.feed import Feed
@@ -27,27 +27,23 @@ class Receiver:
 
     def deliver(self, job, *reports):
         feed(self.feed.spark, reports).coalesce(1).write.parquet(self.feed.folder, "append")
-        job.catch_up()
+        job.catch_up(state_partitions=2)
 
     def finish(self, job):
         self.feed.close()
-        job.catch_up()
+        job.catch_up(state_partitions=2)
 
 
 @pytest.fixture
 def receiver(spark, tmp_path):
-    """State is kept per shuffle partition, so a handful of reports runs much faster on two of them."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield Receiver(spark, tmp_path)
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return Receiver(spark, tmp_path)
 
 
 def test_lateness_depends_on_the_row_and_not_on_the_batch(receiver):
     job = DistinctPositions(receiver.feed, receiver.output_dir)
     receiver.deliver(job, report(1, 0), report(2, 600), report(3, 9000, received_at=at(600)))
-    just_in_time = {"received_at": at(600)}
-    receiver.deliver(job, report(1, 0, **just_in_time), report(4, 0, **just_in_time), report(5, -1, **just_in_time), report(6, None, **just_in_time))
+    stragglers = [(1, 0), (4, 0), (5, -1), (6, None)]
+    receiver.deliver(job, *(report(mmsi, second, received_at=at(600)) for mmsi, second in stragglers))
     receiver.finish(job)
     assert tuples(job.result(), "mmsi") == [(1,), (2,), (4,)]
     assert tuples(job.set_aside(), "mmsi") == [(3,), (5,), (6,)]
@@ -97,13 +93,14 @@ def test_a_pair_arriving_out_of_order_joins_two_episodes(receiver):
 
 def test_an_encounter_is_judged_only_when_its_window_is_complete(receiver):
     def both(*seconds):
-        return [report(mmsi, second, moved(CENTRE, side * 2 * second)) for second in seconds for mmsi, side in ((1, 1), (2, -1))]
+        northbound = [report(1, second, moved(CENTRE, 2 * second)) for second in seconds]
+        return northbound + [report(2, second, moved(CENTRE, -2 * second)) for second in seconds]
 
     job = ValidatedEncounters(receiver.feed, receiver.output_dir)
     receiver.deliver(job, *both(-600, -300, 0, 200, 400), report(9, 1100))
     assert job.result().isEmpty()
     receiver.deliver(job, *(row | {"received_at": at(1200)} for row in both(600)), report(9, 2000))
-    assert tuples(job.result(), "event_rank", "event_timestamp", "points_a", "points_before_b", "points_after_b") == [(1, 0, 6, 2, 3)]
+    assert tuples(job.result(), "event_rank", "event_timestamp", *SUPPORT_COLUMNS) == [(1, 0, 6, 2, 3, 6, 2, 3)]
 
 
 def test_new_files_are_ingested_once_across_restarts(spark, tmp_path):
@@ -112,7 +109,8 @@ def test_new_files_are_ingested_once_across_restarts(spark, tmp_path):
     command = ["watch", "--job", "archive", str(source), output]
     (source / "first.csv").write_text("# Timestamp,MMSI,Latitude,Longitude\n16/12/2021 10:25:03,1,55.2,14.2\n")
     cli.main(command)
-    (source / "later" / "old.csv").write_text("MMSI,Longitude,Latitude,Timestamp\n" + "2,14.2,55.2,02/12/2021 00:00:00\n" * 2)
+    repeated = "2,14.2,55.2,02/12/2021 00:00:00\n" * 2
+    (source / "later" / "old.csv").write_text(f"MMSI,Longitude,Latitude,Timestamp\n{repeated}")
     cli.main(command)
     cli.main(command)
     assert tuples(ArchiveIngest(spark, str(source), output).result(), "mmsi") == [(1,), (2,), (2,)]

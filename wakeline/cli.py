@@ -9,7 +9,10 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wakeline.operators.statistics import ALL
+from wakeline.plans.census import VesselCensus
 from wakeline.plans.encounter_store import EncounterStore
 from wakeline.plans.loading import IncrementalLoader, describe_landing, land_archive
 from wakeline.plans.positions import PositionStore
@@ -80,7 +83,12 @@ def _store_positions(spark: SparkSession, arguments: Arguments) -> None:
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Fill the store's encounter table for a range of days, skipping those already finished."""
     store = EncounterStore(spark, arguments.store, settings_from(arguments))
-    reports = spark.read.parquet(arguments.reports)
+    if arguments.reports:
+        reports = spark.read.parquet(arguments.reports)
+    else:
+        reports = PositionStore(spark, arguments.store).read()
+        if reports.isEmpty():
+            raise SystemExit("the store has no positions: run store-positions first, or pass --reports")
     print(f"{len(store.backfill(reports, arguments.first_day, arguments.last_day, arguments.redo))} days computed")
 
 
@@ -97,6 +105,13 @@ def _register(spark: SparkSession, arguments: Arguments) -> None:
     VesselRegister(spark, arguments.store).upsert(spark.read.parquet(arguments.declarations))
 
 
+def _census(spark: SparkSession, arguments: Arguments) -> None:
+    """Add a Parquet table of reports to the store's vessel counts per watch area, and show the totals."""
+    census = VesselCensus(spark, arguments.store)
+    census.add(spark.read.parquet(arguments.reports), spark.read.parquet(arguments.watch_areas))
+    census.estimates().where(F.col("report_day") == ALL).orderBy("area_id").show()
+
+
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
     """Run a live job on a feed folder, or the job "archive" on a folder of CSV files."""
     job = _live_job(spark, arguments)
@@ -183,13 +198,15 @@ def build_parser() -> argparse.ArgumentParser:
     _add_settings(command("load", _load, "input", "store"), SearchSettings().period, "period_")
     command("store-positions", _store_positions, "reports", "store")
 
-    backfilling = command("backfill", _backfill, "reports", "store")
+    backfilling = command("backfill", _backfill, "store")
     backfilling.add_argument("first_day", type=date.fromisoformat)
     backfilling.add_argument("last_day", type=date.fromisoformat)
+    backfilling.add_argument("--reports", help="Parquet table of reports to use instead of the store's positions")
     backfilling.add_argument("--redo", action="store_true", help="also replace days that are finished")
 
     correcting = command("correct", _correct, "corrections", "store")
     command("register", _register, "declarations", "store")
+    command("census", _census, "reports", "watch_areas", "store")
 
     watching = command("watch", _watch, "input", "output")
     watching.add_argument("--job", required=True, choices=[*FEED_JOBS, *STUDY_JOBS, *AREA_JOBS, "archive"])

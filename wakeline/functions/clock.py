@@ -24,6 +24,5 @@ def utc_date(time: Column | str) -> Column:
 def utc_text(time: Column | str) -> Column:
     """``time`` as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     second = F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_DAY))
-    return F.format_string(
-        "%s %02d:%02d:%02d", utc_date(time).cast("string"), F.floor(second / 3600), F.floor(second / 60) % 60, second % 60
-    )
+    hour, minute = F.floor(second / 3600), F.floor(second / 60) % 60
+    return F.format_string("%s %02d:%02d:%02d", utc_date(time).cast("string"), hour, minute, second % 60)

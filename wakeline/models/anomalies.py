@@ -61,9 +61,8 @@ def _votes_of_others(observed: DataFrame, level: Sequence[str]) -> DataFrame:
     )
     tallies = votes.groupBy(*histogram, "bin").agg(F.sum("vote").alias("votes"))
     tallies = tallies.withColumn("voters", F.sum("votes").over(Window.partitionBy(*histogram)))
-    return lookup_join(votes, materialize(tallies), [*histogram, "bin"]).select(
-        *histogram, "mmsi", "bin", (F.col("votes") - F.col("vote")).alias("votes"), (F.col("voters") - 1).alias("voters")
-    )
+    compared = lookup_join(votes, materialize(tallies), [*histogram, "bin"])
+    return compared.withColumns({"votes": F.col("votes") - F.col("vote"), "voters": F.col("voters") - 1}).drop("vote")
 
 
 def score_voyages(tracks: DataFrame, rules: TrackRules = TrackRules(), cells_per_degree: int = 10) -> DataFrame:

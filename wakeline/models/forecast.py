@@ -58,7 +58,9 @@ def forecast_cases(
     per_second = F.when(F.col("seconds_from_prev") <= rules.max_gap_seconds, -1 / F.col("seconds_from_prev"))
     stepped = _offset_to("prev_latitude", "prev_longitude") * per_second
     velocity, mean = Vector.named("velocity"), Vector.named("mean")
-    moving = tracks.withColumns(_first_known(reported, stepped).columns("velocity") | _first_known(stepped, reported).columns("step"))
+    moving = tracks.withColumns(
+        _first_known(reported, stepped).columns("velocity") | _first_known(stepped, reported).columns("step")
+    )
 
     sliding = {
         "mean_x": (F.avg(velocity.x), -_HISTORY_SECONDS, 0),

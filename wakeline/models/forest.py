@@ -14,7 +14,9 @@ _UNKNOWN = -1.0
 _SEED = 17
 
 
-def classify(rows: DataFrame, training: DataFrame, key: str, features: Sequence[str], label: str, prediction: str) -> DataFrame:
+def classify(
+    rows: DataFrame, training: DataFrame, key: str, features: Sequence[str], label: str, prediction: str
+) -> DataFrame:
     """Add to ``rows`` the ``prediction`` of a forest fitted to ``training``; null if there is nothing to learn from.
 
     Training rows are arranged by their unique ``key``, so the same rows always give the same forest.
@@ -24,7 +26,7 @@ def classify(rows: DataFrame, training: DataFrame, key: str, features: Sequence[
         filled = {f"_{name}": F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)) for name in features}
         return VectorAssembler(inputCols=list(filled), outputCol="_features").transform(table.withColumns(filled))
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     arranged = vectorized(training.repartition(tasks, key).sortWithinPartitions(key)).select("_features", label)
     with cached(arranged) as examples:
         if examples.isEmpty():

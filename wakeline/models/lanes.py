@@ -6,10 +6,12 @@ one per direction of travel, as in the partition-and-group method of Lee, Han an
 junctions. Distances are kilometres on the local plane.
 """
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
@@ -23,7 +25,8 @@ from wakeline.schemas import FIX, REPORT_KEY
 from wakeline.settings import Circle
 from wakeline.sources.scratch import materialize
 
-# A transit's four end coordinates, in cells, are packed into one number with this base.
+_ENDS = ("from_x", "from_y", "to_x", "to_y")
+# The cells of those four coordinates are packed into one number with this base.
 _CELL_BASE = 1 << 14
 
 
@@ -50,7 +53,7 @@ def extract_lanes(tracks: DataFrame, settings: LaneSettings = LaneSettings()) ->
     points = materialize(with_hops(tracks.select(*REPORT_KEY)).where("is_leg").select(*REPORT_KEY))
     transits = materialize(_assign_lanes(materialize(find_transits(points, settings)), settings))
     axes = materialize(_lane_axes(transits, settings))
-    axis = Vector.named("to") - Vector.named("from")
+    axis = _axis()
     return (
         axes.join(_centre_lines(points, transits, axes, settings), "lane_id")
         .join(_junctions(axes, settings), "lane_id", "left")
@@ -80,67 +83,87 @@ def find_transits(points: DataFrame, settings: LaneSettings = LaneSettings()) ->
     )
 
 
+def _axis() -> Vector:
+    return Vector.named("to") - Vector.named("from")
+
+
+def _packed(digits: Iterable[Column | int]) -> Column | int:
+    return sum(digit * _CELL_BASE**place for place, digit in enumerate(digits))
+
+
 def _assign_lanes(transits: DataFrame, settings: LaneSettings) -> DataFrame:
-    """Give each transit the ``lane_id`` of the density peak that it reaches by climbing two cells uphill."""
-    coordinates = ("from_x", "from_y", "to_x", "to_y")
-    cell = sum(F.floor(F.col(name) / settings.cell_km + _CELL_BASE // 2) * _CELL_BASE**place for place, name in enumerate(coordinates))
-    shifts = [sum(step * _CELL_BASE**place for place, step in enumerate(steps)) for steps in product((-1, 0, 1), repeat=4)]
+    """Give each transit a ``lane_id``: the cell it reaches by twice stepping to the densest adjacent cell."""
+    cell = _packed(F.floor(F.col(name) / settings.cell_km) + _CELL_BASE // 2 for name in _ENDS)
+    shifts = [_packed(steps) for steps in product((-1, 0, 1), repeat=len(_ENDS))]
     placed = transits.withColumn("cell", cell)
     occupied = placed.groupBy("cell").count()
-    around = materialize(
+    adjacent = materialize(
         occupied.select(F.col("cell").alias("other"), "count", F.explode(F.lit(shifts)).alias("shift"))
         .select((F.col("other") + F.col("shift")).alias("cell"), "other", "count")
         .join(occupied, "cell", "left_semi")
     )
     weight = F.when(F.col("cell") == F.col("other"), 2).otherwise(1)
-    density = around.groupBy("cell").agg(F.sum(F.col("count") * weight).alias("density")).toDF("other", "density")
-    uphill = materialize(around.join(density, "other").groupBy("cell").agg(F.max_by("other", F.struct("density", "other")).alias("next")))
+    density = adjacent.groupBy("cell").agg(F.sum(F.col("count") * weight)).toDF("other", "density")
+    densest = F.max_by("other", F.struct("density", "other"))
+    uphill = materialize(adjacent.join(density, "other").groupBy("cell").agg(densest.alias("next")))
     peaks = uphill.join(uphill.toDF("next", "lane_id"), "next").drop("next")
     return lookup_join(placed, peaks, ["cell"]).drop("cell")
 
 
 def _lane_axes(transits: DataFrame, settings: LaneSettings) -> DataFrame:
-    ends = (F.avg(f"{end}_{axis}").alias(f"{end}_{axis}") for end in ("from", "to") for axis in "xy")
-    lanes = transits.groupBy("lane_id").agg(F.count("*").alias("transits"), F.count_distinct("mmsi").alias("vessels"), *ends)
-    length = (Vector.named("to") - Vector.named("from")).length()
-    return lanes.where((F.col("transits") >= settings.min_transits) & (length >= settings.min_transit_km))
+    """The lanes with enough traffic, each with the mean ends of its transits."""
+    lanes = transits.groupBy("lane_id").agg(
+        F.count("*").alias("transits"),
+        F.count_distinct("mmsi").alias("vessels"),
+        *(F.avg(name).alias(name) for name in _ENDS),
+    )
+    return lanes.where((F.col("transits") >= settings.min_transits) & (_axis().length() >= settings.min_transit_km))
 
 
 def _centre_lines(points: DataFrame, transits: DataFrame, axes: DataFrame, settings: LaneSettings) -> DataFrame:
     """At evenly spaced stations along each axis: the transits' mean position and their spread across the lane."""
-    in_transit = asof_join(points, transits.select("mmsi", "departed", "arrived", "lane_id"), ["mmsi"], "report_time", "departed")
-    axis, position = Vector.named("to") - Vector.named("from"), to_plane_km(settings.origin)
+    timetable = transits.select("mmsi", "departed", "arrived", "lane_id")
+    since_departure = asof_join(points, timetable, ["mmsi"], "report_time", "departed")
+    on_lane = lookup_join(since_departure.where(F.col("report_time") <= F.col("arrived")), axes, ["lane_id"])
+
+    axis, position = _axis(), to_plane_km(settings.origin)
     offset = position - Vector.named("from")
-    latitude, longitude = from_plane_km(settings.origin, Vector.of("x", "y"))
-    station = record(station="station", latitude=latitude, longitude=longitude, width_km="width_km")
-    return (
-        lookup_join(in_transit.where(F.col("report_time") <= F.col("arrived")), axes, ["lane_id"])
-        .where(offset.dot(axis).between(0, axis.dot(axis)))
-        .groupBy("lane_id", F.round(offset.dot(axis) / axis.length() / settings.station_km).alias("station"), "mmsi", "departed")
-        .agg(F.avg(position.x).alias("x"), F.avg(position.y).alias("y"), F.avg(axis.cross(offset) / axis.length()).alias("across"))
+    along, across = axis.dot(offset) / axis.length(), axis.cross(offset) / axis.length()
+    stations = (
+        on_lane.where(along.between(0, axis.length()))
+        .groupBy("lane_id", F.round(along / settings.station_km).alias("station"), "mmsi", "departed")
+        .agg(F.avg(position.x).alias("x"), F.avg(position.y).alias("y"), F.avg(across).alias("across"))
         .groupBy("lane_id", "station")
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), (4 * F.stddev_pop("across")).alias("width_km"))
-        .groupBy("lane_id")
-        .agg(F.avg("width_km").alias("width_km"), F.sort_array(F.collect_list(station)).alias("stations"))
-        .select("lane_id", "width_km", F.transform("stations", lambda place: place.dropFields("station")).alias("centre_line"))
     )
+    latitude, longitude = from_plane_km(settings.origin, Vector.of("x", "y"))
+    numbered = record(station="station", place=record(latitude=latitude, longitude=longitude, width_km="width_km"))
+    centre_line = F.sort_array(F.collect_list(numbered))["place"]
+    return stations.groupBy("lane_id").agg(F.avg("width_km").alias("width_km"), centre_line.alias("centre_line"))
 
 
 def _junctions(axes: DataFrame, settings: LaneSettings) -> DataFrame:
     """Per lane, where other lanes cross it at a clear angle. Axes are lengthened a little, so that ends meet too."""
-    axis = Vector.named("to") - Vector.named("from")
-    overshoot = axis * (settings.junction_km / axis.length())
-    ends = [
-        *from_plane_km(settings.origin, Vector.named("from") - overshoot),
-        *from_plane_km(settings.origin, Vector.named("to") + overshoot),
-    ]
-    lengthened = axes.select("lane_id", *ends, "from_x", "from_y", axis.x, axis.y)
-    own = lengthened.toDF("lane_id", "prev_latitude", "prev_longitude", "latitude", "longitude", "p_x", "p_y", "u_x", "u_y")
-    other = lengthened.toDF("other_id", "start_latitude", "start_longitude", "end_latitude", "end_longitude", "q_x", "q_y", "v_x", "v_y")
-
-    p, u, q, v = map(Vector.named, "puqv")
-    is_clear_angle = F.abs(u.cross(v)) >= u.length() * v.length() * F.sin(F.radians(F.lit(settings.min_junction_degrees)))
-    latitude, longitude = from_plane_km(settings.origin, p + u * ((q - p).cross(v) / u.cross(v)))
+    overshoot = _axis() * (settings.junction_km / _axis().length())
+    start = from_plane_km(settings.origin, Vector.named("from") - overshoot)
+    end = from_plane_km(settings.origin, Vector.named("to") + overshoot)
+
+    def segments(side: str, *coordinates: str) -> DataFrame:
+        columns = dict(zip(coordinates, (*start, *end), strict=True)) | {f"{side}_id": F.col("lane_id")}
+        columns |= Vector.named("from").columns(f"{side}_start") | _axis().columns(side)
+        return axes.withColumns(columns).select(*columns)
+
+    crossings = join_crossed_lines(
+        segments("lane", "prev_latitude", "prev_longitude", "latitude", "longitude"),
+        segments("other", "start_latitude", "start_longitude", "end_latitude", "end_longitude"),
+    )
+    lane_start, lane, other_start, other = map(Vector.named, ("lane_start", "lane", "other_start", "other"))
+    sine = F.abs(lane.cross(other)) / (lane.length() * other.length())
+    meeting = lane_start + lane * ((other_start - lane_start).cross(other) / lane.cross(other))
+    latitude, longitude = from_plane_km(settings.origin, meeting)
     junction = record(lane_id="other_id", latitude=latitude, longitude=longitude)
-    crossings = join_crossed_lines(own, other).where(is_clear_angle)
-    return crossings.groupBy("lane_id").agg(F.sort_array(F.collect_list(junction)).alias("junctions"))
+    return (
+        crossings.where(sine >= math.sin(math.radians(settings.min_junction_degrees)))
+        .groupBy("lane_id")
+        .agg(F.sort_array(F.collect_list(junction)).alias("junctions"))
+    )

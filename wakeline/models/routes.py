@@ -15,12 +15,15 @@ ENDS = ("start_x_km", "start_y_km", "end_x_km", "end_y_km")
 _SEED = 17
 
 
-def passages(tracks: DataFrame, origin: Circle = Circle(), rules: TrackRules = TrackRules(), min_points: int = 5) -> DataFrame:
+def passages(
+    tracks: DataFrame, origin: Circle = Circle(), rules: TrackRules = TrackRules(), min_points: int = 5
+) -> DataFrame:
     """Each unbroken run of at least ``min_points``, with its ``run_start`` and its ``ENDS`` on the local plane."""
     place = F.struct("report_time", "x_km", "y_km")
     totals = {"start": (F.min, place), "end": (F.max, place), "points": (F.sum, 1)}
     runs = collapse_runs(with_plane_position(tracks, origin), ["mmsi"], "report_time", rules.max_gap_seconds, totals)
-    ends = runs.where(F.col("points") >= min_points).select("mmsi", "start_time", "start.x_km", "start.y_km", "end.x_km", "end.y_km")
+    long_enough = runs.where(F.col("points") >= min_points)
+    ends = long_enough.select("mmsi", "start_time", "start.x_km", "start.y_km", "end.x_km", "end.y_km")
     return ends.toDF("mmsi", "run_start", *ENDS)
 
 

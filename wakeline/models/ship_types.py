@@ -65,7 +65,7 @@ def predict_ship_types(points: DataFrame, rules: TrackRules = TrackRules(), fold
     So agreement between the two columns is an honest held-out accuracy, and disagreement is worth a look.
     """
     profiles = movement_profiles(points, rules)
-    features = profiles.columns[1:]
+    features = profiles.drop("mmsi").columns
     vessels = materialize(profiles.join(declared_types(points), "mmsi", "left"))
     is_labelled = F.col("declared_type").isNotNull()
 

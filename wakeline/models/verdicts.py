@@ -33,9 +33,8 @@ def incident_evidence(notices: DataFrame, points: DataFrame, rules: TrackRules =
         F.col("longitude").alias("told_longitude"),
         F.explode(named).alias("mmsi"),
     )
-    around = materialize(
-        interval_join(vessels, points.select(*REPORT_KEY, "sog"), ["mmsi"], "incident_time", "report_time", _EVIDENCE_SECONDS)
-    )
+    heard = points.select(*REPORT_KEY, "sog")
+    around = materialize(interval_join(vessels, heard, ["mmsi"], "incident_time", "report_time", _EVIDENCE_SECONDS))
 
     per_vessel: dict[str, Column] = {
         "points": F.count("*"),
@@ -70,5 +69,6 @@ def predict_verdicts(notices: DataFrame, points: DataFrame, cutoff: datetime) ->
     cases = materialize(notices.select("incident_id", "filed_at", "verdict").join(evidence, "incident_id"))
     is_earlier = F.col("filed_at") < F.lit(cutoff)
     training = cases.where(is_earlier & F.col("verdict").isin(*VERDICTS))
-    predicted = classify(cases.where(~is_earlier), training, "incident_id", evidence.columns[1:], "verdict", "predicted_verdict")
+    features = evidence.drop("incident_id").columns
+    predicted = classify(cases.where(~is_earlier), training, "incident_id", features, "verdict", "predicted_verdict")
     return predicted.select("incident_id", "verdict", "predicted_verdict")

@@ -11,26 +11,23 @@ from wakeline.functions.columns import cells_between
 from wakeline.functions.geo import METERS_PER_SECOND_PER_KNOT, implied_knots, micrometers
 from wakeline.functions.plane import Vector, seconds_to_closest, to_plane_km
 from wakeline.functions.predicates import known_direction
-from wakeline.operators.joins import sharded_join
+from wakeline.operators.joins import sharded_join, suffixed
 from wakeline.operators.ordering import with_previous
 from wakeline.schemas import FIX, REPORT_KEY, VESSEL_PAIR
 from wakeline.settings import Circle, TrackRules
 from wakeline.sources.scratch import materialize
 
 # Cells about as large as the distance a ship covers between two reports.
-_SWEEP_SECONDS = 300
-_SWEEP_METERS = 2000.0
+_SWEEP_SECONDS = 120
+_SWEEP_METERS = 1000.0
 # Relative speeds below this many metres per second are rounding noise between vessels moving in step.
 _STANDSTILL = 1e-9
 
 
 def _vessel_pairs(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of two different vessels that share the ``keys``, with the other columns ending in ``_a`` and ``_b``."""
-    a, b = (
-        rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name not in keys})
-        for rows, side in ((first, "a"), (second, "b"))
-    )
-    return sharded_join(a, b, keys).where(F.col("mmsi_a") < F.col("mmsi_b"))
+    pairs = sharded_join(suffixed(first, "a", but=keys), suffixed(second, "b", but=keys), keys)
+    return pairs.where(F.col("mmsi_a") < F.col("mmsi_b"))
 
 
 def _position(side: str) -> Vector:
@@ -92,17 +89,20 @@ def closest_approaches(
         return _position(side) + _velocity(side) * (F.col("since") - F.col(f"begins_{side}"))
 
     offset, drift = Vector.named("offset"), Vector.named("drift")
+    duration = F.col("until") - F.col("since")
+    could_be_close = offset.length() - drift.length() * duration <= max_meters + 1
     unbounded = F.when(drift.length() > _STANDSTILL, seconds_to_closest(offset, drift)).otherwise(0.0)
     return (
         overlapping.withColumns(
             (at_overlap_start("b") - at_overlap_start("a")).columns("offset")
             | (_velocity("b") - _velocity("a")).columns("drift")
         )
-        .withColumn("wait", F.least(F.greatest(unbounded, F.lit(0.0)), F.col("until") - F.col("since")))
+        .where(could_be_close)
+        .withColumn("wait", F.least(F.greatest(unbounded, F.lit(0.0)), duration))
         .withColumns({"meters": (offset + drift * F.col("wait")).length(), "instant": F.col("since") + F.col("wait")})
-        .where(F.col("meters") <= max_meters)
         .groupBy(*VESSEL_PAIR)
         .agg(F.min(F.struct(micrometers("meters"), "instant")).alias("first"), F.min("meters").alias("distance_meters"))
+        .where(F.col("distance_meters") <= max_meters)
         .withColumn("closest_time", F.timestamp_seconds(F.floor(F.col("first.instant") + 0.5)))
         .select(*VESSEL_PAIR, "closest_time", "distance_meters")
     )
@@ -132,8 +132,9 @@ def predicted_approaches(
     reach = range_meters + 1
     home = reaching = states
     for axis in "xy":
-        home = home.withColumn(f"_{axis}_cell", F.floor(F.col(axis) / (4 * reach)))
-        reaching = reaching.withColumn(f"_{axis}_cell", cells_between(F.col(axis) - reach, F.col(axis) + reach, 4 * reach))
+        place = F.col(axis)
+        home = home.withColumn(f"_{axis}_cell", F.floor(place / (4 * reach)))
+        reaching = reaching.withColumn(f"_{axis}_cell", cells_between(place - reach, place + reach, 4 * reach))
 
     offset, drift = _position("b") - _position("a"), _velocity("b") - _velocity("a")
     wait = F.col("seconds_to_closest")

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from wakeline.functions import predicates
 from wakeline.functions.clock import elapsed_seconds
 from wakeline.functions.geo import distance_to_center_km, haversine_km, implied_knots
+from wakeline.operators.joins import lookup_join
 from wakeline.operators.ordering import time_slice, with_previous
 from wakeline.schemas import ATTRIBUTES, FIX, REPORT_COLUMNS, REPORT_KEY
 from wakeline.settings import Circle, Period, SearchSettings, TrackRules
+from wakeline.sources.scratch import materialize
 
 STEP_COLUMNS = (
     "prev_timestamp",
@@ -46,44 +48,49 @@ def deduplicate(reports: DataFrame) -> DataFrame:
 
     Copies may disagree on the attributes; the greatest row wins, so the choice never depends on input order.
     """
+    present = reports.columns
+    attributes = [name for name in ATTRIBUTES if name in present]
+    kept = F.max(F.struct(*attributes))
     return (
         valid_reports(reports)
         .groupBy(*FIX, "mmsi")
-        .agg(F.max(F.struct(*ATTRIBUTES)).alias("kept"), F.count("*").alias("copies"))
-        .select(*REPORT_KEY, "kept.*", "copies")
-        .select(*REPORT_COLUMNS, "copies")
+        .agg(F.count("*").alias("copies"), *(kept[name].alias(name) for name in attributes))
+        .select(*(name for name in REPORT_COLUMNS if name in present), "copies")
     )
 
 
-def distinct_fixes(reports: DataFrame) -> DataFrame:
-    """The keys of :func:`deduplicate`, for work that needs no attributes."""
-    return valid_reports(reports).select(*REPORT_KEY).distinct()
-
-
-def with_steps(reports: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_steps(reports: DataFrame, scope: Sequence[str] = (), slice_by_size: bool = False) -> DataFrame:
     """Add ``STEP_COLUMNS`` to valid reports, ordering each vessel's by time, latitude and longitude.
 
     Among copies of a report the one that :func:`deduplicate` keeps comes first.
     """
-    greatest_first = [F.desc(name) for name in ATTRIBUTES if name in reports.columns]
+    columns = reports.columns
+    greatest_first = [F.desc(name) for name in ATTRIBUTES if name in columns]
     return (
-        with_previous(reports, [*scope, "mmsi"], FIX, greatest_first)
+        with_previous(reports, [*scope, "mmsi"], FIX, greatest_first, slice_by_size)
         .select(
-            *reports.columns,
+            *columns,
             F.col("previous.report_time").alias("prev_timestamp"),
             F.col("previous.latitude").alias("prev_latitude"),
             F.col("previous.longitude").alias("prev_longitude"),
+            elapsed_seconds("previous.report_time", "report_time").alias("seconds_from_prev"),
         )
-        .withColumns(
-            {
-                "seconds_from_prev": elapsed_seconds("prev_timestamp", "report_time"),
-                "distance_from_prev_km": haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude"),
-            }
-        )
+        .withColumn("distance_from_prev_km", haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude"))
         .withColumn("implied_speed_knots", implied_knots("distance_from_prev_km", "seconds_from_prev"))
     )
 
 
+def report_steps(reports: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """Every distinct valid report with the wanted ``attributes`` and ``STEP_COLUMNS``, jumps included."""
+    calm, flood = _split_off_floods(reports, attributes)
+    is_copy = F.col("seconds_from_prev").eqNullSafe(0)
+    is_copy &= (F.col("latitude") == F.col("prev_latitude")) & (F.col("longitude") == F.col("prev_longitude"))
+    steps = with_steps(calm).where(~is_copy)
+    if flood is not None:
+        steps = steps.unionByName(with_steps(deduplicate(flood).drop("copies"), slice_by_size=True))
+    return steps.select(*REPORT_KEY, *attributes, *STEP_COLUMNS)
+
+
 def track_points(
     reports: DataFrame,
     rules: TrackRules = TrackRules(),
@@ -95,25 +102,36 @@ def track_points(
     Steps are measured once, before anything is removed, so a spike also costs the good report after it.
     A repeat is a step of zero seconds, which is why a single shuffle removes repeats and jumps together.
     """
+    valid, flood = _split_off_floods(reports, attributes, scope)
+    if flood is not None:
+        valid = valid.unionByName(materialize(_ends_of_each_second(flood, scope)))
+    believable = with_steps(valid, scope).where(predicates.is_believable_step(rules))
+    return believable.select(*scope, *REPORT_KEY, *attributes, *STEP_COLUMNS)
+
+
+def _split_off_floods(
+    reports: DataFrame, attributes: Sequence[str], scope: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """The valid reports of ordinary ids, and those of flooding ids, if any, which must shrink before a shuffle."""
     # The choice among copies compares attributes in order, so those ahead of a wanted one must travel too.
     compared = ATTRIBUTES[: max((ATTRIBUTES.index(name) + 1 for name in attributes), default=0)]
     valid = valid_reports(reports).select(*scope, *REPORT_KEY, *compared)
-    slices = valid.groupBy(time_slice("report_time"), *scope, "mmsi").count()
-    if not slices.where(F.col("count") > FLOODED_SLICE_ROWS).isEmpty():
-        valid = _ends_of_each_second(valid, compared, scope)
-    believable = with_steps(valid, scope).where(predicates.is_believable_step(rules))
-    return believable.select(*scope, *REPORT_KEY, *attributes, *STEP_COLUMNS)
 
+    vessel = [*scope, "mmsi"]
+    flooded = valid.groupBy(time_slice("report_time"), *vessel).count().where(F.col("count") > FLOODED_SLICE_ROWS)
+    if flooded.isEmpty():
+        return valid, None
+    flooding = materialize(flooded.select(*vessel).distinct())
+    return lookup_join(valid, flooding, vessel, "left_anti"), lookup_join(valid, flooding, vessel, "left_semi")
 
-def _ends_of_each_second(valid: DataFrame, attributes: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    """Shrink a flood before it is shuffled, without changing the track points.
 
-    Of a vessel's reports in one second only the first can be kept and only the last can precede a later one.
-    """
+def _ends_of_each_second(flood: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Of a vessel's reports in one second only the first can be kept, and only the last can precede a later one."""
+    attributes = [name for name in ATTRIBUTES if name in flood.columns]
     report = F.struct("latitude", "longitude", *attributes)
     first = F.max_by(report, F.struct(-F.col("latitude"), -F.col("longitude"), *attributes))
     return (
-        valid.groupBy("report_time", *scope, "mmsi")
+        flood.groupBy("report_time", *scope, "mmsi")
         .agg(F.array_distinct(F.array(first, F.max(report))).alias("ends"))
         .select(*scope, "mmsi", "report_time", F.inline("ends"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import record
 from wakeline.functions.parsing import parse_decimal, parse_integer, parse_timestamp
 from wakeline.functions.predicates import in_period, on_globe
-from wakeline.schemas import RAW_COLUMNS, REPORT_COLUMNS, REQUIRED_FIELDS
+from wakeline.schemas import RAW_COLUMNS, REPORT_COLUMNS, REPORT_KEY, REQUIRED_FIELDS
 from wakeline.settings import Period
 
 FIELD_PARSERS = {
@@ -30,7 +30,11 @@ def conform(raw: DataFrame, *keep: Column | str) -> DataFrame:
         text = F.col(name) if name in present else F.lit(None).cast("string")
         return FIELD_PARSERS[name](text) if name in FIELD_PARSERS else text
 
-    return raw.select(*(typed(name).alias(to) for name, to in zip(RAW_COLUMNS, REPORT_COLUMNS, strict=True)), *keep)
+    fields = {to: typed(name) for name, to in zip(RAW_COLUMNS, REPORT_COLUMNS, strict=True)}
+    # The optimizer would copy a parse into every test that a later filter makes; it cannot see through a generator.
+    key = F.inline(F.array(record(**{name: fields.pop(name) for name in REPORT_KEY})))
+    parsed = raw.select(key, *(value.alias(name) for name, value in fields.items()), *keep)
+    return parsed.select(*REPORT_COLUMNS, *parsed.columns[len(REPORT_COLUMNS) :])
 
 
 def rejection_reason(period: Period | None = None) -> Column:

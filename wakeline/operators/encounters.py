@@ -60,7 +60,11 @@ def closest_per_pair(encounters: DataFrame) -> DataFrame:
         encounters.groupBy(*VESSEL_PAIR, utc_date("event_timestamp"))
         .agg(F.min(closeness(*columns)).alias("closest"), F.count("*").alias("report_pairs"))
         .groupBy(*VESSEL_PAIR)
-        .agg(F.min("closest").alias("closest"), F.sum("report_pairs").alias("report_pairs"), F.count("*").alias("days_met"))
+        .agg(
+            F.min("closest").alias("closest"),
+            F.sum("report_pairs").alias("report_pairs"),
+            F.count("*").alias("days_met"),
+        )
         .select(*(f"closest.{name}" for name in columns), "report_pairs", "days_met")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_KM, METERS_PER_SECOND_PER_KNOT
 from wakeline.functions.plane import to_plane_km
-from wakeline.operators.cleaning import distinct_fixes
+from wakeline.operators.cleaning import deduplicate
 from wakeline.operators.walking import State, Walk, walk_tracks
 from wakeline.settings import Circle, TrackRules
 
@@ -21,7 +21,7 @@ def sequential_jump_filter(reports: DataFrame, rules: TrackRules = TrackRules())
     After a long silence any position is accepted. ``rejected_before`` counts the reports dropped since the
     previous accepted one.
     """
-    return walk_tracks(distinct_fixes(reports), JumpFilter(rules))
+    return walk_tracks(deduplicate(reports), JumpFilter(rules))
 
 
 def split_shared_ids(reports: DataFrame, rules: TrackRules = TrackRules(), slack_meters: float = 100.0) -> DataFrame:
@@ -30,7 +30,7 @@ def split_shared_ids(reports: DataFrame, rules: TrackRules = TrackRules(), slack
     A report joins the most recently heard track that could have got there, the older track if two were heard at
     once, and otherwise starts a new one.
     """
-    return walk_tracks(distinct_fixes(reports), TrackSplitter(rules, slack_meters))
+    return walk_tracks(deduplicate(reports), TrackSplitter(rules, slack_meters))
 
 
 def smooth_tracks(tracks: DataFrame, origin: Circle = Circle(), rules: TrackRules = TrackRules()) -> DataFrame:

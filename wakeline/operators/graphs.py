@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
 from wakeline.operators.encounters import participants
-from wakeline.operators.joins import lookup_join
+from wakeline.operators.joins import lookup_join, suffixed
 from wakeline.schemas import VESSEL_PAIR
 from wakeline.sources.scratch import materialize
 
@@ -93,7 +93,8 @@ def encounter_groups(encounters: DataFrame) -> DataFrame:
     members = connected_components(links).toDF("mmsi", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     partners = participants(links).groupBy("mmsi").agg(F.count("*").alias("partners"))
-    return lookup_join(members, sizes, ["group_id"]).join(partners, "mmsi").select("mmsi", "group_id", "group_size", "partners")
+    described = lookup_join(members.join(partners, "mmsi"), sizes, ["group_id"])
+    return described.select("mmsi", "group_id", "group_size", "partners")
 
 
 def trace_contacts(encounters: DataFrame, origins: DataFrame) -> DataFrame:
@@ -105,37 +106,42 @@ def trace_contacts(encounters: DataFrame, origins: DataFrame) -> DataFrame:
     Each pass cuts the remaining encounters into ranges of time, and a task follows whole chains within its range.
     So the number of passes depends on how many ranges a chain spans, not on its number of links.
     """
-    seeds = materialize(origins.dropna().groupBy("mmsi").agg(F.unix_seconds(F.min("reached_at")).alias("second")))
+    seeds = materialize(origins.dropna().groupBy("mmsi").agg(F.unix_seconds(F.min("reached_at")).alias("since")))
+    contacts = encounters.select(*VESSEL_PAIR, F.unix_seconds("event_timestamp").alias("second")).distinct()
+    follow = partial(_follow_chains, task_rows=TASK_ROWS)
+
     reached = seeds
-    contacts = materialize(encounters.select(*VESSEL_PAIR, F.unix_seconds("event_timestamp").alias("second")).distinct())
-    while True:
-        for side in "ab":
-            contacts = lookup_join(contacts, reached.toDF(f"mmsi_{side}", f"since_{side}"), [f"mmsi_{side}"], "left")
-        # How each side stands at the encounter: reached before it (1), at that very second (0), or not yet (-1).
-        standing = {f"standing_{side}": F.coalesce(F.signum(F.col("second") - F.col(f"since_{side}")), F.lit(-1)) for side in "ab"}
-        judged = contacts.withColumns(standing).select(*VESSEL_PAIR, "second", *standing)
-        unsettled = materialize(judged.where(F.least(*standing) < 0))
-        if unsettled.where(F.greatest(*standing) > 0).isEmpty():
-            break
-        in_time_order = unsettled.repartitionByRange("second", *VESSEL_PAIR).sortWithinPartitions("second")
-        found = in_time_order.mapInArrow(partial(_follow_chains, task_rows=TASK_ROWS), "mmsi bigint, second bigint")
-        reached = materialize(reached.union(found).groupBy("mmsi").agg(F.min("second").alias("second")))
-        contacts = unsettled.drop(*standing)
-
-    marked = reached.join(seeds.withColumn("is_origin", F.lit(True)), ["mmsi", "second"], "left")
-    return marked.select("mmsi", F.timestamp_seconds("second").alias("reached_at"), F.col("is_origin").isNotNull().alias("is_origin"))
+    contacts = materialize(_open_contacts(contacts, reached))
+    while not contacts.where(F.col("passes_a") | F.col("passes_b")).isEmpty():
+        in_time_order = contacts.repartitionByRange("second", *VESSEL_PAIR).sortWithinPartitions("second")
+        found = in_time_order.mapInArrow(follow, "mmsi bigint, since bigint")
+        reached = materialize(reached.union(found).groupBy("mmsi").agg(F.min("since").alias("since")))
+        contacts = materialize(_open_contacts(contacts, reached))
+
+    marked = reached.join(seeds.withColumn("is_origin", F.lit(True)), ["mmsi", "since"], "left").fillna(False)
+    return marked.select("mmsi", F.timestamp_seconds("since").alias("reached_at"), "is_origin")
+
+
+def _open_contacts(contacts: DataFrame, reached: DataFrame) -> DataFrame:
+    """The contacts that could still reach a vessel sooner, and whether each side already ``passes`` it on."""
+    for side in "ab":
+        contacts = lookup_join(contacts, suffixed(reached, side), [f"mmsi_{side}"], "left")
+    second = F.col("second")
+    is_spent = ((F.col("since_a") <= second) & (F.col("since_b") <= second)).eqNullSafe(True)
+    passes = ((F.col(f"since_{side}") < second).eqNullSafe(True).alias(f"passes_{side}") for side in "ab")
+    return contacts.where(~is_spent).select(*VESSEL_PAIR, "second", *passes)
 
 
 def _follow_chains(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.RecordBatch]:
     reached: dict[int, int] = {}
     for batch in batches:
         found = {}
-        for a, b, second, standing_a, standing_b in zip(*(column.to_numpy().tolist() for column in batch.columns), strict=True):
-            for source, standing, target in ((a, standing_a, b), (b, standing_b, a)):
-                if target not in reached and (standing > 0 or reached.get(source, second) < second):
+        for a, b, second, passes_a, passes_b in zip(*batch.to_pydict().values(), strict=True):
+            for source, passes, target in ((a, passes_a, b), (b, passes_b, a)):
+                if target not in reached and (passes or reached.get(source, second) < second):
                     reached[target] = found[target] = second
         if found:
-            yield pa.record_batch({"mmsi": list(found), "second": list(found.values())})
+            yield pa.record_batch({"mmsi": list(found), "since": list(found.values())})
         if len(reached) > task_rows:
             # Forgetting is safe: the next pass picks the chains up from what this one has reported.
             reached.clear()

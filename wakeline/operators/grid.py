@@ -9,7 +9,7 @@ from wakeline.functions.clock import elapsed_seconds, time_bucket
 from wakeline.functions.columns import cells_between
 from wakeline.functions.geo import haversine_km
 from wakeline.functions.plane import to_plane_km
-from wakeline.operators.joins import sharded_join
+from wakeline.operators.joins import sharded_join, suffixed
 from wakeline.schemas import REPORT_KEY, VESSEL_PAIR
 from wakeline.settings import Circle, Reach
 
@@ -50,8 +50,7 @@ def adjacent_pairs(cells: DataFrame, others: DataFrame) -> DataFrame:
     Cells are grouped into blocks and only rows on a block's surface are copied to the blocks they touch, so the
     shuffle carries about 3.4 copies of a row rather than 27.
     """
-    own = cells.toDF(*(f"{name}_a" for name in cells.columns))
-    other = others.toDF(*(f"{name}_b" for name in others.columns))
+    own, other = suffixed(cells, "a"), suffixed(others, "b")
     adjacent = F.lit(True)
     for axis in AXES:
         here, there = F.col(f"{axis}_a"), F.col(f"{axis}_b")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.plane import Vector, to_plane_km
 from wakeline.functions.predicates import known_direction
 from wakeline.operators.joins import lookup_join
+from wakeline.operators.vessels import HULL_SIZES
 from wakeline.schemas import ENCOUNTER_KEY
 from wakeline.settings import Circle
 
@@ -31,7 +32,7 @@ def hull_clearance(encounters: DataFrame, register: DataFrame, origin: Circle =
 
 def _place_hull(encounters: DataFrame, register: DataFrame, side: str, origin: Circle) -> DataFrame:
     """Add one side's half sizes, its unit vector ``ahead`` and its ``centre`` in metres on the local plane."""
-    bow, stern, port, starboard = (F.col(f"to_{edge}_m").cast("double") for edge in ("bow", "stern", "port", "starboard"))
+    bow, stern, port, starboard = (F.col(size).cast("double") for size in HULL_SIZES)
     sizes = register.select(
         F.col("mmsi").alias(f"mmsi_{side}"),
         ((bow + stern) / 2).alias(f"half_length_{side}"),

@@ -36,8 +36,8 @@ def match_incidents(
         "incident_id", "incident_time", F.least(*VESSEL_PAIR).alias("mmsi_a"), F.greatest(*VESSEL_PAIR).alias("mmsi_b")
     )
     margin = seconds + max(reach.seconds, rule.window_seconds)
-    vessels = participants(complete, "incident_time")
-    nearby = materialize(rows_around(vessels, tracks.select(*REPORT_KEY), ["mmsi"], "incident_time", "report_time", margin))
+    vessels, fixes = participants(complete, "incident_time"), tracks.select(*REPORT_KEY)
+    nearby = materialize(rows_around(vessels, fixes, ["mmsi"], "incident_time", "report_time", margin))
 
     judged = with_support(close_pairs(nearby, reach), nearby, rule)
     best = (
@@ -66,7 +66,7 @@ def vessels_near_incidents(
     is_named = F.col("mmsi_own").eqNullSafe(F.col("mmsi_a_other")) | F.col("mmsi_own").eqNullSafe(F.col("mmsi_b_other"))
     nearest_first = Window.partitionBy("incident_id").orderBy(micrometers("distance_meters"), "mmsi")
     return (
-        neighbours(points.select(*REPORT_KEY), places, reach)
+        neighbours(points.select(*REPORT_KEY), places, reach, others_are_rare=True)
         .groupBy(F.col("incident_id_other").alias("incident_id"), F.col("mmsi_own").alias("mmsi"))
         .agg(F.min("distance_meters").alias("distance_meters"), F.bool_or(is_named).alias("is_named"))
         .withColumn("vessel_rank", F.row_number().over(nearest_first))

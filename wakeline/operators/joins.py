@@ -18,6 +18,11 @@ LOOKUP_SHARD_ROWS = 1_000_000
 _MIN_BUCKET_SECONDS = 60
 
 
+def suffixed(rows: DataFrame, suffix: str, but: Sequence[str] = ()) -> DataFrame:
+    """One side of a self-join: ``rows`` with ``_<suffix>`` added to all column names ``but`` the given ones."""
+    return rows.toDF(*(name if name in but else f"{name}_{suffix}" for name in rows.columns))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is small enough to send to every executor. This runs a count."""
     return table.count() <= BROADCAST_ROWS

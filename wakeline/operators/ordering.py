@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import elapsed_seconds, time_bucket
 from wakeline.functions.columns import Operand, as_column, cells_between
+from wakeline.sources.scratch import materialize
 
 SLICE_SECONDS = 3600
 
@@ -23,49 +24,67 @@ def time_slice(time: Column | str) -> Column:
     return time_bucket(time, SLICE_SECONDS)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str], by_size: bool) -> tuple[DataFrame, Column]:
+    """The rows, and an expression for slice numbers that rise along ``order`` within each key.
+
+    Hours are free, but bound a slice only if a key has few rows per second. Slicing ``by_size`` costs a stored
+    range partitioning and works for any distinct rows, even if a stuck clock puts them all in one second.
+    """
+    if not by_size:
+        return rows, time_slice(order[0])
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranges), F.col("_range")
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
     # Partitioning by the expression, not by the helper column, lets consecutive operators share one shuffle.
-    return rows.repartition(time_slice(time), *keys).withColumn("_slice", time_slice(time))
+    return rows.repartition(number, *keys).withColumn("_slice", number)
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _inheritance(rows: DataFrame, keys: Sequence[str], time: str, value: Column) -> DataFrame:
+def _inheritance(rows: DataFrame, keys: Sequence[str], number: Column, value: Column) -> DataFrame:
     """Per key and slice, the greatest ``value`` of the latest earlier slice that has one."""
-    lasts = rows.groupBy(time_slice(time).alias("_slice"), *keys).agg(F.max(value).alias("_last"))
+    lasts = rows.groupBy(number.alias("_slice"), *keys).agg(F.max(value).alias("_last"))
     inherited = F.last("_last", ignorenulls=True).over(_earlier_slices(keys))
     return lasts.select("_slice", *keys, inherited.alias("_inherited"))
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], tie_break: Sequence[Column] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    tie_break: Sequence[Column] = (),
+    slice_by_size: bool = False,
 ) -> DataFrame:
     """Add the struct ``previous``: the ``columns`` of the key's preceding row, however long ago, else null.
 
     Rows are ordered by ``columns``, the first of which is a timestamp, and then by ``tie_break``. Keys and times
-    must not be null.
+    must not be null. Ask to ``slice_by_size`` if a single hour of a key may be too much for one task.
     """
+    source, number = _slicing(rows, keys, columns, slice_by_size)
     value = F.struct(*columns)
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*columns, *tie_break)
     return (
-        _sliced(rows, keys, columns[0])
+        _sliced(source, keys, number)
         .withColumn("_preceding", F.lag(value).over(in_slice))
-        .join(_inheritance(rows, keys, columns[0], value), ["_slice", *keys], "left")
+        .join(_inheritance(source, keys, number, value), ["_slice", *keys], "left")
         .select(*rows.columns, F.coalesce("_preceding", "_inherited").alias("previous"))
     )
 
 
 def with_ordinal(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``ordinal``, a row's position within its key from 0. ``order`` starts with a timestamp and has no ties."""
-    sizes = rows.groupBy(time_slice(order[0]).alias("_slice"), *keys).count()
+    """Add ``ordinal``, a row's position within its key from 0. ``order`` must have no ties."""
+    source, number = _slicing(rows, keys, order, by_size=True)
+    sizes = source.groupBy(number.alias("_slice"), *keys).count()
     offsets = sizes.select("_slice", *keys, F.sum("count").over(_earlier_slices(keys)).alias("_offset"))
     return (
-        _sliced(rows, keys, order[0])
+        _sliced(source, keys, number)
         .withColumn("_place", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)))
         .join(offsets, ["_slice", *keys])
-        .select(*rows.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_place") - 1).alias("ordinal"))
+        .select(*rows.columns, (F.zeroifnull("_offset") + F.col("_place") - 1).alias("ordinal"))
     )
 
 
@@ -75,16 +94,16 @@ def asof_join(events: DataFrame, facts: DataFrame, keys: Sequence[str], event_ti
     Of several facts with the same time the greatest wins, comparing their other columns in order.
     """
     fact = F.struct(fact_time, *(name for name in facts.columns if name not in (*keys, fact_time)))
-    distinct_facts = facts.dropna(subset=[*keys, fact_time]).groupBy(*keys, F.col(fact_time).alias("_time"))
+    simultaneous = facts.dropna(subset=[*keys, fact_time]).groupBy(*keys, F.col(fact_time).alias("_time"))
     timeline = events.withColumn("_time", F.col(event_time)).unionByName(
-        distinct_facts.agg(F.max(fact).alias("_fact")), allowMissingColumns=True
+        simultaneous.agg(F.max(fact).alias("_fact")), allowMissingColumns=True
     )
-    so_far = Window.partitionBy("_slice", *keys).orderBy("_time")
+    number = time_slice("_time")
     return (
-        _sliced(timeline, keys, "_time")
-        .withColumn("_latest", F.max("_fact").over(so_far))
+        _sliced(timeline, keys, number)
+        .withColumn("_latest", F.max("_fact").over(Window.partitionBy("_slice", *keys).orderBy("_time")))
         .where(F.col("_fact").isNull())
-        .join(_inheritance(timeline, keys, "_time", F.col("_fact")), ["_slice", *keys], "left")
+        .join(_inheritance(timeline, keys, number, F.col("_fact")), ["_slice", *keys], "left")
         .withColumn("_latest", F.coalesce("_latest", "_inherited"))
         .select(*events.columns, "_latest.*")
     )
@@ -116,9 +135,10 @@ def with_counts_around(
     def up_to(offset: int) -> Column:
         return F.count("_mark").over(timeline.rangeBetween(Window.unboundedPreceding, offset))
 
+    running = {"_opened": up_to(-seconds - 1), "_before": up_to(-1), "_now": up_to(0), "_closed": up_to(seconds)}
     return (
         probes.unionByName(marks, allowMissingColumns=True)
-        .withColumns({"_opened": up_to(-seconds - 1), "_before": up_to(-1), "_now": up_to(0), "_closed": up_to(seconds)})
+        .withColumns(running)
         .where(F.col("_mark").isNull())
         .select(
             *events.columns,
@@ -172,7 +192,7 @@ def collapse_runs(
         *(aggregate(name).alias(name) for name, (aggregate, _) in totals.items()),
         F.when(F.count("next_start_time") == F.count("*"), F.max("next_start_time")).alias("next_start_time"),
     ]
-    singles = _sliced(rows, keys, time).select(
+    singles = _sliced(rows, keys, time_slice(time)).select(
         "_slice",
         *keys,
         *same,
@@ -214,7 +234,7 @@ def with_run_start(rows: DataFrame, keys: Sequence[str], time: str, max_gap_seco
         F.col("end_time").alias("_run_end"),
     )
     return (
-        _sliced(rows, keys, time)
+        _sliced(rows, keys, time_slice(time))
         .join(runs, ["_slice", *keys])
         .where(F.col(time).between(F.col("run_start"), F.col("_run_end")))
         .select(*rows.columns, "run_start")

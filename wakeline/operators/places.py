@@ -38,7 +38,9 @@ def reporting_gaps(hops: DataFrame, ports: DataFrame, rules: TrackRules = TrackR
     return located.drop("latitude", "longitude", "port_id")
 
 
-def port_calls(points: DataFrame, ports: DataFrame, rules: TrackRules = TrackRules(), min_seconds: int = 600) -> DataFrame:
+def port_calls(
+    points: DataFrame, ports: DataFrame, rules: TrackRules = TrackRules(), min_seconds: int = 600
+) -> DataFrame:
     """Each unbroken stay of a vessel inside one port that lasted at least ``min_seconds``."""
     located = _with_port(points, ports)
     return (

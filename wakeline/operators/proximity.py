@@ -4,89 +4,84 @@ The grid is only a way to avoid comparing everything with everything. Results ar
 great-circle distance alone, at any latitude and across longitude 180.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import elapsed_seconds, time_bucket
-from wakeline.functions.columns import cells_between, record
+from wakeline.functions.columns import cells_between
 from wakeline.functions.geo import haversine_km, latitude_reach, longitude_reach, micrometers
-from wakeline.operators.joins import sharded_join
+from wakeline.operators.joins import fits_broadcast, sharded_join, suffixed
 from wakeline.schemas import REPORT_KEY
 from wakeline.settings import Reach
 
-CELL = ("_time_cell", "_band", "_column")
+CELL = "_cell"
 
 
-@dataclass(frozen=True)
 class GlobeGrid:
     """Space-time cells sized for one reach: bands of latitude, each cut into a whole number of columns.
 
     A cell is four reaches wide, so a report's surroundings touch one and a half cells per axis on average.
-    Both methods read ``report_time``, ``latitude`` and ``longitude`` and add the ``CELL`` columns. Joining the
-    two on ``CELL`` brings every pair within reach together exactly once.
+    Both methods read ``report_time``, ``latitude`` and ``longitude`` and add the column ``CELL``. Joining the two
+    on it brings every pair within reach together exactly once.
     """
 
-    reach: Reach
-
-    @property
-    def _seconds(self) -> int:
-        return max(2 * self.reach.seconds, 1)
-
-    @property
-    def _degrees(self) -> float:
-        return 4 * latitude_reach(max(self.reach.meters, 1.0) / 1000)
-
-    def _columns_in_band(self) -> Column:
-        middle = (F.col("_band") + 0.5) * self._degrees
-        return F.greatest(F.floor(F.cos(F.radians(middle)) * (360 / self._degrees)), F.lit(1))
-
-    @staticmethod
-    def _unwrapped_column(longitude: Column) -> Column:
-        return F.floor((longitude + 180) / 360 * F.col("_columns"))
+    def __init__(self, reach: Reach):
+        self.reach = reach
+        self._seconds = max(2 * reach.seconds, 1)
+        self._degrees = 4 * latitude_reach(max(reach.meters, 1.0) / 1000)
+        self._axis_bits = math.ceil(360 / self._degrees + 4).bit_length()
 
     def home_cells(self, rows: DataFrame) -> DataFrame:
         """Each row once, in the cell that holds it."""
-        banded = rows.withColumns(
-            {"_time_cell": time_bucket("report_time", self._seconds), "_band": F.floor(F.col("latitude") / self._degrees)}
-        )
-        return (
-            banded.withColumn("_columns", self._columns_in_band())
-            .withColumn("_column", F.pmod(self._unwrapped_column(F.col("longitude")), "_columns"))
-            .drop("_columns")
-        )
+        band = F.floor(F.col("latitude") / self._degrees)
+        columns = self._columns_in(band)
+        column = F.pmod(self._unwrapped_column(F.col("longitude"), columns), columns)
+        return rows.withColumn(CELL, self._packed(time_bucket("report_time", self._seconds), band, column))
 
     def reached_cells(self, rows: DataFrame, look_back: bool = True) -> DataFrame:
         """Each row once for every cell within its reach; without ``look_back``, only from its own time onwards."""
         second, latitude, longitude = F.unix_seconds("report_time"), F.col("latitude"), F.col("longitude")
+        band, columns, east_west = F.col("_band"), F.col("_columns"), F.col("_east_west")
         earliest = second - self.reach.seconds if look_back else second
         north_south = latitude_reach(self.reach.meters / 1000)
-        west = self._unwrapped_column(longitude - F.col("_east_west"))
-        east = F.least(self._unwrapped_column(longitude + F.col("_east_west")), west + F.col("_columns") - 1)
+        west = self._unwrapped_column(longitude - east_west, columns)
+        east = F.least(self._unwrapped_column(longitude + east_west, columns), west + columns - 1)
         return (
             rows.withColumn("_east_west", longitude_reach(latitude, self.reach.meters / 1000))
             .withColumn("_band", cells_between(latitude - north_south, latitude + north_south, self._degrees))
-            .withColumn("_columns", self._columns_in_band())
+            .withColumn("_columns", self._columns_in(band))
             .withColumn("_column", F.explode(F.sequence(west, east)))
-            .withColumn("_column", F.pmod("_column", "_columns"))
-            .withColumn("_time_cell", cells_between(earliest, second + self.reach.seconds, self._seconds))
-            .drop("_east_west", "_columns")
+            .withColumn("_period", cells_between(earliest, second + self.reach.seconds, self._seconds))
+            .select(*rows.columns, self._packed(F.col("_period"), band, F.pmod("_column", columns)).alias(CELL))
         )
 
+    def _columns_in(self, band: Column) -> Column:
+        middle = (band + 0.5) * self._degrees
+        return F.greatest(F.floor(F.cos(F.radians(middle)) * (360 / self._degrees)), F.lit(1))
+
+    @staticmethod
+    def _unwrapped_column(longitude: Column, columns: Column) -> Column:
+        return F.floor((longitude + 180) / 360 * columns)
+
+    def _packed(self, period: Column, band: Column, column: Column) -> Column:
+        """One number per cell, since Spark radix-sorts a single key.
 
-def _suffixed(rows: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in columns})
+        Cells far apart in time may share a number, which is harmless: the exact test rejects their pairs.
+        """
+        place = F.shiftleft(F.pmod(band, F.lit(1 << self._axis_bits)), self._axis_bits).bitwiseOR(column)
+        return F.shiftleft(period, 2 * self._axis_bits).bitwiseOR(place)
 
 
 def _within_meters(pairs: DataFrame, first: str, second: str, meters: float) -> DataFrame:
     """Add ``distance_meters`` between the two suffixed positions and keep the pairs at most ``meters`` apart."""
-    lat_1, lon_1, lat_2, lon_2 = (F.col(f"{axis}_{side}") for side in (first, second) for axis in ("latitude", "longitude"))
+    here, there = ((F.col(f"latitude_{side}"), F.col(f"longitude_{side}")) for side in (first, second))
     return (
-        pairs.where(F.abs(lat_1 - lat_2) <= latitude_reach(meters / 1000))
-        .withColumn("distance_meters", haversine_km(lat_1, lon_1, lat_2, lon_2) * 1000)
+        pairs.where(F.abs(here[0] - there[0]) <= latitude_reach(meters / 1000))
+        .withColumn("distance_meters", haversine_km(*here, *there) * 1000)
         .where(F.col("distance_meters") <= meters)
     )
 
@@ -103,9 +98,9 @@ def close_pairs(tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str]
     """
     grid = GlobeGrid(reach)
     carried = [name for name in tracks.columns if name not in scope]
-    earlier = _suffixed(grid.reached_cells(tracks, look_back=False), carried, "earlier")
-    later = _suffixed(grid.home_cells(tracks), carried, "later")
-    keys = [*CELL, *scope]
+    keys = [CELL, *scope]
+    earlier = suffixed(grid.reached_cells(tracks, look_back=False), "earlier", but=keys)
+    later = suffixed(grid.home_cells(tracks), "later", but=keys)
     candidates = later.join(earlier, keys) if tracks.isStreaming else sharded_join(later, earlier, keys)
 
     start, end = F.col("report_time_earlier"), F.col("report_time_later")
@@ -134,17 +129,21 @@ def close_pairs(tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str]
     )
 
 
-def neighbours(reports: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
-    """Each of ``reports`` (columns ending in ``_own``) with every one of ``others`` (``_other``) within ``reach``."""
+def neighbours(reports: DataFrame, others: DataFrame, reach: Reach, others_are_rare: bool = False) -> DataFrame:
+    """Each of ``reports`` (columns ending in ``_own``) with every one of ``others`` (``_other``) within ``reach``.
+
+    If ``others_are_rare``, they are counted, and when they fit a broadcast the reports need no shuffle.
+    """
     grid = GlobeGrid(reach)
-    own = _suffixed(grid.home_cells(reports), reports.columns, "own")
-    other = _suffixed(grid.reached_cells(others), others.columns, "other")
-    timely = (
-        sharded_join(own, other, CELL)
-        .withColumn("time_delta_seconds", F.abs(elapsed_seconds("report_time_own", "report_time_other")))
-        .where(F.col("time_delta_seconds") <= reach.seconds)
-    )
-    return _within_meters(timely, "own", "other", reach.meters).drop(*CELL)
+    own = suffixed(grid.home_cells(reports), "own", but=[CELL])
+    other = suffixed(grid.reached_cells(others), "other", but=[CELL])
+    if others_are_rare and fits_broadcast(other):
+        candidates = own.join(F.broadcast(other), CELL)
+    else:
+        candidates = sharded_join(own, other, [CELL])
+    seconds_apart = F.abs(elapsed_seconds("report_time_own", "report_time_other"))
+    timely = candidates.where(seconds_apart <= reach.seconds).withColumn("time_delta_seconds", seconds_apart)
+    return _within_meters(timely, "own", "other", reach.meters).drop(CELL)
 
 
 def nearest_vessels(tracks: DataFrame, reach: Reach = Reach(meters=500.0)) -> DataFrame:
@@ -156,18 +155,19 @@ def nearest_vessels(tracks: DataFrame, reach: Reach = Reach(meters=500.0)) -> Da
     # Every report is its own neighbour, which keeps lone reports in the result without an outer join.
     is_other = F.col("mmsi_own") != F.col("mmsi_other")
     pairs = neighbours(fixes, fixes, reach).where(is_other | (F.col("time_delta_seconds") == 0))
-    nearness = record(
-        rounded=micrometers("distance_meters"),
-        delta="time_delta_seconds",
-        nearest_mmsi="mmsi_other",
-        nearest_time="report_time_other",
-        distance_meters="distance_meters",
+
+    # Distance and time difference as one number, so that the many pairs are reduced by hashing, not by sorting.
+    remoteness = micrometers("distance_meters") * (reach.seconds + 1) + F.col("time_delta_seconds")
+    earlier_first = remoteness * 2 + (F.col("report_time_other") > F.col("report_time_own")).cast("int")
+    per_neighbour = pairs.groupBy("report_time_own", "mmsi_own", "mmsi_other").agg(
+        F.min(remoteness).alias("remoteness"),
+        F.min_by("report_time_other", earlier_first).alias("nearest_time"),
+        F.min_by("distance_meters", earlier_first).alias("distance_meters"),
     )
+    neighbour = F.struct("remoteness", F.col("mmsi_other").alias("nearest_mmsi"), "nearest_time", "distance_meters")
     return (
-        pairs.groupBy("report_time_own", "mmsi_own", "mmsi_other")
-        .agg(F.min(F.when(is_other, nearness)).alias("nearest"))
-        .groupBy(F.col("report_time_own").alias("report_time"), F.col("mmsi_own").alias("mmsi"))
-        .agg(F.count("nearest").alias("vessels_near"), F.min("nearest").alias("nearest"))
+        per_neighbour.groupBy(F.col("report_time_own").alias("report_time"), F.col("mmsi_own").alias("mmsi"))
+        .agg(F.count_if(is_other).alias("vessels_near"), F.min(F.when(is_other, neighbour)).alias("nearest"))
         .select("mmsi", "report_time", "vessels_near", "nearest.*")
-        .drop("rounded", "delta")
+        .drop("remoteness")
     )

@@ -17,8 +17,9 @@ _CELL = ("_lat_cell", "_lon_cell")
 _CIRCLE = ("center_latitude", "center_longitude", "radius_km")
 
 
-def _cells(low: Column, high: Column, per_degree: int) -> Column:
-    return F.explode(F.sequence(F.floor(low * per_degree), F.floor(high * per_degree)))
+def _cells(start: Column, end: Column, per_degree: int) -> Column:
+    """A generator of the cells from one coordinate to another, in either direction."""
+    return F.explode(F.sequence(F.floor(start * per_degree), F.floor(end * per_degree)))
 
 
 def _wrapped(rows: DataFrame, per_degree: int) -> DataFrame:
@@ -72,37 +73,42 @@ def with_circles(points: DataFrame, circles: DataFrame, circle_id: str, cells_pe
     return located.select(*points.columns, F.coalesce(F.sort_array(holding)["id"], F.array()).alias("circles"))
 
 
-def join_polygons(points: DataFrame, polygons: DataFrame, cells_per_degree: int = 20) -> DataFrame:
-    """Each of ``points`` once for every polygon that holds it by the even-odd rule, with its other columns.
-
-    ``corners`` lists a polygon's corners in order; edges are straight in longitude and latitude. A cell keeps
-    only the edges in its band of latitude, since no other can cross the ray that runs east from a point in it.
-    """
+def _polygon_cover(polygons: DataFrame, per_degree: int) -> DataFrame:
+    """Each polygon's cells with the ``_edges`` in their band of latitude; no others can cross an eastward ray."""
     labels = [name for name in polygons.columns if name != "corners"]
     start, end = F.col("corner"), F.get("corners", (F.col("place") + 1) % F.size("corners"))
     edge = record(y1=start["latitude"], x1=start["longitude"], y2=end["latitude"], x2=end["longitude"])
-    cover = (
+    return (
         polygons.select("*", F.posexplode("corners").alias("place", "corner"))
         .select(*labels, edge.alias("edge"))
-        .withColumn("_lat_cell", _cells(F.least("edge.y1", "edge.y2"), F.greatest("edge.y1", "edge.y2"), cells_per_degree))
+        .withColumn("_lat_cell", _cells(F.col("edge.y1"), F.col("edge.y2"), per_degree))
         .groupBy(*labels, "_lat_cell")
         .agg(
             F.collect_list("edge").alias("_edges"),
             F.min(F.least("edge.x1", "edge.x2")).alias("west"),
             F.max(F.greatest("edge.x1", "edge.x2")).alias("east"),
         )
-        .withColumn("_lon_cell", _cells(F.col("west"), F.col("east"), cells_per_degree))
+        .withColumn("_lon_cell", _cells(F.col("west"), F.col("east"), per_degree))
         .drop("west", "east")
-        .transform(_wrapped, cells_per_degree)
+        .transform(_wrapped, per_degree)
     )
 
-    def crosses_ray(side: Column) -> Column:
-        x, y = F.col("longitude"), F.col("latitude")
-        crossing_x = side["x1"] + F.try_divide((y - side["y1"]) * (side["x2"] - side["x1"]), side["y2"] - side["y1"])
-        return ((side["y1"] > y) != (side["y2"] > y)) & (x < crossing_x)
 
-    nearby = lookup_join(_in_home_cell(points, cells_per_degree), cover, _CELL, entries=cover.select(F.explode("_edges")))
-    return nearby.where(F.size(F.filter("_edges", crosses_ray)) % 2 == 1).drop(*_CELL, "_edges")
+def _crosses_eastward_ray(edge: Column) -> Column:
+    x, y = F.col("longitude"), F.col("latitude")
+    crossing_x = edge["x1"] + F.try_divide((y - edge["y1"]) * (edge["x2"] - edge["x1"]), edge["y2"] - edge["y1"])
+    return ((edge["y1"] > y) != (edge["y2"] > y)) & (x < crossing_x)
+
+
+def join_polygons(points: DataFrame, polygons: DataFrame, cells_per_degree: int = 20) -> DataFrame:
+    """Each of ``points`` once for every polygon that holds it by the even-odd rule, with its other columns.
+
+    ``corners`` lists a polygon's corners in order; edges are straight in longitude and latitude.
+    """
+    cover = _polygon_cover(polygons, cells_per_degree)
+    edges = cover.select(F.explode("_edges"))
+    nearby = lookup_join(_in_home_cell(points, cells_per_degree), cover, _CELL, entries=edges)
+    return nearby.where(F.size(F.filter("_edges", _crosses_eastward_ray)) % 2 == 1).drop(*_CELL, "_edges")
 
 
 def join_crossed_lines(legs: DataFrame, lines: DataFrame, cells_per_degree: int = 4) -> DataFrame:
@@ -113,22 +119,21 @@ def join_crossed_lines(legs: DataFrame, lines: DataFrame, cells_per_degree: int
     """
     leg_from, leg_to = Vector.of("prev_longitude", "prev_latitude"), Vector.of("longitude", "latitude")
     line_from, line_to = Vector.of("start_longitude", "start_latitude"), Vector.of("end_longitude", "end_latitude")
+    leg, line = leg_to - leg_from, line_to - line_from
 
     def cover(segments: DataFrame, start: Vector, end: Vector) -> DataFrame:
-        banded = segments.withColumn("_lat_cell", _cells(F.least(start.y, end.y), F.greatest(start.y, end.y), cells_per_degree))
-        return banded.withColumn("_lon_cell", _cells(F.least(start.x, end.x), F.greatest(start.x, end.x), cells_per_degree))
-
-    def first_shared_cell(axis: str) -> Column:
-        lows = (F.least(getattr(start, axis), getattr(end, axis)) for start, end in ((leg_from, leg_to), (line_from, line_to)))
-        return F.floor(F.greatest(*lows) * cells_per_degree)
+        banded = segments.withColumn("_lat_cell", _cells(start.y, end.y, cells_per_degree))
+        return banded.withColumn("_lon_cell", _cells(start.x, end.x, cells_per_degree))
 
-    line, leg = line_to - line_from, leg_to - leg_from
+    # A leg and a line may share several cells; counting them only in the south-western one saves a deduplication.
+    south = F.greatest(F.least(leg_from.y, leg_to.y), F.least(line_from.y, line_to.y))
+    west = F.greatest(F.least(leg_from.x, leg_to.x), F.least(line_from.x, line_to.x))
     was_left, is_left = (line.cross(end - line_from) > 0 for end in (leg_from, leg_to))
     passes_between_ends = F.signum(leg.cross(line_from - leg_from)) * F.signum(leg.cross(line_to - leg_from)) <= 0
     return (
         lookup_join(cover(legs.where(F.abs(leg.x) <= 180), leg_from, leg_to), cover(lines, line_from, line_to), _CELL)
-        # A leg and a line may share several cells; counting them only in the first avoids a deduplication.
-        .where((F.col("_lat_cell") == first_shared_cell("y")) & (F.col("_lon_cell") == first_shared_cell("x")))
+        .where(F.col("_lat_cell") == F.floor(south * cells_per_degree))
+        .where(F.col("_lon_cell") == F.floor(west * cells_per_degree))
         .where((was_left != is_left) & passes_between_ends)
         .withColumn("to_left", is_left)
         .drop(*_CELL)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.plane import to_plane_km
-from wakeline.operators.joins import LOOKUP_SHARD_ROWS, lookup_join, sharded_join
+from wakeline.operators.joins import lookup_join, sharded_join, suffixed
 from wakeline.schemas import VESSEL_PAIR
 from wakeline.settings import Circle
 from wakeline.sources.scratch import materialize
@@ -35,35 +35,42 @@ def similar_routes(
     that nearly everybody visits never pair anyone up.
     """
     routes = materialize(footprints(tracks, origin).where(F.size("squares") >= min_squares))
-
-    def at_least(amount: Column) -> Column:
-        return F.ceil(amount - 1e-9)
-
-    def rarest(side: str, least_shared: float) -> DataFrame:
-        size = F.size("squares")
-        prefix = F.slice("squares", 1, (size - at_least(size * least_shared) + 1).cast("int"))
-        listed = routes.select("mmsi", size.alias("size"), F.posexplode(prefix).alias("place", "square"))
-        return listed.withColumnsRenamed({name: f"{name}_{side}" for name in ("mmsi", "size", "place")})
-
-    smaller = rarest("small", 2 * min_similarity / (1 + min_similarity))
-    larger = rarest("large", min_similarity)
-    needed = at_least((F.col("size_small") + F.col("size_large")) * (min_similarity / (1 + min_similarity)))
-    possible = F.least(F.col("size_small") - F.col("place_small"), F.col("size_large") - F.col("place_large"))
-    in_size_order = (F.col("size_small") < F.col("size_large")) | (
-        (F.col("size_small") == F.col("size_large")) & (F.col("mmsi_small") < F.col("mmsi_large"))
-    )
-    pairs = materialize(
-        sharded_join(larger, smaller, ["square"])
-        .where(in_size_order & (possible >= needed))
-        .select(F.least("mmsi_small", "mmsi_large").alias("mmsi_a"), F.greatest("mmsi_small", "mmsi_large").alias("mmsi_b"))
-        .distinct()
-    )
+    pairs = materialize(_candidate_pairs(routes, min_similarity))
+    squares = routes.select(F.explode("squares"))
     for side in "ab":
-        named = routes.toDF(f"mmsi_{side}", f"squares_{side}")
-        pairs = sharded_join(pairs, named, [f"mmsi_{side}"], shard_rows=LOOKUP_SHARD_ROWS)
+        pairs = lookup_join(pairs, suffixed(routes, side), [f"mmsi_{side}"], entries=squares)
     similarity = F.col("shared") / (F.size("squares_a") + F.size("squares_b") - F.col("shared"))
     return (
         pairs.withColumn("shared", F.size(F.array_intersect("squares_a", "squares_b")))
         .select(*VESSEL_PAIR, similarity.alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
+
+
+def _candidate_pairs(routes: DataFrame, min_similarity: float) -> DataFrame:
+    """The vessel pairs that share a square early enough in both lists to still reach the needed overlap."""
+    overlap_share = min_similarity / (1 + min_similarity)
+    smaller = suffixed(_rarest_squares(routes, 2 * overlap_share), "small", but=["square"])
+    larger = suffixed(_rarest_squares(routes, min_similarity), "large", but=["square"])
+
+    small, large = F.col("size_small"), F.col("size_large")
+    in_size_order = (small < large) | ((small == large) & (F.col("mmsi_small") < F.col("mmsi_large")))
+    possible_overlap = F.least(small - F.col("place_small"), large - F.col("place_large"))
+    vessels = ("mmsi_small", "mmsi_large")
+    return (
+        sharded_join(larger, smaller, ["square"])
+        .where(in_size_order & (possible_overlap >= _at_least((small + large) * overlap_share)))
+        .select(F.least(*vessels).alias("mmsi_a"), F.greatest(*vessels).alias("mmsi_b"))
+        .distinct()
+    )
+
+
+def _rarest_squares(routes: DataFrame, least_shared: float) -> DataFrame:
+    """The start of each list, long enough that a partner who has ``least_shared`` of the list has one of these."""
+    size = F.size("squares")
+    rarest = F.slice("squares", 1, (size - _at_least(size * least_shared) + 1).cast("int"))
+    return routes.select("mmsi", size.alias("size"), F.posexplode(rarest).alias("place", "square"))
+
+
+def _at_least(squares: Column) -> Column:
+    return F.ceil(squares - 1e-9)

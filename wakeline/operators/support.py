@@ -67,7 +67,7 @@ def ghost_reports(tracks: DataFrame, reach: Reach = Reach(), rule: SupportRule =
     hosts, ghosts = (flagged.where(F.col("isolated") == wanted).drop("isolated") for wanted in (False, True))
 
     host_first = F.col("mmsi_own") < F.col("mmsi_other")
-    pairs = neighbours(hosts, ghosts, reach).where(F.col("mmsi_own") != F.col("mmsi_other"))
+    pairs = neighbours(hosts, ghosts, reach, others_are_rare=True).where(F.col("mmsi_own") != F.col("mmsi_other"))
     described = pairs.withColumns(
         {
             "event_timestamp": F.least("report_time_own", "report_time_other"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import elapsed_seconds
 from wakeline.functions.predicates import is_believable_step, is_moving, is_valid_position
 from wakeline.functions.text import UNDEFINED_TYPE, non_empty, tidy_name, tidy_type
-from wakeline.operators.cleaning import deduplicate, with_steps
+from wakeline.operators.cleaning import report_steps
 from wakeline.operators.ordering import collapse_runs
 from wakeline.settings import MAX_DELAY_SECONDS, TrackRules
 
@@ -93,7 +93,7 @@ def feed_quality(
         "moving": is_believable_step(rules) & F.col("is_moving"),
     }
     cleaned = (
-        with_steps(deduplicate(reports))
+        report_steps(reports, ("nav_status", "sog"))
         .withColumn("is_moving", is_moving(rules))
         .groupBy("mmsi")
         .agg(F.count("*").alias("distinct"), *(F.count_if(test).alias(fate) for fate, test in fates.items()))

@@ -66,12 +66,12 @@ class EncounterStore:
         return pending
 
     def refresh(self, positions: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Recompute the days that ``corrections`` can affect from the corrected ``positions``; return what changed.
+        """Recompute the finished days that ``corrections`` can affect from the corrected ``positions``.
 
-        Each returned encounter was ``added``, ``removed`` or ``changed``. Only days with a change are rewritten.
+        Returns the encounters that were ``added``, ``removed`` or ``changed``. Only their days are rewritten.
         """
         self._table.recover()
-        days = self._days_affected_by(corrections)
+        days = self.finished_days().intersection(self._days_affected_by(corrections))
         current = materialize(self._encounters_on(positions, days))
         changes = materialize(compare_encounters(self._table.read(days), current))
         if changed_days := distinct_days(changes, utc_date(F.least("timestamp_a", "timestamp_b"))):
@@ -80,7 +80,7 @@ class EncounterStore:
 
     def describe(self, first_day: date, last_day: date) -> DataFrame:
         """Per day of a range, even one without encounters: how many there are, and how many span midnight."""
-        calendar = self.spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("event_date"))
+        calendar = self.spark.range(1).select(F.explode(F.lit(days_from(first_day, last_day))).alias("event_date"))
         return (
             self.read()
             .where(F.col("event_date").between(first_day, last_day))
@@ -99,14 +99,15 @@ class EncounterStore:
             return self._table.read(days)
         before = timedelta(seconds=self.settings.lookback_seconds)
         after = timedelta(days=1, seconds=self.settings.reach.seconds)
-        spans = [Period(start - before, start + after) for start in (datetime.combine(day, time(), UTC) for day in sorted(days))]
+        midnights = [datetime.combine(day, time(), UTC) for day in sorted(days)]
+        spans = [Period(midnight - before, midnight + after) for midnight in midnights]
         needed_days = sorted({day for span in spans for day in days_from(span.start.date(), span.end.date())})
 
         # The time range reaches any scan; the list of days also prunes the folders of a table stored by day.
         report_date = F.col("report_date") if "report_date" in reports.columns else utc_date("report_time")
         needed = reports.where(in_period(Period(spans[0].start, spans[-1].end)) & report_date.isin(needed_days))
-        encounters = EncounterSearch(needed, self.settings).encounters
-        return encounters.withColumn("event_date", utc_date("event_timestamp")).where(F.col("event_date").isin(list(days)))
+        dated = EncounterSearch(needed, self.settings).encounters.withColumn("event_date", utc_date("event_timestamp"))
+        return dated.where(F.col("event_date").isin(list(days)))
 
     def _days_affected_by(self, corrections: DataFrame) -> list[date]:
         """A corrected report affects its own pairs, and those of the vessel's next report, which is judged by it."""

@@ -97,11 +97,11 @@ class IncrementalLoader:
         loaded = read_stored(self.spark, self._reports, StructType([*LANDED_SCHEMA.fields]).add("load_id", "integer"))
         return loaded.where(F.col("load_id") < self._next_load_id()).drop("load_id")
 
-    def run(self, input_dir: str, max_files: int | None = None, files_per_load: int = 1000) -> int:
-        """Load the files that the ledger does not list yet, or the first ``max_files`` of them; return how many."""
+    def run(self, input_dir: str, files_per_load: int = 1000) -> int:
+        """Load the files that the ledger does not list yet, committing every ``files_per_load``; return how many."""
         archive = CsvArchive(self.spark, input_dir)
         seen = set(self.ledger().select("file_path").toArrow()["file_path"].to_pylist())
-        new_files = [path for path in archive.file_paths() if path not in seen][:max_files]
+        new_files = [path for path in archive.file_paths() if path not in seen]
         for paths in batched(new_files, files_per_load):
             self._load(archive, archive.layouts(paths), self._next_load_id())
         return len(new_files)

@@ -67,6 +67,7 @@ class PositionStore:
             .agg(F.max(F.struct(*_DECISION.names, *ATTRIBUTES)).alias("winner"))
             .select(*REPORT_KEY, "report_date", "winner.*")
         )
-        untouched = lookup_join(stored.where(~was_corrected), changes.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_anti")
+        named = changes.select(*REPORT_KEY).distinct()
+        untouched = lookup_join(stored.where(~was_corrected), named, REPORT_KEY, "left_anti")
         self._table.replace_days(untouched.unionByName(decided), days)
         return days

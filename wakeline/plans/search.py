@@ -65,7 +65,11 @@ class EncounterSearch:
         per_vessel = (
             self.reports.where(in_period(self.settings.period))
             .groupBy("mmsi")
-            .agg(F.count("*").alias("heard"), F.count_if(is_valid_position()).alias("valid"), F.count_if(is_inside).alias("inside"))
+            .agg(
+                F.count("*").alias("heard"),
+                F.count_if(is_valid_position()).alias("valid"),
+                F.count_if(is_inside).alias("inside"),
+            )
         )
         filters = _stage_rows(
             per_vessel,
@@ -111,7 +115,9 @@ def _stage_rows(rows: DataFrame, **stages: tuple[Column, Column | None]) -> Data
     return rows.agg(F.array(*described).alias("stages")).select(F.inline("stages"))
 
 
-def _shortlist(encounters: DataFrame, tracks: DataFrame, settings: SearchSettings, scope: tuple[str, ...] = ()) -> DataFrame:
+def _shortlist(
+    encounters: DataFrame, tracks: DataFrame, settings: SearchSettings, scope: tuple[str, ...] = ()
+) -> DataFrame:
     if settings.validate_first:
         encounters = supported_encounters(encounters, tracks, settings.support, scope).drop(*SUPPORT_COLUMNS)
     return rank_closest(encounters, settings.candidate_limit, scope=scope)
@@ -125,8 +131,7 @@ def search_archive(
     The files are parsed once. Reports outside the area are needed only for the stage counts, so they are stored
     without their attributes.
     """
-    is_inside = in_circle(settings.area)
-    parsed = load_positions(spark, input_dir, settings.period).withColumn("is_inside", is_inside)
+    parsed = load_positions(spark, input_dir, settings.period).withColumn("is_inside", in_circle(settings.area))
     slimmed = parsed.withColumns({name: F.when(F.col("is_inside"), F.col(name)) for name in ATTRIBUTES})
     search = EncounterSearch(materialize(slimmed.select(*REPORT_COLUMNS)), settings)
     search.export(output_dir)
@@ -142,4 +147,5 @@ def search_areas(reports: DataFrame, watch_areas: DataFrame, settings: SearchSet
     located = join_circles(valid_reports(reports).where(in_period(settings.period)), area_circles(watch_areas))
     tracks = materialize(moving_tracks(located, settings.rules, scope).select(*scope, *TRACK_COLUMNS))
     candidates = materialize(_shortlist(find_encounters(tracks, settings.reach, scope), tracks, settings, scope))
-    return watch_areas.select(*scope).join(first_supported(candidates, tracks, settings.support, scope), "area_id", "left")
+    selected = first_supported(candidates, tracks, settings.support, scope)
+    return watch_areas.select("area_id").join(selected, "area_id", "left")

@@ -1,6 +1,6 @@
 """The encounter queries in DuckDB SQL."""
 
-from wakeline.queries.inputs_sql import CLOSEST_FIRST, seconds, type_or_undefined, utc_date, x_km, y_km
+from wakeline.queries.inputs_sql import CLOSEST_FIRST, type_or_undefined, utc_date, x_km, y_km
 from wakeline.queries.nearness_sql import PLACED_TRACKS
 from wakeline.queries.search_sql import (
     EVENT_TIME_TEXT,

@@ -67,16 +67,18 @@ def incident_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the position data shows the encounter that each notice describes."""
-    return incidents.match_incidents(_notices(spark, data_dir), cleaning.clean_tracks(position_reports(spark, data_dir)))
+    tracks = cleaning.clean_tracks(position_reports(spark, data_dir))
+    return incidents.match_incidents(_notices(spark, data_dir), tracks)
 
 
 def incident_nearby_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vessels nearest to each incident."""
-    return incidents.vessels_near_incidents(_notices(spark, data_dir), materialize(feed_points(spark, data_dir)))
+    return incidents.vessels_near_incidents(_notices(spark, data_dir), feed_points(spark, data_dir))
 
 
 def contact_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessels connected, forward in time through encounters, to a vessel in a confirmed incident."""
     confirmed = _notices(spark, data_dir).where(F.col("verdict") == "confirmed")
     origins = participants(confirmed, "incident_time").withColumnRenamed("incident_time", "reached_at")
-    return trace_contacts(close_pairs(study_tracks(spark, data_dir)), origins).withColumnRenamed("is_origin", "from_notice")
+    reached = trace_contacts(close_pairs(study_tracks(spark, data_dir)), origins)
+    return reached.withColumnRenamed("is_origin", "from_notice")

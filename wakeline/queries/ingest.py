@@ -7,7 +7,7 @@ from wakeline.plans import loading
 from wakeline.queries.inputs import archive_folder
 from wakeline.schemas import REQUIRED_FIELDS
 from wakeline.settings import Period
-from wakeline.sources.archive import CsvArchive
+from wakeline.sources.archive import CsvArchive, replay_files
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.tables import read_table
 
@@ -46,9 +46,9 @@ def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archive in two runs, the second picking up the files that the first left, and return the ledger."""
-    input_dir = archive_folder(spark, data_dir)
-    loader = loading.IncrementalLoader(spark, scratch_folder(spark, "loads"))
-    loader.run(input_dir, max_files=len(CsvArchive(spark, input_dir).file_paths()) // 2)
-    loader.run(input_dir)
+    """Load the archive's files as they arrive in deliveries, and return the ledger."""
+    folder = scratch_folder(spark, "loads")
+    loader = loading.IncrementalLoader(spark, f"{folder}/store")
+    for _ in replay_files(read_table(spark, data_dir, "archive_lines"), f"{folder}/inbox"):
+        loader.run(f"{folder}/inbox")
     return loader.ledger()

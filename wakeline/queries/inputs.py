@@ -26,4 +26,5 @@ def study_tracks(spark: SparkSession, data_dir: str, *attributes: str) -> DataFr
 
 def feed_points(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     """The track points of the whole feed, moving or not, with the given attributes."""
-    return cleaning.track_points(position_reports(spark, data_dir), attributes=attributes).select(*REPORT_KEY, *attributes)
+    points = cleaning.track_points(position_reports(spark, data_dir), attributes=attributes)
+    return points.select(*REPORT_KEY, *attributes)

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.queries.inputs import archive_folder, position_reports
-from wakeline.sources.archive import CsvArchive
+from wakeline.queries.inputs import position_reports
+from wakeline.sources.archive import replay_files
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.tables import read_table
 from wakeline.streaming.areas import AreaTraffic, GeofenceTransitions
@@ -26,11 +26,11 @@ def _replayed(spark: SparkSession, data_dir: str, make_job: Callable[..., LiveJo
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study's reports, appended from the archive's files in two batches."""
-    input_dir = archive_folder(spark, data_dir)
-    half = len(CsvArchive(spark, input_dir).file_paths()) // 2 + 1
-    job = ArchiveIngest(spark, input_dir, scratch_folder(spark, "live"), files_per_batch=half)
-    job.catch_up()
+    """The study's reports, appended from the archive's files as they arrive."""
+    folder = scratch_folder(spark, "live")
+    job = ArchiveIngest(spark, f"{folder}/inbox", f"{folder}/job")
+    for _ in replay_files(read_table(spark, data_dir, "archive_lines"), f"{folder}/inbox"):
+        job.catch_up()
     return job.result()
 
 

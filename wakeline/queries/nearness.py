@@ -39,7 +39,7 @@ def nearest_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each vessel pair was at one instant, including passes between reports."""
-    return approaches.closest_approaches(cleaning.clean_tracks(position_reports(spark, data_dir)))
+    return approaches.closest_approaches(study_tracks(spark, data_dir))
 
 
 def predicted_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,14 +57,15 @@ WITH points AS (SELECT mmsi, epoch(report_time) AS t, x_km * 1000 AS x, y_km * 1
                 (lead(y) OVER track - y) / (t_end - t) AS vy
          FROM points WINDOW track AS (PARTITION BY mmsi ORDER BY t)
      ), stretches AS MATERIALIZED (
-         SELECT * FROM hops WHERE t_end - t <= 300 AND sqrt(vx * vx + vy * vy) * 3600 / 1852 <= 80
+         SELECT *, unnest(list_distinct([floor(t / 600), floor(t_end / 600)])) AS ten_minutes
+         FROM hops WHERE t_end - t <= 300 AND sqrt(vx * vx + vy * vy) * 3600 / 1852 <= 80
      ), relative AS (
          SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, greatest(a.t, b.t) AS since, least(a.t_end, b.t_end) AS till,
                 (b.x + b.vx * (since - b.t)) - (a.x + a.vx * (since - a.t)) AS dx,
                 (b.y + b.vy * (since - b.t)) - (a.y + a.vy * (since - a.t)) AS dy,
                 b.vx - a.vx AS ux, b.vy - a.vy AS uy
-         FROM stretches a JOIN stretches b ON a.t <= b.t_end AND b.t <= a.t_end
-         WHERE sign(b.mmsi - a.mmsi) = 1
+         FROM stretches a JOIN stretches b USING (ten_minutes)
+         WHERE a.mmsi < b.mmsi AND since <= till
      ), approaches AS (
          SELECT *, CASE WHEN ux * ux + uy * uy <= 1e-18 THEN 0
                         ELSE least(greatest(-(dx * ux + dy * uy) / (ux * ux + uy * uy), 0), till - since) END AS delay,

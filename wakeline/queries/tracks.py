@@ -20,7 +20,7 @@ def dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct report's predecessor, and the time, distance and speed of the step from it."""
-    return cleaning.with_steps(cleaning.distinct_fixes(position_reports(spark, data_dir)))
+    return cleaning.report_steps(position_reports(spark, data_dir))
 
 
 def gps_jump_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,12 @@
 """Voyages, stops, ports, zones and traffic statistics over the whole feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wakeline.functions.clock import utc_date
 from wakeline.operators import cleaning, places, statistics, voyages
-from wakeline.operators.shapes import area_circles, join_circles
 from wakeline.operators.similarity import similar_routes
+from wakeline.plans.census import VesselCensus
 from wakeline.queries.inputs import feed_points, position_reports
-from wakeline.schemas import REPORT_KEY
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.tables import read_table
 
 
@@ -79,16 +76,11 @@ def similar_route_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a vessel sketch per watch area and day, and estimate daily and overall vessel counts from those."""
-    valid = cleaning.valid_reports(position_reports(spark, data_dir))
-    located = join_circles(valid, area_circles(read_table(spark, data_dir, "watch_areas")))
-    keys = ["area_id", "report_day"]
-    daily = located.withColumn("report_day", utc_date("report_time"))
-    sketches = materialize(statistics.vessel_sketches(daily, keys))
-    spans = F.explode(F.array(F.col("report_day").cast("string"), F.lit(statistics.ALL)))
-    return statistics.estimate_vessels(sketches.withColumn("report_day", spans), keys)
+    census = VesselCensus(spark, scratch_folder(spark, "census"))
+    census.add(position_reports(spark, data_dir), read_table(spark, data_dir, "watch_areas"))
+    return census.estimates()
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported and implied speed quantiles per ship type, for tuning the movement and jump thresholds."""
-    distinct = cleaning.deduplicate(position_reports(spark, data_dir)).select(*REPORT_KEY, "sog", "ship_type")
-    return statistics.speed_quantiles(cleaning.with_steps(distinct))
+    return statistics.speed_quantiles(cleaning.report_steps(position_reports(spark, data_dir), ("sog", "ship_type")))

@@ -168,4 +168,5 @@ WITH RECURSIVE still AS MATERIALIZED (
 SELECT cell[1] AS lat_cell, cell[2] AS lon_cell, points, area[1] AS area_lat_cell, area[2] AS area_lon_cell,
        area_cells, area_vessels
 FROM dense JOIN named USING (cell)
-JOIN (SELECT area, count(DISTINCT mmsi) AS area_vessels FROM named JOIN still USING (cell) GROUP BY area) USING (area)"""
+JOIN (SELECT area, count(DISTINCT mmsi) AS area_vessels FROM named JOIN still USING (cell) GROUP BY area)
+USING (area)"""

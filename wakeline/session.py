@@ -1,5 +1,9 @@
 """Session settings that suit the library. Every operator also works in a session that the caller built."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONFIG = {
@@ -14,7 +18,22 @@ RECOMMENDED_CONFIG = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_OVERRIDING = threading.Lock()
+
 
 def session_builder(app_name: str = "wakeline") -> SparkSession.Builder:
     """A builder with the recommended settings; master, memory and partition counts are left to the deployment."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONFIG)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Change the session's number of shuffle partitions for a block; streams started in it keep that number."""
+    with _OVERRIDING:
+        before = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, before)

@@ -3,7 +3,7 @@
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -147,3 +147,16 @@ def unpack_lines(lines: DataFrame) -> str:
         (part,) = files.names_in(f"{folder}/written/{partition}")
         files.move(f"{folder}/written/{partition}/{part}", f"{folder}/files/{path}")
     return f"{folder}/files"
+
+
+def replay_files(lines: DataFrame, inbox: str, deliveries: int = 2) -> Iterator[int]:
+    """Let the files that ``lines`` hold arrive in ``inbox`` in several deliveries, yielding after each."""
+    spark = lines.sparkSession
+    unpacked = CsvArchive(spark, unpack_lines(lines))
+    paths = unpacked.file_paths()
+    files = FileSystem(spark, inbox)
+    files.make_folder(inbox)
+    for number in range(deliveries):
+        for path in paths[number::deliveries]:
+            files.move(f"{unpacked.root}/{path}", f"{inbox}/{path}")
+        yield number

@@ -63,11 +63,16 @@ class DailyTable:
         """Swap in any staged days that are still pending. A writer calls this before it reads the table."""
         if not self._files.exists(f"{self._staged}/_PENDING"):
             return
-        staged = read_stored(self.spark, self._staged, self.schema)
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite", self.day)
-        for name in set(self._files.names_in(self._staged)) & set(self._files.names_in(self.folder)):
-            if name.startswith(f"{self.day}=") and not self._files.names_in(f"{self._staged}/{name}"):
-                staged.drop(self.day).limit(0).write.parquet(f"{self.folder}/{name}", "overwrite")
+        folders = {name for name in self._files.names_in(self._staged) if name.startswith(f"{self.day}=")}
+        replaced = folders.intersection(self._files.names_in(self.folder))
+        for name in folders - replaced:
+            self._files.move(f"{self._staged}/{name}", f"{self.folder}/{name}")
+        if replaced:
+            staged = read_stored(self.spark, self._staged, self.schema)
+            staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite", self.day)
+            for name in replaced:
+                if not self._files.names_in(f"{self._staged}/{name}"):
+                    staged.drop(self.day).limit(0).write.parquet(f"{self.folder}/{name}", "overwrite")
         self._files.move(f"{self._staged}/_PENDING", f"{self._staged}/_SWAPPED")
 
 

@@ -14,7 +14,9 @@ from wakeline.streaming.jobs import AppendJob, SequencedJob
 class AreaTraffic(AppendJob):
     """Appends each area's reports and exact distinct vessels per sliding window, once the window has closed."""
 
-    def __init__(self, feed: Feed, output_dir: str, watch_areas: DataFrame, length: str = "1 hour", slide: str = "15 minutes"):
+    def __init__(
+        self, feed: Feed, output_dir: str, watch_areas: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+    ):
         super().__init__(feed, output_dir)
         self.circles = area_circles(watch_areas)
         self.window = F.window("report_time", length, slide)
@@ -50,19 +52,18 @@ class GeofenceTransitions(SequencedJob):
             .agg(F.min(F.struct("latitude", "longitude")).alias("position"))
             .select("mmsi", "report_time", "position.*")
         )
-        located = with_circles(one_per_second, self.circles, "area_id").select(*carried.columns)
-        history = self.reuse(located.withColumn("is_new", F.lit(True)).union(carried.withColumn("is_new", F.lit(False))))
-
-        def changes(transition: str, areas: Column, without: Column) -> Column:
-            return F.transform(F.array_except(areas, without), lambda area: record(area_id=area, transition=F.lit(transition)))
+        located = with_circles(one_per_second, self.circles, "area_id")
+        history = self.reuse(located.unionByName(carried, allowMissingColumns=True))
 
         now, before = F.col("circles"), F.coalesce("previous.circles", F.array())
-        transitions = (
-            with_previous(history, ["mmsi"], ["report_time", "circles"])
-            .where(F.col("is_new") & (now != before))
-            .select("mmsi", "report_time", F.inline(F.concat(changes("enter", now, before), changes("exit", before, now))))
-        )
-        self.append(transitions, batch_id)
+        changes = F.concat(_transitions("enter", now, before), _transitions("exit", before, now))
+        is_new = F.col("latitude").isNotNull()
+        moved = with_previous(history, ["mmsi"], ["report_time", "circles"]).where(is_new & (now != before))
+        self.append(moved.select("mmsi", "report_time", F.inline(changes)), batch_id)
         return history.groupBy("mmsi").agg(
             F.max("report_time").alias("report_time"), F.max_by("circles", "report_time").alias("circles")
         )
+
+
+def _transitions(kind: str, areas: Column, without: Column) -> Column:
+    return F.transform(F.array_except(areas, without), lambda area: record(area_id=area, transition=F.lit(kind)))

@@ -1,5 +1,7 @@
 """Live jobs about pairs of vessels: immediate alerts, finished meetings and the validated shortlist."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from wakeline.schemas import ENCOUNTER_KEY, REPORT_KEY, VESSEL_PAIR
 from wakeline.settings import SearchSettings
 from wakeline.sources.stored import SnapshotTable
 from wakeline.streaming.feed import Feed
-from wakeline.streaming.jobs import FIX_SCHEMA, AppendJob, SequencedJob, last_fixes
+from wakeline.streaming.jobs import FIX_SCHEMA, AppendJob, SequencedJob, last_fixes, latest_second
 from wakeline.streaming.tracks import continue_tracks
 
 
@@ -42,7 +44,11 @@ class EncounterEpisodes(AppendJob):
     """Appends one record per meeting, once the two vessels have been apart for ``gap_seconds``."""
 
     def __init__(
-        self, feed: Feed, output_dir: str, settings: SearchSettings = SearchSettings(), gap_seconds: int = EPISODE_GAP_SECONDS
+        self,
+        feed: Feed,
+        output_dir: str,
+        settings: SearchSettings = SearchSettings(),
+        gap_seconds: int = EPISODE_GAP_SECONDS,
     ):
         super().__init__(feed, output_dir)
         self.settings = settings
@@ -90,23 +96,28 @@ class ValidatedEncounters(SequencedJob):
         return self._shortlist.read(self.result_schema)
 
     def step(self, batch: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
-        last, track, horizon = (carried.where(F.col("role") == role).drop("role") for role in ("last", "track", "horizon"))
-        seen_before, seen_now = (rows.agg(F.unix_seconds(F.max("report_time"))).first()[0] for rows in (horizon, batch))
-        tracks = self.reuse(continue_tracks(batch, last, self.settings).select(*REPORT_KEY).union(track))
-
-        due = F.unix_seconds("event_timestamp") + self._wait_seconds
-        newly_due = (due <= seen_now) & (F.lit(True) if seen_before is None else due > seen_before)
-        encounters = find_encounters(tracks, self.settings.reach).where(newly_due)
+        held = {role: carried.where(F.col("role") == role).drop("role") for role in ("last", "track", "horizon")}
+        new_tracks = continue_tracks(batch, held["last"], self.settings)
+        tracks = self.reuse(new_tracks.select(*REPORT_KEY).union(held["track"]))
+        horizon = latest_second(batch)
         if self._shortlist.version < batch_id:
-            best = self.result().drop("event_rank")
-            contenders = supported_encounters(encounters, tracks, self.settings.support).select(*best.columns).union(best)
-            self._shortlist.write(rank_closest(contenders, self.settings.candidate_limit, "event_rank"), batch_id)
-
-        oldest_needed = seen_now - self._wait_seconds - self.settings.support.window_seconds
-        new_horizon = batch.agg(F.max("report_time").alias("report_time"))
-        return (
-            last_fixes(batch.unionByName(last, allowMissingColumns=True))
-            .withColumn("role", F.lit("last"))
-            .union(tracks.where(F.unix_seconds("report_time") >= oldest_needed).withColumn("role", F.lit("track")))
-            .unionByName(new_horizon.withColumn("role", F.lit("horizon")), allowMissingColumns=True)
-        )
+            self._shortlist.write(self._judge(tracks, latest_second(held["horizon"]), horizon), batch_id)
+
+        oldest_needed = horizon - self._wait_seconds - self.settings.support.window_seconds
+        onward = {
+            "last": last_fixes(batch.unionByName(held["last"], allowMissingColumns=True)),
+            "track": tracks.where(F.unix_seconds("report_time") >= oldest_needed),
+            "horizon": batch.agg(F.max("report_time").alias("report_time")),
+        }
+        labelled = (rows.withColumn("role", F.lit(role)) for role, rows in onward.items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+    def _judge(self, tracks: DataFrame, old_horizon: int | None, horizon: int) -> DataFrame:
+        """The shortlist after admitting the encounters whose windows closed between the two horizons."""
+        closes = F.unix_seconds("event_timestamp") + self._wait_seconds
+        due = find_encounters(tracks, self.settings.reach).where(closes <= horizon)
+        if old_horizon is not None:
+            due = due.where(closes > old_horizon)
+        best = self.result().drop("event_rank")
+        contenders = supported_encounters(due, tracks, self.settings.support).select(*best.columns).union(best)
+        return rank_closest(contenders, self.settings.candidate_limit, "event_rank")

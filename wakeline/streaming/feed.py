@@ -18,6 +18,8 @@ from wakeline.sources.scratch import scratch_folder
 # A feed is closed by setting its clock to this instant, which releases everything that jobs still hold back.
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
 
+_FILES_PER_DELIVERY = 4
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -68,13 +70,14 @@ class Feed:
         since a job's state has to hold one of them.
         """
         deliveries = max(min_deliveries, math.ceil(reports.count() / rows_per_delivery))
-        second = F.unix_seconds("received_at")
-        shares = [(number + 1) / deliveries for number in range(deliveries)]
-        (limits,) = reports.agg(F.percentile_approx(second, shares, 100 * deliveries)).first()
-        delivery = F.size(F.filter(F.lit(limits or [0]), lambda limit: limit < second))
-
+        # The hash lets a burst of reports received in one second be split like any others.
+        ranges = reports.select(*FEED_SCHEMA.names).repartitionByRange(
+            deliveries * _FILES_PER_DELIVERY, "received_at", F.xxhash64(*REPORT_KEY)
+        )
         staging = f"{scratch_folder(self.spark, 'replay')}/deliveries"
-        reports.select(*FEED_SCHEMA.names, delivery.alias("delivery")).write.parquet(staging, partitionBy="delivery")
+        numbered = ranges.withColumn("delivery", F.floor(F.spark_partition_id() / _FILES_PER_DELIVERY))
+        numbered.write.parquet(staging, partitionBy="delivery")
+
         files = FileSystem(self.spark, self.folder)
         files.make_folder(self.folder)
         for number in range(deliveries):

@@ -33,24 +33,25 @@ class ArchiveIngest(LiveJob):
         settings: SearchSettings = SearchSettings(),
         files_per_batch: int = 1000,
     ):
-        super().__init__(output_dir)
+        super().__init__(spark, output_dir)
         self.archive = CsvArchive(spark, input_dir)
         self.settings = settings
         self.files_per_batch = files_per_batch
         self.table = f"{output_dir}/result"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        source = self.archive.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         files = source.options(**LISTING_OPTIONS, maxFilesPerTrigger=self.files_per_batch).load(self.archive.root)
         return {"result": files.select("_metadata.file_path").writeStream.foreachBatch(self._load)}
 
     def result(self) -> DataFrame:
         schema = StructType([*REPORT_SCHEMA.fields, StructField("distance_to_center_km", DoubleType())])
-        return read_stored(self.archive.spark, self.table, schema)
+        return read_stored(self.spark, self.table, schema)
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         paths = map(self.archive.relative_path, files.toArrow()["file_path"].to_pylist())
-        reports = area_reports(conform(self.archive.read(self.archive.layouts(paths))), self.settings.period, self.settings.area)
+        typed = conform(self.archive.read(self.archive.layouts(paths)))
+        reports = area_reports(typed, self.settings.period, self.settings.area)
         filed = reports.withColumns({"report_date": utc_date("report_time"), "batch_id": F.lit(batch_id)})
         # A repeated batch has the same files, so it overwrites exactly the folders of its interrupted attempt.
         partitioned(filed, "report_date", "batch_id").option("partitionOverwriteMode", "dynamic").parquet(self.table)

@@ -4,11 +4,12 @@ from abc import ABC, abstractmethod
 from contextlib import ExitStack
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.schemas import FEED_SCHEMA, FIX
+from wakeline.session import shuffle_partitions
 from wakeline.sources.scratch import cached
 from wakeline.sources.stored import SnapshotTable
 from wakeline.sources.tables import read_stored
@@ -20,7 +21,8 @@ FIX_SCHEMA = "mmsi bigint, report_time timestamp, latitude double, longitude dou
 class LiveJob(ABC):
     """Streaming queries whose tables and checkpoints live in ``output_dir``. Starting again resumes the job."""
 
-    def __init__(self, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.spark = spark
         self.output_dir = output_dir
 
     @abstractmethod
@@ -31,16 +33,22 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
-    def start(self, **trigger: Any) -> list[StreamingQuery]:
-        """Start the queries with a trigger such as ``processingTime="1 minute"``."""
-        return [
-            writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers().items()
-        ]
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> list[StreamingQuery]:
+        """Start the queries with a trigger such as ``processingTime="1 minute"``.
 
-    def catch_up(self) -> None:
+        Every batch commits every state partition, and their number is fixed at the first start. It defaults to one
+        per core rather than to the session's shuffle partitions, which are sized for batch jobs.
+        """
+        writers = self.writers()
+        with shuffle_partitions(self.spark, state_partitions or self.spark.sparkContext.defaultParallelism):
+            return [
+                writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in writers.items()
+            ]
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(availableNow=True)
+        queries = self.start(state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -53,20 +61,21 @@ class OnTimeJob(LiveJob):
     """A job over the on-time reports of ``feed``. The others go to a side table, for a batch job to pick up."""
 
     def __init__(self, feed: Feed, output_dir: str):
-        super().__init__(output_dir)
+        super().__init__(feed.spark, output_dir)
         self.feed = feed
         self.table = f"{output_dir}/result"
+        self._side_table = f"{output_dir}/set_aside"
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
         """The query that fills the result table."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"set_aside": _appender(self.feed.not_on_time(), f"{self.output_dir}/set_aside"), "result": self.writer()}
+        return {"set_aside": _appender(self.feed.not_on_time(), self._side_table), "result": self.writer()}
 
     def set_aside(self) -> DataFrame:
         """The reports that were not on time."""
-        return read_stored(self.feed.spark, f"{self.output_dir}/set_aside", FEED_SCHEMA)
+        return read_stored(self.spark, self._side_table, FEED_SCHEMA)
 
 
 class AppendJob(OnTimeJob):
@@ -80,7 +89,7 @@ class AppendJob(OnTimeJob):
         return _appender(self.stream(), self.table)
 
     def result(self) -> DataFrame:
-        return read_stored(self.feed.spark, self.table, self.stream().schema.simpleString())
+        return read_stored(self.spark, self.table, self.stream().schema.simpleString())
 
 
 class SequencedJob(OnTimeJob):
@@ -118,7 +127,7 @@ class SequencedJob(OnTimeJob):
         return self.settled().writeStream.foreachBatch(self._process)
 
     def result(self) -> DataFrame:
-        return read_stored(self.feed.spark, self.table, self.result_schema)
+        return read_stored(self.spark, self.table, self.result_schema)
 
     def _process(self, micro_batch: DataFrame, batch_id: int) -> None:
         carry = SnapshotTable(micro_batch.sparkSession, f"{self.output_dir}/carried")
@@ -129,6 +138,11 @@ class SequencedJob(OnTimeJob):
                 carry.write(self.step(batch, carry.read(self.carried_schema), batch_id), batch_id)
 
 
+def latest_second(reports: DataFrame) -> int | None:
+    """The epoch second of the latest report, if there is one."""
+    return reports.agg(F.unix_seconds(F.max("report_time"))).first()[0]
+
+
 def last_fixes(reports: DataFrame) -> DataFrame:
     """Each vessel's last fix in the order of time, latitude and longitude."""
     latest = reports.dropna(subset=["mmsi"]).groupBy("mmsi").agg(F.max(F.struct(*FIX)).alias("last"))

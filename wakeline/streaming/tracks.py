@@ -13,7 +13,7 @@ from wakeline.schemas import ATTRIBUTES, FIX, REPORT_COLUMNS, REPORT_SCHEMA
 from wakeline.settings import SearchSettings, TrackRules
 from wakeline.sources.stored import SnapshotTable
 from wakeline.streaming.feed import Feed
-from wakeline.streaming.jobs import AppendJob, LiveJob, SequencedJob, last_fixes
+from wakeline.streaming.jobs import AppendJob, LiveJob, SequencedJob, last_fixes, latest_second
 
 
 class DistinctPositions(AppendJob):
@@ -68,24 +68,23 @@ class SilenceAlerts(SequencedJob):
 
     def step(self, batch: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
         heard = batch.select(*carried.columns).dropna().union(carried)
-        (now,) = heard.agg(F.unix_seconds(F.max("report_time"))).first()
+        now = F.lit(latest_second(heard))
         silences = collapse_runs(heard, ["mmsi"], "report_time", self.silence_seconds, totals={}).select(
             "mmsi",
             F.col("end_time").alias("last_heard"),
             (F.col("end_time") + timedelta(seconds=self.silence_seconds)).alias("alert_time"),
         )
-        is_overdue = F.unix_seconds("alert_time") < F.lit(now)
-        self.append(silences.where(is_overdue), batch_id)
+        self.append(silences.where(F.unix_seconds("alert_time") < now), batch_id)
 
         latest = heard.groupBy("mmsi").agg(F.max("report_time").alias("report_time"))
-        return latest.where(F.unix_seconds("report_time") + self.silence_seconds >= F.lit(now))
+        return latest.where(F.unix_seconds("report_time") + self.silence_seconds >= now)
 
 
 class LatestPositions(LiveJob):
     """Keeps a table of every vessel's latest valid report. Late reports count, but never replace newer ones."""
 
     def __init__(self, feed: Feed, output_dir: str):
-        super().__init__(output_dir)
+        super().__init__(feed.spark, output_dir)
         self.feed = feed
         self._table = SnapshotTable(feed.spark, f"{output_dir}/result")
 
@@ -98,5 +97,6 @@ class LatestPositions(LiveJob):
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.version < batch_id:
-            latest = batch.unionByName(self.result()).groupBy("mmsi").agg(F.max(F.struct(*FIX, *ATTRIBUTES)).alias("latest"))
+            known = batch.unionByName(self.result())
+            latest = known.groupBy("mmsi").agg(F.max(F.struct(*FIX, *ATTRIBUTES)).alias("latest"))
             self._table.write(latest.select("mmsi", "latest.*").select(*REPORT_COLUMNS), batch_id)
