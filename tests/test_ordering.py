@@ -65,7 +65,7 @@ def test_counts_around_events(spark, seconds):
     rows = timeline(5)
     events = sorted(timeline(6) + rows[::3] + [(99, 0, 0)])
     tables = table(spark, events), table(spark, rows)
-    counted = ordering.with_counts_around(*tables, {"key": "key"}, "time", "time", seconds)
+    counted = ordering.with_counts_around(*tables, ["key"], "time", "time", seconds)
 
     def counts(key, second):
         leads = [row[1] - second for row in rows if row[0] == key and abs(row[1] - second) <= seconds]

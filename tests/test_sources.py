@@ -79,6 +79,13 @@ def test_a_grouped_export_keeps_each_group_together_and_sorted(spark, tmp_path):
     assert all(times == sorted(times) for times in groups)
 
 
+def test_an_export_never_replaces_files_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_grouped_csv(spark.range(1), str(tmp_path), "id", [])
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -123,7 +123,7 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _live_job(spark: SparkSession, arguments: Arguments) -> LiveJob:
-    feed = Feed(spark, arguments.input)
+    feed = Feed(spark, arguments.input, may_flood=True)
     if arguments.job in FEED_JOBS:
         return FEED_JOBS[arguments.job](feed, arguments.output)
     if arguments.job in STUDY_JOBS:

@@ -64,7 +64,7 @@ def wrap_longitude(degrees: Column) -> Column:
 
 
 def mid_longitude(lon_a: Column, lon_b: Column) -> Column:
-    """The mean of two longitudes, taken the shorter way round."""
+    """The mean of two longitudes, taken along the shorter arc."""
     mean = (lon_a + lon_b) / 2
     return F.when(F.abs(lon_a - lon_b) > 180, wrap_longitude(mean + 180)).otherwise(mean)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import utc_text
 from wakeline.functions.columns import as_column, scaled_half_up
+from wakeline.schemas import SUPPORT_COLUMNS
 
 UNDEFINED_TYPE = "undefined"
 
@@ -83,5 +84,4 @@ def caption_text() -> Column:
 
 def support_text() -> Column:
     """One line with both vessels' support counts."""
-    counts = (f"{count}_{side}" for side in "ab" for count in ("points", "points_before", "points_after"))
-    return F.format_string(SUPPORT_TEMPLATE, *counts)
+    return F.format_string(SUPPORT_TEMPLATE, *SUPPORT_COLUMNS)

@@ -43,8 +43,8 @@ def area_reports(reports: DataFrame, period: Period = Period(), area: Circle = C
     return inside.select(*REPORT_COLUMNS, distance_to_center_km(area).alias("distance_to_center_km"))
 
 
-def deduplicate(reports: DataFrame) -> DataFrame:
-    """One row per vessel, time and position among the valid reports, with the number of ``copies``.
+def merge_copies(reports: DataFrame) -> DataFrame:
+    """One row per vessel, time and position, with the number of ``copies``.
 
     Copies may disagree on the attributes; the greatest row wins, so the choice never depends on input order.
     """
@@ -52,13 +52,23 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     attributes = [name for name in ATTRIBUTES if name in present]
     kept = F.max(F.struct(*attributes))
     return (
-        valid_reports(reports)
-        .groupBy(*FIX, "mmsi")
+        reports.groupBy(*FIX, "mmsi")
         .agg(F.count("*").alias("copies"), *(kept[name].alias(name) for name in attributes))
         .select(*(name for name in REPORT_COLUMNS if name in present), "copies")
     )
 
 
+def deduplicate(reports: DataFrame) -> DataFrame:
+    """The valid reports with their copies merged."""
+    return merge_copies(valid_reports(reports))
+
+
+def flooded_slices(reports: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The vessel-hours that hold far more of the valid ``reports`` than one transponder can send."""
+    sizes = reports.groupBy(time_slice("report_time").alias("slice"), *scope, "mmsi").count()
+    return sizes.where(F.col("count") > FLOODED_SLICE_ROWS)
+
+
 def with_steps(reports: DataFrame, scope: Sequence[str] = (), slice_by_size: bool = False) -> DataFrame:
     """Add ``STEP_COLUMNS`` to valid reports, ordering each vessel's by time, latitude and longitude.
 
@@ -117,10 +127,10 @@ def _split_off_floods(
     compared = ATTRIBUTES[: max((ATTRIBUTES.index(name) + 1 for name in attributes), default=0)]
     valid = valid_reports(reports).select(*scope, *REPORT_KEY, *compared)
 
-    vessel = [*scope, "mmsi"]
-    flooded = valid.groupBy(time_slice("report_time"), *vessel).count().where(F.col("count") > FLOODED_SLICE_ROWS)
+    flooded = flooded_slices(valid, scope)
     if flooded.isEmpty():
         return valid, None
+    vessel = [*scope, "mmsi"]
     flooding = materialize(flooded.select(*vessel).distinct())
     return lookup_join(valid, flooding, vessel, "left_anti"), lookup_join(valid, flooding, vessel, "left_semi")
 

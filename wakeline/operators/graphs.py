@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long its chains. Before each pass, every task does the same to the edges that it happens to hold.
     """
     edges = _oriented(edges)
+    shorten = partial(_local_stars, task_rows=TASK_ROWS)
     while True:
-        contract = partial(_contract, task_rows=TASK_ROWS)
-        edges = materialize(edges.hint("rebalance", "high").mapInArrow(contract, "high bigint, low bigint"))
+        edges = materialize(edges.hint("rebalance", "high").mapInArrow(shorten, "high bigint, low bigint"))
         if _are_stars(edges):
             centres = edges.select(F.col("low").alias("high"), "low").distinct()
             return edges.union(centres).toDF("node", "component")
@@ -60,7 +60,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented(lookup_join(edges, least, ["high"]).select("low", "least").union(least))
 
 
-def _contract(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
     for batch in batches:
         held.append(batch)

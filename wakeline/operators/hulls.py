@@ -26,27 +26,33 @@ def hull_clearance(encounters: DataFrame, register: DataFrame, origin: Circle =
 
     # Two rectangles are apart exactly if a side of one separates them, and then a corner is nearest to the other.
     apart = _is_clear_of("a", "b") | _is_clear_of("b", "a")
-    gap = F.least(*_corner_distances("a", "b"), *_corner_distances("b", "a"))
-    return viewed.select(*ENCOUNTER_KEY, F.when(apart, gap).when(~apart, 0.0).alias("clearance_meters"))
+    gap = F.sqrt(F.least(*_squared_corner_distances("a", "b"), *_squared_corner_distances("b", "a")))
+    clearance = F.when(F.col("is_known_a") & F.col("is_known_b"), F.when(apart, gap).otherwise(0.0))
+    return viewed.select(*ENCOUNTER_KEY, clearance.alias("clearance_meters"))
 
 
 def _place_hull(encounters: DataFrame, register: DataFrame, side: str, origin: Circle) -> DataFrame:
     """Add one side's half sizes, its unit vector ``ahead`` and its ``centre`` in metres on the local plane."""
     bow, stern, port, starboard = (F.col(size).cast("double") for size in HULL_SIZES)
-    sizes = register.select(
-        F.col("mmsi").alias(f"mmsi_{side}"),
-        ((bow + stern) / 2).alias(f"half_length_{side}"),
-        ((port + starboard) / 2).alias(f"half_width_{side}"),
-        ((bow - stern) / 2).alias("_forward"),
-        ((starboard - port) / 2).alias("_sideways"),
-    )
-    direction = Vector.towards(F.coalesce(known_direction(f"heading_{side}"), known_direction(f"cog_{side}")))
-    ahead = Vector.named(f"ahead_{side}")
+    measures = {
+        f"half_length_{side}": (bow + stern) / 2,
+        f"half_width_{side}": (port + starboard) / 2,
+        "_forward": (bow - stern) / 2,
+        "_sideways": (starboard - port) / 2,
+    }
+    sizes = register.withColumns(measures).select(F.col("mmsi").alias(f"mmsi_{side}"), *measures)
+
+    bearing = F.coalesce(known_direction(f"heading_{side}"), known_direction(f"cog_{side}"))
     antenna = to_plane_km(origin, f"latitude_{side}", f"longitude_{side}") * 1000
-    centre = antenna + ahead * F.col("_forward") + ahead.turned_right() * F.col("_sideways")
+    inputs = {name: F.col(name) for name in measures}
+    inputs |= Vector.towards(bearing).columns(f"ahead_{side}") | antenna.columns("_antenna")
+    ahead = Vector.named(f"ahead_{side}")
+    centre = Vector.named("_antenna") + ahead * F.col("_forward") + ahead.turned_right() * F.col("_sideways")
     return (
         lookup_join(encounters, sizes, [f"mmsi_{side}"], "left")
-        .withColumns(direction.columns(f"ahead_{side}"))
+        .withColumn(f"is_known_{side}", F.col("_forward").isNotNull() & bearing.isNotNull())
+        # With a null check at every operation, the generated geometry would be too long for the JVM to compile.
+        .withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in inputs.items()})
         .withColumns(centre.columns(f"centre_{side}"))
         .drop("_forward", "_sideways")
     )
@@ -77,13 +83,11 @@ def _is_clear_of(viewer: str, hull: str) -> Column:
     return lengthwise | sideways
 
 
-def _corner_distances(viewer: str, hull: str) -> list[Column]:
+def _squared_corner_distances(viewer: str, hull: str) -> list[Column]:
     middle, along, across = _outline(hull)
     corners = (middle + along * end + across * flank for end, flank in product((-1, 1), repeat=2))
-    return [
-        F.hypot(
-            F.greatest(F.abs(corner.x) - F.col(f"half_length_{viewer}"), F.lit(0.0)),
-            F.greatest(F.abs(corner.y) - F.col(f"half_width_{viewer}"), F.lit(0.0)),
-        )
-        for corner in corners
-    ]
+
+    def squared_excess(offset: Column, half_size: str) -> Column:
+        return F.pow(F.greatest(F.abs(offset) - F.col(f"{half_size}_{viewer}"), F.lit(0.0)), 2)
+
+    return [squared_excess(corner.x, "half_length") + squared_excess(corner.y, "half_width") for corner in corners]

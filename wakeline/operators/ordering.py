@@ -110,27 +110,23 @@ def asof_join(events: DataFrame, facts: DataFrame, keys: Sequence[str], event_ti
 
 
 def with_counts_around(
-    events: DataFrame, rows: DataFrame, keys: Mapping[str, str], event_time: str, row_time: str, seconds: int
+    events: DataFrame, rows: DataFrame, keys: Sequence[str], event_time: str, row_time: str, seconds: int
 ) -> DataFrame:
     """Count the ``rows`` of each event's key within ``seconds`` of it, without pairing events with rows.
 
-    ``keys`` maps event columns to row columns. Adds ``points`` (ends included), ``points_before`` and
-    ``points_after`` (both strict). Events and rows are merged in time order, and each count is the difference
-    of two running totals, so the work is linear however many events share a window.
+    Adds ``points`` (ends included), ``points_before`` and ``points_after`` (both strict). Events and rows are
+    merged in time order, and each count is the difference of two running totals, so the work is linear however
+    many events share a window.
     """
-    names = [f"_key_{index}" for index in range(len(keys))]
     second = F.unix_seconds(row_time)
     marks = rows.select(
-        *(F.col(column).alias(name) for column, name in zip(keys.values(), names, strict=True)),
+        *keys,
         second.alias("_second"),
         cells_between(second - seconds, second + seconds, SLICE_SECONDS).alias("_slice"),
         F.lit(True).alias("_mark"),
     )
-    probes = events.withColumns(
-        {name: F.col(column) for column, name in zip(keys, names, strict=True)}
-        | {"_second": F.unix_seconds(event_time), "_slice": time_slice(event_time)}
-    )
-    timeline = Window.partitionBy("_slice", *names).orderBy("_second")
+    probes = events.withColumns({"_second": F.unix_seconds(event_time), "_slice": time_slice(event_time)})
+    timeline = Window.partitionBy("_slice", *keys).orderBy("_second")
 
     def up_to(offset: int) -> Column:
         return F.count("_mark").over(timeline.rangeBetween(Window.unboundedPreceding, offset))

@@ -19,20 +19,28 @@ from wakeline.settings import Reach, SupportRule
 from wakeline.sources.scratch import materialize
 
 
-def with_support(
+def support_counts(
     encounters: DataFrame, tracks: DataFrame, rule: SupportRule = SupportRule(), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each side's number of track rows around the event, before it and after it, and the flag ``supported``.
+    """Each encounter once per vessel (``mmsi``), with that vessel's track rows around, before and after the event.
 
-    A report in the event's own second counts only in the total. Rejected encounters stay in the result.
+    A report in the event's own second counts only in the total.
     """
-    for side in "ab":
-        keys = {name: name for name in scope} | {f"mmsi_{side}": "mmsi"}
-        counted = with_counts_around(encounters, tracks, keys, "event_timestamp", "report_time", rule.window_seconds)
-        encounters = counted.withColumnsRenamed(
-            {name: f"{name}_{side}" for name in ("points", "points_before", "points_after")}
-        )
-    return encounters.withColumn("supported", is_supported(rule))
+    vessels = participants(encounters, *encounters.columns)
+    return with_counts_around(vessels, tracks, [*scope, "mmsi"], "event_timestamp", "report_time", rule.window_seconds)
+
+
+def with_support(
+    encounters: DataFrame, tracks: DataFrame, rule: SupportRule = SupportRule(), scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add to distinct ``encounters`` both sides' support counts and the flag ``supported``; rejected ones stay."""
+    by_side = (
+        F.max(F.when(F.col("mmsi") == F.col(f"mmsi_{side}"), F.col(count))).alias(f"{count}_{side}")
+        for side in "ab"
+        for count in ("points", "points_before", "points_after")
+    )
+    counted = support_counts(encounters, tracks, rule, scope).groupBy(*encounters.columns).agg(*by_side)
+    return counted.withColumn("supported", is_supported(rule))
 
 
 def supported_encounters(
@@ -62,7 +70,7 @@ def ghost_reports(tracks: DataFrame, reach: Reach = Reach(), rule: SupportRule =
     Each ghost comes with its closest host, and ``exact_copy`` says whether it repeats that report's fix.
     """
     fixes = tracks.select(*REPORT_KEY)
-    counted = with_counts_around(fixes, fixes, {"mmsi": "mmsi"}, "report_time", "report_time", rule.window_seconds)
+    counted = with_counts_around(fixes, fixes, ["mmsi"], "report_time", "report_time", rule.window_seconds)
     flagged = materialize(counted.select(*REPORT_KEY, (F.col("points") == 1).alias("isolated")))
     hosts, ghosts = (flagged.where(F.col("isolated") == wanted).drop("isolated") for wanted in (False, True))
 

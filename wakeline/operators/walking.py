@@ -22,7 +22,7 @@ from wakeline.operators.ordering import with_ordinal
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import empty_table
 
-PIECE_ROWS = 100_000
+PIECE_ROWS = 50_000
 
 # What a rule remembers between rows: anything that survives being stored as JSON. A track starts in None.
 State = Any

@@ -14,7 +14,7 @@ from wakeline.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from wakeline.settings import Period
 from wakeline.sources.archive import CsvArchive, Layout
 from wakeline.sources.scratch import cached
-from wakeline.sources.stored import partitioned
+from wakeline.sources.stored import write_partitioned
 from wakeline.sources.tables import read_stored
 
 LANDED_SCHEMA = StructType(
@@ -50,7 +50,7 @@ def land_reports(
             }
         )
     )
-    partitioned(routed, "section", "report_date").parquet(f"{output_dir}/landed")
+    write_partitioned(routed, f"{output_dir}/landed", "section", "report_date")
 
     def stored(section: str, *columns: str) -> DataFrame:
         return read_stored(raw.sparkSession, f"{output_dir}/landed/section={section}", routed.select(*columns).schema)
@@ -115,7 +115,7 @@ class IncrementalLoader:
         files = self.spark.createDataFrame(pa.table({"file_path": list(layouts), "missing_columns": missing}))
         with cached(conform(archive.read(layouts), "file_path")) as typed:
             wanted = typed.where(in_period(self.period)).withColumn("report_date", utc_date("report_time"))
-            partitioned(wanted, "report_date").parquet(f"{self._reports}/load_id={load_id}")
+            write_partitioned(wanted, f"{self._reports}/load_id={load_id}", "report_date")
 
             counts = typed.groupBy("file_path").agg(
                 F.count("*").alias("rows_read"), F.count_if(in_period(self.period)).alias("rows_loaded")

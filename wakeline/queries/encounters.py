@@ -12,10 +12,16 @@ from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 
 
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every encounter with its support, carrying only what identifies and ranks it through the shuffles."""
+    tracks = study_tracks(spark, data_dir)
+    measures = ("event_timestamp", "time_delta_seconds", "distance_meters")
+    return support.with_support(find_encounters(tracks).select(*ENCOUNTER_KEY, *measures), tracks)
+
+
 def encounter_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close pair with both vessels' support counts and the verdict."""
-    tracks = study_tracks(spark, data_dir)
-    return support.with_support(find_encounters(tracks), tracks).select(*ENCOUNTER_KEY, *SUPPORT_COLUMNS, "supported")
+    return _judged(spark, data_dir).select(*ENCOUNTER_KEY, *SUPPORT_COLUMNS, "supported")
 
 
 def top_supported_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +49,7 @@ def encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map texts of each vessel pair's closest supported encounter."""
-    tracks = study_tracks(spark, data_dir)
-    return closest_per_pair(support.supported_encounters(find_encounters(tracks), tracks)).select(
+    return closest_per_pair(_judged(spark, data_dir).where("supported")).select(
         *VESSEL_PAIR,
         distance_tag().alias("distance_tag"),
         caption_text().alias("caption"),
@@ -91,11 +96,9 @@ def encounter_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of encounters depends on the distance and time thresholds."""
-    tracks = study_tracks(spark, data_dir)
-    return rollups.threshold_sweep(support.with_support(find_encounters(tracks), tracks))
+    return rollups.threshold_sweep(_judged(spark, data_dir))
 
 
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of vessels linked, directly or through others, by supported encounters."""
-    tracks = study_tracks(spark, data_dir)
-    return graphs.encounter_groups(support.supported_encounters(find_encounters(tracks), tracks))
+    return graphs.encounter_groups(_judged(spark, data_dir).where("supported"))

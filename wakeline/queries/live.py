@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.operators.cleaning import flooded_slices, valid_reports
 from wakeline.queries.inputs import position_reports
 from wakeline.sources.archive import replay_files
 from wakeline.sources.scratch import scratch_folder
@@ -17,10 +18,10 @@ from wakeline.streaming.tracks import CleanTracks, DistinctPositions, LatestPosi
 
 
 def _replayed(spark: SparkSession, data_dir: str, make_job: Callable[..., LiveJob], *arguments: DataFrame) -> DataFrame:
-    folder = scratch_folder(spark, "live")
-    feed = Feed(spark, f"{folder}/feed")
+    folder, recorded = scratch_folder(spark, "live"), position_reports(spark, data_dir)
+    feed = Feed(spark, f"{folder}/feed", may_flood=not flooded_slices(valid_reports(recorded)).isEmpty())
     job = make_job(feed, f"{folder}/job", *arguments)
-    for _ in feed.replay(position_reports(spark, data_dir)):
+    for _ in feed.replay(recorded):
         job.catch_up()
     return job.result()
 

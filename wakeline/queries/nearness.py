@@ -49,5 +49,5 @@ def predicted_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hull_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between the two hulls of each close pair."""
-    pairs = proximity.close_pairs(study_tracks(spark, data_dir, "cog", "heading"))
+    pairs = materialize(proximity.close_pairs(study_tracks(spark, data_dir, "cog", "heading")))
     return hulls.hull_clearance(pairs, materialize(vessel_register(read_table(spark, data_dir, "static_reports"))))

@@ -1,4 +1,4 @@
-"""CSV and text files for people and other tools. Each export is a folder that a rerun replaces."""
+"""CSV and text files for people and other tools. A rerun replaces an export, but never anyone else's files."""
 
 from collections.abc import Sequence
 
@@ -18,18 +18,23 @@ CSV_OPTIONS = {
 
 def export_single_csv(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Write one sorted file. This is for results of bounded size, such as a shortlist or one event's tracks."""
-    rows.repartition(1).sortWithinPartitions(*order).write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")
+    _write_csv(rows.repartition(1).sortWithinPartitions(*order), folder)
 
 
 def export_grouped_csv(rows: DataFrame, folder: str, group: str, order: Sequence[str]) -> None:
     """Write files in parallel, keeping the rows of each ``group`` together in one of them and in ``order``."""
-    ordered = rows.repartition(group).sortWithinPartitions(group, *order)
-    ordered.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")
+    _write_csv(rows.repartition(group).sortWithinPartitions(group, *order), folder)
 
 
 def export_text(lines: DataFrame, folder: str, name: str) -> None:
     """Write a short single-column result as the one file ``name`` in ``folder``."""
-    lines.repartition(1).write.mode("overwrite").text(folder)
     files = FileSystem(lines.sparkSession, folder)
+    files.require_replaceable(folder, name)
+    lines.repartition(1).write.mode("overwrite").text(folder)
     (part,) = (written for written in files.names_in(folder) if written.startswith("part-"))
     files.move(f"{folder}/{part}", f"{folder}/{name}")
+
+
+def _write_csv(rows: DataFrame, folder: str) -> None:
+    FileSystem(rows.sparkSession, folder).require_replaceable(folder)
+    rows.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")

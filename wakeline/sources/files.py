@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_SPARK_PREFIXES = ("part-", "_", ".spark-staging-")
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` for Spark's readers, which would take some of its characters for a glob."""
@@ -27,6 +29,12 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
+    def require_replaceable(self, folder: str, *own_prefixes: str) -> None:
+        """Fail if ``folder`` holds anything but an earlier output: Spark's own files and the given prefixes."""
+        expected = (*_SPARK_PREFIXES, *own_prefixes)
+        if foreign := [name for name in self.names_in(folder) if not name.startswith(expected)]:
+            raise FileExistsError(f"refusing to replace {folder}, because it holds {foreign[0]}")
+
     def absolute(self, path: str) -> str:
         """``path`` from the root of the file system, without scheme or host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()

@@ -6,7 +6,7 @@ Each table expects one writer at a time.
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -14,10 +14,11 @@ from wakeline.sources.files import FileSystem
 from wakeline.sources.tables import empty_table, read_stored
 
 
-def partitioned(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces a table and gives it few, even files: busy partitions are split, quiet ones merged."""
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_partitioned(rows: DataFrame, folder: str, *columns: str, keep_other_partitions: bool = False) -> None:
+    """Replace a table, or only the partitions in ``rows``. Busy partitions are split and quiet ones merged."""
+    FileSystem(rows.sparkSession, folder).require_replaceable(folder, f"{columns[0]}=")
+    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static").parquet(folder)
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
@@ -43,7 +44,7 @@ class DailyTable:
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        partitioned(rows.select(*self.schema.names), self.day).parquet(self.folder)
+        write_partitioned(rows.select(*self.schema.names), self.folder, self.day)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of ``days``, emptying those without rows and leaving other days alone.
@@ -53,7 +54,7 @@ class DailyTable:
         """
         self.recover()
         wanted = rows.where(F.col(self.day).isin(list(days))).select(*self.schema.names)
-        partitioned(wanted, self.day).parquet(self._staged)
+        write_partitioned(wanted, self._staged, self.day)
         for day in days:
             self._files.make_folder(f"{self._staged}/{self.day}={day}")
         self._files.touch(f"{self._staged}/_PENDING")

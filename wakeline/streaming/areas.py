@@ -53,7 +53,7 @@ class GeofenceTransitions(SequencedJob):
             .select("mmsi", "report_time", "position.*")
         )
         located = with_circles(one_per_second, self.circles, "area_id")
-        history = self.reuse(located.unionByName(carried, allowMissingColumns=True))
+        history = self.stage(located.unionByName(carried, allowMissingColumns=True), "history")
 
         now, before = F.col("circles"), F.coalesce("previous.circles", F.array())
         changes = F.concat(_transitions("enter", now, before), _transitions("exit", before, now))

@@ -98,7 +98,7 @@ class ValidatedEncounters(SequencedJob):
     def step(self, batch: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
         held = {role: carried.where(F.col("role") == role).drop("role") for role in ("last", "track", "horizon")}
         new_tracks = continue_tracks(batch, held["last"], self.settings)
-        tracks = self.reuse(new_tracks.select(*REPORT_KEY).union(held["track"]))
+        tracks = self.stage(new_tracks.select(*REPORT_KEY).union(held["track"]), "tracks")
         horizon = latest_second(batch)
         if self._shortlist.version < batch_id:
             self._shortlist.write(self._judge(tracks, latest_second(held["horizon"]), horizon), batch_id)

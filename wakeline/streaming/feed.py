@@ -5,12 +5,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import elapsed_seconds
 from wakeline.functions.predicates import is_valid_position
-from wakeline.schemas import ATTRIBUTES, FEED_SCHEMA, FIX, REPORT_COLUMNS, REPORT_KEY
+from wakeline.operators.cleaning import merge_copies
+from wakeline.schemas import FEED_SCHEMA, REPORT_COLUMNS, REPORT_KEY
 from wakeline.settings import MAX_DELAY_SECONDS
 from wakeline.sources.files import FileSystem
 from wakeline.sources.scratch import scratch_folder
@@ -18,8 +20,6 @@ from wakeline.sources.scratch import scratch_folder
 # A feed is closed by setting its clock to this instant, which releases everything that jobs still hold back.
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
 
-_FILES_PER_DELIVERY = 4
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -27,11 +27,15 @@ class Feed:
 
     A report is on time if it was received within ``max_delay_seconds`` after it was made. That is a property of
     the row, not of the batch it came in, so results never depend on batch boundaries or restarts.
+
+    Spark's streaming deduplication does not combine copies before its shuffle. For a feed that can repeat one
+    report in bulk, set ``may_flood``; copies then meet in many tasks first, at the price of twice the state.
     """
 
     spark: SparkSession
     folder: str
     max_delay_seconds: int = MAX_DELAY_SECONDS
+    may_flood: bool = False
 
     def reports(self) -> DataFrame:
         """Every report, as it arrives."""
@@ -44,6 +48,9 @@ class Feed:
     def distinct_reports(self, wanted: Column | None = None) -> DataFrame:
         """The first copy of each valid, on-time, ``wanted`` report, as soon as it arrives; watermarked."""
         reports = self._watermarked(wanted).where(F.col("report_time") < F.lit(END_OF_FEED))
+        if self.may_flood:
+            salted = reports.withColumn("_salt", F.spark_partition_id())
+            reports = salted.dropDuplicates([*REPORT_KEY, "_salt"]).drop("_salt")
         return reports.dropDuplicates(list(REPORT_KEY))
 
     def settled_reports(self, wanted: Column | None = None, attributes: bool = True) -> DataFrame:
@@ -52,10 +59,7 @@ class Feed:
         Every micro-batch therefore holds a complete span of time that follows the span before it. The greatest
         copy supplies the ``attributes``. A row without ``mmsi`` at ``END_OF_FEED`` ends the stream.
         """
-        copies = self._watermarked(wanted).groupBy(*FIX, "mmsi")
-        if not attributes:
-            return copies.count().select(*REPORT_KEY, F.col("count").alias("copies"))
-        return copies.agg(F.max(F.struct(*ATTRIBUTES)).alias("kept")).select(*REPORT_KEY, "kept.*")
+        return merge_copies(self._watermarked(wanted).select(*(REPORT_COLUMNS if attributes else REPORT_KEY)))
 
     def close(self) -> None:
         """Declare that no more reports will come. The second tick moves the watermark past the first."""
@@ -70,20 +74,20 @@ class Feed:
         since a job's state has to hold one of them.
         """
         deliveries = max(min_deliveries, math.ceil(reports.count() / rows_per_delivery))
-        # The hash lets a burst of reports received in one second be split like any others.
-        ranges = reports.select(*FEED_SCHEMA.names).repartitionByRange(
-            deliveries * _FILES_PER_DELIVERY, "received_at", F.xxhash64(*REPORT_KEY)
-        )
+        timed = reports.select(*FEED_SCHEMA.names, F.unix_seconds("received_at").alias("second"))
+        cuts = timed.approxQuantile("second", [cut / deliveries for cut in range(deliveries)], 0.01 / deliveries)
+        splits = [-math.inf, *sorted(set(cuts[1:]) or {0.0}), math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="second", outputCol="delivery").transform(timed)
+        numbered = bucketed.select(*FEED_SCHEMA.names, F.col("delivery").cast("int"))
         staging = f"{scratch_folder(self.spark, 'replay')}/deliveries"
-        numbered = ranges.withColumn("delivery", F.floor(F.spark_partition_id() / _FILES_PER_DELIVERY))
         numbered.write.parquet(staging, partitionBy="delivery")
 
         files = FileSystem(self.spark, self.folder)
         files.make_folder(self.folder)
-        for number in range(deliveries):
+        for number, until in enumerate(splits[1:]):
             if files.exists(f"{staging}/delivery={number}"):
                 files.move(f"{staging}/delivery={number}", f"{self.folder}/delivery-{number:06d}")
-            if number == deliveries - 1:
+            if until == math.inf:
                 self.close()
             yield number
 

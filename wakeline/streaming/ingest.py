@@ -11,7 +11,7 @@ from wakeline.operators.conforming import conform
 from wakeline.schemas import REPORT_SCHEMA
 from wakeline.settings import SearchSettings
 from wakeline.sources.archive import LISTING_OPTIONS, CsvArchive
-from wakeline.sources.stored import partitioned
+from wakeline.sources.stored import write_partitioned
 from wakeline.sources.tables import read_stored
 from wakeline.streaming.jobs import LiveJob
 
@@ -54,4 +54,4 @@ class ArchiveIngest(LiveJob):
         reports = area_reports(typed, self.settings.period, self.settings.area)
         filed = reports.withColumns({"report_date": utc_date("report_time"), "batch_id": F.lit(batch_id)})
         # A repeated batch has the same files, so it overwrites exactly the folders of its interrupted attempt.
-        partitioned(filed, "report_date", "batch_id").option("partitionOverwriteMode", "dynamic").parquet(self.table)
+        write_partitioned(filed, self.table, "report_date", "batch_id", keep_other_partitions=True)

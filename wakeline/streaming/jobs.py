@@ -1,7 +1,6 @@
 """What all live jobs share: checkpoints, the side table of untimely reports, and exactly-once output."""
 
 from abc import ABC, abstractmethod
-from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.schemas import FEED_SCHEMA, FIX
 from wakeline.session import shuffle_partitions
-from wakeline.sources.scratch import cached
 from wakeline.sources.stored import SnapshotTable
 from wakeline.sources.tables import read_stored
 from wakeline.streaming.feed import Feed
@@ -103,10 +101,6 @@ class SequencedJob(OnTimeJob):
     result_schema: str
     carried_schema: str = FIX_SCHEMA
 
-    def __init__(self, feed: Feed, output_dir: str):
-        super().__init__(feed, output_dir)
-        self._batch_caches = ExitStack()
-
     @abstractmethod
     def settled(self) -> DataFrame:
         """The feed's settled reports that the job needs."""
@@ -115,9 +109,11 @@ class SequencedJob(OnTimeJob):
     def step(self, batch: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
         """Write what ``batch`` adds to the result, in a way that can be repeated, and return the rows to carry."""
 
-    def reuse(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the current batch is done."""
-        return self._batch_caches.enter_context(cached(rows))
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute ``rows`` once into a working table, which the next batch overwrites so that nothing piles up."""
+        table = f"{self.output_dir}/working/{name}"
+        rows.write.parquet(table, "overwrite")
+        return read_stored(self.spark, table, rows.schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows to the result, replacing those of an interrupted attempt."""
@@ -130,12 +126,11 @@ class SequencedJob(OnTimeJob):
         return read_stored(self.spark, self.table, self.result_schema)
 
     def _process(self, micro_batch: DataFrame, batch_id: int) -> None:
-        carry = SnapshotTable(micro_batch.sparkSession, f"{self.output_dir}/carried")
-        with self._batch_caches:
-            batch = self.reuse(micro_batch)
-            # Counting reads every partition, which the state store needs in order to commit even a skipped batch.
-            if batch.count() and carry.version < batch_id:
-                carry.write(self.step(batch, carry.read(self.carried_schema), batch_id), batch_id)
+        # Even a batch that was already processed is read in full, since that is what commits the state store.
+        batch = self.stage(micro_batch, "settled")
+        carry = SnapshotTable(self.spark, f"{self.output_dir}/carried")
+        if carry.version < batch_id and not batch.isEmpty():
+            carry.write(self.step(batch, carry.read(self.carried_schema), batch_id), batch_id)
 
 
 def latest_second(reports: DataFrame) -> int | None:
