@@ -53,6 +53,7 @@ def write_fleet(folder: Path) -> None:
     chance = random.Random(7)
     clean = [row for gathering in GATHERINGS for row in _gathering(chance, *gathering)]
     clean += [row for mmsi in (30, 31, 32) for row in _ferry(chance, mmsi)]
+    clean += [row for mmsi in range(40, 46) for row in _idler(chance, mmsi)]
     reports = _spoiled(chance, clean)
     texts = [_as_text(chance, row) for row in reports]
     tables = {
@@ -108,6 +109,13 @@ def _ferry(chance: random.Random, mmsi: int) -> list[dict]:
     return rows
 
 
+def _idler(chance: random.Random, mmsi: int) -> list[dict]:
+    """Drifts for most of an hour beside one other boat: at sea, in port, or astride longitude 180."""
+    spot = (moved(CENTRE, -20_000), EAST_PORT, moved(DATE_LINE, 5000))[mmsi // 2 % 3]
+    places = (moved(spot, chance.uniform(-15, 15), 90 if mmsi % 2 else -60) for _ in range(25))
+    return [_heard(chance, mmsi, 5 * DAY + 130 * step + mmsi, place, sog=0.2) for step, place in enumerate(places)]
+
+
 def _spoiled(chance: random.Random, clean: list[dict]) -> list[dict]:
     rows = list(clean)
     for number, row in enumerate(chance.sample(clean, 270)):

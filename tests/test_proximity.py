@@ -35,7 +35,7 @@ def scattered(chance, centre, meters):
 def test_the_grid_finds_exactly_the_pairs_that_comparing_everything_finds(spark, latitude, longitude, seconds, meters):
     chance = random.Random(3)
     centre = (latitude, longitude)
-    places = [centre] * 4 + [scattered(chance, centre, 4 * meters + 1) for _ in range(250)]
+    places = [centre] * 4 + [scattered(chance, centre, 9 * meters + 1) for _ in range(600)]
     heard = [(mmsi, chance.randint(0, 3 * seconds), place) for mmsi, place in enumerate(places)]
     expected = [
         (a[0], b[0], a[1], b[1])

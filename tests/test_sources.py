@@ -7,16 +7,19 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.builders import frame, tuples
+from tests.builders import T0, frame, tuples
 from wakeline.sources.archive import CsvArchive, Layout, unpack_lines
 from wakeline.sources.exports import export_grouped_csv
 from wakeline.sources.files import FileSystem
 from wakeline.sources.scratch import materialize, shared_folder
 from wakeline.sources.stored import DailyTable, SnapshotTable
+from wakeline.sources.tables import read_table
 
 LINES = "file_path string, line_no bigint, line_text string"
 DAYS = [date(2021, 12, day) for day in (1, 2, 3)]
@@ -69,6 +72,11 @@ def test_unpacking_refuses_paths_that_leave_the_folder(spark):
         unpack_lines(frame(spark, LINES, [("../escape.csv", 1, "text")]))
 
 
+def test_times_stored_without_a_zone_are_utc(spark, tmp_path):
+    pq.write_table(pa.table({"time": [T0.replace(tzinfo=None)], "id": [1]}), tmp_path / "naive.parquet")
+    assert tuples(read_table(spark, str(tmp_path), "naive")) == [(0, 1)]
+
+
 def test_a_grouped_export_keeps_each_group_together_and_sorted(spark, tmp_path):
     rows = spark.range(600, numPartitions=5).select((F.col("id") % 7).alias("event"), (-F.col("id")).alias("time"))
     export_grouped_csv(rows, str(tmp_path / "out"), "event", ["time"])

@@ -21,6 +21,7 @@ from wakeline.plans.search import EncounterSearch, search_archive
 from wakeline.queries import encounters, incidents, ingest, learning, live, nearness, search, tracks, traffic, upkeep
 from wakeline.session import session_builder
 from wakeline.settings import SearchSettings
+from wakeline.sources.tables import read_parquet
 from wakeline.streaming.areas import AreaTraffic, GeofenceTransitions
 from wakeline.streaming.encounters import EncounterEpisodes, ProximityAlerts, ValidatedEncounters
 from wakeline.streaming.feed import Feed
@@ -55,7 +56,7 @@ def _search(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.format == "csv":
         found = search_archive(spark, arguments.input, arguments.output, settings_from(arguments))
     else:
-        found = EncounterSearch(spark.read.parquet(arguments.input), settings_from(arguments))
+        found = EncounterSearch(read_parquet(spark, arguments.input), settings_from(arguments))
         found.export(arguments.output)
     spark.read.csv(f"{arguments.output}/stage_counts", header=True).show()
     summary = found.summary().first()
@@ -77,14 +78,14 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
 
 def _store_positions(spark: SparkSession, arguments: Arguments) -> None:
     """Start the store's position table from a Parquet table of reports."""
-    PositionStore(spark, arguments.store).create(spark.read.parquet(arguments.reports))
+    PositionStore(spark, arguments.store).create(read_parquet(spark, arguments.reports))
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Fill the store's encounter table for a range of days, skipping those already finished."""
     store = EncounterStore(spark, arguments.store, settings_from(arguments))
     if arguments.reports:
-        reports = spark.read.parquet(arguments.reports)
+        reports = read_parquet(spark, arguments.reports)
     else:
         reports = PositionStore(spark, arguments.store).read()
         if reports.isEmpty():
@@ -94,7 +95,7 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 def _correct(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a Parquet table of corrections into the store's positions, and refresh its encounters."""
-    corrections, positions = spark.read.parquet(arguments.corrections), PositionStore(spark, arguments.store)
+    corrections, positions = read_parquet(spark, arguments.corrections), PositionStore(spark, arguments.store)
     positions.apply(corrections)
     changes = EncounterStore(spark, arguments.store, settings_from(arguments)).refresh(positions.read(), corrections)
     changes.groupBy("change_type").count().show()
@@ -102,13 +103,13 @@ def _correct(spark: SparkSession, arguments: Arguments) -> None:
 
 def _register(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a Parquet table of vessels' declarations into the store's register."""
-    VesselRegister(spark, arguments.store).upsert(spark.read.parquet(arguments.declarations))
+    VesselRegister(spark, arguments.store).upsert(read_parquet(spark, arguments.declarations))
 
 
 def _census(spark: SparkSession, arguments: Arguments) -> None:
     """Add a Parquet table of reports to the store's vessel counts per watch area, and show the totals."""
     census = VesselCensus(spark, arguments.store)
-    census.add(spark.read.parquet(arguments.reports), spark.read.parquet(arguments.watch_areas))
+    census.add(read_parquet(spark, arguments.reports), read_parquet(spark, arguments.watch_areas))
     census.estimates().where(F.col("report_day") == ALL).orderBy("area_id").show()
 
 
@@ -131,7 +132,7 @@ def _live_job(spark: SparkSession, arguments: Arguments) -> LiveJob:
     if arguments.job in AREA_JOBS:
         if arguments.watch_areas is None:
             raise SystemExit(f"the job {arguments.job} needs --watch-areas")
-        return AREA_JOBS[arguments.job](feed, arguments.output, spark.read.parquet(arguments.watch_areas))
+        return AREA_JOBS[arguments.job](feed, arguments.output, read_parquet(spark, arguments.watch_areas))
     return ArchiveIngest(spark, arguments.input, arguments.output, settings_from(arguments))
 
 

@@ -19,8 +19,8 @@ HEAD_ON_MIN_DEGREES = 170
 DECLARED_DETAILS = ("call_sign", "ship_type", "draught_m", "destination")
 
 
-def meeting_geometry(episodes: DataFrame) -> DataFrame:
-    """Classify each episode by the angle between the two courses, and give the vessels' relative speed."""
+def with_geometry(episodes: DataFrame) -> DataFrame:
+    """Add the angle between the two courses, the ``situation`` that it implies, and the relative speed."""
     course_a, course_b = known_direction("cog_a"), known_direction("cog_b")
     closing = Vector.towards(course_a) * F.col("sog_a") - Vector.towards(course_b) * F.col("sog_b")
     difference = F.round(angle_between(course_a, course_b), 1)
@@ -30,11 +30,8 @@ def meeting_geometry(episodes: DataFrame) -> DataFrame:
         .when(difference >= HEAD_ON_MIN_DEGREES, "head_on")
         .otherwise("crossing")
     )
-    return episodes.select(
-        *EPISODE_KEY,
-        difference.alias("course_difference"),
-        situation.alias("situation"),
-        F.round(closing.length(), 3).alias("relative_speed_knots"),
+    return episodes.withColumns(
+        {"course_difference": difference, "situation": situation, "relative_speed_knots": F.round(closing.length(), 3)}
     )
 
 

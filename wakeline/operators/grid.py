@@ -15,7 +15,7 @@ from wakeline.settings import Circle, Reach
 
 AXES = ("time_bucket", "x_cell", "y_cell")
 
-_BLOCK_CELLS = 4
+_BLOCK_CELLS = 8
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ def adjacent_pairs(cells: DataFrame, others: DataFrame) -> DataFrame:
     """Each row of ``cells`` (columns ending in ``_a``) with the ``others`` (``_b``) in the 27 cells around it.
 
     Cells are grouped into blocks and only rows on a block's surface are copied to the blocks they touch, so the
-    shuffle carries about 3.4 copies of a row rather than 27.
+    shuffle carries about two copies of a row rather than 27.
     """
     own, other = suffixed(cells, "a"), suffixed(others, "b")
     adjacent = F.lit(True)

@@ -17,7 +17,7 @@ _PORT_CELLS_PER_DEGREE = 20
 _MEDIAN_BUCKET_SECONDS = 60
 
 
-def _with_port(points: DataFrame, ports: DataFrame) -> DataFrame:
+def with_port(points: DataFrame, ports: DataFrame) -> DataFrame:
     """Add the ``port_id`` of the nearest port that holds each point, or null at sea."""
     located = with_circles(points, port_circles(ports), "port_id", _PORT_CELLS_PER_DEGREE)
     return located.withColumn("port_id", F.get("circles", 0)).drop("circles")
@@ -34,7 +34,7 @@ def reporting_gaps(hops: DataFrame, ports: DataFrame, rules: TrackRules = TrackR
         F.col("prev_latitude").alias("latitude"),
         F.col("prev_longitude").alias("longitude"),
     )
-    located = _with_port(gaps, ports).withColumn("began_at_sea", F.col("port_id").isNull())
+    located = with_port(gaps, ports).withColumn("began_at_sea", F.col("port_id").isNull())
     return located.drop("latitude", "longitude", "port_id")
 
 
@@ -42,7 +42,7 @@ def port_calls(
     points: DataFrame, ports: DataFrame, rules: TrackRules = TrackRules(), min_seconds: int = 600
 ) -> DataFrame:
     """Each unbroken stay of a vessel inside one port that lasted at least ``min_seconds``."""
-    located = _with_port(points, ports)
+    located = with_port(points, ports)
     return (
         collapse_runs(located, ["mmsi"], "report_time", rules.max_gap_seconds, {"points": (F.sum, 1)}, same=["port_id"])
         .where(F.col("port_id").isNotNull() & (elapsed_seconds("start_time", "end_time") >= min_seconds))

@@ -20,19 +20,22 @@ from wakeline.settings import Reach
 
 CELL = "_cell"
 
+# Larger cells put fewer copies of a report into the shuffle, but bring more distant reports together to be tested.
+_CELL_REACHES_WIDE = 8
+_CELL_REACHES_LONG = 2
+
 
 class GlobeGrid:
     """Space-time cells sized for one reach: bands of latitude, each cut into a whole number of columns.
 
-    A cell is four reaches wide, so a report's surroundings touch one and a half cells per axis on average.
     Both methods read ``report_time``, ``latitude`` and ``longitude`` and add the column ``CELL``. Joining the two
     on it brings every pair within reach together exactly once.
     """
 
     def __init__(self, reach: Reach):
         self.reach = reach
-        self._seconds = max(2 * reach.seconds, 1)
-        self._degrees = 4 * latitude_reach(max(reach.meters, 1.0) / 1000)
+        self._seconds = max(_CELL_REACHES_LONG * reach.seconds, 1)
+        self._degrees = _CELL_REACHES_WIDE * latitude_reach(max(reach.meters, 1.0) / 1000)
         self._axis_bits = math.ceil(360 / self._degrees + 4).bit_length()
 
     def home_cells(self, rows: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def close_pairs(tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str]
     and ``distance_meters``. ``tracks`` is read several times, so pass a stored table, or a watermarked stream.
 
     The earlier report of a pair looks for the later one. That tests each pair once instead of twice, and puts
-    about 3.4 copies of a report into the shuffle where a full neighbourhood would take 27.
+    about 2.3 copies of a report into the shuffle where a full neighbourhood would take 27.
     """
     grid = GlobeGrid(reach)
     carried = [name for name in tracks.columns if name not in scope]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.text import caption_text, distance_tag, summary_text, support_text
-from wakeline.operators import circumstances, graphs, rollups, support
-from wakeline.operators.encounters import closest_per_pair, episodes, find_encounters, rank_closest
+from wakeline.operators import circumstances, graphs, rollups, support, triage
+from wakeline.operators.encounters import EPISODE_KEY, closest_per_pair, episodes, find_encounters, rank_closest
 from wakeline.queries.inputs import feed_points, study_tracks
 from wakeline.schemas import ENCOUNTER_KEY, SUPPORT_COLUMNS, VESSEL_PAIR
 from wakeline.settings import SearchSettings
@@ -66,7 +66,8 @@ def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meeting as head-on, crossing or overtaking, with the relative speed."""
     encounters = find_encounters(study_tracks(spark, data_dir, "sog", "cog"))
-    return circumstances.meeting_geometry(episodes(encounters, ("sog_a", "sog_b", "cog_a", "cog_b")))
+    meetings = circumstances.with_geometry(episodes(encounters, ("sog_a", "sog_b", "cog_a", "cog_b")))
+    return meetings.select(*EPISODE_KEY, "course_difference", "situation", "relative_speed_knots")
 
 
 def encounter_speed_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +103,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of vessels linked, directly or through others, by supported encounters."""
     return graphs.encounter_groups(_judged(spark, data_dir).where("supported"))
+
+
+def collision_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meetings that could be accidents rather than artifacts, harbour traffic or pilot, tug and rescue work."""
+    tracks = study_tracks(spark, data_dir, "sog", "cog", "ship_type")
+    return triage.collision_suspects(tracks, feed_points(spark, data_dir, "sog"), read_table(spark, data_dir, "ports"))

@@ -1,6 +1,6 @@
 """The encounter queries in DuckDB SQL."""
 
-from wakeline.queries.inputs_sql import CLOSEST_FIRST, type_or_undefined, utc_date, x_km, y_km
+from wakeline.queries.inputs_sql import CLOSEST_FIRST, is_at_sea, type_or_undefined, utc_date, x_km, y_km
 from wakeline.queries.nearness_sql import PLACED_TRACKS
 from wakeline.queries.search_sql import (
     EVENT_TIME_TEXT,
@@ -128,14 +128,17 @@ WITH meetings AS (
 SELECT meetings.*, coalesce(visits, 0) AS vessel_days, episodes / visits AS episodes_per_vessel_day
 FROM meetings LEFT JOIN traffic USING (x_square, y_square)"""
 
+_TYPED_EPISODES = f"""
+SELECT episode.*, {type_or_undefined("a.ship_type")} AS type_a, {type_or_undefined("b.ship_type")} AS type_b
+FROM ({_EPISODES}) episode
+JOIN ({CLEAN_TRACKS}) a ON a.mmsi = mmsi_a AND a.report_time = timestamp_a
+JOIN ({CLEAN_TRACKS}) b ON b.mmsi = mmsi_b AND b.report_time = timestamp_b"""
+
 ENCOUNTER_TYPE_ROLLUP = f"""
 WITH typed AS (
-    SELECT *, {type_or_undefined("a.ship_type")} AS type_a, {type_or_undefined("b.ship_type")} AS type_b,
-           least(type_a, type_b) || '|' || greatest(type_a, type_b) AS both_types,
+    SELECT *, least(type_a, type_b) || '|' || greatest(type_a, type_b) AS both_types,
            CAST({utc_date("start_time")} AS VARCHAR) AS start_day
-    FROM ({_EPISODES})
-    JOIN ({CLEAN_TRACKS}) a ON a.mmsi = mmsi_a AND a.report_time = timestamp_a
-    JOIN ({CLEAN_TRACKS}) b ON b.mmsi = mmsi_b AND b.report_time = timestamp_b
+    FROM ({_TYPED_EPISODES})
 )
 SELECT coalesce(both_types, 'ALL') AS type_pair, coalesce(start_day, 'ALL') AS event_day, count(*) AS episodes,
        count(DISTINCT (mmsi_a, mmsi_b)) AS vessel_pairs, min(distance_meters) AS min_distance_meters,
@@ -160,3 +163,14 @@ WITH RECURSIVE links AS MATERIALIZED (
 )
 SELECT mmsi, min(member) AS group_id, count(*) AS group_size, partners
 FROM connected JOIN (SELECT mmsi, count(*) AS partners FROM links GROUP BY mmsi) USING (mmsi) GROUP BY ALL"""
+
+COLLISION_SUSPECTS = f"""
+SELECT mmsi_a, mmsi_b, start_time, event_timestamp, event_latitude AS latitude, event_longitude AS longitude,
+       distance_meters, situation, relative_speed_knots,
+       max(sog_before - sog_after) AS speed_loss_knots, bool_or(stopped) AS stopped
+FROM ({support_of(_TYPED_EPISODES, CLEAN_TRACKS)})
+JOIN ({ENCOUNTER_GEOMETRY}) USING (mmsi_a, mmsi_b, start_time)
+JOIN ({ENCOUNTER_SPEED_CHANGE}) USING (mmsi_a, mmsi_b, start_time)
+WHERE NOT list_has_any([type_a, type_b], ['pilot', 'tug', 'sar']) AND coalesce(relative_speed_knots >= 2, true)
+AND least(points_before_a, points_before_b) >= 2 AND {is_at_sea("event_latitude", "event_longitude")}
+GROUP BY ALL"""

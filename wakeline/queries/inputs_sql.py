@@ -28,6 +28,12 @@ def km_between(a: str, b: str) -> str:
     return km(f"{a}.latitude", f"{a}.longitude", f"{b}.latitude", f"{b}.longitude")
 
 
+def is_at_sea(latitude: str, longitude: str) -> str:
+    """Whether a position lies outside every port."""
+    distance = km("ports.latitude", "ports.longitude", latitude, longitude)
+    return f"(NOT EXISTS (SELECT 1 FROM ports WHERE {distance} <= radius_km))"
+
+
 def seconds(start: str, end: str) -> str:
     """Whole seconds from one timestamp to another."""
     return f"CAST(epoch({end}) - epoch({start}) AS BIGINT)"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import cleaning, places, statistics, voyages
+from wakeline.operators import cleaning, places, statistics, triage, voyages
 from wakeline.operators.similarity import similar_routes
 from wakeline.plans.census import VesselCensus
 from wakeline.queries.inputs import feed_points, position_reports
@@ -69,6 +69,11 @@ def stopping_area_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.stopping_areas(feed_points(spark, data_dir, "sog"))
 
 
+def rendezvous_at_sea(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which two vessels idled within 500 metres of each other outside any port."""
+    return triage.rendezvous(_hops(spark, data_dir), read_table(spark, data_dir, "ports"))
+
+
 def similar_route_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of vessels that sail largely the same waters of the study area."""
     return similar_routes(cleaning.clean_tracks(position_reports(spark, data_dir)))

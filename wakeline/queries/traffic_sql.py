@@ -1,6 +1,7 @@
 """The traffic queries in DuckDB SQL."""
 
-from wakeline.queries.inputs_sql import IS_STATIONARY, km, km_between, seconds, utc_date
+from wakeline.queries.encounters_sql import episodes_of
+from wakeline.queries.inputs_sql import IS_STATIONARY, is_at_sea, km_between, seconds, utc_date
 from wakeline.queries.nearness_sql import PLACED_TRACKS
 from wakeline.queries.tracks_sql import GPS_JUMP_FILTER, steps_of
 
@@ -29,11 +30,7 @@ FROM ({runs_of(_HOPS)}) GROUP BY mmsi, run"""
 
 REPORTING_GAPS = f"""
 SELECT mmsi, prev_timestamp AS gap_start, report_time AS gap_end, seconds_from_prev AS gap_seconds,
-       distance_from_prev_km AS distance_km,
-       NOT EXISTS (
-           SELECT 1 FROM ports
-           WHERE {km("ports.latitude", "ports.longitude", "prev_latitude", "prev_longitude")} <= radius_km
-       ) AS began_at_sea
+       distance_from_prev_km AS distance_km, {is_at_sea("prev_latitude", "prev_longitude")} AS began_at_sea
 FROM ({_HOPS}) WHERE seconds_from_prev > 1800"""
 
 VESSEL_STOPS = f"""
@@ -142,6 +139,24 @@ SELECT line_id, {utc_date("report_time")} AS crossing_date,
        count(*) AS crossings, count(DISTINCT mmsi) AS vessels
 FROM sided WHERE (left_before > 0) <> (left_after > 0) AND along BETWEEN 0 AND 1 GROUP BY ALL"""
 
+_IDLING_PAIRS = f"""
+WITH idling AS MATERIALIZED (
+    SELECT tick.* FROM ({TRACK_RESAMPLING}) tick
+    ASOF JOIN ({_HOPS}) hop ON tick.mmsi = hop.mmsi AND sample_time <= report_time
+    WHERE minute(sample_time) % 5 = 0 AND is_leg AND implied_speed_knots <= 2
+    AND {is_at_sea("tick.latitude", "tick.longitude")}
+)
+SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, sample_time AS event_timestamp, sample_time AS timestamp_a,
+       0 AS time_delta_seconds, (a.latitude + b.latitude) / 2 AS event_latitude,
+       degrees(atan2(sin(radians(a.longitude)) + sin(radians(b.longitude)),
+                     cos(radians(a.longitude)) + cos(radians(b.longitude)))) AS event_longitude,
+       {km_between("a", "b")} * 1000 AS distance_meters
+FROM idling a JOIN idling b USING (sample_time) WHERE a.mmsi < b.mmsi AND distance_meters <= 500"""
+
+RENDEZVOUS_AT_SEA = f"""
+SELECT mmsi_a, mmsi_b, start_time, end_time, report_pairs AS samples, event_latitude, event_longitude, distance_meters
+FROM ({episodes_of(_IDLING_PAIRS)}) WHERE {seconds("start_time", "end_time")} >= 1200"""
+
 SIMILAR_ROUTE_VESSELS = f"""
 WITH visits AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY mmsi) AS squares

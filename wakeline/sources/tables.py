@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from wakeline.sources.files import FileSystem, literal_path
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder. Times stored without a zone, as pandas writes them, are taken to be UTC."""
+    rows = spark.read.parquet(path)
+    zoneless = {name for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    if not zoneless:
+        return rows
+    fields = [StructField(field.name, TimestampType()) if field.name in zoneless else field for field in rows.schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
