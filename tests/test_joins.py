@@ -28,6 +28,15 @@ def test_a_crowded_key_is_spread_over_the_tasks(skewed):
     assert max(loads) < 2000 / 3
 
 
+def test_crowded_probes_are_spread_although_they_would_fit_a_broadcast(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRING_SHARD_ROWS", 30)
+    probes, rows = skewed
+    joined = joins.probe_join(rows, probes, ["key"]).withColumn("task", F.spark_partition_id())
+    loads = [load for (load,) in tuples(joined.where("key = 0").groupBy("task").count(), "count")]
+    assert sum(loads) == 2000
+    assert max(loads) < 2000 / 3
+
+
 @pytest.mark.parametrize("cramped", [False, True])
 def test_interval_join_includes_both_ends_and_ignores_nulls(spark, monkeypatch, cramped):
     if cramped:

@@ -74,6 +74,21 @@ def lookup_join(
     return sharded_join(facts, table, keys, how, LOOKUP_SHARD_ROWS)
 
 
+def probe_join(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join many ``rows`` with far fewer ``probes``, any number of which may share a key.
+
+    Probes are broadcast only if they are few and also uncrowded, since the task that holds a crowded key's rows
+    would have to pair them with all its probes alone.
+    """
+    per_key = probes.groupBy(*keys).count()
+    total, most = per_key.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    if most > PAIRING_SHARD_ROWS:
+        return sharded_join(probes, rows, keys)
+    if total > BROADCAST_ROWS:
+        return sharded_join(rows, probes, keys)
+    return rows.join(F.broadcast(probes), list(keys))
+
+
 def interval_join(
     events: DataFrame, rows: DataFrame, keys: Sequence[str], event_time: str, row_time: str, seconds: int
 ) -> DataFrame:
@@ -83,8 +98,7 @@ def interval_join(
     events are copied, into the two buckets that their window touches.
     """
     probes, bucketed = _bucketed(events, rows, event_time, row_time, seconds)
-    on = ["_bucket", *keys]
-    joined = bucketed.join(F.broadcast(probes), on) if fits_broadcast(probes) else sharded_join(probes, bucketed, on)
+    joined = probe_join(bucketed, probes, ["_bucket", *keys])
     return joined.where(F.abs(elapsed_seconds(event_time, row_time)) <= seconds).drop("_bucket")
 
 

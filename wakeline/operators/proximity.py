@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import elapsed_seconds, time_bucket
 from wakeline.functions.columns import cells_between
 from wakeline.functions.geo import haversine_km, latitude_reach, longitude_reach, micrometers
-from wakeline.operators.joins import fits_broadcast, sharded_join, suffixed
+from wakeline.operators.joins import probe_join, sharded_join, suffixed
 from wakeline.schemas import REPORT_KEY
 from wakeline.settings import Reach
 
@@ -140,10 +140,7 @@ def neighbours(reports: DataFrame, others: DataFrame, reach: Reach, others_are_r
     grid = GlobeGrid(reach)
     own = suffixed(grid.home_cells(reports), "own", but=[CELL])
     other = suffixed(grid.reached_cells(others), "other", but=[CELL])
-    if others_are_rare and fits_broadcast(other):
-        candidates = own.join(F.broadcast(other), CELL)
-    else:
-        candidates = sharded_join(own, other, [CELL])
+    candidates = (probe_join if others_are_rare else sharded_join)(own, other, [CELL])
     seconds_apart = F.abs(elapsed_seconds("report_time_own", "report_time_other"))
     timely = candidates.where(seconds_apart <= reach.seconds).withColumn("time_delta_seconds", seconds_apart)
     return _within_meters(timely, "own", "other", reach.meters).drop(CELL)
