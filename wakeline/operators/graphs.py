@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long its chains. Before each pass, every task does the same to the edges that it happens to hold.
     """
     edges = _oriented(edges)
-    shorten = partial(_local_stars, task_rows=TASK_ROWS)
+    shorten = partial(spanning_stars, task_rows=TASK_ROWS)
     while True:
         edges = materialize(edges.hint("rebalance", "high").mapInArrow(shorten, "high bigint, low bigint"))
         if _are_stars(edges):
@@ -60,7 +60,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented(lookup_join(edges, least, ["high"]).select("low", "least").union(least))
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.RecordBatch]:
+def spanning_stars(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges (``high``, ``low``) by stars that connect the same nodes, ``task_rows`` at a time."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
