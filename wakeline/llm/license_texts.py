@@ -1,6 +1,7 @@
 """What the licence classifier learns from: the names and standard wording of public licences, and look-alikes."""
 
 import random
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -109,6 +110,7 @@ FAMILIES: Mapping[str, Family] = {
 
 # Sentences in which notices name their licence.
 _NOTICES = (
+    "{}",
     "Licensed under the {}.",
     "Licensed under {}.",
     "License: {}",
@@ -119,6 +121,20 @@ _NOTICES = (
     "Use of this source code is governed by the {}.",
     "This file is subject to the terms of the {}, and you may not use it except in compliance with the License.",
 )
+# Phrases of which a notice of any licence has at least one. They confirm the unknown class.
+GENERIC_TEMPLATES = (
+    "licensed under",
+    "released under",
+    "distributed under",
+    "available under",
+    "published under",
+    "the terms of",
+    "governed by",
+    "license agreement",
+    "public license",
+    "software license",
+    "license identifier",
+)
 # What may stand before any notice. Authors reserve their rights also where they go on to grant a licence.
 _OPENINGS = ("", "", "", "", "Copyright (c) the authors.", "Copyright (c) the authors. All rights reserved.")
 # Licences outside the families, which teach the unknown class.
@@ -143,6 +159,7 @@ _LOOK_ALIKES = (
     "Restart the Apache web server after changing this file.",
     "The authors gave a talk on copyright.",
     "He lost his driving license last year.",
+    "The dog license expired, and the fine was under the limit.",
     "A licensed electrician must do this work.",
     "You need a license to fish here, and the terms are strict.",
     "The general public may use the source of the river free of charge.",
@@ -157,11 +174,14 @@ _LOOK_ALIKES = (
 def training_paragraphs(
     families: Mapping[str, Family], prose: Sequence[str], per_class: int, seed: int
 ) -> Iterator[tuple[str, str, str]]:
-    """Paragraphs as label, wording and context: ``per_class`` of each family and twice as many of both other classes.
+    """Paragraphs as label, wording and context: ``per_class`` of each family, and more of the two other classes.
 
     Notices are varied as in real documents. They follow a copyright line, stand amid ``prose``, or are quoted in part.
+    Their words also appear out of context as no licence, so that no stray word passes for a notice.
     """
     chance = random.Random(seed)
+    wordings = [*_NOTICES, *_OTHER_NAMES, *(template for family in families.values() for template in family.templates)]
+    legal_words = sorted(set(re.findall(r"\b(?:[a-z]+|\d+)\b", " ".join(wordings).lower())))
 
     def ordinary() -> str:
         return chance.choice(prose if prose and chance.random() < 0.7 else _LOOK_ALIKES)
@@ -173,10 +193,11 @@ def training_paragraphs(
         if len(words) < 12 or any(word.startswith("License") for word in words):
             return " ".join(words)
         start = chance.choice([0, chance.randrange(len(words) - 8)])
-        return " ".join(words[start : start + chance.randint(8, len(words))])
+        return " ".join(words[start : start + chance.choice([8, 12, len(words)])])
 
     for _ in range(per_class):
         for label, family in [*families.items(), *[(UNKNOWN, Family(_OTHER_NAMES))] * 2]:
             yield label, f"{chance.choice(_OPENINGS)} {notice(family)}", ordinary() if chance.random() < 0.3 else ""
         yield NO_LICENSE, " ".join(chance.sample(_LOOK_ALIKES, chance.randint(0, 2))), ""
-        yield NO_LICENSE, "", ordinary()
+        for context in ("", ordinary(), ordinary()):
+            yield NO_LICENSE, "", " ".join([*chance.sample(legal_words, chance.randint(0, 8)), context])

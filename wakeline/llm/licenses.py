@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
 from wakeline.llm.expressions import constant, constant_table, indices, let, packed, unpacked
-from wakeline.llm.license_texts import FAMILIES, NO_LICENSE, UNKNOWN, Family, training_paragraphs
+from wakeline.llm.license_texts import FAMILIES, GENERIC_TEMPLATES, NO_LICENSE, UNKNOWN, Family, training_paragraphs
 from wakeline.sources.scratch import materialize
 
 # A paragraph ends at a line without words, or at a line break after a sentence. Hard-wrapped notices stay whole.
@@ -99,13 +99,15 @@ def scan_licenses(
 
     A notice has its ``paragraph`` number from 0, the ``predicted`` class with its ``probability``, and ``similarity``:
     the greatest share of the word pairs of one of that family's templates which the paragraph contains. Its
-    ``license`` is the predicted family if both reach their minimum, and ``unknown`` otherwise. Tied classes go to no
-    licence, then to unknown. Null and empty texts have no notices. Rows are scanned one by one, without a shuffle,
-    so repeated rows get equal results.
+    ``license`` is the predicted family if both reach their minimum, and ``unknown`` if only one does. The unknown
+    class is itself confirmed by phrases common to all notices, without which the paragraph is no notice.
+
+    Tied classes go to no licence, then to unknown. Null and empty texts have no notices. Rows are scanned one by
+    one, without a shuffle, so repeated rows get equal results.
     """
     names = constant(model.classes, "array<string>")
     templates = {name: family.templates for name, family in model.families.items()}
-    wordings = constant(templates, "map<string, array<string>>")
+    wordings = constant(templates | {UNKNOWN: GENERIC_TEMPLATES}, "map<string, array<string>>")
 
     def classified(paragraph: Column, number: Column) -> Column:
         def notice(words: Column, logits: Column) -> Column:
@@ -120,12 +122,16 @@ def scan_licenses(
 
         return let(_words(paragraph), lambda words: let(model.logits(words), lambda logits: notice(words, logits)))
 
+    def is_notice(found: Column) -> Column:
+        is_likely_family = (found["predicted"] != UNKNOWN) & (found["probability"] >= min_probability)
+        return is_likely_family | (found["similarity"] >= min_similarity)
+
     def judged(notice: Column) -> Column:
         confirmed = (notice["probability"] >= min_probability) & (notice["similarity"] >= min_similarity)
         return notice.withField("license", F.when(confirmed, notice["predicted"]).otherwise(UNKNOWN))
 
     paragraphs = F.split(F.coalesce(F.col(text), F.lit("")), _PARAGRAPH_BREAK)
-    notices = F.transform(F.array_compact(F.transform(paragraphs, classified)), judged)
+    notices = F.transform(F.filter(F.transform(paragraphs, classified), is_notice), judged)
     licenses = F.sort_array(F.array_distinct("notices.license"))
     return unpacked(packed(docs, notices=notices), licenses=licenses, notices="notices")
 
@@ -174,7 +180,7 @@ def _regress(examples: DataFrame, families: Mapping[str, Family], classes: list[
     described = examples.select("label", _ngrams(F.col("words")).alias("ngrams"))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True).transform(described)
     regression = LogisticRegression(
-        family="multinomial", regParam=3e-4, elasticNetParam=0.8, standardization=False, maxIter=60, tol=1e-4
+        family="multinomial", regParam=1e-4, elasticNetParam=0.5, standardization=False, maxIter=60, tol=1e-4
     )
     fitted = regression.fit(vectors)
     by_ngram = zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist(), strict=True)
