@@ -67,7 +67,11 @@ def count_below(ascending: Sequence[int], value: Column) -> Column:
     table = constant(list(ascending), "array<bigint>")
     strides = constant([1 << bit for bit in reversed(range(len(ascending).bit_length()))], "array<int>")
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(table, found + stride - 1) < value, found + stride).otherwise(found)
+    def search(wanted: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(F.get(table, found + stride - 1) < wanted, found + stride).otherwise(found)
 
-    return F.aggregate(strides, F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Spark can lose track of a column that occurs only inside a lambda, and then infers filters for the wrong table.
+    return let(value, search)
