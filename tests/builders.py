@@ -3,9 +3,11 @@
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,19 @@ from wakeline.schemas import FEED_SCHEMA
 CENTRE = (55.225, 14.245)
 T0 = datetime(2021, 12, 16, 10, 25, 3, tzinfo=UTC)
 METERS_PER_DEGREE = 6371008.8 * math.pi / 180
+TABLE_SCHEMAS = {
+    "position_reports": FEED_SCHEMA,
+    "archive_lines": "file_path string, line_no bigint, line_text string",
+    "incident_notices": (
+        "incident_id bigint, incident_time timestamp, mmsi_a bigint, mmsi_b bigint, latitude double, longitude double"
+    ),
+    "watch_areas": "area_id bigint, center_latitude double, center_longitude double, radius_nm double",
+    "ports": "port_id bigint, latitude double, longitude double, radius_km double",
+    "sea_zones": "zone_id bigint, speed_limit_knots double, corners array<struct<latitude double, longitude double>>",
+    "passage_lines": (
+        "line_id bigint, start_latitude double, start_longitude double, end_latitude double, end_longitude double"
+    ),
+}
 
 
 def at(seconds: float) -> datetime:
@@ -50,11 +65,22 @@ def report(mmsi: int | None, second: int | None, place: tuple = CENTRE, **fields
     return dict.fromkeys(FEED_SCHEMA.names) | known | {"received_at": time or T0} | fields
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
-    """A DataFrame that lives in the JVM, so that reading it starts no Python workers."""
+def _arrow_table(schema: StructType | str, rows: Iterable[tuple | dict]) -> pa.Table:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A DataFrame that lives in the JVM, so that reading it starts no Python workers."""
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
+    """Make ``folder`` a data folder with the given rows of each of the ``TABLE_SCHEMAS``."""
+    for name, rows in tables.items():
+        pq.write_table(_arrow_table(TABLE_SCHEMAS[name], rows), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def feed(spark: SparkSession, reports: Iterable[dict]) -> DataFrame:
@@ -75,6 +101,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(plain)
 
 
+def rounded(rows: DataFrame, *columns: str, decimals: int = 2) -> list[tuple]:
+    """Like :func:`tuples`, with real numbers rounded, so that they can be compared with values worked by hand."""
+    return [
+        tuple(round(value, decimals) if isinstance(value, float) else value for value in row)
+        for row in tuples(rows, *columns)
+    ]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
@@ -86,5 +120,6 @@ def cramp(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(joins, "LOOKUP_SHARD_ROWS", 50)
     patch.setattr(cleaning, "FLOODED_SLICE_ROWS", 20)
     patch.setattr(graphs, "TASK_ROWS", 5)
+    patch.setattr(graphs, "SPAN_ROWS", 100)
     patch.setattr(walking, "PIECE_ROWS", 150)
     patch.setattr(simplification, "SECTION_ROWS", 60)

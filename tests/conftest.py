@@ -1,10 +1,11 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tests.builders import write_tables
 from tests.fleet import write_fleet
 from wakeline.session import session_builder
 
@@ -43,6 +44,12 @@ def fleet_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a ready-made query on the given reports and other tables."""
+    return lambda query, reports, **tables: query(spark, write_tables(tmp_path, position_reports=reports, **tables))
+
+
 @pytest.fixture
 def scattered_tasks(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles in separate tasks, as on a cluster, so that no task sees all the rows."""

@@ -2,6 +2,7 @@ import random
 
 from tests.builders import at, frame, tuples
 from wakeline.operators import graphs
+from wakeline.sources.scratch import materialize
 
 CONTACTS = "mmsi_a bigint, mmsi_b bigint, event_timestamp timestamp"
 ORIGINS = "mmsi bigint, reached_at timestamp"
@@ -40,3 +41,11 @@ def test_tracing_across_tasks_equals_one_sweep_through_time(spark, scattered_tas
 
     traced = graphs.trace_contacts(frame(spark, CONTACTS, [(a, b, at(second)) for a, b, second in contacts]), origins)
     assert tuples(traced, "mmsi", "reached_at") == sorted(reached.items())
+
+
+def test_contacts_are_stored_once_however_many_passes_a_chain_takes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    contacts = frame(spark, CONTACTS, [(link, link + 1, at(link + 1)) for link in range(3)])
+    assert graphs.trace_contacts(contacts, frame(spark, ORIGINS, [(0, at(0))])).count() == 4
+    assert sum("mmsi_a" in columns for columns in stored) == 1 < sum("before" in columns for columns in stored)

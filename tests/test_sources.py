@@ -17,7 +17,7 @@ from tests.builders import T0, frame, tuples
 from wakeline.sources.archive import CsvArchive, Layout, unpack_lines
 from wakeline.sources.exports import export_grouped_csv
 from wakeline.sources.files import FileSystem
-from wakeline.sources.scratch import materialize, shared_folder
+from wakeline.sources.scratch import Generations, materialize, shared_folder
 from wakeline.sources.stored import DailyTable, SnapshotTable
 from wakeline.sources.tables import read_table
 
@@ -98,6 +98,19 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_loop_keeps_only_the_tables_of_its_last_successful_step(spark):
+    def folder_of(table):
+        return Path(urlsplit(table.inputFiles()[0]).path).parent
+
+    folders, steps = [folder_of(materialize(spark.range(1)))], Generations()
+    for _ in range(3):
+        with steps.next():
+            folders.append(folder_of(materialize(spark.range(1))))
+    with pytest.raises(InterruptedError), steps.next():
+        raise InterruptedError
+    assert [folder.exists() for folder in folders] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

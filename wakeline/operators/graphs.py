@@ -1,5 +1,6 @@
 """Who is connected to whom through encounters, directly or over chains of any length."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
 from wakeline.operators.encounters import participants
-from wakeline.operators.joins import lookup_join, suffixed
+from wakeline.operators.joins import lookup_join
 from wakeline.schemas import VESSEL_PAIR
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import Generations, cached, materialize
 
-# The most edges, or remembered vessels, that a task keeps in memory at a time.
+# The most edges, and about the most contacts, that a task keeps in memory at a time.
 TASK_ROWS = 1_000_000
+SPAN_ROWS = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,14 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond", 2014) turn each component into a star around its least node in few passes, however
     long its chains. Before each pass, every task does the same to the edges that it happens to hold.
     """
-    edges = _oriented(edges)
     shorten = partial(spanning_stars, task_rows=TASK_ROWS)
-    while True:
-        edges = materialize(edges.hint("rebalance", "high").mapInArrow(shorten, "high bigint, low bigint"))
-        if _are_stars(edges):
-            centres = edges.select(F.col("low").alias("high"), "low").distinct()
-            return edges.union(centres).toDF("node", "component")
-        edges = _small_star(materialize(_large_star(edges)))
+
+    def contracted(links: DataFrame) -> DataFrame:
+        return materialize(links.hint("rebalance", "high").mapInArrow(shorten, "high bigint, low bigint"))
+
+    passes = Generations()
+    with passes.next():
+        edges = contracted(_oriented(edges))
+    while not _are_stars(edges):
+        with passes.next():
+            edges = contracted(_small_star(materialize(_large_star(edges))))
+    centres = edges.select(F.col("low").alias("high"), "low").distinct()
+    return edges.union(centres).toDF("node", "component")
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -104,45 +111,56 @@ def trace_contacts(encounters: DataFrame, origins: DataFrame) -> DataFrame:
     An encounter reaches one vessel if the other was reached strictly before it. ``is_origin`` marks vessels that
     nothing reached sooner than their own entry in ``origins``.
 
-    Each pass cuts the remaining encounters into ranges of time, and a task follows whole chains within its range.
-    So the number of passes depends on how many ranges a chain spans, not on its number of links.
+    The contacts are cut into spans of time and stored once. A task follows whole chains within its span, and a pass
+    reads only the spans in which a vessel that was just reached sooner can pass that on.
     """
     seeds = materialize(origins.dropna().groupBy("mmsi").agg(F.unix_seconds(F.min("reached_at")).alias("since")))
-    contacts = encounters.select(*VESSEL_PAIR, F.unix_seconds("event_timestamp").alias("second")).distinct()
-    follow = partial(_follow_chains, task_rows=TASK_ROWS)
-
-    reached = seeds
-    contacts = materialize(_open_contacts(contacts, reached))
-    while not contacts.where(F.col("passes_a") | F.col("passes_b")).isEmpty():
-        in_time_order = contacts.repartitionByRange("second", *VESSEL_PAIR).sortWithinPartitions("second")
-        found = in_time_order.mapInArrow(follow, "mmsi bigint, since bigint")
-        reached = materialize(reached.union(found).groupBy("mmsi").agg(F.min("since").alias("since")))
-        contacts = materialize(_open_contacts(contacts, reached))
+    contacts = _in_spans(encounters.select(*VESSEL_PAIR, F.unix_seconds("event_timestamp").alias("second")).distinct())
+    presence = participants(contacts, "span", "second").groupBy("span", "mmsi")
+    presence = materialize(presence.agg(F.min("second").alias("first"), F.max("second").alias("last")))
+    # A vessel that had been reached before its first contact in a span has nothing new for that span.
+    is_news = (F.col("since") < F.col("last")) & F.coalesce(F.col("before") >= F.col("first"), F.lit(True))
+    improved = ~F.col("since").eqNullSafe(F.col("before"))
+
+    passes, reached = Generations(), seeds.withColumn("before", F.lit(None).cast("bigint"))
+    while news := presence.join(reached.where(improved), "mmsi").where(is_news).select("span").distinct().collect():
+        is_active = F.col("span").isin([row.span for row in news])
+        known = presence.where(is_active).join(reached, "mmsi").select(F.col("span").alias("part"), "mmsi", "since")
+        by_span = contacts.where(is_active).groupBy("span").cogroup(known.groupBy("part"))
+        found = by_span.applyInArrow(_follow_chains, "mmsi bigint, since bigint")
+        merged = reached.withColumn("before", F.col("since")).unionByName(found, allowMissingColumns=True)
+        with passes.next():
+            reached = materialize(merged.groupBy("mmsi").agg(*(F.min(at).alias(at) for at in ("since", "before"))))
 
     marked = reached.join(seeds.withColumn("is_origin", F.lit(True)), ["mmsi", "since"], "left").fillna(False)
     return marked.select("mmsi", F.timestamp_seconds("since").alias("reached_at"), "is_origin")
 
 
-def _open_contacts(contacts: DataFrame, reached: DataFrame) -> DataFrame:
-    """The contacts that could still reach a vessel sooner, and whether each side already ``passes`` it on."""
-    for side in "ab":
-        contacts = lookup_join(contacts, suffixed(reached, side), [f"mmsi_{side}"], "left")
-    second = F.col("second")
-    is_spent = ((F.col("since_a") <= second) & (F.col("since_b") <= second)).eqNullSafe(True)
-    passes = ((F.col(f"since_{side}") < second).eqNullSafe(True).alias(f"passes_{side}") for side in "ab")
-    return contacts.where(~is_spent).select(*VESSEL_PAIR, "second", *passes)
-
-
-def _follow_chains(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.RecordBatch]:
-    reached: dict[int, int] = {}
-    for batch in batches:
-        found = {}
-        for a, b, second, passes_a, passes_b in zip(*batch.to_pydict().values(), strict=True):
-            for source, passes, target in ((a, passes_a, b), (b, passes_b, a)):
-                if target not in reached and (passes or reached.get(source, second) < second):
-                    reached[target] = found[target] = second
-        if found:
-            yield pa.record_batch({"mmsi": list(found), "since": list(found.values())})
-        if len(reached) > task_rows:
-            # Forgetting is safe: the next pass picks the chains up from what this one has reported.
-            reached.clear()
+def _in_spans(contacts: DataFrame) -> DataFrame:
+    """The contacts with a ``span`` number that rises with time. Each span is a file, so readers can skip it."""
+    with cached(contacts):
+        spans = max(math.ceil(contacts.count() / SPAN_ROWS), contacts.sparkSession.sparkContext.defaultParallelism)
+        in_time_order = contacts.repartitionByRange(spans, "second", *VESSEL_PAIR)
+        return materialize(in_time_order.withColumn("span", F.spark_partition_id()))
+
+
+def _follow_chains(contacts: pa.Table, known: pa.Table) -> pa.Table:
+    """The earliest times within one span. Each step looks only at the contacts of vessels that just improved."""
+    ends = np.concatenate([contacts[side].to_numpy() for side in VESSEL_PAIR])
+    vessels, sources = np.unique(ends, return_inverse=True)
+    by_source = np.argsort(sources)
+    targets, seconds = np.roll(sources, len(contacts))[by_source], np.tile(contacts["second"].to_numpy(), 2)[by_source]
+    degrees = np.bincount(sources)
+    stops = np.cumsum(degrees)
+
+    since = np.full(len(vessels), np.iinfo(np.int64).max)
+    frontier = np.searchsorted(vessels, known["mmsi"].to_numpy())
+    since[frontier] = known["since"].to_numpy()
+    at_first = since.copy()
+    while frontier.size:
+        counts = degrees[frontier]
+        edges = np.arange(counts.sum()) + np.repeat(stops[frontier] - np.cumsum(counts), counts)
+        edges = edges[(np.repeat(since[frontier], counts) < seconds[edges]) & (seconds[edges] < since[targets[edges]])]
+        np.minimum.at(since, targets[edges], seconds[edges])
+        frontier = np.unique(targets[edges])
+    return pa.table({"mmsi": vessels[since < at_first], "since": since[since < at_first]})

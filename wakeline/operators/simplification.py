@@ -18,7 +18,7 @@ from wakeline.operators.joins import lookup_join
 from wakeline.operators.ordering import with_run_start
 from wakeline.schemas import REPORT_KEY
 from wakeline.settings import Circle, TrackRules
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import Generations, materialize
 
 SECTION_ROWS = 200_000
 
@@ -48,11 +48,12 @@ def simplify_tracks(
         )
     )
 
-    short = []
+    short, passes = [], Generations()
     while not (chords := _chords_of_long_sections(points)).isEmpty():
         chords = materialize(chords)
-        short.append(lookup_join(points, chords, _SECTION, "left_anti"))
-        points = materialize(_split(points, chords, tolerance))
+        short.append(materialize(lookup_join(points, chords, _SECTION, "left_anti")))
+        with passes.next():
+            points = materialize(_split(points, chords, tolerance))
 
     # A split point ends one section and starts the next; it is reported as the end.
     is_repeat = (F.col("second") == F.col("section")) & (F.col("section") != F.col("run"))

@@ -1,9 +1,15 @@
 """File operations through Hadoop, so that any path Spark can read works: HDFS, object stores or local."""
 
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Requests to a remote store that are in flight at a time.
+PARALLEL_REQUESTS = 16
+
 _SPARK_PREFIXES = ("part-", "_", ".spark-staging-")
 
 
@@ -16,8 +22,8 @@ class FileSystem:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._scanner = getattr(spark._jvm, "java.util.Scanner")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -29,6 +35,21 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
+    def files_under(self, root: str) -> list[str]:
+        """Relative paths of all files at any depth, including those that Spark's own listing hides."""
+
+        def children(folder: str) -> list[str]:
+            statuses = self._files.listStatus(self._path(f"{root}/{folder}"))
+            return [folder + status.getPath().getName() + "/" * status.isDirectory() for status in statuses]
+
+        files, folders = [], [""]
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            while folders:
+                found = [path for listed in pool.map(children, folders) for path in listed]
+                files += [path for path in found if not path.endswith("/")]
+                folders = [path for path in found if path.endswith("/")]
+        return sorted(files)
+
     def require_replaceable(self, folder: str, *own_prefixes: str) -> None:
         """Fail if ``folder`` holds anything but an earlier output: Spark's own files and the given prefixes."""
         expected = (*_SPARK_PREFIXES, *own_prefixes)
@@ -41,7 +62,7 @@ class FileSystem:
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, without reading the rest."""
-        text = self._scanner(self._files.open(self._path(path)), "UTF-8")
+        text = getattr(self._jvm, "java.util.Scanner")(self._open(path), "UTF-8")
         try:
             line = text.nextLine() if text.hasNextLine() else ""
             if text.ioException() is not None:
@@ -53,17 +74,43 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create ``folder``, which must be new, and have it removed when the application ends."""
-        if self.exists(folder):
+    def make_temporary_folder(self, folder: str) -> Callable[[], None]:
+        """Create ``folder``, which must be new. It is removed when the application ends, or by the call returned."""
+        made = self._path(folder)
+        if self._files.exists(made):
             raise FileExistsError(folder)
-        self.make_folder(folder)
-        self._files.deleteOnExit(self._path(folder))
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+
+        def release() -> None:
+            if self._files.cancelDeleteOnExit(made):
+                self._files.delete(made, True)
+
+        return release
 
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
         self._files.create(self._path(path)).close()
 
+    def publish(self, path: str, text: str) -> None:
+        """Create a small text file, which appears under ``path`` only once it is complete."""
+        output = self._files.create(self._path(f"{path}.part"))
+        try:
+            output.write(text.encode())
+        finally:
+            output.close()
+        self.move(f"{path}.part", path)
+
+    def set_modified(self, path: str, epoch_seconds: float) -> None:
+        """Set a file's modification time, on file systems that allow it."""
+        self._files.setTimes(self._path(path), round(1000 * epoch_seconds), -1)
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to ``target``, which must be new and may lie on another file system."""
+        destination, settings = self._path(target), self._files.getConf()
+        output = destination.getFileSystem(settings).create(destination, False)
+        getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(self._open(source), output, settings, True)
+
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to ``target``, which must not exist yet."""
         destination = self._path(target)
@@ -72,3 +119,8 @@ class FileSystem:
         self._files.mkdirs(destination.getParent())
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
+
+    def _open(self, path: str) -> JavaObject:
+        # Hadoop cannot form the name of a local file's checksum file if that would hold a colon.
+        unchecked = ":" in path.rpartition("/")[2] and self._files.getUri().getScheme() == "file"
+        return (self._files.getRawFileSystem() if unchecked else self._files).open(self._path(path))

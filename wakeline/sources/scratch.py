@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.sources.files import FileSystem
 
+# For every generation that the current thread is in, the calls that release the folders made in it.
+_OPEN_GENERATIONS: ContextVar[tuple[list[Callable[[], None]], ...]] = ContextVar("open_generations", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -23,12 +27,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in shared space that lasts as long as the application."""
+    """A new, empty folder in shared space that lasts as long as the application, or as its generation."""
     folder = f"{shared_folder(spark)}/wakeline-{purpose}-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
+    release = FileSystem(spark, folder).make_temporary_folder(folder)
+    for releases in _OPEN_GENERATIONS.get():
+        releases.append(release)
     return folder
 
 
+class Generations:
+    """Bounds the scratch space of a loop or a live job in which each step reads only the step before it."""
+
+    def __init__(self) -> None:
+        self._outdated: list[Callable[[], None]] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """One step. Once it has succeeded, the scratch folders that earlier steps made are removed."""
+        made: list[Callable[[], None]] = []
+        entered = _OPEN_GENERATIONS.set((*_OPEN_GENERATIONS.get(), made))
+        try:
+            yield
+            while self._outdated:
+                self._outdated.pop()()
+        finally:
+            _OPEN_GENERATIONS.reset(entered)
+            self._outdated += made
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a scratch table and return that table.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.schemas import FEED_SCHEMA, FIX
 from wakeline.session import shuffle_partitions
+from wakeline.sources.scratch import Generations
 from wakeline.sources.stored import SnapshotTable
 from wakeline.sources.tables import read_stored
 from wakeline.streaming.feed import Feed
@@ -22,6 +23,7 @@ class LiveJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
+        self.batches = Generations()
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -130,7 +132,8 @@ class SequencedJob(OnTimeJob):
         batch = self.stage(micro_batch, "settled")
         carry = SnapshotTable(self.spark, f"{self.output_dir}/carried")
         if carry.version < batch_id and not batch.isEmpty():
-            carry.write(self.step(batch, carry.read(self.carried_schema), batch_id), batch_id)
+            with self.batches.next():
+                carry.write(self.step(batch, carry.read(self.carried_schema), batch_id), batch_id)
 
 
 def latest_second(reports: DataFrame) -> int | None:
