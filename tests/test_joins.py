@@ -50,3 +50,18 @@ def test_interval_join_includes_both_ends_and_ignores_nulls(spark, monkeypatch,
 
     around = [second for (second,) in tuples(joins.rows_around(events, rows, ["key"], "moment", "time", 600), "time")]
     assert [second for second in around if abs(second) != 601] == [-600, 0, 600]
+
+
+def test_rows_are_computed_once_when_the_probes_are_too_many_to_broadcast(spark, skewed, monkeypatch):
+    cramp(monkeypatch)
+    rows, probes = skewed
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    joined = joins.probe_join(rows.mapInArrow(counted, rows.schema), probes, ["key"])
+    assert_same_rows(joined, rows.join(probes, "key"))
+    assert computed.value == 3000

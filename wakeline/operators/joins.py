@@ -39,15 +39,16 @@ def sharded_join(
     ``how`` is ``inner`` or a left join. ``left`` is read twice, so it should be cheap to compute.
     """
     shard_rows = shard_rows or PAIRING_SHARD_ROWS
-    crowded = left.groupBy(*keys).count().where(F.col("count") > shard_rows)
-    if crowded.isEmpty():
-        return left.join(right.hint("merge"), list(keys), how)
-
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_count = F.least(F.ceil(F.col("count") / shard_rows), F.lit(4 * tasks))
-    crowded = materialize(crowded.select(*keys, shard_count.alias("_shards")))
-    if fits_broadcast(crowded):
-        crowded = F.broadcast(crowded)
+    shard_count = F.least(F.ceil(F.col("count") / shard_rows), F.lit(4 * tasks)).alias("_shards")
+    crowded = left.groupBy(*keys).count().where(F.col("count") > shard_rows).select(*keys, shard_count)
+    listed = crowded.limit(BROADCAST_ROWS + 1).toArrow()
+    if not listed.num_rows:
+        return left.join(right.hint("merge"), list(keys), how)
+    if listed.num_rows <= BROADCAST_ROWS:
+        crowded = F.broadcast(left.sparkSession.createDataFrame(listed, crowded.schema))
+    else:
+        crowded = materialize(crowded)
 
     def spread(side: DataFrame, shard: Column) -> DataFrame:
         sharded = side.join(crowded, list(keys), "left").withColumn("_shard", shard).drop("_shards")
@@ -60,6 +61,13 @@ def sharded_join(
     return dealt.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
+def evenly_sharded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
+    """Inner-join on ``keys``, spreading every key over ``shards`` tasks. Nothing is counted, so it suits streams."""
+    dealt = left.withColumn("_shard", F.pmod(F.hash(*left.columns), F.lit(shards)))
+    copied = right.withColumn("_shard", F.explode(F.lit(list(range(shards)))))
+    return dealt.join(copied, [*keys, "_shard"]).drop("_shard")
+
+
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", entries: DataFrame | None = None
 ) -> DataFrame:
@@ -78,14 +86,14 @@ def probe_join(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataF
     """Inner-join many ``rows`` with far fewer ``probes``, any number of which may share a key.
 
     Probes are broadcast only if they are few and also uncrowded, since the task that holds a crowded key's rows
-    would have to pair them with all its probes alone.
+    would have to pair them with all its probes alone. ``rows`` are computed only once on every path.
     """
     per_key = probes.groupBy(*keys).count()
     total, most = per_key.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     if most > PAIRING_SHARD_ROWS:
         return sharded_join(probes, rows, keys)
     if total > BROADCAST_ROWS:
-        return sharded_join(rows, probes, keys)
+        return sharded_join(materialize(rows), probes, keys)
     return rows.join(F.broadcast(probes), list(keys))
 
 
