@@ -1,17 +1,23 @@
 """Timing and recovery of the live jobs. Their final tables are compared with SQL among the other queries."""
 
+import os
+import random
+import time
+from itertools import combinations
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import CENTRE, at, feed, moved, report, tuples
+from tests.builders import CENTRE, at, feed, meters_between, moved, report, tuples
 from tests.comparison import assert_same_rows, run_sql
 from wakeline import cli
 from wakeline.queries import live
 from wakeline.queries.inputs_sql import IS_VALID, REPORT
 from wakeline.queries.live_sql import ON_TIME_REPORTS
-from wakeline.schemas import REPORT_KEY, SUPPORT_COLUMNS
+from wakeline.schemas import ENCOUNTER_KEY, REPORT_KEY, SUPPORT_COLUMNS
 from wakeline.sources.stored import SnapshotTable
-from wakeline.streaming.encounters import EncounterEpisodes, ValidatedEncounters
+from wakeline.streaming.encounters import EncounterEpisodes, ProximityAlerts, ValidatedEncounters
 from wakeline.streaming.feed import Feed
 from wakeline.streaming.ingest import ArchiveIngest
 from wakeline.streaming.tracks import CleanTracks, DistinctPositions, SilenceAlerts
@@ -103,6 +109,72 @@ def test_an_encounter_is_judged_only_when_its_window_is_complete(receiver):
     assert tuples(job.result(), "event_rank", "event_timestamp", *SUPPORT_COLUMNS) == [(1, 0, 6, 2, 3, 6, 2, 3)]
 
 
+def test_a_delivery_with_an_old_modification_time_is_read(receiver):
+    job = DistinctPositions(receiver.feed, receiver.output_dir)
+    receiver.deliver(job, report(1, 0))
+    feed(receiver.feed.spark, [report(2, 10)]).coalesce(1).write.parquet(f"{receiver.feed.folder}/moved")
+    for path in Path(receiver.feed.folder, "moved").iterdir():
+        os.utime(path, (0, time.time() - 30 * 86_400))
+    receiver.finish(job)
+    assert tuples(job.result(), "mmsi") == [(1,), (2,)]
+
+
+def test_a_regatta_backlog_runs_in_bounded_batches_across_a_restart(spark, tmp_path):
+    chance = random.Random(3)
+    fixes = [
+        (mmsi, second + chance.randrange(100), moved(CENTRE, chance.uniform(0, 130)))
+        for mmsi in range(16)
+        for second in range(0, 9000, 300)
+    ]
+    recorded = feed(spark, [report(*fix, received_at=at(fix[1] + chance.choice([0, 600]))) for fix in fixes * 2])
+    live_feed = Feed(spark, f"{tmp_path}/feed", batch_bytes=1)
+    job = ProximityAlerts(live_feed, f"{tmp_path}/job")
+    for _ in live_feed.replay(recorded, rows_per_file=160):
+        job.catch_up(state_partitions=4)
+
+    assert tuples(job.result(), *ENCOUNTER_KEY) == sorted(
+        (a[0], b[0], a[1], b[1])
+        for a, b in combinations(fixes, 2)
+        if a[0] < b[0] and abs(a[1] - b[1]) <= 60 and meters_between(a[2], b[2]) <= 100
+    )
+    assert len(list(Path(job.output_dir, "checkpoints/result/commits").glob("[0-9]*"))) >= 6
+
+
+def test_one_crowded_cell_of_a_stream_is_paired_by_several_tasks(receiver):
+    job = ProximityAlerts(receiver.feed, receiver.output_dir)
+    feed(receiver.feed.spark, [report(mmsi, 0) for mmsi in range(60)]).write.parquet(receiver.feed.folder, "append")
+    job.catch_up(state_partitions=8)
+    per_task = [count for (count,) in tuples(job.result().groupBy("_metadata.file_name").count(), "count")]
+    assert sum(per_task) == 60 * 59 / 2 and len(per_task) > 2
+
+
+def test_traffic_windows_include_their_start_but_not_their_end(answer):
+    eleven = 2097
+    heard = [report(1, eleven - 1), report(1, eleven - 1), report(2, eleven), report(2, eleven + 1)]
+    heard += [report(3, eleven, moved(CENTRE, 1853)), report(4, eleven, received_at=at(eleven + 601))]
+    windows = tuples(answer(live.stream_area_traffic, heard, watch_areas=[(7, *CENTRE, 1.0)]))
+    counts = [(1, 1), (3, 2), (3, 2), (3, 2), (2, 1)]
+    assert windows == [(7, eleven + 900 * quarter, *count) for quarter, count in enumerate(counts, -4)]
+
+
+def test_transitions_alternate_and_the_least_position_of_a_second_counts(answer):
+    north, south, rim = moved(CENTRE, 1853), moved(CENTRE, -1853), moved(CENTRE, 1851)
+    places = [(0, north), (10, rim), (20, CENTRE), (20, north), (30, CENTRE), (30, south), (9000, CENTRE)]
+    heard = [*(report(1, second, place) for second, place in places), report(2, 5), report(2, 9000)]
+    assert tuples(answer(live.stream_geofence_transitions, heard, watch_areas=[(7, *CENTRE, 1.0)])) == [
+        (7, 1, 10, "enter"),
+        (7, 1, 30, "exit"),
+        (7, 1, 9000, "enter"),
+        (7, 2, 5, "enter"),
+    ]
+
+
+def test_the_latest_position_may_come_late_but_not_from_the_future(answer):
+    heard = [report(1, 100, sog=3.0), report(1, 100, sog=None), report(1, 50, sog=9.0, received_at=at(9000))]
+    heard += [report(1, 101, received_at=at(100)), report(2, 0, received_at=at(9000)), report(3, 0, (91.0, 0.0))]
+    assert tuples(answer(live.stream_latest_positions, heard), "mmsi", "report_time", "sog") == [(1, 100, 3), (2, 0, 2)]
+
+
 def test_new_files_are_ingested_once_across_restarts(spark, tmp_path):
     source, output = tmp_path / "in", str(tmp_path / "out")
     (source / "later").mkdir(parents=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import elapsed_seconds, time_bucket
 from wakeline.functions.columns import cells_between
 from wakeline.functions.geo import haversine_km, latitude_reach, longitude_reach, micrometers
-from wakeline.operators.joins import probe_join, sharded_join, suffixed
+from wakeline.operators.joins import evenly_sharded_join, probe_join, sharded_join, suffixed
 from wakeline.schemas import REPORT_KEY
 from wakeline.settings import Reach
 
@@ -23,6 +23,9 @@ CELL = "_cell"
 # Larger cells put fewer copies of a report into the shuffle, but bring more distant reports together to be tested.
 _CELL_REACHES_WIDE = 8
 _CELL_REACHES_LONG = 2
+# A stream cannot count its crowded cells in advance, so it has narrower ones and deals each into a few shards.
+_STREAM_CELL_REACHES_WIDE = 3
+_STREAM_CELL_SHARDS = 4
 
 
 class GlobeGrid:
@@ -32,10 +35,10 @@ class GlobeGrid:
     on it brings every pair within reach together exactly once.
     """
 
-    def __init__(self, reach: Reach):
+    def __init__(self, reach: Reach, reaches_wide: int = _CELL_REACHES_WIDE):
         self.reach = reach
         self._seconds = max(_CELL_REACHES_LONG * reach.seconds, 1)
-        self._degrees = _CELL_REACHES_WIDE * latitude_reach(max(reach.meters, 1.0) / 1000)
+        self._degrees = reaches_wide * latitude_reach(max(reach.meters, 1.0) / 1000)
         self._axis_bits = math.ceil(360 / self._degrees + 4).bit_length()
 
     def home_cells(self, rows: DataFrame) -> DataFrame:
@@ -99,12 +102,15 @@ def close_pairs(tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str]
     The earlier report of a pair looks for the later one. That tests each pair once instead of twice, and puts
     about 2.3 copies of a report into the shuffle where a full neighbourhood would take 27.
     """
-    grid = GlobeGrid(reach)
+    grid = GlobeGrid(reach, _STREAM_CELL_REACHES_WIDE) if tracks.isStreaming else GlobeGrid(reach)
     carried = [name for name in tracks.columns if name not in scope]
     keys = [CELL, *scope]
     earlier = suffixed(grid.reached_cells(tracks, look_back=False), "earlier", but=keys)
     later = suffixed(grid.home_cells(tracks), "later", but=keys)
-    candidates = later.join(earlier, keys) if tracks.isStreaming else sharded_join(later, earlier, keys)
+    if tracks.isStreaming:
+        candidates = evenly_sharded_join(earlier, later, keys, _STREAM_CELL_SHARDS)
+    else:
+        candidates = sharded_join(later, earlier, keys)
 
     start, end = F.col("report_time_earlier"), F.col("report_time_later")
     in_id_order = F.col("mmsi_earlier") < F.col("mmsi_later")

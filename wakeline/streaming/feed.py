@@ -1,11 +1,11 @@
 """The live feed: a folder that receives Parquet deliveries in the order of their ``received_at``."""
 
 import math
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from wakeline.sources.scratch import scratch_folder
 
 # A feed is closed by setting its clock to this instant, which releases everything that jobs still hold back.
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
+# By default Spark never reads a file that is a week older than the newest, although moved files keep their age.
+FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -28,14 +30,14 @@ class Feed:
     A report is on time if it was received within ``max_delay_seconds`` after it was made. That is a property of
     the row, not of the batch it came in, so results never depend on batch boundaries or restarts.
 
-    Spark's streaming deduplication does not combine copies before its shuffle. For a feed that can repeat one
-    report in bulk, set ``may_flood``; copies then meet in many tasks first, at the price of twice the state.
+    A backlog is read oldest file first, in batches of about ``batch_bytes``, which bounds a job's state. Files whose
+    ``received_at`` overlap, such as the parts of one delivery, must together be no larger than that.
     """
 
     spark: SparkSession
     folder: str
     max_delay_seconds: int = MAX_DELAY_SECONDS
-    may_flood: bool = False
+    batch_bytes: int = 1 << 30
 
     def reports(self) -> DataFrame:
         """Every report, as it arrives."""
@@ -46,12 +48,14 @@ class Feed:
         return self.reports().where(~self._is_on_time())
 
     def distinct_reports(self, wanted: Column | None = None) -> DataFrame:
-        """The first copy of each valid, on-time, ``wanted`` report, as soon as it arrives; watermarked."""
+        """The first copy of each valid, on-time, ``wanted`` report, as soon as it arrives; watermarked.
+
+        Spark's streaming deduplication does not combine copies before its shuffle. So the copies that each task
+        read are reduced apart first, and a report repeated in bulk never floods one task.
+        """
         reports = self._watermarked(wanted).where(F.col("report_time") < F.lit(END_OF_FEED))
-        if self.may_flood:
-            salted = reports.withColumn("_salt", F.spark_partition_id())
-            reports = salted.dropDuplicates([*REPORT_KEY, "_salt"]).drop("_salt")
-        return reports.dropDuplicates(list(REPORT_KEY))
+        thinned = reports.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*REPORT_KEY, "_salt"])
+        return thinned.drop("_salt").dropDuplicates(list(REPORT_KEY))
 
     def settled_reports(self, wanted: Column | None = None, attributes: bool = True) -> DataFrame:
         """Each distinct valid, on-time, ``wanted`` report, once nothing as early can arrive any more.
@@ -67,32 +71,32 @@ class Feed:
         clock = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(ticks)).alias("received_at"))
         clock.write.parquet(f"{self.folder}/end-of-feed", "ignore")
 
-    def replay(self, reports: DataFrame, min_deliveries: int = 2, rows_per_delivery: int = 2_000_000) -> Iterator[int]:
+    def replay(self, reports: DataFrame, deliveries: int = 2, rows_per_file: int = 1_000_000) -> Iterator[int]:
         """Deliver recorded ``reports`` in the order they were received, then close the feed.
 
-        Yields each delivery's number once it is in the folder. Deliveries grow in number rather than in size,
-        since a job's state has to hold one of them.
+        Yields each delivery's number once it is in the folder. Every file holds a span of time of its own, so a
+        delivery of any size can be read in bounded batches.
         """
-        deliveries = max(min_deliveries, math.ceil(reports.count() / rows_per_delivery))
-        timed = reports.select(*FEED_SCHEMA.names, F.unix_seconds("received_at").alias("second"))
-        cuts = timed.approxQuantile("second", [cut / deliveries for cut in range(deliveries)], 0.01 / deliveries)
-        splits = [-math.inf, *sorted(set(cuts[1:]) or {0.0}), math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="second", outputCol="delivery").transform(timed)
-        numbered = bucketed.select(*FEED_SCHEMA.names, F.col("delivery").cast("int"))
-        staging = f"{scratch_folder(self.spark, 'replay')}/deliveries"
-        numbered.write.parquet(staging, partitionBy="delivery")
+        parts = max(deliveries, self.spark.sparkContext.defaultParallelism, math.ceil(reports.count() / rows_per_file))
+        staging = f"{scratch_folder(self.spark, 'replay')}/files"
+        numbered = reports.select(*FEED_SCHEMA.names, F.spark_partition_id().alias("_split"))
+        numbered.repartitionByRange(parts, "received_at", "_split").drop("_split").write.parquet(staging)
 
         files = FileSystem(self.spark, self.folder)
+        names = [name for name in files.names_in(staging) if name.endswith(".parquet")]
+        oldest = time.time() - len(names) - 1
         files.make_folder(self.folder)
-        for number, until in enumerate(splits[1:]):
-            if files.exists(f"{staging}/delivery={number}"):
-                files.move(f"{staging}/delivery={number}", f"{self.folder}/delivery-{number:06d}")
-            if until == math.inf:
+        for number in range(deliveries):
+            for place in range(len(names) * number // deliveries, len(names) * (number + 1) // deliveries):
+                files.set_modified(f"{staging}/{names[place]}", oldest + place)
+                files.move(f"{staging}/{names[place]}", f"{self.folder}/{names[place]}")
+            if number == deliveries - 1:
                 self.close()
             yield number
 
     def _rows(self) -> DataFrame:
-        return self.spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(self.folder)
+        source = self.spark.readStream.schema(FEED_SCHEMA)
+        return source.options(**FILE_STREAM_OPTIONS, maxBytesPerTrigger=self.batch_bytes).parquet(self.folder)
 
     def _is_on_time(self) -> Column:
         return elapsed_seconds("report_time", "received_at").between(0, self.max_delay_seconds).eqNullSafe(True)
