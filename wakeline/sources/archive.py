@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from functools import reduce
 from pathlib import PurePosixPath
 from typing import Self
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import non_empty
 from wakeline.schemas import RAW_COLUMNS, REQUIRED_FIELDS
-from wakeline.sources.files import FileSystem, literal_path
+from wakeline.sources.files import PARALLEL_REQUESTS, FileSystem, literal_path
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.tables import empty_table
 
@@ -35,9 +35,24 @@ HEADERS = {
     "vessel_name": ("Name",),
     "ship_type": ("Ship type",),
 }
-LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
-_HEADER_READERS = 16
+# A file whose name starts with this stands for the path that follows, percent-encoded.
+_ALIAS_PREFIX = "alias-of-"
+
+
+def needs_alias(path: str) -> bool:
+    """Whether Spark's file sources would hide ``path``, or Hadoop fail on it."""
+    return ":" in path or any(part.startswith(("_", ".")) or part.endswith("._COPYING_") for part in path.split("/"))
+
+
+def readable_name(path: str) -> str:
+    """``path`` itself, or if need be an alias under which Spark can read the file."""
+    return _ALIAS_PREFIX + quote(path, safe="") if needs_alias(path) else path
+
+
+def path_named(name: str) -> str:
+    """The path that a :func:`readable_name` stands for."""
+    return unquote(name.removeprefix(_ALIAS_PREFIX)) if name.startswith(_ALIAS_PREFIX) and "/" not in name else name
 
 
 @dataclass(frozen=True)
@@ -62,29 +77,28 @@ class Layout:
 class CsvArchive:
     """The ``*.csv`` files at any depth under ``root``, named by their paths relative to it.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, which suits files still being copied.
+    No name is special. Files that Spark cannot read where they are, such as ``_resent/a.csv`` or ``T00:00.csv``,
+    are read from copies in scratch space. A file that is still being written must not end in ``.csv`` yet.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
-        self._prefix = self._files.absolute(root).rstrip("/") + "/"
 
-    def relative_path(self, uri: str) -> str:
-        """The name of the file that Spark reports as ``uri``."""
-        return unquote(urlsplit(uri).path).removeprefix(self._prefix)
+    def stored_names(self) -> list[str]:
+        """All files, as they are named in the folder."""
+        return [name for name in self._files.files_under(self.root) if name.endswith(".csv")]
 
     def file_paths(self) -> list[str]:
-        """All files, from Spark's own parallel listing."""
-        listing = self.spark.read.options(**LISTING_OPTIONS).text(literal_path(self.root))
-        return sorted(map(self.relative_path, listing.inputFiles()))
+        """All files, with aliases resolved."""
+        return sorted(map(path_named, self.stored_names()))
 
     def layouts(self, file_paths: Iterable[str] | None = None) -> dict[str, Layout]:
         """The layout of each given file, or of all. Only first lines are fetched; a scan would read every byte."""
         paths = self.file_paths() if file_paths is None else list(file_paths)
-        with ThreadPoolExecutor(_HEADER_READERS) as pool:
-            headers = pool.map(self._files.first_line, (f"{self.root}/{path}" for path in paths))
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            headers = pool.map(lambda path: self._files.first_line(f"{self.root}/{self._stored_name(path)}"), paths)
             return dict(zip(paths, map(Layout.of_header, headers), strict=True))
 
     def read(self, layouts: dict[str, Layout] | None = None) -> DataFrame:
@@ -106,7 +120,7 @@ class CsvArchive:
     def _scan(self, layout: Layout, paths: Sequence[str]) -> DataFrame:
         positions = dict(layout.positions)
         lines = self.spark.read.csv(
-            [literal_path(f"{self.root}/{path}") for path in paths],
+            [literal_path(self._readable_location(path)) for path in paths],
             schema=", ".join(f"field_{place} string" for place in range(max(positions.values()) + 1)),
             header=True,
             escape='"',
@@ -118,16 +132,32 @@ class CsvArchive:
 
         return lines.select(self._file_path().alias("file_path"), *(field(name).alias(name) for name in RAW_COLUMNS))
 
+    def _stored_name(self, path: str) -> str:
+        alias = readable_name(path)
+        return alias if alias == path or self._files.exists(f"{self.root}/{alias}") else path
+
+    def _readable_location(self, path: str) -> str:
+        name = self._stored_name(path)
+        if not needs_alias(name):
+            return f"{self.root}/{name}"
+        copy = f"{scratch_folder(self.spark, 'copy')}/{readable_name(path)}"
+        self._files.copy(f"{self.root}/{name}", copy)
+        return copy
+
     def _file_path(self) -> Column:
         # A plus sign in a path is literal, whereas url_decode would read it as a space.
         uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return F.regexp_replace(uri, rf"(?s)\A[^:]+:(?://[^/]*)?+.{{{len(self._prefix)}}}", "")
+        prefix = self._files.absolute(self.root).rstrip("/") + "/"
+        relative = F.regexp_replace(uri, rf"(?s)\A[^:]+:(?://[^/]*)?+.{{{len(prefix)}}}", "")
+        aliased = F.url_decode(F.substring_index(uri, f"/{_ALIAS_PREFIX}", -1))
+        return F.when(F.col("_metadata.file_name").startswith(_ALIAS_PREFIX), aliased).otherwise(relative)
 
 
 def unpack_lines(lines: DataFrame) -> str:
     """Restore a folder that is stored as ``file_path``, ``line_no`` and ``line_text``; return where it now lies.
 
-    Tasks write the files side by side, streaming each from a spilling sort. They are then moved to their names.
+    Tasks write the files side by side, streaming each from a spilling sort. They are then moved to their names, or to
+    aliases which :class:`CsvArchive` resolves.
     """
     spark = lines.sparkSession
     folder = scratch_folder(spark, "archive")
@@ -145,7 +175,7 @@ def unpack_lines(lines: DataFrame) -> str:
         if path.is_absolute() or ".." in path.parts:
             raise ValueError(f"{path} lies outside the archive")
         (part,) = files.names_in(f"{folder}/written/{partition}")
-        files.move(f"{folder}/written/{partition}/{part}", f"{folder}/files/{path}")
+        files.move(f"{folder}/written/{partition}/{part}", f"{folder}/files/{readable_name(str(path))}")
     return f"{folder}/files"
 
 
@@ -153,10 +183,10 @@ def replay_files(lines: DataFrame, inbox: str, deliveries: int = 2) -> Iterator[
     """Let the files that ``lines`` hold arrive in ``inbox`` in several deliveries, yielding after each."""
     spark = lines.sparkSession
     unpacked = CsvArchive(spark, unpack_lines(lines))
-    paths = unpacked.file_paths()
+    names = unpacked.stored_names()
     files = FileSystem(spark, inbox)
     files.make_folder(inbox)
     for number in range(deliveries):
-        for path in paths[number::deliveries]:
-            files.move(f"{unpacked.root}/{path}", f"{inbox}/{path}")
+        for name in names[number::deliveries]:
+            files.move(f"{unpacked.root}/{name}", f"{inbox}/{name}")
         yield number

@@ -1,5 +1,7 @@
 """Continuous loading of the CSV files that appear in a folder."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,9 +12,11 @@ from wakeline.operators.cleaning import area_reports
 from wakeline.operators.conforming import conform
 from wakeline.schemas import REPORT_SCHEMA
 from wakeline.settings import SearchSettings
-from wakeline.sources.archive import LISTING_OPTIONS, CsvArchive
+from wakeline.sources.archive import CsvArchive, needs_alias, path_named, readable_name
+from wakeline.sources.files import FileSystem, literal_path
 from wakeline.sources.stored import write_partitioned
 from wakeline.sources.tables import read_stored
+from wakeline.streaming.feed import FILE_STREAM_OPTIONS
 from wakeline.streaming.jobs import LiveJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,7 +26,8 @@ class ArchiveIngest(LiveJob):
     """Appends the study's reports from each new CSV file to a table with one folder per ``report_date``.
 
     Spark's CSV stream assumes one layout for all files. So the stream only tracks which files are new, without
-    opening them, and each batch of files is read by its own headers.
+    opening them, and each batch of files is read by its own headers. For a file whose name the stream would hide,
+    a second query leaves a notice in the job's folder, which the stream tracks in its place.
     """
 
     def __init__(
@@ -38,20 +43,41 @@ class ArchiveIngest(LiveJob):
         self.settings = settings
         self.files_per_batch = files_per_batch
         self.table = f"{output_dir}/result"
+        self._notices = f"{output_dir}/notices"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        files = source.options(**LISTING_OPTIONS, maxFilesPerTrigger=self.files_per_batch).load(self.archive.root)
-        return {"result": files.select("_metadata.file_path").writeStream.foreachBatch(self._load)}
+        self._notice_hidden_files()
+        arrivals = self._new_files(self.archive.root).union(self._new_files(self._notices))
+        ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+        return {
+            "result": arrivals.writeStream.foreachBatch(self._load),
+            "notices": ticks.writeStream.foreachBatch(lambda *_: self._notice_hidden_files()),
+        }
 
     def result(self) -> DataFrame:
         schema = StructType([*REPORT_SCHEMA.fields, StructField("distance_to_center_km", DoubleType())])
         return read_stored(self.spark, self.table, schema)
 
+    def _new_files(self, folder: str) -> DataFrame:
+        source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**FILE_STREAM_OPTIONS)
+        files = source.load(literal_path(folder), pathGlobFilter="*.csv", maxFilesPerTrigger=self.files_per_batch)
+        prefix = FileSystem(self.spark, folder).absolute(folder).rstrip("/") + "/"
+        return files.select("_metadata.file_path", F.lit(prefix).alias("prefix"))
+
+    def _notice_hidden_files(self) -> None:
+        files = FileSystem(self.spark, self._notices)
+        files.make_folder(self._notices)
+        wanted = {readable_name(name) for name in self.archive.stored_names() if needs_alias(name)}
+        for notice in wanted.difference(files.names_in(self._notices)):
+            files.publish(f"{self._notices}/{notice}", path_named(notice))
+
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        paths = map(self.archive.relative_path, files.toArrow()["file_path"].to_pylist())
-        typed = conform(self.archive.read(self.archive.layouts(paths)))
-        reports = area_reports(typed, self.settings.period, self.settings.area)
-        filed = reports.withColumns({"report_date": utc_date("report_time"), "batch_id": F.lit(batch_id)})
-        # A repeated batch has the same files, so it overwrites exactly the folders of its interrupted attempt.
-        write_partitioned(filed, self.table, "report_date", "batch_id", keep_other_partitions=True)
+        names = (unquote(urlsplit(uri).path).removeprefix(prefix) for uri, prefix in files.collect())
+        # The stream does see some of the files that have a notice. Only the notice counts, so each is read once.
+        paths = [path_named(name) for name in names if not needs_alias(name)]
+        with self.batches.next():
+            typed = conform(self.archive.read(self.archive.layouts(paths)))
+            reports = area_reports(typed, self.settings.period, self.settings.area)
+            filed = reports.withColumns({"report_date": utc_date("report_time"), "batch_id": F.lit(batch_id)})
+            # A repeated batch has the same files, so it overwrites exactly the folders of its interrupted attempt.
+            write_partitioned(filed, self.table, "report_date", "batch_id", keep_other_partitions=True)
