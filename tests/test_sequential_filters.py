@@ -2,7 +2,8 @@
 
 import math
 import random
-from itertools import groupby
+import time
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from wakeline.operators import filtering, walking
 from wakeline.operators.simplification import simplify_tracks
 from wakeline.queries import tracks as queries
 from wakeline.schemas import REPORT_KEY
+from wakeline.settings import TrackRules
 
 TOP_SPEED = 80 * 1852 / 3600
 
@@ -130,6 +132,41 @@ def untidy_reports_of(spark, fixes):
     return reports_of(spark, fixes + fixes[::9], report(None, 0), report(2, None), report(2, 5, (91.0, 0.0)))
 
 
+def as_rows(fixes):
+    return dict(zip(("mmsi", "second", "latitude", "longitude"), map(np.array, zip(*fixes)), strict=True))
+
+
+@pytest.mark.parametrize(
+    ("rule", "plain"),
+    [
+        (filtering.JumpFilter(TrackRules()), plain_jump_filter),
+        (filtering.TrackSplitter(TrackRules(), 100), plain_split),
+    ],
+)
+def test_a_walk_can_be_cut_anywhere_in_a_jumble(rule, plain):
+    chance = random.Random(7)
+    for _ in range(300):
+        seconds = accumulate(chance.choices([0, 0, 0, 1, 3, 900, 1800, 1801], k=30))
+        places = (moved(CENTRE, chance.choice([0, 70, 140, 210, 90_000]), chance.uniform(0, 40)) for _ in range(30))
+        fixes = sorted((chance.choice([1, 1, 1, 2]), second, *place) for second, place in zip(seconds, places))
+        cut = chance.choice([row for row in range(1, 30) if fixes[row][0] == fixes[row - 1][0]])
+        first, state = rule.walk(None, as_rows(fixes[:cut]))
+        second, _ = rule.walk(state, as_rows(fixes[cut:]))
+        assert [*zip(*first.values()), *zip(*second.values())] == plain(fixes)
+
+
+@pytest.mark.parametrize("seconds", [1, 1800])
+def test_fifty_thousand_scattered_positions_under_one_id_take_seconds(seconds):
+    chance = random.Random(8)
+    places = ((chance.uniform(-60, 60), chance.uniform(-180, 180)) for _ in range(50_000))
+    rows = as_rows(sorted((1, chance.randrange(seconds), *place) for place in places))
+    began = time.process_time()
+    numbered, (started, tracks) = filtering.TrackSplitter(TrackRules(), 100).walk(None, rows)
+    filtering.JumpFilter(TrackRules()).walk(None, rows)
+    assert time.process_time() - began < 30
+    assert len(set(numbered["track_no"])) == len(tracks) == started > 30_000
+
+
 def test_jump_filter_in_pieces(spark, tangled, monkeypatch):
     cramp(monkeypatch)
     assert tuples(filtering.sequential_jump_filter(untidy_reports_of(spark, tangled))) == plain_jump_filter(tangled)

@@ -1,19 +1,28 @@
-"""Filters in which each report's fate depends on the fate of those before it."""
+"""Filters in which each report's fate depends on the fate of those before it.
+
+The rules work on arrays. Whatever follows from a report's neighbours is decided for all rows at once, so a loop
+runs only over the places where a track is in doubt.
+"""
 
-import math
-from bisect import insort
 from dataclasses import dataclass
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_KM, METERS_PER_SECOND_PER_KNOT
+from wakeline.functions.geo import EARTH_RADIUS_KM, METERS_PER_SECOND_PER_KNOT, latitude_reach
 from wakeline.functions.plane import to_plane_km
 from wakeline.operators.cleaning import deduplicate
-from wakeline.operators.walking import State, Walk, walk_tracks
+from wakeline.operators.walking import Rows, State, Walk, walk_tracks
 from wakeline.settings import Circle, TrackRules
 
+_FIX = ("second", "latitude", "longitude")
+# Spikes are a report or two long, so nearly every row's successor is among this many rows after it.
+_LOOKAHEAD_ROWS = 4
+_KALMAN_LANE_ROWS = 128
+# Filter states that differ by less than this, a nanometre, are the same but for rounding.
+_KALMAN_TOLERANCE = 1e-9
+
 
 def sequential_jump_filter(reports: DataFrame, rules: TrackRules = TrackRules()) -> DataFrame:
     """Remove GPS jumps by comparing with the last *accepted* report, so good reports after a spike survive.
@@ -46,10 +55,36 @@ def smooth_tracks(tracks: DataFrame, origin: Circle = Circle(), rules: TrackRule
     )
 
 
-def _meters_between(lat_a: float, lon_a: float, lat_b: float, lon_b: float) -> float:
-    north, east = math.sin(math.radians(lat_b - lat_a) / 2), math.sin(math.radians(lon_b - lon_a) / 2)
-    squared_half_chord = north * north + math.cos(math.radians(lat_a)) * math.cos(math.radians(lat_b)) * east * east
-    return 2000 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(squared_half_chord, 1.0)))
+class _Fixes:
+    """Sorted rows, preceded by the ``remembered`` fixes of their first vessel. Methods take row numbers."""
+
+    def __init__(self, remembered: list[list], rows: Rows, rules: TrackRules):
+        self.mmsi = np.concatenate([np.full(len(remembered), rows["mmsi"][0]), rows["mmsi"]])
+        self.second, self.latitude, self.longitude = (
+            np.concatenate([np.array([fix[place] for fix in remembered], rows[name].dtype), rows[name]])
+            for place, name in enumerate(_FIX)
+        )
+        self.max_gap_seconds = rules.max_gap_seconds
+        self.top_speed = rules.max_implied_knots * METERS_PER_SECOND_PER_KNOT
+        north, east = np.radians(self.latitude), np.radians(self.longitude)
+        self._on_sphere = np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)], axis=1)
+
+    def __len__(self) -> int:
+        return len(self.mmsi)
+
+    def fix(self, row: int) -> list:
+        return [int(self.second[row]), float(self.latitude[row]), float(self.longitude[row])]
+
+    def unrelated(self, earlier: np.ndarray | int, later: np.ndarray | int) -> np.ndarray:
+        """Whether the later row belongs to another vessel, or follows after a long silence."""
+        silence = self.second[later] - self.second[earlier]
+        return (self.mmsi[earlier] != self.mmsi[later]) | (silence > self.max_gap_seconds)
+
+    def reaches(self, earlier: np.ndarray | int, later: np.ndarray | int, slack_meters: float = 0.0) -> np.ndarray:
+        """Whether a vessel at top speed gets from the earlier row to within ``slack_meters`` of the later one."""
+        half_chord = np.sqrt(np.square(self._on_sphere[later] - self._on_sphere[earlier]).sum(axis=-1)) / 2
+        meters = 2000 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chord, 1.0))
+        return meters <= slack_meters + self.top_speed * (self.second[later] - self.second[earlier])
 
 
 @dataclass(frozen=True)
@@ -59,25 +94,100 @@ class JumpFilter(Walk):
     rules: TrackRules
 
     inputs = ("latitude", "longitude")
-    outputs = pa.schema({"latitude": pa.float64(), "longitude": pa.float64(), "rejected_before": pa.int64()})
-
-    def walk(self, state: State, rows: list[tuple]) -> tuple[list[tuple], State]:
-        last, rejected = state or (None, 0)
-        accepted = []
-        for fix in rows:
-            if last is None or self._can_follow(last, fix):
-                accepted.append((*fix, rejected))
-                last, rejected = fix, 0
-            else:
-                rejected += 1
-        return accepted, [list(last), rejected]
+    outputs = "latitude double, longitude double, rejected_before bigint"
+
+    def walk(self, state: State, rows: Rows) -> tuple[Rows, State]:
+        remembered, carried = ([state[0]], state[1]) if state else ([], 0)
+        fixes = _Fixes(remembered, rows, self.rules)
+        successors = self._near_successors(fixes)
+        accepted, resume = np.ones(len(fixes), bool), 0
+        for last in np.flatnonzero(successors != np.arange(len(fixes)) + 1).tolist():
+            if last >= resume:
+                resume = successors[last] or self._far_successor(fixes, last)
+                accepted[last + 1 : resume] = False
+
+        kept = np.flatnonzero(accepted)
+        rejected_after = np.diff(kept, append=len(fixes)) - 1
+        rejected_after[0] += carried
+        rejected_before = np.r_[0, rejected_after[:-1] * (fixes.mmsi[kept[1:]] == fixes.mmsi[kept[:-1]])]
+        output = {name: values[accepted[len(remembered) :]] for name, values in rows.items()}
+        output["rejected_before"] = rejected_before[len(remembered) :]
+        return output, [fixes.fix(kept[-1]), int(rejected_after[-1])]
+
+    @staticmethod
+    def _can_follow(fixes: _Fixes, last: np.ndarray | int, later: np.ndarray) -> np.ndarray:
+        return fixes.unrelated(last, later) | (fixes.second[later] > fixes.second[last]) & fixes.reaches(last, later)
+
+    def _near_successors(self, fixes: _Fixes) -> np.ndarray:
+        """For every row, the row that would be accepted next after it, or 0 if that is beyond the lookahead."""
+        successors, open_rows = np.zeros(len(fixes), np.int64), np.arange(len(fixes))
+        for ahead in range(1, _LOOKAHEAD_ROWS + 1):
+            open_rows = open_rows[open_rows + ahead < len(fixes)]
+            follows = self._can_follow(fixes, open_rows, open_rows + ahead)
+            successors[open_rows[follows]] = open_rows[follows] + ahead
+            open_rows = open_rows[~follows]
+        return successors
+
+    def _far_successor(self, fixes: _Fixes, last: int) -> int:
+        """Search in stretches that double, which keeps the cost in proportion to the rows rejected."""
+        start = last + 1
+        while start < len(fixes):
+            stretch = np.arange(start, min(2 * start - last + 32, len(fixes)))
+            if (follows := self._can_follow(fixes, last, stretch)).any():
+                return stretch[follows.argmax()]
+            start = stretch[-1] + 1
+        return len(fixes)
+
+
+class _OpenTracks:
+    """The tracks that a report could join, as an index over their last rows, which ``ends`` lists in order.
+
+    Ends in the report's own second are sorted by latitude as they come. Those of earlier seconds are kept sorted
+    too, so either way only a band of latitude is searched.
+    """
 
-    def _can_follow(self, last: tuple, fix: tuple) -> bool:
-        seconds = fix[0] - last[0]
-        if seconds > self.rules.max_gap_seconds:
-            return True
-        reach = self.rules.max_implied_knots * METERS_PER_SECOND_PER_KNOT * seconds
-        return seconds > 0 and _meters_between(last[1], last[2], fix[1], fix[2]) <= reach
+    def __init__(self, fixes: _Fixes, ends: np.ndarray, slack_meters: float):
+        self.is_open = np.ones(len(ends), bool)
+        self._fixes, self._ends, self._slack_meters = fixes, ends, slack_meters
+        self._seconds, self._latitudes = fixes.second[ends], fixes.latitude[ends]
+        self.forget_before(0)
+
+    def forget_before(self, end: int) -> None:
+        self._indexed_until, self._oldest = end, 0
+        self._earlier, self._earlier_latitudes = self._ends[:0], self._latitudes[:0]
+
+    def latest_in_reach(self, row: int, simultaneous: slice) -> np.ndarray:
+        """Of the open ends that reach ``row``, those heard last. ``simultaneous`` are the ends of its own second."""
+        if simultaneous.stop > simultaneous.start:
+            band = self._band(self._latitudes[simultaneous], row, 0)
+            if (able := self._reaching(np.arange(band.start, band.stop) + simultaneous.start, row)).size:
+                return able
+        now = self._fixes.second[row]
+        if simultaneous.start > self._indexed_until:
+            self._index_until(simultaneous.start, now)
+        band = self._band(self._earlier_latitudes, row, min(now - self._oldest, self._fixes.max_gap_seconds))
+        able = self._reaching(self._earlier[band], row)
+        return able[self._seconds[able] == self._seconds[able].max()] if able.size > 1 else able
+
+    def _index_until(self, end: int, now: int) -> None:
+        ends = self._alive(np.concatenate([self._earlier, np.arange(self._indexed_until, end)]), now)
+        self._earlier = ends[self._latitudes[ends].argsort(kind="stable")]
+        self._earlier_latitudes = self._latitudes[self._earlier]
+        self._indexed_until, self._oldest = end, self._seconds[ends].min(initial=now)
+
+    def _band(self, latitudes: np.ndarray, row: int, seconds: int) -> slice:
+        degrees = latitude_reach((self._slack_meters + self._fixes.top_speed * seconds) / 1000)
+        latitude = self._fixes.latitude[row]
+        return slice(latitudes.searchsorted(latitude - degrees), latitudes.searchsorted(latitude + degrees))
+
+    def _alive(self, ends: np.ndarray, now: int) -> np.ndarray:
+        return ends[self.is_open[ends] & (self._seconds[ends] >= now - self._fixes.max_gap_seconds)]
+
+    def _reaching(self, ends: np.ndarray, row: int) -> np.ndarray:
+        if not ends.size:
+            return ends
+        ends = self._alive(ends, self._fixes.second[row])
+        return ends[self._fixes.reaches(self._ends[ends], row, self._slack_meters)]
 
 
 @dataclass(frozen=True)
@@ -88,26 +198,47 @@ class TrackSplitter(Walk):
     slack_meters: float
 
     inputs = ("latitude", "longitude")
-    outputs = pa.schema({"latitude": pa.float64(), "longitude": pa.float64(), "track_no": pa.int64()})
+    outputs = "latitude double, longitude double, track_no bigint"
 
-    def walk(self, state: State, rows: list[tuple]) -> tuple[list[tuple], State]:
+    def walk(self, state: State, rows: Rows) -> tuple[Rows, State]:
         started, tracks = state or (0, [])
-        by_priority = sorted((-fix[0], number, *fix) for number, fix in tracks)
-        top_speed = self.rules.max_implied_knots * METERS_PER_SECOND_PER_KNOT
-        numbered = []
-        for second, latitude, longitude in rows:
-            while by_priority and second - by_priority[-1][2] > self.rules.max_gap_seconds:
-                by_priority.pop()
-            for place, (_, number, heard, from_latitude, from_longitude) in enumerate(by_priority):
-                reach = self.slack_meters + top_speed * (second - heard)
-                if _meters_between(from_latitude, from_longitude, latitude, longitude) <= reach:
-                    del by_priority[place]
-                    break
+        remembered = sorted(tracks, key=lambda track: track[1])
+        fixes = _Fixes([fix for _, fix in remembered], rows, self.rules)
+        heads, is_fresh, simultaneous_from = self._stretches(fixes, len(remembered))
+        ends = np.r_[heads[1:], len(fixes)] - 1
+
+        numbers = np.zeros(len(heads), np.int64)
+        numbers[: len(remembered)] = [number for number, _ in remembered]
+        index = _OpenTracks(fixes, ends, self.slack_meters)
+        for stretch, head in enumerate(heads[len(remembered) :].tolist(), len(remembered)):
+            if is_fresh[stretch]:
+                index.forget_before(stretch)
+                numbers[stretch] = started = 1 + started * (fixes.mmsi[head] == fixes.mmsi[head - 1])
+            elif (able := index.latest_in_reach(head, slice(simultaneous_from[stretch], stretch))).size:
+                continued = able[numbers[able].argmin()]
+                numbers[stretch], index.is_open[continued] = numbers[continued], False
             else:
-                number = started = started + 1
-            insort(by_priority, (-second, number, second, latitude, longitude))
-            numbered.append((second, latitude, longitude, number))
-        return numbered, [started, sorted([number, fix] for _, number, *fix in by_priority)]
+                numbers[stretch] = started = started + 1
+
+        still_open = np.flatnonzero(index.is_open & ~fixes.unrelated(ends, len(fixes) - 1))
+        tracks = sorted([int(numbers[stretch]), fixes.fix(ends[stretch])] for stretch in still_open)
+        return rows | {"track_no": numbers.repeat(ends - heads + 1)[len(remembered) :]}, [int(started), tracks]
+
+    def _stretches(self, fixes: _Fixes, remembered: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut the rows into stretches that surely lie on one track.
+
+        A row joins the track of the row before it if that reaches it and no other track was heard in that second.
+        Returns each stretch's first row, whether nothing before it matters, and the first stretch that ends in the
+        second in which it starts.
+        """
+        row = np.arange(len(fixes))
+        is_fresh = fixes.unrelated(row - 1, row) | (row == 0)
+        opens_second = is_fresh | (fixes.second != fixes.second[row - 1])
+        follows = ~is_fresh & (row > remembered) & fixes.reaches(row - 1, row, self.slack_meters)
+        first_of_second = np.maximum.accumulate(row * opens_second)
+        has_rival = np.maximum.accumulate(row * ~follows) > first_of_second
+        is_head = ~follows | has_rival[row - 1]
+        return row[is_head], is_fresh[is_head], (np.cumsum(is_head) - 1)[first_of_second[is_head]]
 
     def foresee(self, entry: State, tried: list[tuple[State, State]]) -> tuple[State, bool]:
         """A walk from the same last fixes went the same way but for its numbers; surely so if in the same order."""
@@ -137,32 +268,55 @@ class KalmanFilter(Walk):
     acceleration_noise: float = 0.01
 
     inputs = ("x", "y")
-    outputs = pa.schema(dict.fromkeys(("x", "y", "vx", "vy"), pa.float64()))
-
-    def walk(self, state: State, rows: list[tuple]) -> tuple[list[tuple], State]:
-        estimates = []
-        for second, x, y in rows:
-            if state is None or second - state[0] > self.rules.max_gap_seconds:
-                state = (second, x, y, 0.0, 0.0, self.measurement_variance, 0.0, self.initial_speed_variance)
-            else:
-                state = self._advance(state, second, x, y)
-            estimates.append(state[:5])
-        return estimates, list(state)
-
-    def _advance(self, state: State, second: int, seen_x: float, seen_y: float) -> State:
-        before, x, y, vx, vy, position_variance, covariance, speed_variance = state
-        dt, noise = second - before, self.acceleration_noise
+    outputs = "x double, y double, vx double, vy double"
+
+    def walk(self, state: State, rows: Rows) -> tuple[Rows, State]:
+        """The rows are cut into short lanes that advance side by side, each at first from a guessed state.
+
+        A lane runs again whenever the lane before it ends in another state than it started from. The filter forgets
+        quickly, so after a few sweeps every lane starts where its predecessor ends.
+        """
+        count = len(rows["second"])
+        elapsed = np.diff(rows["second"], prepend=state[0] if state else rows["second"][0])
+        restarts = np.r_[state is None, rows["mmsi"][1:] != rows["mmsi"][:-1]] | (elapsed > self.rules.max_gap_seconds)
+        readings = np.array([restarts, elapsed * ~restarts, rows["x"], rows["y"]])
+        steps = np.pad(readings, [(0, 0), (0, -count % _KALMAN_LANE_ROWS)]).reshape(4, -1, _KALMAN_LANE_ROWS)
+        steps = np.ascontiguousarray(steps.transpose(2, 0, 1))
+
+        entries = self._restarted(*steps[0, 2:])
+        if state:
+            entries[:, 0] = state[1:]
+        states = np.empty((_KALMAN_LANE_ROWS, *entries.shape))
+        stale = np.arange(entries.shape[1])
+        while stale.size:
+            current = entries[:, stale]
+            for step, (restart, dt, x, y) in enumerate(steps[:, :, stale]):
+                current = np.where(restart, self._restarted(x, y), self._advanced(current, dt, x, y))
+                states[step][:, stale] = current
+            stale = 1 + np.flatnonzero(np.abs(states[-1, :, :-1] - entries[:, 1:]).max(axis=0) > _KALMAN_TOLERANCE)
+            entries[:, stale] = states[-1][:, stale - 1]
+
+        by_row = states.transpose(1, 2, 0).reshape(len(entries), -1)[:, :count]
+        estimates = dict(zip(("x", "y", "vx", "vy"), by_row, strict=False))
+        return rows | estimates, [int(rows["second"][-1]), *by_row[:, -1].tolist()]
+
+    def _restarted(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        at_rest = (0.0, 0.0, self.measurement_variance, 0.0, self.initial_speed_variance)
+        return np.array([x, y, *np.outer(at_rest, np.ones_like(x))])
+
+    def _advanced(self, state: np.ndarray, dt: np.ndarray, seen_x: np.ndarray, seen_y: np.ndarray) -> tuple:
+        x, y, vx, vy, position_variance, covariance, speed_variance = state
+        noise = self.acceleration_noise * dt
 
         x, y = x + vx * dt, y + vy * dt
-        position_variance += dt * (2 * covariance + dt * speed_variance) + noise * dt**3 / 3
-        covariance += dt * speed_variance + noise * dt**2 / 2
-        speed_variance += noise * dt
+        position_variance = position_variance + dt * (2 * covariance + dt * (speed_variance + noise / 3))
+        covariance = covariance + dt * (speed_variance + noise / 2)
+        speed_variance = speed_variance + noise
 
         spread = position_variance + self.measurement_variance
         position_gain, speed_gain = position_variance / spread, covariance / spread
         miss_x, miss_y = seen_x - x, seen_y - y
         return (
-            second,
             x + position_gain * miss_x,
             y + position_gain * miss_y,
             vx + speed_gain * miss_x,

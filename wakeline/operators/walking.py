@@ -1,31 +1,35 @@
 """Run a step-by-step rule along every vessel's track, exactly, without giving a long track to one task.
 
-Some rules decide each row from the outcome of the rows before it, which no window can express. A long track is
-cut into pieces of bounded size, and all pieces are walked at once from a blank state. Each piece is then tried
-from the states its predecessor ended in, until the states chain up from the start of the track. Rules forget
-their distant past, so this usually takes two or three passes; the result never depends on a guess.
+Some rules decide each row from the outcome of the rows before it, which no window can express. Short tracks are
+walked whole, many at a time. A long track is cut into pieces of bounded size, and all pieces are walked at once from
+a blank state. Each piece is then tried from the states its predecessor ended in, until the states chain up from the
+start of the track. Rules forget their distant past, so this usually takes two or three passes; the result never
+depends on a guess.
 """
 
 import json
+import math
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from itertools import count
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.operators.joins import lookup_join
 from wakeline.operators.ordering import with_ordinal
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import Generations, materialize
 from wakeline.sources.tables import empty_table
 
-PIECE_ROWS = 50_000
+PIECE_ROWS = 500_000
 
 # What a rule remembers between rows: anything that survives being stored as JSON. A track starts in None.
 State = Any
+# Columns of equal length by name: ``mmsi``, the epoch ``second``, and a rule's inputs or outputs.
+Rows = dict[str, np.ndarray]
 
 _PIECE = ("mmsi", "piece")
 _ENTRIES = "mmsi bigint, piece bigint, entry string"
@@ -33,15 +37,15 @@ _TRIALS = f"{_ENTRIES}, exit string, attempt bigint"
 
 
 class Walk(ABC):
-    """A rule that goes through one vessel's rows in order, carrying a small state."""
+    """A rule that goes through each vessel's rows in order, carrying a small state."""
 
-    # Rows in and out are tuples: the epoch second, then these columns. No two input rows of a vessel are equal.
+    # The columns beside ``mmsi`` and ``second``: names in, and a schema out. No two input rows are equal.
     inputs: tuple[str, ...]
-    outputs: pa.Schema
+    outputs: str
 
     @abstractmethod
-    def walk(self, state: State, rows: list[tuple]) -> tuple[list[tuple], State]:
-        """The output rows for consecutive ``rows``, and the state after them."""
+    def walk(self, state: State, rows: Rows) -> tuple[Rows, State]:
+        """The output for sorted ``rows``, whose first vessel is in ``state``; and the state of the last after them."""
 
     def foresee(self, entry: State, tried: list[tuple[State, State]]) -> tuple[State, bool]:
         """The state after a piece that is entered in ``entry``, and whether that is certain or only a guess.
@@ -53,27 +57,29 @@ class Walk(ABC):
 
 def walk_tracks(rows: DataFrame, rule: Walk) -> DataFrame:
     """``mmsi``, ``report_time`` and the outputs of ``rule``, as if each vessel's rows were walked in one go."""
-    order = ["report_time", *rule.inputs]
-    rows = materialize(rows.select("mmsi", *order))
-    if rows.groupBy("mmsi").count().where(F.col("count") > PIECE_ROWS).isEmpty():
-        pieces = rows.withColumn("piece", F.lit(0).cast("bigint"))
-        entries = empty_table(rows.sparkSession, _ENTRIES)
-    else:
-        numbered = with_ordinal(rows, ["mmsi"], order)
-        pieces = materialize(numbered.select(*rows.columns, F.floor(F.col("ordinal") / PIECE_ROWS).alias("piece")))
-        entries = _settle_entries(pieces, rule)
+    rows = materialize(rows.select("mmsi", F.unix_seconds("report_time").alias("second"), *rule.inputs))
+    schema = f"mmsi bigint, second bigint, {rule.outputs}"
+    sizes = rows.groupBy("mmsi").count()
+    total, longest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    bundles = max(math.ceil(total / PIECE_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
 
-    schema = pa.schema([("mmsi", pa.int64()), ("second", pa.int64()), *rule.outputs])
+    def whole(tracks: DataFrame) -> DataFrame:
+        bundled = tracks.groupBy(F.pmod(F.xxhash64("mmsi"), F.lit(bundles)))
+        return bundled.applyInArrow(lambda bundle: pa.table(rule.walk(None, _in_order(bundle, rule))[0]), schema)
 
-    def produce(key: tuple, piece: pa.Table, entered: pa.Table) -> pa.Table:
+    def from_entry(piece: pa.Table, entered: pa.Table) -> pa.Table:
         state = json.loads(entered["entry"][0].as_py()) if entered.num_rows else None
-        produced, _ = rule.walk(state, _in_order(piece, rule))
-        if not produced:
-            return schema.empty_table()
-        return pa.table([pa.repeat(key[0], len(produced)), *map(list, zip(*produced, strict=True))], schema=schema)
+        return pa.table(rule.walk(state, _in_order(piece, rule))[0])
 
-    walked = _with_entries(pieces, entries).applyInArrow(produce, from_arrow_schema(schema))
-    return walked.select("mmsi", F.timestamp_seconds("second").alias("report_time"), *rule.outputs.names)
+    if longest <= PIECE_ROWS:
+        walked = whole(rows)
+    else:
+        long = materialize(sizes.where(F.col("count") > PIECE_ROWS))
+        numbered = with_ordinal(lookup_join(rows, long, ["mmsi"], "left_semi"), ["mmsi"], ["second", *rule.inputs])
+        pieces = materialize(numbered.select(*rows.columns, F.floor(F.col("ordinal") / PIECE_ROWS).alias("piece")))
+        walked = _with_entries(pieces, _settle_entries(pieces, rule)).applyInArrow(from_entry, schema)
+        walked = walked.union(whole(lookup_join(rows, long, ["mmsi"], "left_anti")))
+    return walked.withColumn("second", F.timestamp_seconds("second")).withColumnRenamed("second", "report_time")
 
 
 def _with_entries(pieces: DataFrame, entries: DataFrame) -> PandasCogroupedOps:
@@ -82,21 +88,23 @@ def _with_entries(pieces: DataFrame, entries: DataFrame) -> PandasCogroupedOps:
     return pieces.groupBy(*_PIECE).cogroup(states.groupBy("vessel", "number"))
 
 
-def _in_order(piece: pa.Table, rule: Walk) -> list[tuple]:
-    seconds = piece["report_time"].cast(pa.int64()).to_numpy() // 1_000_000
-    return sorted(zip(seconds.tolist(), *(piece[name].to_numpy().tolist() for name in rule.inputs), strict=True))
+def _in_order(rows: pa.Table, rule: Walk) -> Rows:
+    columns = {name: rows[name].to_numpy() for name in ("mmsi", "second", *rule.inputs)}
+    order = np.lexsort(list(columns.values())[::-1])
+    return {name: values[order] for name, values in columns.items()}
 
 
 def _settle_entries(pieces: DataFrame, rule: Walk) -> DataFrame:
     """The true entry state of every piece but a track's first. Only states are ever gathered per vessel."""
     followed = pieces.where(F.col("piece") > 0).select("mmsi", (F.col("piece") - 1).alias("piece")).distinct()
     wanted = followed.withColumn("entry", F.lit(json.dumps(None)))
-    trials = empty_table(pieces.sparkSession, _TRIALS)
+    trials, passes = empty_table(pieces.sparkSession, _TRIALS), Generations()
     for attempt in count():
-        trials = materialize(trials.union(_try_entries(pieces, wanted, rule, attempt)))
-        chained = materialize(
-            trials.groupBy("mmsi").applyInArrow(lambda tried: _chain(tried, rule), f"{_ENTRIES}, settled boolean")
-        )
+        with passes.next():
+            trials = materialize(trials.union(_try_entries(pieces, wanted, rule, attempt)))
+            chained = materialize(
+                trials.groupBy("mmsi").applyInArrow(lambda tried: _chain(tried, rule), f"{_ENTRIES}, settled boolean")
+            )
         wanted = chained.where(~F.col("settled"))
         if wanted.isEmpty():
             return chained
