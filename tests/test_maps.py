@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from xml.etree import ElementTree
 
@@ -9,21 +10,48 @@ from wakeline.operators.maps import draw_maps
 from wakeline.queries import incidents
 
 
+def elements(svg, tag):
+    return list(ElementTree.fromstring(svg).iter(f"{{http://www.w3.org/2000/svg}}{tag}"))
+
+
 def drawn_lines(svg):
-    lines = ElementTree.fromstring(svg).iter("{http://www.w3.org/2000/svg}polyline")
+    lines = elements(svg, "polyline")
     return [[tuple(map(float, point.split(","))) for point in line.get("points").split()] for line in lines]
 
 
-def test_a_map_is_true_to_scale_with_north_up(spark):
-    corner = [report(1, 0, moved(CENTRE, 1000)), report(1, 60), report(1, 120, moved(CENTRE, 0, 500))]
+def placement(element):
+    return tuple(map(float, re.findall(r"-?[\d.]+", element.get("transform"))))
+
+
+def map_of(spark, reports, told=(None, None)):
     schema = "event bigint, title string, tag string, latitude double, longitude double"
-    marks = frame(spark, schema, [(1, "a\0<b>", "c", None, None)])
-    ((_, svg),) = tuples(draw_maps(feed(spark, corner).withColumn("event", F.lit(1)), marks, "event"))
-    ((north, middle, east),) = drawn_lines(svg)
+    marks = frame(spark, schema, [(1, "a\0<b>", "c", *told)])
+    ((_, svg),) = tuples(draw_maps(feed(spark, reports).withColumn("event", F.lit(1)), marks, "event"))
+    return svg
+
+
+@pytest.mark.parametrize("place", [CENTRE, (-31.0, 179.999)])
+def test_a_map_is_true_to_scale_with_north_up(spark, place):
+    corner = [report(1, 0, moved(place, 1000)), report(1, 60, place), report(1, 120, moved(place, 0, 500))]
+    ((north, middle, east),) = drawn_lines(map_of(spark, corner))
     assert (north[0], east[1]) == middle
     assert middle[1] - north[1] == pytest.approx(2 * (east[0] - middle[0]), abs=0.5)
 
 
+def test_the_frame_holds_a_told_place_far_from_the_tracks_unless_it_is_impossible(spark):
+    track = [report(1, 0), report(1, 60, moved(CENTRE, 100))]
+    assert placement(elements(map_of(spark, track, told=moved(CENTRE, -9000)), "g")[-1]) == (400, 720)
+    assert not elements(map_of(spark, track, told=(91.0, 181.0)), "path")
+
+
+def test_every_track_of_two_points_has_an_arrow_along_its_last_move(spark):
+    east, north = moved(CENTRE, 0, 300), moved(CENTRE, 300)
+    stopping = [report(1, 0), report(1, 60, east), report(1, 120, east)]
+    svg = map_of(spark, [*stopping, report(2, 0), report(2, 60, north), report(3, 0)])
+    first, second, _ = drawn_lines(svg)
+    assert list(map(placement, elements(svg, "polygon"))) == [(*first[-1], 0), (*second[-1], -90)]
+
+
 def test_incident_maps_draw_every_point_of_every_track_on_the_canvas(spark, fleet_dir):
     expected = defaultdict(list)
     for incident_id, _, points in tuples(incidents.track_polylines(spark, fleet_dir).drop("points")):

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
+from wakeline.functions.geo import wrap_longitude
+from wakeline.functions.plane import Vector
+from wakeline.functions.predicates import on_globe
 from wakeline.functions.text import caption_text, distance_tag
-from wakeline.operators.trajectories import map_frames, track_labels, track_polylines
+from wakeline.operators.trajectories import map_aspect, track_labels, track_polylines
 
 _CANVAS = 800
 _PLOT = 640
@@ -24,8 +27,9 @@ _TRACK = (
     '<g fill="%1$s"><polyline points="%2$s" fill="none" stroke="%1$s" stroke-width="2"/>'
     '<g transform="translate(%3$s)"><rect x="-4" y="-4" width="8" height="8"/><text x="8" y="-6">start</text></g>'
     '<g transform="translate(%4$s)"><circle r="5"/><text x="8" y="14">end</text></g>'
-    '<text x="20" y="%5$d">%6$s</text></g>'
+    '<text x="20" y="%5$d">%6$s</text>%7$s</g>'
 )
+_ARROW = '<polygon points="7,-6 21,0 7,6" transform="translate(%s) rotate(%.1f)"/>'
 _MARK = (
     '<g transform="translate(%s)"><path d="M-7,-7L7,7M-7,7L7,-7" stroke="black" stroke-width="3"/>'
     '<text x="12" y="-10" font-weight="bold">%s</text></g>'
@@ -44,9 +48,10 @@ def encounter_marks(encounters: DataFrame, event: str = "event_id") -> DataFrame
 
 
 def draw_maps(windows: DataFrame, marks: DataFrame, event: str) -> DataFrame:
-    """One ``svg`` per event in ``windows``: its labelled tracks, true to scale, with their starts and ends.
+    """One ``svg`` per event in ``windows``: its labelled tracks, true to scale, with starts, ends and directions.
 
     ``marks`` gives each event a ``title``, and a ``tag`` to show at its ``latitude`` and ``longitude`` if known.
+    The frame holds the tracks and that place, also across longitude 180.
     """
     track = record(mmsi="mmsi", label="vessel_label", points="points")
     tracks = (
@@ -55,25 +60,48 @@ def draw_maps(windows: DataFrame, marks: DataFrame, event: str) -> DataFrame:
         .groupBy(event)
         .agg(F.sort_array(F.collect_list(track)).alias("tracks"))
     )
-    mark = F.format_string(_MARK, _pixel(F.struct("latitude", "longitude")), _escaped(F.col("tag")))
+    told = F.when(on_globe(), F.struct("latitude", "longitude"))
+    fixes = F.transform(F.flatten("tracks.points"), lambda point: point.dropFields("report_time"))
+    framed = (
+        tracks.join(marks, event)
+        .withColumns({"told": told, "shown": F.array_compact(F.concat(fixes, F.array(told)))})
+        .withColumn("meridian", F.col("shown")[0]["longitude"])
+        .withColumn("easts", F.transform("shown", _degrees_east))
+        .withColumns({"south": F.array_min("shown.latitude"), "north": F.array_max("shown.latitude")})
+        .withColumns({"west": F.array_min("easts"), "east": F.array_max("easts")})
+        .withColumn("aspect", map_aspect((F.col("south") + F.col("north")) / 2))
+    )
+    mark = F.format_string(_MARK, _pixel(F.col("told")), _escaped(F.col("tag")))
     svg = F.format_string(
         _DOCUMENT,
         _escaped(F.col("title")),
         F.array_join(F.transform("tracks", _drawn_track), ""),
-        F.when((F.col("latitude") + F.col("longitude")).isNotNull(), mark).otherwise(""),
-        *(f"{end}_{axis}" for axis in ("latitude", "longitude") for end in ("min", "max")),
+        F.when(F.col("told").isNotNull(), mark).otherwise(""),
+        "south",
+        "north",
+        *(wrap_longitude(F.col("meridian") + F.col(side)) for side in ("west", "east")),
     )
-    return tracks.join(map_frames(windows, event), event).join(marks, event).select(event, svg.alias("svg"))
+    return framed.select(event, svg.alias("svg"))
 
 
-def _pixel(point: Column) -> Column:
-    """``x,y`` of a point on the canvas, with the row's frame centred and as large as fits."""
-    height = F.col("max_latitude") - F.col("min_latitude")
-    width = (F.col("max_longitude") - F.col("min_longitude")) / F.col("aspect")
+def _degrees_east(point: Column) -> Column:
+    """Longitude counted from the row's own ``meridian``, so that it does not jump at 180."""
+    return wrap_longitude(point["longitude"] - F.col("meridian"))
+
+
+def _on_canvas(point: Column) -> Vector:
+    """A point's place on the canvas, where y runs downward, with the row's frame centred and as large as fits."""
+    height = F.col("north") - F.col("south")
+    width = (F.col("east") - F.col("west")) / F.col("aspect")
     scale = _PLOT / F.greatest(height, width, F.lit(_MIN_SPAN_DEGREES))
-    east = (point["longitude"] - F.col("min_longitude")) / F.col("aspect") - width / 2
-    north = point["latitude"] - F.col("min_latitude") - height / 2
-    return F.format_string("%.1f,%.1f", _CANVAS / 2 + east * scale, _CANVAS / 2 - north * scale)
+    east = (_degrees_east(point) - F.col("west")) / F.col("aspect") - width / 2
+    north = point["latitude"] - F.col("south") - height / 2
+    return Vector(_CANVAS / 2 + east * scale, _CANVAS / 2 - north * scale)
+
+
+def _pixel(point: Column) -> Column:
+    place = _on_canvas(point)
+    return F.format_string("%.1f,%.1f", place.x, place.y)
 
 
 def _drawn_track(track: Column, number: Column) -> Column:
@@ -86,9 +114,18 @@ def _drawn_track(track: Column, number: Column) -> Column:
         _pixel(F.element_at(points, -1)),
         _CANVAS - 40 + 20 * number,
         _escaped(track["label"]),
+        F.when(F.size(points) > 1, _arrow(points)).otherwise(""),
     )
 
 
+def _arrow(points: Column) -> Column:
+    """An arrowhead at the end of a track, pointing along the last leg on which the vessel moved."""
+    end = F.element_at(points, -1)
+    elsewhere = F.filter(points, lambda point: (_on_canvas(point) - _on_canvas(end)).length() > 0)
+    leg = _on_canvas(end) - _on_canvas(F.coalesce(F.try_element_at(elsewhere, F.lit(-1)), end))
+    return F.format_string(_ARROW, _pixel(end), F.degrees(F.atan2(leg.y, leg.x)))
+
+
 def _escaped(text: Column) -> Column:
     """Text that is safe inside an XML element, whatever a transponder sent as its name."""
     printable = F.regexp_replace(text, r"\p{Cntrl}", " ")

@@ -1,6 +1,6 @@
 """The tracks around events, and everything a map needs to draw them. ``event`` names the events' id column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import non_empty, vessel_label
@@ -55,9 +55,13 @@ def track_endpoints(windows: DataFrame, event: str) -> DataFrame:
     )
 
 
+def map_aspect(latitude: Column | str) -> Column:
+    """How much longer a degree of latitude must be drawn than one of longitude, for a map to be true to scale."""
+    return 1 / F.greatest(F.cos(F.radians(latitude)), F.lit(_MIN_EAST_WEST_SCALE))
+
+
 def map_frames(windows: DataFrame, event: str) -> DataFrame:
     """Each event's extent, and the ``aspect`` ratio at which a metre is equally long in both directions."""
-    east_west_scale = F.greatest(F.cos(F.radians("mean_latitude")), F.lit(_MIN_EAST_WEST_SCALE))
     return (
         windows.groupBy(event)
         .agg(
@@ -68,5 +72,5 @@ def map_frames(windows: DataFrame, event: str) -> DataFrame:
             F.max("longitude").alias("max_longitude"),
             F.avg("latitude").alias("mean_latitude"),
         )
-        .withColumn("aspect", 1 / east_west_scale)
+        .withColumn("aspect", map_aspect("mean_latitude"))
     )
