@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from wakeline.operators import support
 from wakeline.queries import encounters, incidents, nearness, search, tracks, traffic
+from wakeline.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -25,6 +27,7 @@ def plan_of(spark, fleet_dir, capsys):
 def test_period_and_bounding_box_reach_the_scan(plan_of):
     pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(tracks.area_reports))[1]
     assert "LessThan(report_time" in pushed and "GreaterThanOrEqual(latitude,54.39" in pushed
+    assert "GreaterThanOrEqual(longitude,12.7" in pushed
 
 
 def test_work_on_positions_reads_no_attributes(plan_of):
@@ -46,7 +49,8 @@ def test_pairs_come_from_one_equi_join(plan_of):
     assert re.findall(r"\w*Join\b", plan) == ["SortMergeJoin"] and plan.count("Exchange") == 2
 
 
-def test_the_shortlist_needs_no_full_sort(plan_of):
+def test_the_shortlist_needs_no_full_sort(plan_of, monkeypatch):
+    monkeypatch.setattr(support, "materialize", lambda rows: rows.explain() or materialize(rows))
     plan = plan_of(encounters.top_supported_encounters)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 

@@ -6,7 +6,8 @@ import pytest
 
 from tests.builders import CENTRE, at, feed, frame, moved, report, tuples
 from wakeline import cli
-from wakeline.operators.support import with_support
+from wakeline.operators.proximity import close_pairs
+from wakeline.operators.support import support_counts, with_support
 from wakeline.plans.search import EncounterSearch
 from wakeline.schemas import SUPPORT_COLUMNS
 from wakeline.settings import SearchSettings
@@ -54,6 +55,12 @@ def test_support_at_its_boundaries(spark):
     ]
 
 
+def test_support_in_a_crowd_is_counted_once_per_vessel_and_second(spark):
+    tracks = feed(spark, [report(mmsi, second) for mmsi in range(40) for second in range(0, 100, 10)])
+    pairs = close_pairs(tracks)
+    assert (pairs.count(), support_counts(pairs, tracks).count()) == (68_640, 400)
+
+
 def test_stage_counts_exist_for_empty_input(spark):
     assert tuples(EncounterSearch(feed(spark, [])).stage_counts()) == [
         (1, "in_period", 0, 0),

@@ -1,12 +1,13 @@
 """The tests a report can pass or fail, as expressions over the standard column names."""
 
+import math
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import angle_between, distance_to_center_km, latitude_reach, longitude_reach
+from wakeline.functions.geo import distance_to_center_km, latitude_reach, longitude_reach
 from wakeline.settings import Circle, Period, SupportRule, TrackRules
 
 
@@ -27,10 +28,12 @@ def is_valid_position() -> Column:
 
 def in_circle(area: Circle) -> Column:
     """The report lies in ``area``. A bounding box comes first: it reaches the scan and spares most trigonometry."""
-    north_south = latitude_reach(area.radius_km)
+    north_south, east_west = latitude_reach(area.radius_km), longitude_reach(area.latitude, area.radius_km)
+    # The second range lies a full turn away. It holds valid longitudes only if the box spans longitude 180.
+    centres = (area.longitude, area.longitude - math.copysign(360, area.longitude))
     return (
         F.col("latitude").between(area.latitude - north_south, area.latitude + north_south)
-        & (angle_between("longitude", area.longitude) <= longitude_reach(area.latitude, area.radius_km))
+        & reduce(or_, (F.col("longitude").between(centre - east_west, centre + east_west) for centre in centres))
         & (distance_to_center_km(area) <= area.radius_km)
     )
 

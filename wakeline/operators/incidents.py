@@ -9,7 +9,7 @@ from wakeline.functions.predicates import on_globe
 from wakeline.operators.encounters import closeness, participants
 from wakeline.operators.joins import interval_join, rows_around
 from wakeline.operators.proximity import close_pairs, neighbours
-from wakeline.operators.support import with_support
+from wakeline.operators.support import RANKED_COLUMNS, with_support
 from wakeline.schemas import REPORT_KEY, VESSEL_PAIR
 from wakeline.settings import Reach, SupportRule
 from wakeline.sources.scratch import materialize
@@ -39,7 +39,7 @@ def match_incidents(
     vessels, fixes = participants(complete, "incident_time"), tracks.select(*REPORT_KEY)
     nearby = materialize(rows_around(vessels, fixes, ["mmsi"], "incident_time", "report_time", margin))
 
-    judged = with_support(close_pairs(nearby, reach), nearby, rule)
+    judged = with_support(materialize(close_pairs(nearby, reach).select(*RANKED_COLUMNS)), nearby, rule)
     best = (
         interval_join(complete, judged, VESSEL_PAIR, "incident_time", "event_timestamp", seconds)
         .groupBy("incident_id")

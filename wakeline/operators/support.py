@@ -10,44 +10,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.predicates import is_supported
-from wakeline.operators.encounters import closeness, participants
-from wakeline.operators.joins import rows_around
+from wakeline.operators.encounters import closeness, participants, rank_closest
+from wakeline.operators.joins import fits_broadcast, lookup_join, rows_around, suffixed
 from wakeline.operators.ordering import with_counts_around
 from wakeline.operators.proximity import neighbours
-from wakeline.schemas import FIX, REPORT_KEY
+from wakeline.schemas import ENCOUNTER_KEY, FIX, REPORT_KEY, SUPPORT_COLUMNS
 from wakeline.settings import Reach, SupportRule
 from wakeline.sources.scratch import materialize
 
+# What identifies an encounter and ranks it.
+RANKED_COLUMNS = (*ENCOUNTER_KEY, "event_timestamp", "time_delta_seconds", "distance_meters")
+
 
 def support_counts(
     encounters: DataFrame, tracks: DataFrame, rule: SupportRule = SupportRule(), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Each encounter once per vessel (``mmsi``), with that vessel's track rows around, before and after the event.
+    """Per vessel (``mmsi``) and second in which it has an encounter: its track rows around, before and after it.
 
-    A report in the event's own second counts only in the total.
+    The counts depend on nothing else, so a crowd costs a row per report, not one per pair. A report in the event's
+    own second counts only in the total.
     """
-    vessels = participants(encounters, *encounters.columns)
-    return with_counts_around(vessels, tracks, [*scope, "mmsi"], "event_timestamp", "report_time", rule.window_seconds)
+    moments = participants(encounters, *scope, "event_timestamp").distinct()
+    return with_counts_around(moments, tracks, [*scope, "mmsi"], "event_timestamp", "report_time", rule.window_seconds)
 
 
 def with_support(
     encounters: DataFrame, tracks: DataFrame, rule: SupportRule = SupportRule(), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add to distinct ``encounters`` both sides' support counts and the flag ``supported``; rejected ones stay."""
-    by_side = (
-        F.max(F.when(F.col("mmsi") == F.col(f"mmsi_{side}"), F.col(count))).alias(f"{count}_{side}")
-        for side in "ab"
-        for count in ("points", "points_before", "points_after")
-    )
-    counted = support_counts(encounters, tracks, rule, scope).groupBy(*encounters.columns).agg(*by_side)
-    return counted.withColumn("supported", is_supported(rule))
+    """Add both sides' support counts and the flag ``supported``; rejected encounters stay.
 
-
-def supported_encounters(
-    encounters: DataFrame, tracks: DataFrame, rule: SupportRule = SupportRule(), scope: Sequence[str] = ()
+    ``encounters`` is read twice, so pass a stored table.
+    """
+    counts = materialize(support_counts(encounters, tracks, rule, scope))
+    if fits_broadcast(counts):
+        counts = F.broadcast(counts)
+    moment, judged = [*scope, "event_timestamp"], encounters
+    for side in "ab":
+        judged = judged.join(suffixed(counts, side, but=moment), [*moment, f"mmsi_{side}"])
+    return judged.select(*encounters.columns, *SUPPORT_COLUMNS, is_supported(rule).alias("supported"))
+
+
+def closest_supported(
+    encounters: DataFrame,
+    tracks: DataFrame,
+    limit: int,
+    rule: SupportRule = SupportRule(),
+    rank: str = "event_id",
+    scope: Sequence[str] = (),
 ) -> DataFrame:
-    """The encounters that both tracks support, with their support counts."""
-    return with_support(encounters, tracks, rule, scope).where("supported").drop("supported")
+    """The ``limit`` closest supported encounters, overall or in each ``scope``, ranked and with their counts.
+
+    Only what ranks an encounter is judged; the other columns are fetched for the winners.
+    """
+    encounters = materialize(encounters)
+    judged = with_support(encounters.select(*scope, *RANKED_COLUMNS), tracks, rule, scope)
+    key = [*scope, *ENCOUNTER_KEY]
+    winners = rank_closest(judged.where("supported"), limit, rank, scope).select(rank, *key, *SUPPORT_COLUMNS)
+    return lookup_join(encounters, materialize(winners), key).select(rank, *encounters.columns, *SUPPORT_COLUMNS)
 
 
 def first_supported(
@@ -55,11 +74,17 @@ def first_supported(
 ) -> DataFrame:
     """The supported candidate with the lowest ``event_id``, overall or in each ``scope``; no row if there is none.
 
-    Candidates are few, so the tracks are cut down to their surroundings before anything is shuffled.
+    Candidates are few, so the tracks are cut down to their surroundings and nothing needs to be stored.
     """
-    vessels = participants(candidates, *scope, "event_timestamp")
-    nearby = rows_around(vessels, tracks, [*scope, "mmsi"], "event_timestamp", "report_time", rule.window_seconds)
-    supported = supported_encounters(candidates, nearby, rule, scope)
+    window = ([*scope, "mmsi"], "event_timestamp", "report_time", rule.window_seconds)
+    vessels = participants(candidates, *candidates.columns)
+    by_side = (
+        F.max(F.when(F.col("mmsi") == F.col(f"mmsi_{side}"), F.col(count))).alias(f"{count}_{side}")
+        for side in "ab"
+        for count in ("points", "points_before", "points_after")
+    )
+    counted = with_counts_around(vessels, rows_around(vessels, tracks, *window), *window)
+    supported = counted.groupBy(*candidates.columns).agg(*by_side).where(is_supported(rule))
     first = supported.groupBy(*scope).agg(F.min_by(F.struct(*supported.columns), "event_id").alias("first"))
     return first.where(F.col("first").isNotNull()).select("first.*")
 

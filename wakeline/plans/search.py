@@ -12,7 +12,7 @@ from wakeline.operators.cleaning import clean_tracks, moving_tracks, valid_repor
 from wakeline.operators.encounters import find_encounters, rank_closest
 from wakeline.operators.maps import draw_maps, encounter_marks
 from wakeline.operators.shapes import area_circles, join_circles
-from wakeline.operators.support import first_supported, supported_encounters
+from wakeline.operators.support import closest_supported, first_supported
 from wakeline.operators.trajectories import trajectory_windows
 from wakeline.plans.loading import load_positions
 from wakeline.schemas import ATTRIBUTES, REPORT_COLUMNS, SUPPORT_COLUMNS, TRACK_COLUMNS
@@ -119,7 +119,8 @@ def _shortlist(
     encounters: DataFrame, tracks: DataFrame, settings: SearchSettings, scope: tuple[str, ...] = ()
 ) -> DataFrame:
     if settings.validate_first:
-        encounters = supported_encounters(encounters, tracks, settings.support, scope).drop(*SUPPORT_COLUMNS)
+        ranked = closest_supported(encounters, tracks, settings.candidate_limit, settings.support, scope=scope)
+        return ranked.drop(*SUPPORT_COLUMNS)
     return rank_closest(encounters, settings.candidate_limit, scope=scope)
 
 

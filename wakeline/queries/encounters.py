@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.text import caption_text, distance_tag, summary_text, support_text
 from wakeline.operators import circumstances, graphs, rollups, support, triage
-from wakeline.operators.encounters import EPISODE_KEY, closest_per_pair, episodes, find_encounters, rank_closest
+from wakeline.operators.encounters import EPISODE_KEY, closest_per_pair, episodes, find_encounters
 from wakeline.queries.inputs import feed_points, study_tracks
 from wakeline.schemas import ENCOUNTER_KEY, SUPPORT_COLUMNS, VESSEL_PAIR
 from wakeline.settings import SearchSettings
@@ -13,10 +13,9 @@ from wakeline.sources.tables import read_table
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every encounter with its support, carrying only what identifies and ranks it through the shuffles."""
+    """Every encounter with its support, and of its other columns only those that identify and rank it."""
     tracks = study_tracks(spark, data_dir)
-    measures = ("event_timestamp", "time_delta_seconds", "distance_meters")
-    return support.with_support(find_encounters(tracks).select(*ENCOUNTER_KEY, *measures), tracks)
+    return support.with_support(materialize(find_encounters(tracks).select(*support.RANKED_COLUMNS)), tracks)
 
 
 def encounter_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +26,8 @@ def encounter_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_supported_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 closest supported pairs. Validation comes before the cut, so artifacts cannot empty the answer."""
     tracks = study_tracks(spark, data_dir, "vessel_name", "sog", "cog")
-    supported = support.supported_encounters(find_encounters(tracks), tracks)
-    return rank_closest(supported, SearchSettings().candidate_limit, "event_rank")
+    limit = SearchSettings().candidate_limit
+    return support.closest_supported(find_encounters(tracks), tracks, limit, rank="event_rank")
 
 
 def ghost_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.predicates import has_stationary_status, in_circle, in_period
 from wakeline.operators.encounters import EPISODE_GAP_SECONDS, find_encounters, rank_closest
 from wakeline.operators.proximity import close_pairs
-from wakeline.operators.support import supported_encounters
+from wakeline.operators.support import with_support
 from wakeline.schemas import ENCOUNTER_KEY, REPORT_KEY, VESSEL_PAIR
 from wakeline.settings import SearchSettings
 from wakeline.sources.stored import SnapshotTable
@@ -119,5 +119,6 @@ class ValidatedEncounters(SequencedJob):
         if old_horizon is not None:
             due = due.where(closes > old_horizon)
         best = self.result().drop("event_rank")
-        contenders = supported_encounters(due, tracks, self.settings.support).select(*best.columns).union(best)
+        judged = with_support(self.stage(due, "due"), tracks, self.settings.support)
+        contenders = judged.where("supported").select(*best.columns).union(best)
         return rank_closest(contenders, self.settings.candidate_limit, "event_rank")
