@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import elapsed_seconds
+from wakeline.functions.clock import elapsed_seconds, utc_date
+from wakeline.functions.columns import record
 from wakeline.functions.text import type_or_undefined
 from wakeline.operators.circumstances import speed_changes, with_geometry
-from wakeline.operators.encounters import EPISODE_KEY, episodes, find_encounters
+from wakeline.operators.encounters import EPISODE_KEY, episodes, find_encounters, participants
+from wakeline.operators.joins import interval_join
 from wakeline.operators.places import with_port
 from wakeline.operators.support import with_support
 from wakeline.operators.voyages import resample
@@ -20,6 +22,8 @@ from wakeline.sources.scratch import materialize
 SERVICE_TYPES = ("pilot", "tug", "sar")
 
 _PLACE = ("event_latitude", "event_longitude")
+_MOTION = ("sog_a", "sog_b", "cog_a", "cog_b")
+_GATHERING_CELLS_PER_DEGREE = 20
 
 
 def _at_sea(rows: DataFrame, ports: DataFrame) -> DataFrame:
@@ -33,38 +37,80 @@ def collision_suspects(
     settings: SearchSettings = SearchSettings(),
     min_relative_knots: float = 2.0,
     service_types: Sequence[str] = SERVICE_TYPES,
+    gathering_suspects: int = 5,
 ) -> DataFrame:
     """The meetings that could be accidents: at sea, at speed, between real vessels with no business together.
 
-    Both vessels need a track leading up to the closest moment but none after it, since a struck vessel may stop
-    dead. ``speed_loss_knots`` is the larger fall in mean speed, and ``stopped`` says whether either came to rest.
-    ``tracks`` are the moving tracks with speed, course and type; ``points`` include stationary reports.
+    The closest moment may lie after an impact, when the hulls drift as one. So speed and ``situation`` are those of
+    the approach, and ``contact_time`` is the meeting's start, unless the vessels were faster at their closest. Both
+    need a track leading up to that time but none after it, since a struck vessel may stop dead. Around it,
+    ``speed_loss_knots`` is the larger fall in mean speed, and ``stopped`` says whether either came to rest.
+
+    ``nearby_suspects`` counts that day's suspects within a few kilometres, and ``in_gathering`` marks those among
+    ``gathering_suspects`` or more, as at a regatta. ``tracks`` are the stored moving tracks with speed, course and
+    type; ``points`` include stationary reports.
     """
-    sides = [f"{name}_{side}" for name in ("sog", "cog", "ship_type") for side in "ab"]
     closest = ("event_timestamp", *_PLACE, "distance_meters")
     is_service_a, is_service_b = (type_or_undefined(f"ship_type_{side}").isin(*service_types) for side in "ab")
-    unexplained = (
-        with_geometry(episodes(find_encounters(tracks, settings.reach), [*closest, *sides]))
+    meetings = (
+        episodes(find_encounters(tracks, settings.reach), [*closest, *_MOTION, "ship_type_a", "ship_type_b"])
         .where(~is_service_a & ~is_service_b)
-        # An unknown speed or course clears nobody.
-        .where(F.coalesce(F.col("relative_speed_knots") >= min_relative_knots, F.lit(True)))
-        .select(*EPISODE_KEY, *closest, "situation", "relative_speed_knots")
         .withColumnsRenamed({"event_latitude": "latitude", "event_longitude": "longitude"})
     )
-    suspects = materialize(
-        with_support(_at_sea(unexplained, ports), tracks, settings.support)
-        .where(F.least("points_before_a", "points_before_b") >= settings.support.min_before)
-        .select(*unexplained.columns)
-    )
+    approached = _with_contact(materialize(_at_sea(meetings, ports)), tracks, settings.support.window_seconds)
+    # An unknown speed or course clears nobody.
+    fast = materialize(approached.where(F.coalesce(F.col("relative_speed_knots") >= min_relative_knots, F.lit(True))))
+
+    contacts = fast.select(*EPISODE_KEY, F.col("contact_time").alias("event_timestamp"))
+    has_run_up = F.least("points_before_a", "points_before_b") >= settings.support.min_before
+    real = materialize(with_support(contacts, tracks, settings.support).where(has_run_up))
     aftermath = (
-        speed_changes(suspects, points, settings.rules, settings.support.window_seconds)
+        speed_changes(real, points, settings.rules, settings.support.window_seconds)
         .groupBy(*EPISODE_KEY)
         .agg(
             F.max(F.col("sog_before") - F.col("sog_after")).alias("speed_loss_knots"),
             F.bool_or("stopped").alias("stopped"),
         )
     )
-    return suspects.join(aftermath, list(EPISODE_KEY))
+    suspects = _with_nearby_suspects(materialize(fast.join(aftermath, list(EPISODE_KEY))))
+    return suspects.withColumn("in_gathering", F.col("nearby_suspects") >= gathering_suspects)
+
+
+def _with_contact(meetings: DataFrame, tracks: DataFrame, seconds: int) -> DataFrame:
+    """Judge each meeting by the vessels' last reports in the ``seconds`` before it, or by its closest moment."""
+    vessels, moving = participants(meetings, *EPISODE_KEY), tracks.select("mmsi", "report_time", "sog", "cog")
+    earlier = interval_join(vessels, moving, ["mmsi"], "start_time", "report_time", seconds)
+    heard = {side: F.when(F.col("mmsi") == F.col(f"mmsi_{side}"), F.col("report_time")) for side in "ab"}
+    last_motion = (F.max_by(name, heard[side]).alias(f"{name}_{side}") for name in ("sog", "cog") for side in "ab")
+    approaches = (
+        earlier.where(F.col("report_time") < F.col("start_time"))
+        .groupBy(*EPISODE_KEY)
+        .agg(*last_motion, F.least(*map(F.count, heard.values())).alias("fewest_reports"))
+        .where(F.col("fewest_reports") > 0)
+    )
+
+    def moment(time: str) -> Column:
+        return record(contact_time=time, situation="situation", relative_speed_knots="relative_speed_knots")
+
+    judged = with_geometry(approaches).select(*EPISODE_KEY, moment("start_time").alias("approach"))
+    sped_up = F.col("approach").isNull() | (F.col("relative_speed_knots") > F.col("approach.relative_speed_knots"))
+    return (
+        with_geometry(meetings)
+        .join(judged, list(EPISODE_KEY), "left")
+        .withColumn("contact", F.when(sped_up, moment("event_timestamp")).otherwise(F.col("approach")))
+        .select(*EPISODE_KEY, "event_timestamp", "latitude", "longitude", "distance_meters", "contact.*")
+    )
+
+
+def _with_nearby_suspects(suspects: DataFrame) -> DataFrame:
+    """Count the suspects of each one's UTC day in its own grid cell and the eight around it."""
+    row, column = (F.floor(F.col(axis) * _GATHERING_CELLS_PER_DEGREE) for axis in ("latitude", "longitude"))
+    placed = suspects.withColumns({"day": utc_date("start_time"), "row": row, "column": column})
+    cell, steps = ["day", "row", "column"], F.lit([-1, 0, 1])
+    around = placed.groupBy(*cell).count()
+    for axis in cell[1:]:
+        around = around.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step"))
+    return placed.join(around.groupBy(*cell).agg(F.sum("count").alias("nearby_suspects")), cell).drop(*cell)
 
 
 def rendezvous(

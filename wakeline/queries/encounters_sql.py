@@ -31,11 +31,39 @@ FROM started WINDOW meeting AS (PARTITION BY mmsi_a, mmsi_b, start_time)
 QUALIFY row_number() OVER (meeting ORDER BY {CLOSEST_FIRST}) = 1"""
 
 
+def _vessels_of(meetings: str) -> str:
+    return f"SELECT mmsi_a, mmsi_b, start_time, unnest([mmsi_a, mmsi_b]) AS mmsi, event_timestamp FROM ({meetings})"
+
+
+def _geometry_of(meetings: str) -> str:
+    return f"""
+SELECT mmsi_a, mmsi_b, start_time,
+       CASE WHEN known THEN round(180 - abs(180 - abs(cog_a - cog_b)), 1) END AS course_difference,
+       CASE WHEN course_difference <= 10 THEN 'overtaking' WHEN course_difference >= 170 THEN 'head_on'
+            WHEN known THEN 'crossing' ELSE 'unknown' END AS situation,
+       CASE WHEN known THEN round(sqrt(
+           pow(sog_a * sin(radians(cog_a)) - sog_b * sin(radians(cog_b)), 2)
+           + pow(sog_a * cos(radians(cog_a)) - sog_b * cos(radians(cog_b)), 2)), 3) END AS relative_speed_knots
+FROM (SELECT *, cog_a >= 0 AND cog_a < 360 AND cog_b >= 0 AND cog_b < 360 AS known FROM ({meetings}))"""
+
+
+def _speed_changes_of(meetings: str) -> str:
+    return f"""
+SELECT mmsi_a, mmsi_b, start_time, vessel.mmsi,
+       avg(sog) FILTER (report_time < event_timestamp) AS sog_before,
+       avg(sog) FILTER (report_time > event_timestamp) AS sog_after,
+       arg_max(sog, report_time) FILTER (report_time > event_timestamp) AS last_sog,
+       coalesce(last_sog < 0.5 AND max(sog) FILTER (report_time < event_timestamp) >= 0.5, false) AS stopped
+FROM ({_vessels_of(meetings)}) vessel
+LEFT JOIN (SELECT * FROM ({GPS_JUMP_FILTER}) WHERE sog BETWEEN 0 AND 80) point
+ON point.mmsi = vessel.mmsi
+AND epoch(report_time) BETWEEN epoch(event_timestamp) - 600 AND epoch(event_timestamp) + 600
+GROUP BY mmsi_a, mmsi_b, start_time, vessel.mmsi"""
+
+
 JUDGED_ENCOUNTERS = f"SELECT *, {IS_SUPPORTED} AS supported FROM ({support_of(PROXIMITY_JOIN, CLEAN_TRACKS)})"
 
 _EPISODES = episodes_of(PROXIMITY_JOIN)
-_EPISODE_VESSELS = f"""
-SELECT mmsi_a, mmsi_b, start_time, unnest([mmsi_a, mmsi_b]) AS mmsi, event_timestamp FROM ({_EPISODES})"""
 _IS_PAIRS_CLOSEST = f"row_number() OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY {CLOSEST_FIRST}) = 1"
 
 ENCOUNTER_SUPPORT = f"""
@@ -83,31 +111,13 @@ SELECT mmsi_a, mmsi_b, start_time, end_time, report_pairs, event_timestamp, time
        event_latitude, event_longitude, distance_meters
 FROM ({_EPISODES})"""
 
-ENCOUNTER_GEOMETRY = f"""
-SELECT mmsi_a, mmsi_b, start_time,
-       CASE WHEN known THEN round(180 - abs(180 - abs(cog_a - cog_b)), 1) END AS course_difference,
-       CASE WHEN course_difference <= 10 THEN 'overtaking' WHEN course_difference >= 170 THEN 'head_on'
-            WHEN known THEN 'crossing' ELSE 'unknown' END AS situation,
-       CASE WHEN known THEN round(sqrt(
-           pow(sog_a * sin(radians(cog_a)) - sog_b * sin(radians(cog_b)), 2)
-           + pow(sog_a * cos(radians(cog_a)) - sog_b * cos(radians(cog_b)), 2)), 3) END AS relative_speed_knots
-FROM (SELECT *, cog_a >= 0 AND cog_a < 360 AND cog_b >= 0 AND cog_b < 360 AS known FROM ({_EPISODES}))"""
+ENCOUNTER_GEOMETRY = _geometry_of(_EPISODES)
 
-ENCOUNTER_SPEED_CHANGE = f"""
-SELECT mmsi_a, mmsi_b, start_time, vessel.mmsi,
-       avg(sog) FILTER (report_time < event_timestamp) AS sog_before,
-       avg(sog) FILTER (report_time > event_timestamp) AS sog_after,
-       arg_max(sog, report_time) FILTER (report_time > event_timestamp) AS last_sog,
-       coalesce(last_sog < 0.5 AND max(sog) FILTER (report_time < event_timestamp) >= 0.5, false) AS stopped
-FROM ({_EPISODE_VESSELS}) vessel
-LEFT JOIN (SELECT * FROM ({GPS_JUMP_FILTER}) WHERE sog BETWEEN 0 AND 80) point
-ON point.mmsi = vessel.mmsi
-AND epoch(report_time) BETWEEN epoch(event_timestamp) - 600 AND epoch(event_timestamp) + 600
-GROUP BY mmsi_a, mmsi_b, start_time, vessel.mmsi"""
+ENCOUNTER_SPEED_CHANGE = _speed_changes_of(_EPISODES)
 
 ENCOUNTER_VESSEL_DETAILS = f"""
 SELECT mmsi_a, mmsi_b, start_time, vessel.mmsi, report_time AS declared_at, call_sign, ship_type, draught_m, destination
-FROM ({_EPISODE_VESSELS}) vessel
+FROM ({_vessels_of(_EPISODES)}) vessel
 LEFT JOIN static_reports declared ON declared.mmsi = vessel.mmsi AND report_time <= event_timestamp
 QUALIFY row_number() OVER (
     PARTITION BY mmsi_a, mmsi_b, start_time, vessel.mmsi
@@ -165,12 +175,38 @@ SELECT mmsi, min(member) AS group_id, count(*) AS group_size, partners
 FROM connected JOIN (SELECT mmsi, count(*) AS partners FROM links GROUP BY mmsi) USING (mmsi) GROUP BY ALL"""
 
 COLLISION_SUSPECTS = f"""
-SELECT mmsi_a, mmsi_b, start_time, event_timestamp, event_latitude AS latitude, event_longitude AS longitude,
-       distance_meters, situation, relative_speed_knots,
-       max(sog_before - sog_after) AS speed_loss_knots, bool_or(stopped) AS stopped
-FROM ({support_of(_TYPED_EPISODES, CLEAN_TRACKS)})
-JOIN ({ENCOUNTER_GEOMETRY}) USING (mmsi_a, mmsi_b, start_time)
-JOIN ({ENCOUNTER_SPEED_CHANGE}) USING (mmsi_a, mmsi_b, start_time)
-WHERE NOT list_has_any([type_a, type_b], ['pilot', 'tug', 'sar']) AND coalesce(relative_speed_knots >= 2, true)
-AND least(points_before_a, points_before_b) >= 2 AND {is_at_sea("event_latitude", "event_longitude")}
+WITH meetings AS MATERIALIZED (
+    SELECT * FROM ({_TYPED_EPISODES})
+    WHERE NOT list_has_any([type_a, type_b], ['pilot', 'tug', 'sar'])
+    AND {is_at_sea("event_latitude", "event_longitude")}
+), last_heard AS MATERIALIZED (
+    SELECT mmsi_a, mmsi_b, start_time, mmsi, sog, cog
+    FROM ({_vessels_of("FROM meetings")}) JOIN ({CLEAN_TRACKS}) USING (mmsi)
+    WHERE epoch(start_time) - epoch(report_time) BETWEEN 1 AND 600
+    QUALIFY row_number() OVER (PARTITION BY mmsi_a, mmsi_b, start_time, mmsi ORDER BY report_time DESC) = 1
+), approaches AS (
+    SELECT mmsi_a, mmsi_b, start_time, a.sog AS sog_a, b.sog AS sog_b, a.cog AS cog_a, b.cog AS cog_b
+    FROM last_heard a JOIN last_heard b USING (mmsi_a, mmsi_b, start_time) WHERE a.mmsi < b.mmsi
+), contacts AS MATERIALIZED (
+    SELECT mmsi_a, mmsi_b, start_time, meetings.event_timestamp AS closest_time, event_latitude AS latitude,
+           event_longitude AS longitude, distance_meters,
+           far.situation IS NULL OR near.relative_speed_knots > far.relative_speed_knots AS sped_up,
+           if(sped_up, meetings.event_timestamp, start_time) AS event_timestamp,
+           if(sped_up, near.situation, far.situation) AS situation,
+           if(sped_up, near.relative_speed_knots, far.relative_speed_knots) AS relative_speed_knots
+    FROM meetings JOIN ({_geometry_of("FROM meetings")}) near USING (mmsi_a, mmsi_b, start_time)
+    LEFT JOIN ({_geometry_of("FROM approaches")}) far USING (mmsi_a, mmsi_b, start_time)
+), suspects AS MATERIALIZED (
+    SELECT mmsi_a, mmsi_b, start_time, closest_time AS event_timestamp, latitude, longitude, distance_meters,
+           contact.event_timestamp AS contact_time, situation, relative_speed_knots,
+           max(sog_before - sog_after) AS speed_loss_knots, bool_or(stopped) AS stopped
+    FROM ({support_of("FROM contacts", CLEAN_TRACKS)}) contact
+    JOIN ({_speed_changes_of("FROM contacts")}) USING (mmsi_a, mmsi_b, start_time)
+    WHERE coalesce(relative_speed_knots >= 2, true) AND least(points_before_a, points_before_b) >= 2
+    GROUP BY ALL
+)
+SELECT own.*, count(*) AS nearby_suspects, count(*) >= 5 AS in_gathering
+FROM suspects own JOIN suspects other ON {utc_date("own.start_time")} = {utc_date("other.start_time")}
+AND abs(floor(own.latitude * 20) - floor(other.latitude * 20)) <= 1
+AND abs(floor(own.longitude * 20) - floor(other.longitude * 20)) <= 1
 GROUP BY ALL"""
