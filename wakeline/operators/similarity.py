@@ -1,5 +1,7 @@
 """Vessels that sail largely the same waters."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +13,35 @@ from wakeline.sources.scratch import materialize
 
 # More than the number of kilometre squares from pole to pole, so that a square's two numbers pack into one.
 _SQUARES_PER_COLUMN = 1 << 16
+# Two footprints agree in a band with their similarity to this power, so those that merely cross almost never do.
+_HASHES_PER_BAND = 4
 
 
 def footprints(tracks: DataFrame, origin: Circle = Circle()) -> DataFrame:
-    """Per vessel, the kilometre ``squares`` that it visited, rarest first. The area's size bounds the list."""
+    """Per vessel, the kilometre ``squares`` that it visited. The area's size bounds the list."""
     position = to_plane_km(origin)
     square = F.floor(position.x) * _SQUARES_PER_COLUMN + F.floor(position.y)
-    visits = materialize(tracks.select("mmsi", square.alias("square")).distinct())
-    return (
-        lookup_join(visits, visits.groupBy("square").count(), ["square"])
-        .groupBy("mmsi")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "square")))["square"].alias("squares"))
-    )
+    visits = tracks.select("mmsi", square.alias("square")).distinct()
+    return visits.groupBy("mmsi").agg(F.collect_list("square").alias("squares"))
 
 
 def similar_routes(
-    tracks: DataFrame, origin: Circle = Circle(), min_similarity: float = 0.5, min_squares: int = 10
+    tracks: DataFrame,
+    origin: Circle = Circle(),
+    min_similarity: float = 0.5,
+    min_squares: int = 10,
+    miss_rate: float = 0.01,
 ) -> DataFrame:
-    """All vessel pairs whose footprints of at least ``min_squares`` have a Jaccard ``similarity`` of the minimum.
+    """The vessel pairs whose footprints of at least ``min_squares`` have a Jaccard ``similarity`` of the minimum.
 
-    The search is exact, by prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008): similar footprints must share one of their rarest squares, so the busy squares
-    that nearly everybody visits never pair anyone up.
+    Candidates are the vessels that agree in a band of MinHash values, so sharing a busy square pairs nobody up.
+    Every candidate is then measured exactly. A pair at the minimum is missed with a chance of at most ``miss_rate``,
+    and more similar ones far less often.
     """
+    if not (0 < min_similarity < 1 and 0 < miss_rate < 1):
+        raise ValueError("min_similarity and miss_rate must lie strictly between 0 and 1")
     routes = materialize(footprints(tracks, origin).where(F.size("squares") >= min_squares))
-    pairs = materialize(_candidate_pairs(routes, min_similarity))
+    pairs = _candidate_pairs(routes, min_similarity, miss_rate)
     squares = routes.select(F.explode("squares"))
     for side in "ab":
         pairs = lookup_join(pairs, suffixed(routes, side), [f"mmsi_{side}"], entries=squares)
@@ -47,30 +53,16 @@ def similar_routes(
     )
 
 
-def _candidate_pairs(routes: DataFrame, min_similarity: float) -> DataFrame:
-    """The vessel pairs that share a square early enough in both lists to still reach the needed overlap."""
-    overlap_share = min_similarity / (1 + min_similarity)
-    smaller = suffixed(_rarest_squares(routes, 2 * overlap_share), "small", but=["square"])
-    larger = suffixed(_rarest_squares(routes, min_similarity), "large", but=["square"])
-
-    small, large = F.col("size_small"), F.col("size_large")
-    in_size_order = (small < large) | ((small == large) & (F.col("mmsi_small") < F.col("mmsi_large")))
-    possible_overlap = F.least(small - F.col("place_small"), large - F.col("place_large"))
-    vessels = ("mmsi_small", "mmsi_large")
-    return (
-        sharded_join(larger, smaller, ["square"])
-        .where(in_size_order & (possible_overlap >= _at_least((small + large) * overlap_share)))
-        .select(F.least(*vessels).alias("mmsi_a"), F.greatest(*vessels).alias("mmsi_b"))
-        .distinct()
-    )
-
-
-def _rarest_squares(routes: DataFrame, least_shared: float) -> DataFrame:
-    """The start of each list, long enough that a partner who has ``least_shared`` of the list has one of these."""
-    size = F.size("squares")
-    rarest = F.slice("squares", 1, (size - _at_least(size * least_shared) + 1).cast("int"))
-    return routes.select("mmsi", size.alias("size"), F.posexplode(rarest).alias("place", "square"))
+def _candidate_pairs(routes: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
+    """The stored vessel pairs that agree in some band and whose sizes allow the similarity."""
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-(min_similarity**_HASHES_PER_BAND)))
 
+    def least_hash(number: int) -> Column:
+        return F.array_min(F.transform("squares", lambda square: F.xxhash64("band", F.lit(number), square)))
 
-def _at_least(squares: Column) -> Column:
-    return F.ceil(squares - 1e-9)
+    bucket = F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND)))
+    banded = routes.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    buckets = materialize(banded.select("mmsi", F.size("squares").alias("size"), bucket.alias("bucket")))
+    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
+    pairs = sharded_join(*(suffixed(buckets, side, but=["bucket"]) for side in "ab"), ["bucket"])
+    return materialize(pairs.where((F.col("mmsi_a") < F.col("mmsi_b")) & sizes_allow).select(*VESSEL_PAIR).distinct())
