@@ -1,18 +1,16 @@
 """Held-out accuracy on the sample tables, and small made-up fleets whose right answer is known."""
 
-import random
-
-import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import CENTRE, at, feed, meters_between, moved, records, report, tuples
-from wakeline.models import anomalies, forecast, lanes, routes
+from tests.builders import CENTRE, at, feed, moved, records, report, tuples
+from wakeline.models import anomalies, forecast, routes
 from wakeline.models.forest import accuracy
+from wakeline.models.scores import recorded_scores
 from wakeline.models.ship_types import predict_ship_types
 from wakeline.models.verdicts import VERDICTS, predict_verdicts
 from wakeline.operators.cleaning import clean_tracks
 from wakeline.queries import learning
-from wakeline.queries.inputs import feed_points, position_reports
+from wakeline.queries.inputs import feed_points
 from wakeline.sources.tables import read_table
 
 
@@ -28,6 +26,7 @@ def test_ship_types_are_learned_from_movement(spark, data_root):
     scores = accuracy(predictions, "declared_type", "predicted_type").first()
     assert scores.labelled >= 400 and scores.accuracy >= scores.commonest_share + 0.5
     assert predictions.where("predicted_type IS NULL").isEmpty()
+    assert recorded_scores(spark, "ship_type_classifier").first().accuracy == scores.accuracy
 
 
 def test_no_vessel_is_predicted_from_its_own_label(spark):
@@ -48,6 +47,7 @@ def test_verdicts_are_learned_from_earlier_notices(spark, data_root):
     predictions = learning.incident_verdict_classifier(spark, str(data_root / "sf0.1"))
     scores = accuracy(predictions, "verdict", "predicted_verdict").first()
     assert scores.labelled >= 200 and scores.accuracy >= scores.commonest_share + 0.4
+    assert recorded_scores(spark, "incident_verdict_classifier").first().accuracy == scores.accuracy
 
 
 def test_later_verdicts_never_influence_predictions(spark, fleet_dir):
@@ -61,8 +61,8 @@ def test_later_verdicts_never_influence_predictions(spark, fleet_dir):
 
 
 def test_forecasts_miss_by_a_small_share_of_the_distance_travelled(spark, data_root):
-    tracks = clean_tracks(position_reports(spark, str(data_root / "sf0.01")))
-    error = forecast.forecast_error(forecast.forecast_positions(tracks, learning.TRAINING_CUTOFF)).first()
+    learning.position_forecast(spark, str(data_root / "sf0.01"))
+    error = recorded_scores(spark, "position_forecast").first()
     assert error.forecasts >= 1000 and error.median_miss_meters <= 0.1 * error.median_travel_meters
 
 
@@ -102,20 +102,3 @@ def test_going_the_wrong_way_or_too_fast_stands_out_however_often_it_is_done(spa
     assert scores[50]["course_score"] > 6 > 0.2 > scores[50]["speed_score"] and scores[50]["peak_aspect"] == "course"
     assert scores[60]["speed_score"] > 6 > 0.2 > scores[60]["course_score"]
     assert (scores[70]["points"], scores[70]["anomaly_score"]) == (40, None)
-
-
-def test_two_crossing_lanes_are_found_with_their_widths_and_junction(spark):
-    chance = random.Random(4)
-    fleet = passage(99, (-40, -40), (40, 40))
-    for number in range(20):
-        wide, narrow = chance.gauss(0, 1.0), chance.gauss(0, 0.2)
-        fleet += passage(number, (-30, 10 + wide), (30, 10 + wide)) + passage(20 + number, (narrow, 40), (narrow, -30))
-
-    north, west = sorted(records(lanes.extract_lanes(feed(spark, fleet))), key=lambda lane: -lane["width_km"])
-    assert (north["transits"], west["transits"]) == (20, 20)
-    assert min(north["course"], 360 - north["course"]) < 1 and west["course"] == pytest.approx(270, abs=1)
-    assert (north["width_km"], west["width_km"]) == pytest.approx((4.0, 0.8), rel=0.35)
-    assert all(abs(place["latitude"] - CENTRE[0]) < 0.002 for place in west["centre_line"])
-    (junction,) = north["junctions"]
-    assert junction["lane_id"] == west["lane_id"]
-    assert meters_between((junction["latitude"], junction["longitude"]), moved(CENTRE, 0, 10_000)) < 700

@@ -1,169 +1,312 @@
-"""The network of shipping lanes, learned from moving tracks.
+"""The network of shipping lanes, learned from moving tracks anywhere on the globe.
 
-Tracks are reduced to long straight *transits*. Transits that start and end in about the same places form a lane,
-one per direction of travel, as in the partition-and-group method of Lee, Han and Whang ("Trajectory Clustering",
-2007). The tracks of a lane's transits then give its centre line and width, and lanes that cross or meet give the
-junctions. Distances are kilometres on the local plane.
+Legs are summed into *flows*, one per square kilometre and course, so everything after the first shuffle grows with
+the waters sailed and not with the traffic. A flow that is stronger than those beside it, and stands out from the
+traffic around, is a *station* on the ridge of a lane. Stations are chained into centre lines, one per direction of
+travel, so a lane is found once even if it bends or no vessel sails all of it. Lanes that cross or merge give the
+junctions.
 """
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
-from wakeline.functions.plane import Vector, from_plane_km, to_plane_km
-from wakeline.operators.joins import lookup_join
-from wakeline.operators.ordering import asof_join, with_previous
-from wakeline.operators.shapes import join_crossed_lines
-from wakeline.operators.simplification import simplify_tracks
+from wakeline.functions.geo import KM_PER_DEGREE, angle_between, haversine_km, mid_longitude, wrap_longitude
+from wakeline.functions.plane import Vector
+from wakeline.operators.graphs import connected_components
+from wakeline.operators.joins import lookup_join, suffixed
+from wakeline.operators.ordering import collapse_runs
+from wakeline.operators.proximity import CELL, GlobeGrid
 from wakeline.operators.voyages import with_hops
-from wakeline.schemas import FIX, REPORT_KEY
-from wakeline.settings import Circle
-from wakeline.sources.scratch import materialize
+from wakeline.schemas import REPORT_KEY
+from wakeline.settings import Reach, TrackRules
+from wakeline.sources.scratch import Generations, materialize
 
-_ENDS = ("from_x", "from_y", "to_x", "to_y")
-# The cells of those four coordinates are packed into one number with this base.
-_CELL_BASE = 1 << 14
+_LEG = ("prev_latitude", "prev_longitude", "latitude", "longitude")
+_FLOW_KM = 1.0
+_FLOW_DEGREES = 15
+# A flow is measured together with those this far ahead and behind, whose course is within this angle.
+_WINDOW_KM = 2.0
+_WINDOW_DEGREES = 20.0
+# Flows within this angle compete for the same ridge. Beyond it they turn or cross.
+_PARALLEL_DEGREES = 30.0
+_SURROUNDINGS_KM = 20.0
+# When stations are chained, a right angle costs as much as this many kilometres.
+_RIGHT_ANGLE_KM = 12.0
+# Turns within this many stations add up, so that traffic which doubles back in a harbour starts a new lane.
+_TURN_STATIONS = 12
 
 
 @dataclass(frozen=True)
 class LaneSettings:
-    """What counts as a transit, a lane and a junction."""
+    """What counts as a lane.
 
-    origin: Circle = Circle()
-    straightness_km: float = 2.5
-    min_transit_km: float = 12.0
-    cell_km: float = 5.0
-    min_transits: int = 4
-    station_km: float = 4.0
-    junction_km: float = 3.0
-    min_junction_degrees: float = 20.0
+    It must carry ``contrast`` times the traffic that its waters would see if that of the surroundings were spread
+    evenly over places and courses, and ``min_passages`` more, which rules out chance. Parallel traffic within
+    ``half_width_km`` is one lane, and gaps or corners of up to ``link_km`` and ``max_turn_degrees`` are bridged.
+    """
+
+    contrast: float = 3.0
+    min_passages: float = 3.5
+    half_width_km: float = 3.0
+    link_km: float = 5.0
+    max_turn_degrees: float = 110.0
+    min_length_km: float = 10.0
+    rules: TrackRules = TrackRules()
 
 
 def extract_lanes(tracks: DataFrame, settings: LaneSettings = LaneSettings()) -> DataFrame:
-    """One row per directed lane: its traffic, course, length, width, ``centre_line`` and ``junctions``.
+    """One row per directed lane: its traffic, overall course, length, width, ``centre_line`` and ``junctions``.
 
-    A width spans 95% of the transits. Each junction names the other lane and the place where the two meet.
+    A width spans about 95% of the traffic. A transit is an unbroken run of half the least length along the lane.
+    Each junction names the other lane and the place where the two meet. Legs with identical ends are replays, which
+    count as traffic but are no further evidence of a lane.
     """
-    # A position that no leg leads to is a stray fix, which would bend the track out and back.
-    points = materialize(with_hops(tracks.select(*REPORT_KEY)).where("is_leg").select(*REPORT_KEY))
-    transits = materialize(_assign_lanes(materialize(find_transits(points, settings)), settings))
-    axes = materialize(_lane_axes(transits, settings))
-    axis = _axis()
+    hops = with_hops(tracks.select(*REPORT_KEY), settings.rules)
+    legs = materialize(hops.where("is_leg AND distance_from_prev_km > 0").select("mmsi", "report_time", *_LEG))
+    flows = materialize(_flows(legs.select(*_LEG).distinct()))
+    stations = materialize(_trace(materialize(_stations(flows, settings)), settings))
+
+    place = record(latitude="latitude", longitude="longitude", width_km="width_km")
+    heading = Vector.towards("course")
+    shapes = stations.groupBy("lane_id").agg(
+        _bearing(Vector(F.sum(heading.x), F.sum(heading.y))).alias("course"),
+        F.first("length_km").alias("length_km"),
+        F.median("width_km").alias("width_km"),
+        F.sort_array(F.collect_list(record(number="number", place=place)))["place"].alias("centre_line"),
+    )
     return (
-        axes.join(_centre_lines(points, transits, axes, settings), "lane_id")
-        .join(_junctions(axes, settings), "lane_id", "left")
-        .select(
-            "lane_id",
-            "transits",
-            "vessels",
-            F.pmod(F.degrees(F.atan2(axis.x, axis.y)), F.lit(360.0)).alias("course"),
-            axis.length().alias("length_km"),
-            "width_km",
-            "centre_line",
-            F.coalesce("junctions", F.array()).alias("junctions"),
+        _traffic(legs, flows, stations, settings)
+        .join(shapes, "lane_id")
+        .join(_junctions(stations, settings), "lane_id", "left")
+        .withColumn("junctions", F.coalesce("junctions", F.array()))
+    )
+
+
+def _bearing(direction: Vector) -> Column:
+    return F.pmod(F.degrees(F.atan2(direction.x, direction.y)), F.lit(360.0))
+
+
+def _offset_km(start: tuple[Column, Column], end: tuple[Column, Column]) -> Vector:
+    """From one latitude and longitude to a nearby other."""
+    east = wrap_longitude(end[1] - start[1]) * F.cos(F.radians((start[0] + end[0]) / 2))
+    return Vector(east, end[0] - start[0]) * KM_PER_DEGREE
+
+
+def _place(suffix: str = "") -> tuple[Column, Column]:
+    return F.col(f"latitude{suffix}"), F.col(f"longitude{suffix}")
+
+
+def _square(km: float) -> tuple[Column, tuple[Column, Column]]:
+    """The number and the centre of the square of about ``km`` that holds a row. None spans longitude 180."""
+    degrees = km / KM_PER_DEGREE
+    band = F.floor(F.col("latitude") / degrees)
+    columns = F.greatest(F.floor(F.cos(F.radians((band + 0.5) * degrees)) * (360 / degrees)), F.lit(1))
+    column = F.floor((F.col("longitude") + 180) / 360 * columns)
+    return band * math.ceil(360 / degrees + 1) + column, ((band + 0.5) * degrees, (column + 0.5) / columns * 360 - 180)
+
+
+def _mean(value: Column, weight: Column) -> Column:
+    # Rounding hides the order of summation, so that ties between flows fall the same way in every run.
+    return F.round(F.try_divide(F.sum(value * weight), F.sum(weight)), 9)
+
+
+def _samples(legs: DataFrame) -> DataFrame:
+    """Points along each leg, at most half a square apart, with ``course``, ``flow_id`` and their share in ``km``."""
+    start, end = (F.col("prev_latitude"), F.col("prev_longitude")), _place()
+    step = _offset_km(start, end)
+    share = (F.col("part") - 0.5) / F.col("parts")
+    return (
+        legs.withColumns({"course": _bearing(step), "parts": F.floor(step.length() * 2 / _FLOW_KM) + 1})
+        .withColumn("km", step.length() / F.col("parts"))
+        .withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+        .withColumns(
+            {
+                "latitude": start[0] + (end[0] - start[0]) * share,
+                "longitude": wrap_longitude(start[1] + wrap_longitude(end[1] - start[1]) * share),
+            }
         )
+        .withColumn("flow_id", _square(_FLOW_KM)[0] * 360 + F.floor(F.col("course") / _FLOW_DEGREES))
     )
 
 
-def find_transits(points: DataFrame, settings: LaneSettings = LaneSettings()) -> DataFrame:
-    """The long, nearly straight stretches of each track: their times and their ``from`` and ``to`` positions."""
-    corners = materialize(simplify_tracks(points, settings.origin, tolerance_meters=1000 * settings.straightness_km))
-    start, end = to_plane_km(settings.origin, "previous.latitude", "previous.longitude"), to_plane_km(settings.origin)
-    ends = start.columns("from") | end.columns("to")
+def _flows(legs: DataFrame) -> DataFrame:
+    """Per square and course: the ``km`` sailed, their mean place and course, and their variance across that course."""
+    km = F.col("km")
+    across = _offset_km(_square(_FLOW_KM)[1], _place()).dot(Vector.towards("course").turned_right())
     return (
-        with_previous(corners, ["mmsi"], FIX)
-        .where((F.col("report_time") > F.col("run_start")) & ((end - start).length() >= settings.min_transit_km))
-        .withColumns(ends)
-        .select("mmsi", F.col("previous.report_time").alias("departed"), F.col("report_time").alias("arrived"), *ends)
+        _samples(legs)
+        .groupBy("flow_id")
+        .agg(
+            F.round(F.sum(km), 9).alias("km"),
+            *(_mean(F.col(name), km).alias(name) for name in ("latitude", "longitude", "course")),
+            (_mean(across**2, km) - _mean(across, km) ** 2).alias("variance"),
+        )
+        .where(km > 0)
     )
 
 
-def _axis() -> Vector:
-    return Vector.named("to") - Vector.named("from")
+def _near(own: DataFrame, others: DataFrame, km: float) -> DataFrame:
+    """Each of ``own`` with every one of ``others`` (columns ending in ``_other``) within ``km``, and its ``offset``."""
+    grid, timeless = GlobeGrid(Reach(0, 1000 * km), reaches_wide=2), F.timestamp_seconds(F.lit(0))
+    homes = grid.home_cells(own.withColumn("report_time", timeless)).drop("report_time")
+    reached = grid.reached_cells(others.withColumn("report_time", timeless)).drop("report_time")
+    # These joins are small in bytes but long in time, so they keep a fixed number of tasks.
+    tasks = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = homes.repartition(tasks, CELL).join(suffixed(reached, "other", but=[CELL]).hint("merge"), CELL)
+    pairs = pairs.withColumns(_offset_km(_place(), _place("_other")).columns("offset"))
+    return pairs.withColumn("gap_km", Vector.named("offset").length()).where(F.col("gap_km") <= km)
 
 
-def _packed(digits: Iterable[Column | int]) -> Column | int:
-    return sum(digit * _CELL_BASE**place for place, digit in enumerate(digits))
+def _aligned(own: DataFrame, others: DataFrame, km: float, degrees: float) -> DataFrame:
+    """The pairs of :func:`_near` whose courses differ by a ``turn`` of at most ``degrees``, seen along the own one."""
+    heading, offset = Vector.towards("course"), Vector.named("offset")
+    turning = _near(own, others, km).withColumn("turn", wrap_longitude(F.col("course_other") - F.col("course")))
+    aligned = turning.where(F.abs("turn") <= degrees)
+    return aligned.withColumns({"along": offset.dot(heading), "across": offset.dot(heading.turned_right())})
 
 
-def _assign_lanes(transits: DataFrame, settings: LaneSettings) -> DataFrame:
-    """Give each transit a ``lane_id``: the cell it reaches by twice stepping to the densest adjacent cell."""
-    cell = _packed(F.floor(F.col(name) / settings.cell_km) + _CELL_BASE // 2 for name in _ENDS)
-    shifts = [_packed(steps) for steps in product((-1, 0, 1), repeat=len(_ENDS))]
-    placed = transits.withColumn("cell", cell)
-    occupied = placed.groupBy("cell").count()
-    adjacent = materialize(
-        occupied.select(F.col("cell").alias("other"), "count", F.explode(F.lit(shifts)).alias("shift"))
-        .select((F.col("other") + F.col("shift")).alias("cell"), "other", "count")
-        .join(occupied, "cell", "left_semi")
+def _stations(flows: DataFrame, settings: LaneSettings) -> DataFrame:
+    """The flows on the ridge of a lane, each moved to the middle of the traffic and with its ``width_km``."""
+    along, across, turn = F.col("along"), F.col("across"), F.col("turn")
+    # The weight falls linearly ahead and behind, so that a vessel passing through adds up to one.
+    passing = F.col("km_other") * (1 - F.abs(along) / _WINDOW_KM) / _WINDOW_KM
+    centrality = (1 - (across / settings.half_width_km) ** 2) * (1 - (turn / _WINDOW_DEGREES) ** 2)
+    measured = (
+        _aligned(flows, flows, math.hypot(_WINDOW_KM, settings.half_width_km), _WINDOW_DEGREES)
+        .where((F.abs(along) < _WINDOW_KM) & (F.abs(across) <= settings.half_width_km))
+        .groupBy(CELL, "flow_id", "latitude", "longitude", "course")
+        .agg(
+            F.sum(passing).alias("passages"),
+            F.round(F.sum(passing * centrality), 6).alias("strength"),
+            _mean(across, passing).alias("shift"),
+            _mean(turn, passing).alias("veer"),
+            _mean(across**2 + F.col("variance_other"), passing).alias("mean_square"),
+        )
+        .withColumn("region", _square(_SURROUNDINGS_KM / 4)[0])
+        .join(_chance_passages(flows, settings), "region")
+        .where(F.col("passages") >= settings.min_passages + settings.contrast * F.col("by_chance"))
+    )
+    busy = materialize(measured.drop(CELL))
+
+    # Rivals lie beside a flow or on another course. Those straight ahead or behind are the next stations.
+    is_rival = F.abs(along) <= F.abs(across) + _WINDOW_KM * F.abs(turn) / _WINDOW_DEGREES
+    is_stronger = record(a="strength_other", b="flow_id_other") > record(a="strength", b="flow_id")
+    beaten = _aligned(busy, busy, 1.5 * settings.half_width_km, _PARALLEL_DEGREES).where(is_rival & is_stronger)
+    sideways = Vector.towards("course").turned_right() * (F.col("shift") / KM_PER_DEGREE)
+    return busy.join(beaten.select("flow_id").distinct(), "flow_id", "left_anti").select(
+        F.col("flow_id").alias("station"),
+        (F.col("latitude") + sideways.y).alias("latitude"),
+        wrap_longitude(F.col("longitude") + sideways.x / F.cos(F.radians("latitude"))).alias("longitude"),
+        F.pmod(F.col("course") + F.col("veer"), F.lit(360.0)).alias("course"),
+        (4 * F.sqrt(F.greatest(F.col("mean_square") - F.col("shift") ** 2, F.lit(0.0)))).alias("width_km"),
     )
-    weight = F.when(F.col("cell") == F.col("other"), 2).otherwise(1)
-    density = adjacent.groupBy("cell").agg(F.sum(F.col("count") * weight)).toDF("other", "density")
-    densest = F.max_by("other", F.struct("density", "other"))
-    uphill = materialize(adjacent.join(density, "other").groupBy("cell").agg(densest.alias("next")))
-    peaks = uphill.join(uphill.toDF("next", "lane_id"), "next").drop("next")
-    return lookup_join(placed, peaks, ["cell"]).drop("cell")
-
-
-def _lane_axes(transits: DataFrame, settings: LaneSettings) -> DataFrame:
-    """The lanes with enough traffic, each with the mean ends of its transits."""
-    lanes = transits.groupBy("lane_id").agg(
-        F.count("*").alias("transits"),
-        F.count_distinct("mmsi").alias("vessels"),
-        *(F.avg(name).alias(name) for name in _ENDS),
+
+
+def _chance_passages(flows: DataFrame, settings: LaneSettings) -> DataFrame:
+    """Per ``region``, the passages that a flow's window would see if the surrounding traffic were spread evenly."""
+    number, (latitude, longitude) = _square(_SURROUNDINGS_KM / 4)
+    regions = flows.groupBy(number.alias("region"), latitude.alias("latitude"), longitude.alias("longitude"))
+    regions = regions.agg(F.sum("km").alias("km"))
+    window_share = 2 * settings.half_width_km * (_WINDOW_DEGREES / 180) / (math.pi * _SURROUNDINGS_KM**2)
+    around = _near(regions, regions, _SURROUNDINGS_KM).groupBy("region")
+    # Going by the median region keeps one busy ferry route from drowning the lanes that cross it.
+    return around.agg((F.median("km_other") * F.count("*") * window_share).alias("by_chance"))
+
+
+def _links(stations: DataFrame, settings: LaneSettings) -> DataFrame:
+    """For stations that have one, the ``next``. Links are taken cheapest first until no loose ends fit together."""
+    turn = F.abs("turn")
+    is_ahead = Vector.named("offset").dot(Vector.towards(F.col("course") + F.col("turn") / 2)) > 0
+    cost = F.col("gap_km") + F.abs("across") + _RIGHT_ANGLE_KM * turn / 90
+    offers = (
+        _aligned(stations, stations, settings.link_km, settings.max_turn_degrees)
+        # At a corner both arms overshoot a little, so there the next station may lie behind.
+        .where(is_ahead | (turn > _PARALLEL_DEGREES))
+        .select("station", F.col("station_other").alias("next"), cost.alias("cost"))
+    )
+    # A station has only the offers within a link's reach, so these windows are small.
+    ends = [Window.partitionBy(end) for end in ("station", "next")]
+    offer = F.struct("cost", "station", "next")
+    passes = Generations()
+    while True:
+        judged = offers.withColumn("taken", F.least(*(F.min(offer).over(end) for end in ends)) == offer)
+        blocked = F.greatest(*(F.max("taken").over(end) for end in ends)) & ~F.col("taken")
+        with passes.next():
+            offers = materialize(judged.withColumn("blocked", blocked).where("NOT blocked"))
+        if offers.where("NOT taken").isEmpty():
+            return offers.select("station", "next")
+
+
+def _trace(stations: DataFrame, settings: LaneSettings) -> DataFrame:
+    """The stations of lanes that are long enough, with ``lane_id``, ``length_km`` and their ``number`` along it."""
+    links = _links(stations, settings)
+    chains = connected_components(links).toDF("station", "chain").join(stations.select("station", "course"), "station")
+    by_chain = chains.join(links, "station", "left").groupBy("chain")
+    numbered = by_chain.applyInArrow(lambda chain: _follow(chain, settings), "lane_id long, station long, number long")
+    lane = Window.partitionBy("lane_id")
+    step = haversine_km(*(F.lag(axis).over(lane.orderBy("number")) for axis in _place()), *_place())
+    return (
+        stations.join(numbered, "station")
+        .withColumn("step_km", step)
+        .withColumn("length_km", F.sum("step_km").over(lane))
+        .withColumn("is_end", F.col("number").isin(F.lit(0), F.max("number").over(lane)))
+        .where(F.col("length_km") >= settings.min_length_km)
     )
-    return lanes.where((F.col("transits") >= settings.min_transits) & (_axis().length() >= settings.min_transit_km))
-
-
-def _centre_lines(points: DataFrame, transits: DataFrame, axes: DataFrame, settings: LaneSettings) -> DataFrame:
-    """At evenly spaced stations along each axis: the transits' mean position and their spread across the lane."""
-    timetable = transits.select("mmsi", "departed", "arrived", "lane_id")
-    since_departure = asof_join(points, timetable, ["mmsi"], "report_time", "departed")
-    on_lane = lookup_join(since_departure.where(F.col("report_time") <= F.col("arrived")), axes, ["lane_id"])
-
-    axis, position = _axis(), to_plane_km(settings.origin)
-    offset = position - Vector.named("from")
-    along, across = axis.dot(offset) / axis.length(), axis.cross(offset) / axis.length()
-    stations = (
-        on_lane.where(along.between(0, axis.length()))
-        .groupBy("lane_id", F.round(along / settings.station_km).alias("station"), "mmsi", "departed")
-        .agg(F.avg(position.x).alias("x"), F.avg(position.y).alias("y"), F.avg(across).alias("across"))
-        .groupBy("lane_id", "station")
-        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), (4 * F.stddev_pop("across")).alias("width_km"))
+
+
+def _follow(chain: pa.Table, settings: LaneSettings) -> pa.Table:
+    """Put a chain's stations, about one per kilometre, in order, and name each lane in it after its first station."""
+    columns = chain.to_pydict()
+    following, course_of = (dict(zip(columns["station"], columns[name], strict=True)) for name in ("next", "course"))
+    # A ring has no station without a predecessor, and starts at its least.
+    ordered = [min(following.keys() - following.values() or following)]
+    while len(ordered) < len(following):
+        ordered.append(following[ordered[-1]])
+
+    courses, firsts = np.array([course_of[station] for station in ordered]), [0]
+    for place in range(1, len(ordered)):
+        turns = (courses[max(firsts[-1], place - _TURN_STATIONS) : place] - courses[place] + 180) % 360 - 180
+        firsts.append(place if np.abs(turns).max() > settings.max_turn_degrees else firsts[-1])
+    numbers = np.arange(len(ordered)) - firsts
+    return pa.table({"lane_id": np.take(ordered, firsts), "station": ordered, "number": numbers})
+
+
+def _traffic(legs: DataFrame, flows: DataFrame, stations: DataFrame, settings: LaneSettings) -> DataFrame:
+    """Per lane, its ``transits`` and their distinct ``vessels``. A flow belongs to its nearest aligned station."""
+    nearest = F.min_by("lane_id_other", F.struct("gap_km", "station_other")).alias("lane_id")
+    members = _aligned(flows, stations, settings.half_width_km, _PARALLEL_DEGREES).groupBy("flow_id").agg(nearest)
+    sailed = (
+        lookup_join(_samples(legs).select("flow_id", "mmsi", "report_time", "km"), materialize(members), ["flow_id"])
+        .groupBy("lane_id", "mmsi", "report_time")
+        .agg(F.sum("km").alias("km"))
     )
-    latitude, longitude = from_plane_km(settings.origin, Vector.of("x", "y"))
-    numbered = record(station="station", place=record(latitude=latitude, longitude=longitude, width_km="width_km"))
-    centre_line = F.sort_array(F.collect_list(numbered))["place"]
-    return stations.groupBy("lane_id").agg(F.avg("width_km").alias("width_km"), centre_line.alias("centre_line"))
-
-
-def _junctions(axes: DataFrame, settings: LaneSettings) -> DataFrame:
-    """Per lane, where other lanes cross it at a clear angle. Axes are lengthened a little, so that ends meet too."""
-    overshoot = _axis() * (settings.junction_km / _axis().length())
-    start = from_plane_km(settings.origin, Vector.named("from") - overshoot)
-    end = from_plane_km(settings.origin, Vector.named("to") + overshoot)
-
-    def segments(side: str, *coordinates: str) -> DataFrame:
-        columns = dict(zip(coordinates, (*start, *end), strict=True)) | {f"{side}_id": F.col("lane_id")}
-        columns |= Vector.named("from").columns(f"{side}_start") | _axis().columns(side)
-        return axes.withColumns(columns).select(*columns)
-
-    crossings = join_crossed_lines(
-        segments("lane", "prev_latitude", "prev_longitude", "latitude", "longitude"),
-        segments("other", "start_latitude", "start_longitude", "end_latitude", "end_longitude"),
+    max_gap = settings.rules.max_gap_seconds
+    runs = collapse_runs(sailed, ["lane_id", "mmsi"], "report_time", max_gap, {"km": (F.sum, "km")})
+    vessel = F.when(F.col("km") >= settings.min_length_km / 2, F.col("mmsi"))
+    return runs.groupBy("lane_id").agg(F.count(vessel).alias("transits"), F.count_distinct(vessel).alias("vessels"))
+
+
+def _junctions(stations: DataFrame, settings: LaneSettings) -> DataFrame:
+    """Per lane, where it comes closest to each lane that crosses it, or that either of the two ends on."""
+    angle = angle_between("course", "course_other")
+    crosses = (F.col("gap_km") <= _WINDOW_KM) & (angle >= _WINDOW_DEGREES)
+    meets = (crosses | F.col("is_end") | F.col("is_end_other")) & (angle <= 180 - _WINDOW_DEGREES)
+    junction = record(
+        lane_id="lane_id_other",
+        latitude=(F.col("latitude") + F.col("latitude_other")) / 2,
+        longitude=mid_longitude(F.col("longitude"), F.col("longitude_other")),
     )
-    lane_start, lane, other_start, other = map(Vector.named, ("lane_start", "lane", "other_start", "other"))
-    sine = F.abs(lane.cross(other)) / (lane.length() * other.length())
-    meeting = lane_start + lane * ((other_start - lane_start).cross(other) / lane.cross(other))
-    latitude, longitude = from_plane_km(settings.origin, meeting)
-    junction = record(lane_id="other_id", latitude=latitude, longitude=longitude)
     return (
-        crossings.where(sine >= math.sin(math.radians(settings.min_junction_degrees)))
+        _near(stations, stations, settings.link_km)
+        .where(meets & (F.col("lane_id") != F.col("lane_id_other")))
+        .groupBy("lane_id", "lane_id_other")
+        .agg(F.min(record(gap="gap_km", junction=junction))["junction"].alias("junction"))
         .groupBy("lane_id")
-        .agg(F.sort_array(F.collect_list(junction)).alias("junctions"))
+        .agg(F.sort_array(F.collect_list("junction")).alias("junctions"))
     )

@@ -1,12 +1,12 @@
-"""Training the models on the given tables and applying them. Held-out scores are logged."""
+"""Training the models on the given tables and applying them. Held-out scores are logged and stored."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.models import anomalies, forecast, lanes, routes
 from wakeline.models.forest import accuracy
+from wakeline.models.scores import record_scores
 from wakeline.models.ship_types import predict_ship_types
 from wakeline.models.verdicts import predict_verdicts
 from wakeline.operators import cleaning
@@ -15,20 +15,14 @@ from wakeline.schemas import REPORT_KEY
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 # Models that predict the future learn from the first three weeks of the study and are judged on the rest.
 TRAINING_CUTOFF = datetime(2021, 12, 22, tzinfo=UTC)
 
 
-def _log_scores(model: str, scores: DataFrame) -> None:
-    logger.info("Held-out scores of the %s: %s", model, scores.first().asDict())
-
-
 def ship_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's declared type beside the type that its movement suggests."""
     predictions = materialize(predict_ship_types(materialize(feed_points(spark, data_dir, "sog", "cog", "ship_type"))))
-    _log_scores("ship type classifier", accuracy(predictions, "declared_type", "predicted_type"))
+    record_scores("ship_type_classifier", accuracy(predictions, "declared_type", "predicted_type"))
     return predictions
 
 
@@ -36,14 +30,14 @@ def incident_verdict_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """A predicted verdict for each notice filed since the training cutoff."""
     notices = read_table(spark, data_dir, "incident_notices")
     predictions = materialize(predict_verdicts(notices, feed_points(spark, data_dir, "sog"), TRAINING_CUTOFF))
-    _log_scores("verdict classifier", accuracy(predictions, "verdict", "predicted_verdict"))
+    record_scores("incident_verdict_classifier", accuracy(predictions, "verdict", "predicted_verdict"))
     return predictions
 
 
 def position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual positions five to ten minutes after each moving report since the training cutoff."""
     forecasts = forecast.forecast_positions(cleaning.clean_tracks(position_reports(spark, data_dir)), TRAINING_CUTOFF)
-    _log_scores("position forecast", forecast.forecast_error(forecasts))
+    record_scores("position_forecast", forecast.forecast_error(forecasts))
     return forecasts.drop("latitude", "longitude")
 
 
@@ -59,5 +53,5 @@ def track_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipping_lane_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study area's shipping lanes, with centre lines, widths and junctions."""
-    return lanes.extract_lanes(cleaning.clean_tracks(position_reports(spark, data_dir)))
+    """The shipping lanes of the whole feed, with centre lines, widths and junctions."""
+    return lanes.extract_lanes(cleaning.moving_tracks(position_reports(spark, data_dir)))
