@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows, plan_of, table, with_clashing_columns
+from wakeline.llm import bpe
 from wakeline.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, Encoder, read_ranks
 from wakeline.llm.queries import RANK_FILE, default_tokenizer, token_round_trips
 from wakeline.sources.tables import read_table
@@ -47,7 +48,8 @@ def test_huge_pieces_and_huge_texts(encoders):
         assert ours(text) == theirs(text)
 
 
-def test_vocabularies_whose_ranks_follow_no_training_order():
+def test_vocabularies_whose_ranks_follow_no_training_order_with_tiny_memos(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 8)
     chance = random.Random(0)
     for _ in range(40):
         merged = sorted({"".join(chance.choices("ab", k=chance.randint(2, 5))).encode() for _ in range(25)})

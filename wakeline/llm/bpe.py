@@ -9,10 +9,10 @@ the time is linear even in a word of a million letters.
 
 import base64
 from array import array
-from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Sequence
 from itertools import batched, pairwise
 from pathlib import Path
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -28,9 +28,9 @@ from wakeline.llm.batches import CHUNK_BYTES, map_texts
 # The split pattern of the GPT-2 vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Entries that a task remembers, of encoded pieces and of compared neighbours: some 50 MB each.
-_MEMO_ENTRIES = 1 << 18
-_LONGEST_REMEMBERED_PIECE = 64
+# Entries that a worker remembers, of encoded pieces and of compared neighbours: at most some 80 MB each.
+_MEMO_ENTRIES = 1 << 19
+_LONGEST_REMEMBERED_PIECE = 32
 _NO_TOKEN = -1
 
 
@@ -54,10 +54,12 @@ class BytePairTokenizer:
         tokens = pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 1)], pa.binary())
         self._tokens = spark.sparkContext.broadcast(tokens)
         self._pattern = pattern
+        # A worker keeps a broadcast value from task to task, so this list lets it keep one encoder with its memos.
+        self._encoder_of_worker = spark.sparkContext.broadcast([])
 
     def encode(self, text: Operand) -> Column:
         """The ids of a whole text, each match of the pattern encoded on its own. Null and empty texts have none."""
-        return map_texts(text, lambda: Encoder(self._tokens.value.to_pylist(), self._pattern).encode_all, "array<int>")
+        return map_texts(text, lambda: self._encoder().encode_all, "array<int>")
 
     def decode(self, ids: Operand) -> Column:
         """The bytes that an array of ids stands for. A null array, and null or unknown ids, stand for none."""
@@ -77,9 +79,15 @@ class BytePairTokenizer:
         offsets = np.frombuffer(token_offsets, np.int32, len(ids) + 1)[np.r_[0, list_ends]]
         return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), data])
 
+    def _encoder(self) -> "Encoder":
+        kept = self._encoder_of_worker.value
+        if not kept:
+            kept.append(Encoder(self._tokens.value.to_pylist(), self._pattern))
+        return kept[0]
+
 
 class Encoder:
-    """One task's encoder. Bytes are spelled as Latin-1 characters, because the automaton matches strings."""
+    """One worker's encoder. Bytes are spelled as Latin-1 characters, because the automaton matches strings."""
 
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
         self._splitter = regex.compile(pattern)
@@ -91,8 +99,11 @@ class Encoder:
         for spelling, rank in self._ranks.items():
             self._automaton.add_word(spelling, rank)
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_MEMO_ENTRIES)(self._stay_apart)
-        self._encoded = _PieceMemo(self)
+        self._compatible = _Memo(lambda pair: self._stay_apart(*divmod(pair, len(tokens))))
+        self._encoded = _Memo(
+            lambda piece: array("i", self.encode_piece(piece)).tobytes(),
+            is_small=lambda piece: len(piece) <= _LONGEST_REMEMBERED_PIECE,
+        )
 
     def encode_all(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
@@ -119,7 +130,7 @@ class Encoder:
                 dead_end = taken.pop()
                 position -= lengths[dead_end]
                 token = shorter[dead_end]
-            elif not taken or compatible(taken[-1], token):
+            elif not taken or compatible[taken[-1] * len(lengths) + token]:
                 taken.append(token)
                 position += lengths[token]
                 token = longest[position]
@@ -150,17 +161,21 @@ class Encoder:
         return parts == pair
 
 
-class _PieceMemo(dict[str, bytes]):
-    """The packed ids of short pieces. It starts afresh when full, which keeps a hit as cheap as a dict lookup."""
+class _Memo(dict):
+    """The results of ``compute`` for small keys, such that a hit is a plain dict lookup.
+
+    When full it forgets its newer half, because common keys are met early.
+    """
 
-    def __init__(self, encoder: Encoder):
+    def __init__(self, compute: Callable[[Any], Any], is_small: Callable[[Any], bool] = lambda _: True):
         super().__init__()
-        self._encode = encoder.encode_piece
+        self._compute, self._is_small = compute, is_small
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._encode(piece)).tobytes()
+    def __missing__(self, key: Any) -> Any:
+        result = self._compute(key)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = ids
-        return ids
+            for _ in range(len(self) // 2):
+                self.popitem()
+        if self._is_small(key):
+            self[key] = result
+        return result
