@@ -47,6 +47,12 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert list(mixture) == ["bb", "aa"]
 
 
+def test_boilerplate_that_all_languages_share_is_no_evidence(spark):
+    footer = " please accept our cookies" * 4
+    rows = [(n, prose(n, words, name) + footer, name) for name, words in [("aa", 150), ("bb", 70)] for n in range(9)]
+    assert mixtures(spark, fit_languages(documents(spark, rows)), [prose(20, 8) + footer]) == [{"aa": 1.0}]
+
+
 def test_indistinguishable_languages_tie_to_the_first(spark):
     twins = fit_languages(documents(spark, [(1, prose(1), "second"), (2, prose(1), "first")]))
     assert mixtures(spark, twins, [prose(2)]) == [{"first": 1.0}]

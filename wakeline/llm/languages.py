@@ -30,6 +30,8 @@ _SEGMENT_BYTES = 16
 _BLANKED = bytes(code if code > 127 or chr(code).isalpha() else 0 for code in range(256))
 _MARGIN = bytes(max(_ORDERS) - 1)
 _UNSEEN_SHARE = 0.02
+# Boilerplate recurs under every label at slightly different rates. Odds up to these are therefore no evidence.
+_INDIFFERENT_ODDS = 2.0
 # No segment counts for more than these odds, so a name or an address cannot bring in a language on its own.
 _GREATEST_ODDS = 1e4
 _EM_STEPS = 10
@@ -37,10 +39,10 @@ _EM_STEPS = 10
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages`` in alphabetical order, and each one's log-probability for every n-gram bucket."""
+    """The ``languages`` in alphabetical order, and their log-likelihoods per n-gram bucket, the best being 0."""
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    log_likelihoods: np.ndarray
 
 
 def fit_languages(examples: DataFrame, *, text: str = "text", language: str = "lang") -> LanguageModel:
@@ -64,8 +66,9 @@ def fit_languages(examples: DataFrame, *, text: str = "text", language: str = "l
     counts[totals["bucket"].to_numpy(), totals["language"].to_numpy()] = totals["count"].to_numpy()
     seen = np.flatnonzero(counts.any(axis=0))
     shares = counts[:, seen] / counts[:, seen].sum(axis=0, dtype=np.float64).astype(np.float32)
-    log_probabilities = np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / _BUCKETS)
-    return LanguageModel([labels[column] for column in seen], np.ascontiguousarray(log_probabilities))
+    smoothed = (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / _BUCKETS
+    relative = np.minimum(_INDIFFERENT_ODDS * smoothed / smoothed.max(axis=1, keepdims=True, initial=0), 1)
+    return LanguageModel([labels[column] for column in seen], np.ascontiguousarray(np.log(relative)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text", penalty: float = 3.0) -> DataFrame:
@@ -76,7 +79,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     that is first in the alphabet. A null text, a text without a letter and a model without languages give ``und``,
     score 0 and no languages. Rows are judged one by one, without a shuffle, so repeated rows get equal results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_likelihoods))
     mixture = map_texts(
         F.when(_has_letter(text), F.col(text)),
         lambda: partial(_mixtures, LanguageModel(*shared.value), penalty),
@@ -140,7 +143,7 @@ class _Segments:
         averaging = np.full(_SEGMENT_BYTES, 1 / sum(_ORDERS), np.float32)
         blocks = []
         for buckets in _ngram_buckets(laid_out):
-            by_byte = sum(model.log_probabilities.take(of_order, axis=0) for of_order in buckets)
+            by_byte = sum(model.log_likelihoods.take(of_order, axis=0) for of_order in buckets)
             blocks.append(averaging @ by_byte.reshape(-1, _SEGMENT_BYTES, len(model.languages)))
         logs = np.ascontiguousarray(np.concatenate(blocks).T)
         letters = np.frombuffer(laid_out, np.uint8)[: -len(_MARGIN)].reshape(-1, _SEGMENT_BYTES) > 0
