@@ -55,8 +55,8 @@ def top_inner_products(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    query_trees = _trees(sides[0], query_blocks, width, leaf_size)
-    data_trees = _trees(sides[1], data_blocks, width, leaf_size)
+    query_trees = _trees(sides[0], query_blocks, tasks, width, leaf_size)
+    data_trees = _trees(sides[1], data_blocks, tasks, width, leaf_size)
     found = (
         query_trees.select("block", every(lanes), F.lit(False), "tree")
         .union(data_trees.select(every(query_blocks), F.col("block") % lanes, F.lit(True), "tree"))
@@ -76,7 +76,7 @@ def _usable(rows: DataFrame, vec_id: str, vector: str, number: str) -> DataFrame
     return typed.where(F.col("id").isNotNull() & is_finite).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _trees(rows: DataFrame, blocks: int, width: int, leaf_size: int) -> DataFrame:
+def _trees(rows: DataFrame, blocks: int, tasks: int, width: int, leaf_size: int) -> DataFrame:
     """One row per non-empty ``block``, with its stored cover ``tree``."""
 
     def index(members: pa.Table) -> pa.Table:
@@ -89,7 +89,9 @@ def _trees(rows: DataFrame, blocks: int, width: int, leaf_size: int) -> DataFram
         return pa.table({"block": members["block"][:1], "tree": [tree.to_bytes()]})
 
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    return dealt.groupBy("block").applyInArrow(index, "block int, tree binary")
+    # Hashing a few block numbers would put some into one task, and adaptive execution would merge more.
+    spread = dealt.repartitionById(min(tasks, blocks), "block")
+    return spread.groupBy("block").applyInArrow(index, "block int, tree binary")
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
