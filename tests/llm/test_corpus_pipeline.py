@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
@@ -64,6 +65,25 @@ def test_the_ids_decode_to_the_mixed_texts(spark, stages):
     assert Counter(map(tuple, decoded.collect())) == Counter(map(tuple, stages[4].select("doc_id", "text").collect()))
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_good_documents, [1, 2, 3, 4, 5, 6, 7, 7, 7, None, -9]),
+        (corpus_pipeline.remove_repeated_passages, [1, 2, 3, 4, 5, 6, 7, 7, 7, None, -9]),
+        (corpus_pipeline.keep_one_of_near_copies, [1, 4, 5, 6, 7, 7, None, -9]),
+        (corpus_pipeline.mix_to_target_weights, [6, *[5, 7, 7, 7, None, -9] * 3]),
+        (corpus_pipeline.tokenize, [1, 2, 3, 4, 5, 6, 7, 7, 7, None, -9]),
+    ],
+)
+def test_each_stage_on_odd_rows_that_are_all_labelled_good(spark, tmp_path, stage, kept):
+    table(spark, LABELS, [(n, 1) for n in (1, 3, 4, 5, 7, None)]).write.parquet(f"{tmp_path}/labels.parquet")
+    results = dict.fromkeys(["score", "predicted", "held_out", "removed_lines", "fingerprint", "ids"], F.lit("mine"))
+    result = stage(spark, documents(spark, odd_rows()).withColumns(results), str(tmp_path))
+    rows = result.collect()
+    assert Counter(row.doc_id for row in rows) == Counter(kept)
+    assert stage is corpus_pipeline.tokenize or {row[name] for row in rows for name in results} == {"mine"}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")

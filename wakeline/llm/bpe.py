@@ -44,7 +44,8 @@ class BytePairTokenizer:
     """Encoding and decoding as column expressions. A token's id is its rank, and there are no special tokens.
 
     The vocabulary is broadcast, so executors need no copy of its file. Rows are handled one by one, without a
-    shuffle: repeated rows get equal results, and no other column is read or changed.
+    shuffle: repeated rows get equal results, an empty table stays empty, and no other column is read or changed,
+    whatever its name. Very long texts are encoded whole, and of tied merges the leftmost is made first.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):

@@ -77,7 +77,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     ``lang_pred`` is the first of the languages and ``score`` its share of the letters. Each further language must
     raise the log-likelihood by ``penalty`` times the logarithm of the number of segments. Ties go to the language
     that is first in the alphabet. A null text, a text without a letter and a model without languages give ``und``,
-    score 0 and no languages. Rows are judged one by one, without a shuffle, so repeated rows get equal results.
+    score 0 and no languages. Rows are judged one by one, without a shuffle, so repeated rows get equal results and
+    an empty table stays empty. Input columns with the names of the results are replaced, and all others kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_likelihoods))
     mixture = map_texts(

@@ -102,8 +102,9 @@ def scan_licenses(
     ``license`` is the predicted family if both reach their minimum, and ``unknown`` if only one does. The unknown
     class is itself confirmed by phrases common to all notices, without which the paragraph is no notice.
 
-    Tied classes go to no licence, then to unknown. Null and empty texts have no notices. Rows are scanned one by
-    one, without a shuffle, so repeated rows get equal results.
+    Tied classes go to no licence, then to unknown. Null and empty texts have no notices, and long ones are scanned
+    whole. Rows are scanned one by one, without a shuffle, so repeated rows get equal results and an empty table
+    stays empty. Input columns with the names of the results are replaced, and all others kept.
     """
     names = constant(model.classes, "array<string>")
     templates = {name: family.templates for name, family in model.families.items()}

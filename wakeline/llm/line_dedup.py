@@ -19,7 +19,8 @@ def remove_repeated_lines(
     Lines end at a line feed and are compared without surrounding white space. Blank lines belong to no window and
     go only from inside a removed one. Null texts stay null, texts with too few lines stay as they are, and a full
     copy becomes empty. Different texts under one id are ordered by their hash. Rows equal in id and text are one
-    document, and each gets its result.
+    document, and each gets its result. The work is linear in a text's lines however many they are, and an empty
+    table stays empty. Input columns with the names of the results are replaced, and all others kept.
 
     Only the first occurrence of each window travels back to its document, and all other windows are thereby known
     to be later ones. That is an aggregate which tasks reduce before the shuffle, so a very common window is cheap.

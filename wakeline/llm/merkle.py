@@ -71,7 +71,11 @@ def tree_likeness(old: Column, new: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, *, text: str = "text") -> DataFrame:
-    """Add each text's ``tree`` and its root as ``fingerprint``. Null counts as empty; repeated rows agree."""
+    """Add the ``tree`` of each whole text, however long, and its root as ``fingerprint``.
+
+    Null counts as the empty text, repeated rows get equal results and an empty table stays empty. Input columns
+    with the names of the results are replaced, and all others kept.
+    """
     return unpacked(packed(docs, tree=merkle_tree(text)), fingerprint="tree.root", tree="tree")
 
 

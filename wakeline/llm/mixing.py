@@ -128,7 +128,7 @@ def mix_sources(
     such as null and empty texts, are never taken, and long ones fill several blocks. A source is repeated, newly
     shuffled, only once all of it is used, and at most ``max_epochs`` times. Every row is a document, also if its id
     is null or the row is repeated. The same ``seed`` gives the same mix on any partitioning; an empty table gives
-    an empty mix.
+    an empty mix. Other columns play no part, whatever their names, and come back untouched in its documents.
     """
     if min(max_epochs, block_tokens) < 1 or budget_share < 0:
         raise ValueError("max_epochs and block_tokens must be positive, and budget_share not negative")

@@ -57,7 +57,8 @@ def score_quality(docs: DataFrame, model: Parameters, *, text: str = "text", thr
 
     ``attention`` has the weight of each passage in order, which shows what decided. Passages are equal parts of the
     whole text, of at most 512 bytes. Null counts as the empty text, which is scored as one empty passage. Rows are
-    scored one by one, without a shuffle, so repeated rows get equal scores.
+    scored one by one, without a shuffle, so repeated rows get equal scores and an empty table stays empty. Input
+    columns with the names of the results are replaced, and all others kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     verdict = map_texts(text, lambda: partial(_judge, shared.value), "score double, attention array<float>")

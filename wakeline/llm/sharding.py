@@ -99,7 +99,8 @@ def assign_shards(
     Rows with equal ``key``, null included, start at the same point of the ring and are parted only if a shard fills
     up while they are placed. Keys with more rows are placed first, so that cut normally falls among single rows.
     Ties follow the hash of ``doc_id``; rows equal in both columns get slots of their own, in either order. The
-    result does not depend on the order or partitioning of the input, and an empty table stays empty.
+    result does not depend on the order or partitioning of the input, and an empty table stays empty. Texts count
+    as one row whatever their length. Input columns named ``shard`` or ``slot`` are replaced, and all others kept.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")

@@ -28,7 +28,7 @@ def simhash(text: Operand, shingle_words: int = 4) -> Column:
 
     Words are separated by ASCII white space, and only A to Z are put in lower case. A shingle is ``shingle_words``
     consecutive words joined by spaces, or all words if there are fewer. Every occurrence counts, hashed by XXH64 with
-    seed 42. A null text and a text without words have the fingerprint zero.
+    seed 42. A tied bit is 0. A null text and a text without words have the fingerprint zero.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -42,7 +42,7 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, over chains of any length. Texts without words
     link like any others. Null ids are passed over, so ``component_id`` is null only if a whole group has no id.
-    Repeated rows are all returned; other columns are not.
+    Repeated rows are all returned, other columns are ignored whatever their names, and an empty table stays empty.
     """
     grouped = _with_representative(docs, doc_id, text, shingle_words, max_distance)
     return grouped.select("key.id", "fingerprint", "representative.id").toDF(doc_id, "fingerprint", "component_id")
@@ -51,7 +51,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Exactly one whole row of each group of ``near_duplicate_groups``: one with the least id, null last."""
+    """Exactly one whole row of each group of ``near_duplicate_groups``: one with the least id, null last.
+
+    Ties between texts under one id follow their hash. All columns are kept, whatever their names.
+    """
     keepers = _with_representative(docs, doc_id, text, shingle_words, max_distance).where("key = representative")
     kept = packed(docs, key=document_key(doc_id, text)).dropDuplicates(["key"]).join(keepers, "key", "left_semi")
     return unpacked(kept)

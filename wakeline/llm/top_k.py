@@ -34,7 +34,8 @@ def top_inner_products(
     The score is the inner product: a long if both tables hold integers, exact up to a long's limits, else a double.
     Ties go to the smaller id, a query never matches its own id, and it gets all rows if there are fewer than ``k``.
     Rows with a null id, a null vector, or a null or non-finite component take no part. Shorter vectors are padded
-    with zeros, a repeated id counts once with its least vector, and other columns are ignored.
+    with zeros, a repeated id counts once with its least vector, and other columns are ignored whatever their
+    names. If either table is empty, so is the result.
 
     Both tables are dealt into even blocks by the hash of their ids, so copies of one vector cause no skew, and each
     block is indexed once. A task holds one query tree and streams its share of the data trees past it, so that the
