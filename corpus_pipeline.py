@@ -3,6 +3,9 @@
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables, and all but the last
 return the columns of ``docs``. ``run`` stores each result as Parquet in the cluster's shared folder before the next
 stage reads it, so a lost executor never costs more than part of one stage.
+
+In every stage texts of any length are read whole, an empty table stays empty, and extra columns play no part
+whatever their names. Nulls, ties and repeated rows are treated as the stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
