@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import elapsed_seconds, time_bucket
 from wakeline.functions.columns import cells_between
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import cached, materialize
 
 # Tables are broadcast only after counting at most this many of their narrow rows: a few tens of megabytes.
 BROADCAST_ROWS = 250_000
@@ -42,13 +42,13 @@ def sharded_join(
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_count = F.least(F.ceil(F.col("count") / shard_rows), F.lit(4 * tasks)).alias("_shards")
     crowded = left.groupBy(*keys).count().where(F.col("count") > shard_rows).select(*keys, shard_count)
-    listed = crowded.limit(BROADCAST_ROWS + 1).toArrow()
-    if not listed.num_rows:
-        return left.join(right.hint("merge"), list(keys), how)
-    if listed.num_rows <= BROADCAST_ROWS:
-        crowded = F.broadcast(left.sparkSession.createDataFrame(listed, crowded.schema))
-    else:
+    with cached(crowded):
+        crowded_keys = crowded.count()
+        if not crowded_keys:
+            return left.join(right.hint("merge"), list(keys), how)
         crowded = materialize(crowded)
+    if crowded_keys <= BROADCAST_ROWS:
+        crowded = F.broadcast(crowded)
 
     def spread(side: DataFrame, shard: Column) -> DataFrame:
         sharded = side.join(crowded, list(keys), "left").withColumn("_shard", shard).drop("_shards")
