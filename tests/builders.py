@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.operators import cleaning, graphs, joins, simplification, walking
 from wakeline.schemas import FEED_SCHEMA
+from wakeline.sources import archive
 
 CENTRE = (55.225, 14.245)
 T0 = datetime(2021, 12, 16, 10, 25, 3, tzinfo=UTC)
@@ -115,6 +116,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def cramp(patch: pytest.MonkeyPatch) -> None:
     """Shrink every size limit, so that small inputs take the paths meant for huge and skewed ones."""
+    patch.setattr(archive, "PART_LINES", 200)
     patch.setattr(joins, "BROADCAST_ROWS", 3)
     patch.setattr(joins, "PAIRING_SHARD_ROWS", 3)
     patch.setattr(joins, "LOOKUP_SHARD_ROWS", 50)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.builders import T0, frame, tuples
+from wakeline.sources import archive
 from wakeline.sources.archive import CsvArchive, Layout, unpack_lines
 from wakeline.sources.exports import export_grouped_csv
 from wakeline.sources.files import FileSystem
@@ -67,6 +68,15 @@ def test_unpacking_restores_every_file_exactly(spark):
     assert {path: (folder / path).read_text(encoding="utf-8").splitlines() for path in files} == files
 
 
+@pytest.mark.parametrize("path", ["day 1/long+.csv", "_long.csv"])
+def test_a_long_file_is_restored_in_parts_and_read_as_one(spark, monkeypatch, path):
+    monkeypatch.setattr(archive, "PART_LINES", 10)
+    lines = [(path, 19, "Timestamp,MMSI,Latitude,Longitude"), *((path, 20 + n, f"t,{n:02d},1,2") for n in range(25))]
+    rows = CsvArchive(spark, unpack_lines(frame(spark, LINES, lines))).read()
+    assert tuples(rows, "file_path", "mmsi") == [(path, f"{n:02d}") for n in range(25)]
+    assert len(rows.inputFiles()) == 4
+
+
 def test_unpacking_refuses_paths_that_leave_the_folder(spark):
     with pytest.raises(ValueError, match="outside the archive"):
         unpack_lines(frame(spark, LINES, [("../escape.csv", 1, "text")]))

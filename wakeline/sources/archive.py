@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import non_empty
+from wakeline.operators.joins import lookup_join
 from wakeline.schemas import RAW_COLUMNS, REQUIRED_FIELDS
 from wakeline.sources.files import PARALLEL_REQUESTS, FileSystem, literal_path
 from wakeline.sources.scratch import scratch_folder
@@ -38,6 +40,9 @@ HEADERS = {
 
 # A file whose name starts with this stands for the path that follows, percent-encoded.
 _ALIAS_PREFIX = "alias-of-"
+# A folder named in the same way holds the rest of a restored file, in parts that repeat its header.
+_REST_PREFIX = "rest-of-"
+PART_LINES = 2_000_000
 
 
 def needs_alias(path: str) -> bool:
@@ -55,6 +60,10 @@ def path_named(name: str) -> str:
     return unquote(name.removeprefix(_ALIAS_PREFIX)) if name.startswith(_ALIAS_PREFIX) and "/" not in name else name
 
 
+def _rest_folder(path: str) -> str:
+    return _REST_PREFIX + quote(path, safe="")
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a file keeps each field: ``(field, position)`` pairs for the fields that it has."""
@@ -119,8 +128,10 @@ class CsvArchive:
 
     def _scan(self, layout: Layout, paths: Sequence[str]) -> DataFrame:
         positions = dict(layout.positions)
+        rests = set(map(_rest_folder, paths)).intersection(self._files.names_in(self.root))
+        locations = [*map(self._readable_location, paths), *(f"{self.root}/{rest}" for rest in rests)]
         lines = self.spark.read.csv(
-            [literal_path(self._readable_location(path)) for path in paths],
+            list(map(literal_path, locations)),
             schema=", ".join(f"field_{place} string" for place in range(max(positions.values()) + 1)),
             header=True,
             escape='"',
@@ -149,36 +160,45 @@ class CsvArchive:
         uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         prefix = self._files.absolute(self.root).rstrip("/") + "/"
         relative = F.regexp_replace(uri, rf"(?s)\A[^:]+:(?://[^/]*)?+.{{{len(prefix)}}}", "")
-        aliased = F.url_decode(F.substring_index(uri, f"/{_ALIAS_PREFIX}", -1))
-        return F.when(F.col("_metadata.file_name").startswith(_ALIAS_PREFIX), aliased).otherwise(relative)
+        encoded = F.regexp_extract(uri, rf"/(?:{_ALIAS_PREFIX}|{_REST_PREFIX})([^/]+)(?:/\d+)?\z", 1)
+        is_stand_in = F.col("_metadata.file_name").rlike(rf"\A(?:{_ALIAS_PREFIX}|\d+\z)")
+        return F.when(is_stand_in, F.url_decode(encoded)).otherwise(relative)
 
 
 def unpack_lines(lines: DataFrame) -> str:
     """Restore a folder that is stored as ``file_path``, ``line_no`` and ``line_text``; return where it now lies.
 
-    Tasks write the files side by side, streaming each from a spilling sort. They are then moved to their names, or to
-    aliases which :class:`CsvArchive` resolves.
+    Tasks write the files side by side, long ones in parts of ``PART_LINES``. They are then moved to their names, or
+    to aliases. :class:`CsvArchive` reads a file's parts and aliases as that file.
     """
     spark = lines.sparkSession
-    folder = scratch_folder(spark, "archive")
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    ordered.select("file_path", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("file_path").text(
-        f"{folder}/written"
-    )
-
-    files = FileSystem(spark, folder)
+    folder, part = scratch_folder(spark, "archive"), ("file_path", "part")
+    ordered = _in_parts(lines).repartition(*part).sortWithinPartitions(*part, "line_no").select(*part, "line_text")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy(*part).text(f"{folder}/written")
+
+    files, parts = FileSystem(spark, folder), defaultdict(list)
+    for written in files.files_under(f"{folder}/written"):
+        if found := re.match(r"file_path=(.+)/part=(-?\d+)/", written):
+            parts[PurePosixPath(unquote(found[1]))].append((int(found[2]), written))
     files.make_folder(f"{folder}/files")
-    for partition in files.names_in(f"{folder}/written"):
-        if not partition.startswith("file_path="):
-            continue
-        path = PurePosixPath(unquote(partition.removeprefix("file_path=")))
+    for path, numbered in parts.items():
         if path.is_absolute() or ".." in path.parts:
             raise ValueError(f"{path} lies outside the archive")
-        (part,) = files.names_in(f"{folder}/written/{partition}")
-        files.move(f"{folder}/written/{partition}/{part}", f"{folder}/files/{readable_name(str(path))}")
+        for number, (_, written) in enumerate(sorted(numbered)):
+            name = f"{_rest_folder(str(path))}/{number}" if number else readable_name(str(path))
+            files.move(f"{folder}/written/{written}", f"{folder}/files/{name}")
     return f"{folder}/files"
 
 
+def _in_parts(lines: DataFrame) -> DataFrame:
+    """The lines with their ``part``, and a copy of each file's first line for every later part."""
+    numbered = lines.select("file_path", "line_no", "line_text", F.floor(F.col("line_no") / PART_LINES).alias("part"))
+    extents = numbered.groupBy("file_path").agg(F.min("line_no").alias("line_no"), F.collect_set("part").alias("parts"))
+    headers = lookup_join(numbered, extents.where(F.size("parts") > 1), ["file_path", "line_no"])
+    copies = headers.withColumn("part", F.explode(F.array_except("parts", F.array("part"))))
+    return numbered.unionByName(copies.drop("parts"))
+
+
 def replay_files(lines: DataFrame, inbox: str, deliveries: int = 2) -> Iterator[int]:
     """Let the files that ``lines`` hold arrive in ``inbox`` in several deliveries, yielding after each."""
     spark = lines.sparkSession
@@ -188,5 +208,8 @@ def replay_files(lines: DataFrame, inbox: str, deliveries: int = 2) -> Iterator[
     files.make_folder(inbox)
     for number in range(deliveries):
         for name in names[number::deliveries]:
+            rest = _rest_folder(path_named(name))
+            if files.exists(f"{unpacked.root}/{rest}"):
+                files.move(f"{unpacked.root}/{rest}", f"{inbox}/{rest}")
             files.move(f"{unpacked.root}/{name}", f"{inbox}/{name}")
         yield number
