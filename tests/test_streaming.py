@@ -119,6 +119,14 @@ def test_a_delivery_with_an_old_modification_time_is_read(receiver):
     assert tuples(job.result(), "mmsi") == [(1,), (2,)]
 
 
+def test_deliveries_that_break_the_order_of_the_feed_are_not_lost_silently(receiver, caplog):
+    job = DistinctPositions(receiver.feed, receiver.output_dir)
+    receiver.deliver(job, report(1, 9000))
+    assert "on-time reports" not in caplog.text
+    receiver.deliver(job, report(2, 0))
+    assert "1 on-time reports were delivered after later ones" in caplog.text
+
+
 def test_a_regatta_backlog_runs_in_bounded_batches_across_a_restart(spark, tmp_path):
     chance = random.Random(3)
     fixes = [

@@ -1,5 +1,6 @@
 """What all live jobs share: checkpoints, the side table of untimely reports, and exactly-once output."""
 
+import logging
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -14,6 +15,8 @@ from wakeline.sources.stored import SnapshotTable
 from wakeline.sources.tables import read_stored
 from wakeline.streaming.feed import Feed
 
+logger = logging.getLogger(__name__)
+
 FIX_SCHEMA = "mmsi bigint, report_time timestamp, latitude double, longitude double"
 
 
@@ -47,7 +50,7 @@ class LiveJob(ABC):
             ]
 
     def catch_up(self, state_partitions: int | None = None) -> None:
-        """Process everything that has arrived, then stop."""
+        """Process everything that has arrived, then stop. Deliveries that broke the feed's order are logged."""
         queries = self.start(state_partitions, availableNow=True)
         try:
             for query in queries:
@@ -55,6 +58,9 @@ class LiveJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
+        if overtaken := sum(state.numRowsDroppedByWatermark for state in states):
+            logger.error("%d on-time reports were delivered after later ones and are not in the result", overtaken)
 
 
 class OnTimeJob(LiveJob):
