@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -53,9 +54,11 @@ def test_random_texts_equal_reading_them_in_order(spark, scattered_tasks, width)
     assert [row.text for row in deduplicated(spark, texts, window_lines=width)] == list(one_by_one(texts, width))
 
 
-def test_a_text_of_very_many_lines(spark):
+def test_a_text_of_very_many_lines_stays_fast_when_a_filter_is_pushed_into_the_result(spark):
     half = "\n".join(map(str, range(40_000)))
-    (row,) = deduplicated(spark, [f"{half}\n{half}"])
+    began = time.monotonic()
+    (row,) = remove_repeated_lines(documents(spark, [(1, f"{half}\n{half}")])).where("text <> ''").collect()
+    assert time.monotonic() - began < 60
     assert row.text == half and row.removed_spans == [(40_000, 79_999)]
 
 

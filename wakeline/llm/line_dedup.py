@@ -1,10 +1,12 @@
 """Removing runs of lines that occurred earlier anywhere in the corpus."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
-from wakeline.llm.expressions import document_key, indices, packed, runs, unpacked
+from wakeline.llm.expressions import document_key, indices, let, packed, runs, unpacked
 
 
 def remove_repeated_lines(
@@ -27,38 +29,55 @@ def remove_repeated_lines(
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
-    lines, filled = F.col("lines"), F.col("filled")
-    # The text travels as its lines only, not a second time inside the row.
-    split = packed(docs, key=document_key(doc_id, text), lines=F.split(text, "\n"))
-    split = split.withColumn("row", F.col("row").withField(f"`{text}`", F.lit("")))
-    filled_lines = F.filter(indices(F.size(lines)), lambda line: _trimmed(lines[line]) != "")
-    windows = indices(F.size(filled) - window_lines + 1)
-
-    def hashed(window: Column) -> Column:
-        members = [_trimmed(lines[filled[window + step]]) for step in range(window_lines)]
-        # 128 bits, since 64 would collide among the billions of windows of a large corpus.
-        return record(window=window, high=F.xxhash64(*members), low=F.xxhash64(F.lit(1), *members))
-
-    def covered_lines(window: Column) -> Column:
-        return F.sequence(filled[window], filled[window + window_lines - 1])
-
-    occurrences = split.withColumn("filled", filled_lines).select("key", F.inline(F.transform(windows, hashed)))
+    # The text travels on its own, not a second time inside the row.
+    keyed = packed(docs, key=document_key(doc_id, text), text=text)
+    keyed = keyed.withColumn("row", F.col("row").withField(f"`{text}`", F.lit("")))
+    lines = F.split("text", "\n")
+
+    occurrences = keyed.select("key", F.inline(let(lines, partial(_hashed_windows, width=window_lines))))
     firsts = occurrences.groupBy("high", "low").agg(F.min(F.struct("key", "window")).alias("first"))
     originals = firsts.select("first.*").groupBy("key").agg(F.collect_list("window").alias("originals"))
 
-    later = F.array_except(windows, F.coalesce("originals", F.array()))
-    marked = split.join(originals, "key", "left").withColumn("filled", filled_lines)
-    marked = marked.withColumn("removed", F.array_distinct(F.flatten(F.transform(later, covered_lines))))
-
-    kept = F.transform(F.array_except(indices(F.size(lines)), "removed"), lambda line: lines[line])
-    spans = runs(F.col("removed"), lambda line, following: following > line + 1)
+    covered = partial(_covered_lines, originals=F.coalesce("originals", F.array()), width=window_lines)
+    # As the output of a generator this is computed once. A plain column is repeated inside every later filter.
+    marked = keyed.join(originals, "key", "left").withColumn("removed", F.explode(F.array(let(lines, covered))))
+    removed = F.col("removed")
+    spans = runs(removed, lambda line, following: following > line + 1)
     return unpacked(
         marked,
-        **{text: F.when(lines.isNotNull(), F.array_join(kept, "\n"))},
-        removed_lines=F.size("removed"),
+        **{text: F.when(F.size(removed) > 0, let(lines, partial(_without, removed))).otherwise(F.col("text"))},
+        removed_lines=F.size(removed),
         removed_spans=F.transform(spans, lambda span: record(first_line=span[0], last_line=F.array_max(span))),
     )
 
 
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
+
+
+def _hashed_windows(lines: Column, width: int) -> Column:
+    """Each window's number and hash. It has 128 bits, since 64 would collide among billions of windows."""
+
+    def of_filled(filled: Column) -> Column:
+        def hashed(window: Column) -> Column:
+            members = [filled[window + step] for step in range(width)]
+            return record(window=window, high=F.xxhash64(*members), low=F.xxhash64(F.lit(1), *members))
+
+        return F.transform(indices(F.size(filled) - width + 1), hashed)
+
+    return let(F.array_remove(F.transform(lines, _trimmed), ""), of_filled)
+
+
+def _covered_lines(lines: Column, originals: Column, width: int) -> Column:
+    """In order, the numbers of the lines under any window that is not among the ``originals``."""
+
+    def of_filled(numbers: Column) -> Column:
+        later = F.array_except(indices(F.size(numbers) - width + 1), originals)
+        ranges = F.transform(later, lambda window: F.sequence(numbers[window], numbers[window + width - 1]))
+        return F.array_distinct(F.flatten(ranges))
+
+    return let(F.filter(indices(F.size(lines)), lambda number: _trimmed(lines[number]) != ""), of_filled)
+
+
+def _without(removed: Column, lines: Column) -> Column:
+    return F.array_join(F.transform(F.array_except(indices(F.size(lines)), removed), lambda line: lines[line]), "\n")
