@@ -27,6 +27,14 @@ def document_key(doc_id: Operand, *content: Operand) -> Column:
     return record(anonymous=as_column(doc_id).isNull(), id=doc_id, content=F.xxhash64(*content))
 
 
+def with_rows(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Give each of ``wanted`` one packed ``row`` that has its document ``key``. The rows are shuffled once."""
+    # Joined as structs, one key would be cast to the other's nullability, which costs a second shuffle.
+    as_text = F.to_json("key").alias("key_text")
+    distinct = keyed.select(as_text, "row").dropDuplicates(["key_text"])
+    return wanted.select("*", as_text).join(distinct, "key_text").drop("key_text")
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal. It reaches the JVM as one text, where ``lit`` would make a call per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

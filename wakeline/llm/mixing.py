@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import Operand, as_column, cells_between
-from wakeline.llm.expressions import constant, constant_table, count_below, document_key, indices, packed, unpacked
+from wakeline.llm.expressions import (
+    constant,
+    constant_table,
+    count_below,
+    document_key,
+    indices,
+    packed,
+    unpacked,
+    with_rows,
+)
 from wakeline.llm.offsets import with_offset
 from wakeline.sources.scratch import materialize
 
@@ -105,7 +114,7 @@ class Mix:
             F.sum("tokens").alias("taken"), F.min(F.struct("slot", "position")).alias("start")
         )
         starts = uses.where(2 * F.col("taken") >= F.col("size")).select("key", "start.*")
-        return unpacked(starts.join(self._keyed.dropDuplicates(["key"]), "key").orderBy("slot", "position"))
+        return unpacked(with_rows(starts, self._keyed).orderBy("slot", "position"))
 
 
 def mix_sources(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import Operand
 from wakeline.llm.batches import CHUNK_BYTES, map_texts
-from wakeline.llm.expressions import document_key, packed, unpacked
+from wakeline.llm.expressions import document_key, packed, unpacked, with_rows
 from wakeline.llm.hamming import BITS, hamming_links
 from wakeline.operators import joins
 from wakeline.operators.graphs import connected_components
@@ -56,8 +56,7 @@ def drop_near_duplicates(
     Ties between texts under one id follow their hash. All columns are kept, whatever their names.
     """
     keepers = _with_representative(docs, doc_id, text, shingle_words, max_distance).where("key = representative")
-    kept = packed(docs, key=document_key(doc_id, text)).dropDuplicates(["key"]).join(keepers, "key", "left_semi")
-    return unpacked(kept)
+    return unpacked(with_rows(keepers.select("key").distinct(), packed(docs, key=document_key(doc_id, text))))
 
 
 def _with_representative(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
