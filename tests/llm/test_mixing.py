@@ -40,6 +40,12 @@ def test_the_schedule_walks_the_van_der_corput_sequence(spark, quotas):
     assert [ranks[stream] for stream in range(len(quotas))] == quotas
 
 
+def test_a_schedule_of_twelve_billion_slots_starts_in_proportion(spark):
+    opening = schedule(spark, [4 * 10**9, 8 * 10**9]).where("block >= 0").take(300)
+    assert [row.slot for row in opening] == list(range(300))
+    assert [row.block for row in opening if row.stream == 0] in [list(range(count)) for count in range(98, 103)]
+
+
 def test_sources_meet_their_targets_in_full_blocks(spark):
     mix = mix_sources(documents(spark, corpus()), WEIGHTS, block_tokens=64)
     taken, uses = Counter(), defaultdict(set)

@@ -50,6 +50,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that Spark will not copy into later filters, because a generator yields it."""
+    return F.explode(F.array(value))
+
+
 def indices(count: Column) -> Column:
     """The numbers from 0 to ``count`` - 1; none unless ``count`` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

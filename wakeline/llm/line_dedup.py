@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
-from wakeline.llm.expressions import document_key, indices, let, packed, runs, unpacked
+from wakeline.llm.expressions import computed_once, document_key, indices, let, packed, runs, unpacked
 
 
 def remove_repeated_lines(
@@ -39,8 +39,7 @@ def remove_repeated_lines(
     originals = firsts.select("first.*").groupBy("key").agg(F.collect_list("window").alias("originals"))
 
     covered = partial(_covered_lines, originals=F.coalesce("originals", F.array()), width=window_lines)
-    # As the output of a generator this is computed once. A plain column is repeated inside every later filter.
-    marked = keyed.join(originals, "key", "left").withColumn("removed", F.explode(F.array(let(lines, covered))))
+    marked = keyed.join(originals, "key", "left").withColumn("removed", computed_once(let(lines, covered)))
     removed = F.col("removed")
     spans = runs(removed, lambda line, following: following > line + 1)
     return unpacked(

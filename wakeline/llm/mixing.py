@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import Operand, as_column, cells_between
 from wakeline.llm.expressions import (
+    computed_once,
     constant,
     constant_table,
     count_below,
@@ -74,12 +75,14 @@ def schedule(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
         return sum(F.getbit(point, F.lit(bit)) * differing_at(bit) for bit in range(bits))
 
     reversal = sum(F.shiftleft(F.getbit("id", F.lit(bit)).cast("bigint"), bits - 1 - bit) for bit in range(bits))
-    points = spark.range(1 << bits).select(reversal.alias("point")).where(point < bounds[-1])
     low, high = (F.get(constant(bounds, "array<bigint>"), at) for at in (stream, stream + 1))
-    return points.withColumn("stream", count_below(bounds, point + 1) - 1).select(
-        earlier_points_below(F.lit(bounds[-1])).alias("slot"),
-        "stream",
-        (earlier_points_below(high) - earlier_points_below(low)).alias("block"),
+    return (
+        spark.range(1 << bits)
+        .withColumn("point", computed_once(reversal))
+        .where(point < bounds[-1])
+        .withColumn("stream", computed_once(count_below(bounds, point + 1) - 1))
+        .withColumn("block", computed_once(earlier_points_below(high) - earlier_points_below(low)))
+        .select(earlier_points_below(F.lit(bounds[-1])).alias("slot"), "stream", "block")
     )
 
 
