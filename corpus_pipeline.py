@@ -16,7 +16,7 @@ from wakeline.llm.line_dedup import remove_repeated_lines
 from wakeline.llm.mixing import mix_sources
 from wakeline.llm.queries import default_tokenizer, judged_by_quality, rotating_weights
 from wakeline.llm.simhash import drop_near_duplicates
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import Generations, materialize
 from wakeline.sources.tables import read_table
 
 
@@ -67,9 +67,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the table ``documents`` in ``sf_dir``. A stage's tables go once the next is stored."""
+    docs, steps = read_table(spark, sf_dir, "documents"), Generations()
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with steps.next():
+            docs = materialize(stage(spark, docs, sf_dir))
     _, last_stage = STAGES[-1]
     return last_stage(spark, docs, sf_dir)
