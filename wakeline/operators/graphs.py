@@ -74,8 +74,12 @@ def spanning_stars(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterato
         held.append(batch)
         rows += batch.num_rows
         if rows >= task_rows:
-            yield _as_stars(pa.Table.from_batches(held))
-            held, rows = [], 0
+            stars = _as_stars(pa.Table.from_batches(held))
+            # Stars that leave room are merged with later edges, so a dense cluster comes out once.
+            held, rows = [stars], stars.num_rows
+            if rows > task_rows // 2:
+                yield stars
+                held, rows = [], 0
     if rows:
         yield _as_stars(pa.Table.from_batches(held))
 
@@ -92,7 +96,7 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
         ends = parent[ends]
         ends = ends[:, ends[0] != ends[1]]
     is_leaf = parent != np.arange(len(nodes))
-    return pa.record_batch({"high": nodes[is_leaf], "low": nodes[parent[is_leaf]]})
+    return pa.record_batch({"high": nodes[is_leaf], "low": nodes[parent[is_leaf]]}, schema=edges.schema)
 
 
 def encounter_groups(encounters: DataFrame) -> DataFrame:
