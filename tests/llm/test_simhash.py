@@ -13,6 +13,7 @@ from wakeline.llm.hamming import Layout, allocate_thresholds, hamming_links
 from wakeline.llm.queries import simhash_groups
 from wakeline.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from wakeline.operators import joins
+from wakeline.operators.graphs import connected_components
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 
@@ -71,7 +72,7 @@ def test_thresholds_are_the_cheapest_that_are_exact():
 def test_correlated_bits_share_a_partition_that_probes_avoid(spark):
     tied = list(range(1, 64, 3))
     mask, chance = sum(1 << bit for bit in tied), random.Random(1)
-    values = [chance.getrandbits(63) & ~mask | chance.choice([0, mask]) for _ in range(12_000)]
+    values = [chance.getrandbits(63) & ~mask | chance.choice([0, mask]) for _ in range(60_000)]
     layout = Layout.fit(stored(spark, values), partitions=3, max_distance=4)
     assert sorted(layout.partitions[0]) == tied and sorted(sum(layout.partitions, [])) == list(range(64))
     assert set(layout.thresholds(np.array(values))[0]) == {-1}
@@ -87,6 +88,13 @@ def test_links_connect_what_all_pairs_connect_with_few_edges(spark, monkeypatch,
     assert len(edges) <= min(2 * len(values), len(pairs))
 
 
+def test_a_dense_cluster_with_millions_of_links_yields_few_edges(spark):
+    values = [sum((n >> bit & 1) << 4 * bit for bit in range(13)) for n in range(1 << 13)]
+    edges = materialize(hamming_links(stored(spark, values), 4))
+    assert edges.count() <= 8 * len(values)
+    assert connected_components(edges).where("component = 0").count() == len(values)
+
+
 def test_odd_rows_and_a_crowd_of_copies(spark, monkeypatch):
     monkeypatch.setattr(joins, "LOOKUP_SHARD_ROWS", 5)
     copies = [(100 + n, prose(50, 900) + " more" * (n % 2)) for n in range(30)]

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import record
@@ -30,9 +30,11 @@ BUCKET_SHARD_ROWS = 1_024
 # Counts are kept exactly for groups of this many bits, and a partition's groups are taken to be independent.
 _GROUP_BITS = 11
 # Shuffling a probe costs about as much as verifying this many candidates.
-_PROBE_COST = 8.0
+_PROBE_COST = 50.0
 # Beyond this many fingerprints, the buckets of three partitions fill up and two wider ones are cheaper.
-_THREE_PARTITION_ROWS = 1 << 28
+_THREE_PARTITION_ROWS = 1 << 30
+# Up to this many candidates are screened in the JVM. More are compared faster as a matrix.
+_SCREENED_PAIRS = 256
 _BATCH_ROWS = 1 << 18
 
 
@@ -66,11 +68,15 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, partitions: int |
         for batch in batches:
             yield from Layout(*shared.value).probes(batch["fingerprint"].to_numpy())
 
-    probes = fingerprints.mapInArrow(probe, "part int, value bigint, fingerprint bigint")
-    probes = lookup_join(probes, crowded, cell, "left").select(*cell, own, F.explode(indices(shards)).alias("shard"))
-    has_link = F.exists("members", lambda other: (other < own) & (F.bit_count(other.bitwiseXOR(own)) <= max_distance))
-    hits = probes.join(buckets.hint("merge"), [*cell, "shard"]).where(has_link).select(own, "members")
-    return hits.mapInArrow(partial(_verify, max_distance=max_distance), "high bigint, low bigint")
+    def has_link(asking: Column) -> Column:
+        return F.exists("members", lambda it: (it < asking) & (F.bit_count(it.bitwiseXOR(asking)) <= max_distance))
+
+    # Sorting brings similar fingerprints into one batch, where their probes are packed together.
+    probes = fingerprints.sortWithinPartitions(own).mapInArrow(probe, "part int, value bigint, asking array<bigint>")
+    probes = lookup_join(probes, crowded, cell, "left").withColumn("shard", F.explode(indices(shards)))
+    tiles = probes.join(buckets.hint("merge"), [*cell, "shard"]).select("asking", "members")
+    worthwhile = tiles.where((F.size("asking") * F.size("members") > _SCREENED_PAIRS) | F.exists("asking", has_link))
+    return worthwhile.mapInArrow(partial(_verify, max_distance=max_distance), "high bigint, low bigint")
 
 
 @dataclass(frozen=True)
@@ -114,15 +120,13 @@ class Layout:
         return allocate_thresholds(self.candidate_counts(fingerprints) + _PROBE_COST * probes[:, :, None])
 
     def probes(self, fingerprints: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """For each fingerprint and partition, every value within its threshold of its own value."""
+        """Every value within a fingerprint's threshold in a partition, with the fingerprints ``asking`` for it."""
         for part, (bits, thresholds) in enumerate(zip(self.partitions, self.thresholds(fingerprints), strict=True)):
             for distance in range(thresholds.max(initial=-1) + 1):
                 flips = np.array([_mask(flipped) for flipped in combinations(bits, distance)], np.int64)
                 asking = fingerprints[thresholds >= distance]
                 for some in np.array_split(asking, len(asking) * len(flips) // _BATCH_ROWS + 1):
-                    values = ((some & _mask(bits))[:, None] ^ flips).ravel()
-                    parts = np.full(len(values), part, np.int32)
-                    yield pa.record_batch({"part": parts, "value": values, "fingerprint": some.repeat(len(flips))})
+                    yield _packed_probes(part, ((some & _mask(bits))[:, None] ^ flips).ravel(), some.repeat(len(flips)))
 
 
 def correlated_partitions(moments: np.ndarray, partitions: int) -> list[list[int]]:
@@ -168,6 +172,13 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
     return np.array(spending[::-1]) - 1
 
 
+def _packed_probes(part: int, values: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(values)
+    distinct, starts = np.unique(values[order], return_index=True)
+    asking = pa.ListArray.from_arrays(np.r_[starts, len(values)], fingerprints[order])
+    return pa.record_batch({"part": np.full(len(distinct), part, np.int32), "value": distinct, "asking": asking})
+
+
 def _mask(bits: list[int] | tuple[int, ...]) -> np.int64:
     return np.uint64(sum(1 << bit for bit in bits)).view(np.int64)
 
@@ -215,15 +226,17 @@ def _summed(fingerprints: DataFrame, statistic: Callable[[np.ndarray], np.ndarra
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each fingerprint with the members of the bucket that it probed, and reduce the links to stars."""
-
-    def links() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(batch.num_rows * _BATCH_ROWS // (len(batch["members"].values) + 1), 1)
-            for start in range(0, batch.num_rows, step):
-                own, members = batch.slice(start, step).columns
-                high, low = own.to_numpy().repeat(members.value_lengths().to_numpy()), members.flatten().to_numpy()
-                linked = (low < high) & (np.bitwise_count((high ^ low).view(np.uint64)) <= max_distance)
-                yield pa.record_batch({"high": high[linked], "low": low[linked]})
-
-    return spanning_stars(links(), _BATCH_ROWS)
+    """Compare the fingerprints that probed a bucket with its members, and reduce the links to stars."""
+
+    def links(asking: np.ndarray, members: np.ndarray) -> Iterator[pa.RecordBatch]:
+        step = _BATCH_ROWS // len(members) + 1
+        for start in range(0, len(asking), step):
+            differing = np.bitwise_count((asking[start : start + step, None] ^ members).view(np.uint64))
+            rows, columns = np.divmod(np.flatnonzero(differing <= max_distance), len(members))
+            high, low = asking[start + rows], members[columns]
+            if (is_new := low < high).any():
+                yield pa.record_batch({"high": high[is_new], "low": low[is_new]})
+
+    tiles = (tile for batch in batches for tile in zip(*batch.columns, strict=True))
+    found = (batch for tile in tiles for batch in links(*(side.values.to_numpy() for side in tile)))
+    return spanning_stars(found, _BATCH_ROWS)
