@@ -54,7 +54,7 @@ class LaneSettings:
     contrast: float = 3.0
     min_passages: float = 3.5
     half_width_km: float = 3.0
-    link_km: float = 5.0
+    link_km: float = 7.0
     max_turn_degrees: float = 110.0
     min_length_km: float = 10.0
     rules: TrackRules = TrackRules()
