@@ -194,7 +194,10 @@ def _in_parts(lines: DataFrame) -> DataFrame:
     """The lines with their ``part``, and a copy of each file's first line for every later part."""
     numbered = lines.select("file_path", "line_no", "line_text", F.floor(F.col("line_no") / PART_LINES).alias("part"))
     extents = numbered.groupBy("file_path").agg(F.min("line_no").alias("line_no"), F.collect_set("part").alias("parts"))
-    headers = lookup_join(numbered, extents.where(F.size("parts") > 1), ["file_path", "line_no"])
+    long_files = extents.where(F.size("parts") > 1)
+    if long_files.isEmpty():
+        return numbered
+    headers = lookup_join(numbered, long_files, ["file_path", "line_no"])
     copies = headers.withColumn("part", F.explode(F.array_except("parts", F.array("part"))))
     return numbered.unionByName(copies.drop("parts"))
 
