@@ -2,7 +2,8 @@
 
 The leaves are paragraphs, which end at a line feed. A section ends after a blank paragraph, or after one whose hash
 says so, on average every eighth. Because content decides the boundaries, an insertion leaves all other sections as
-they were. Everything is a column expression within one row, so nothing is shuffled.
+they were. A leaf also lists the hashes of its sentences, which tell how much of an edited paragraph is left.
+Everything is a column expression within one row, so nothing is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,18 +14,26 @@ from wakeline.llm.expressions import let, packed, runs, unpacked
 
 REMOVED, ADDED = "removed", "added"
 
+# A sentence runs to the first full stop after its 16th character. Text without one is cut every 128 characters or so.
+SENTENCE_PATTERN = r"(?s).{1,16}[^.!?。！？]{0,112}[.!?。！？]? ?"
+
 
 def merkle_tree(text: Operand) -> Column:
     """The tree of a whole text: its ``root``, its ``size`` and its ``sections``, each a ``hash`` and ``paragraphs``.
 
     A paragraph has a ``hash``, its ``number`` from 0 and its ``size``: its characters plus one for its end. Hashes
-    are SHA-256 in hex, prefixed by level so that no text can pose as an inner node. Null counts as the empty text,
-    which is one empty paragraph.
+    are SHA-256 in hex, prefixed by level so that no text can pose as an inner node. A paragraph's ``sentences``
+    cover it and have the same three fields; their hashes never decide equality, so 64 bits are enough. Null counts
+    as the empty text, which is one empty paragraph.
     """
 
+    def sentence(wording: Column, number: Column) -> Column:
+        return record(hash=F.xxhash64(wording), number=number, size=F.length(wording))
+
     def leaf(paragraph: Column, number: Column) -> Column:
         digest = F.sha2(F.concat(F.lit("paragraph:"), paragraph), 256)
-        return record(hash=digest, number=number, size=F.length(paragraph) + 1)
+        parts = F.regexp_extract_all(F.concat(paragraph, F.lit(" ")), F.lit(SENTENCE_PATTERN), 0)
+        return record(hash=digest, number=number, size=F.length(paragraph) + 1, sentences=F.transform(parts, sentence))
 
     def parent_hash(level: str, children: Column) -> Column:
         return F.sha2(F.concat_ws("", F.lit(f"{level}:"), children["hash"]), 256)
@@ -45,28 +54,20 @@ def tree_edits(old: Column, new: Column) -> Column:
     Only branches that differ are opened. Equal paragraphs are matched one to one wherever they stand, so a further
     copy of a paragraph is an edit and a move is not. Numbers refer to the tree that has the paragraph.
     """
+    return F.sort_array(F.transform(_edited_paragraphs(old, new), lambda leaf: leaf.dropFields("hash", "sentences")))
 
-    def sections(tree: Column, change: str) -> Column:
-        return F.transform(
-            tree["sections"],
-            lambda node: record(hash=node["hash"], change=F.lit(change), paragraphs=node["paragraphs"]),
-        )
 
-    def paragraphs(section: Column) -> Column:
-        return F.transform(
-            section["paragraphs"],
-            lambda leaf: record(hash=leaf["hash"], change=section["change"], number=leaf["number"], size=leaf["size"]),
-        )
+def sentence_edits(old: Column, new: Column) -> Column:
+    """Within ``tree_edits``, the sentences that only one tree has: ``change``, ``paragraph``, ``number`` and ``size``.
 
-    differing = _unmatched(F.concat(sections(old, REMOVED), sections(new, ADDED)))
-    leaves = _unmatched(F.flatten(F.transform(differing, paragraphs)))
-    edits = F.sort_array(F.transform(leaves, lambda leaf: leaf.dropFields("hash")))
-    return F.when(old["root"] != new["root"], edits).otherwise(F.array())
+    Equal sentences are matched one to one among all edited paragraphs.
+    """
+    return F.sort_array(F.transform(_edited_sentences(old, new), lambda sentence: sentence.dropFields("hash")))
 
 
 def tree_likeness(old: Column, new: Column) -> Column:
-    """The share of both texts that lies in matched paragraphs: 1 for equal texts, 0 if no paragraph is common."""
-    edited = F.aggregate(tree_edits(old, new), F.lit(0).cast("bigint"), lambda total, edit: total + edit["size"])
+    """The share of both texts that lies outside ``sentence_edits``: 1 for equal texts, 0 if no sentence is common."""
+    edited = F.aggregate(_edited_sentences(old, new), F.lit(0).cast("bigint"), lambda total, it: total + it["size"])
     return 1 - edited / (old["size"] + new["size"])
 
 
@@ -79,6 +80,36 @@ def fingerprint_documents(docs: DataFrame, *, text: str = "text") -> DataFrame:
     return unpacked(packed(docs, tree=merkle_tree(text)), fingerprint="tree.root", tree="tree")
 
 
+def _edited_paragraphs(old: Column, new: Column) -> Column:
+    def sections(tree: Column, change: str) -> Column:
+        return F.transform(
+            tree["sections"],
+            lambda node: record(hash=node["hash"], change=F.lit(change), paragraphs=node["paragraphs"]),
+        )
+
+    def paragraphs(section: Column) -> Column:
+        def marked(leaf: Column) -> Column:
+            details = {name: leaf[name] for name in ("number", "size", "sentences")}
+            return record(hash=leaf["hash"], change=section["change"], **details)
+
+        return F.transform(section["paragraphs"], marked)
+
+    differing = _unmatched(F.concat(sections(old, REMOVED), sections(new, ADDED)))
+    leaves = _unmatched(F.flatten(F.transform(differing, paragraphs)))
+    return F.when(old["root"] != new["root"], leaves).otherwise(F.array())
+
+
+def _edited_sentences(old: Column, new: Column) -> Column:
+    def sentences(leaf: Column) -> Column:
+        def marked(sentence: Column) -> Column:
+            details = {name: sentence[name] for name in ("number", "size")}
+            return record(hash=sentence["hash"], change=leaf["change"], paragraph=leaf["number"], **details)
+
+        return F.transform(leaf["sentences"], marked)
+
+    return _unmatched(F.flatten(F.transform(_edited_paragraphs(old, new), sentences)))
+
+
 def _unmatched(nodes: Column) -> Column:
     """The nodes that are left when those of equal ``hash`` and opposite ``change`` cancel in pairs.
 
