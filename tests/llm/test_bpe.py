@@ -2,9 +2,11 @@ import hashlib
 import os
 import random
 import struct
+from itertools import batched
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +43,16 @@ def test_any_text_gets_the_ids_of_the_library(encoders, text):
     assert ours(text) == theirs(text)
 
 
+def test_every_letter_digit_and_space_is_split_as_in_the_library():
+    # Each byte merges with an "a" or a "0" before it, so the ids show whether the two lie in one piece.
+    single = [bytes([code]) for code in range(256)]
+    tokens = [*single, *(lead + byte for lead in (b"a", b"0") for byte in single)]
+    ours, theirs = both_encoders({token: rank for rank, token in enumerate(tokens)})
+    for characters in batched(regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000)))), 50):
+        text = "".join(f"a{character} 0{character} " for character in characters)
+        assert ours(text) == theirs(text)
+
+
 def test_huge_pieces_and_huge_texts(encoders):
     ours, theirs = encoders
     one_word = "".join(random.Random(0).choices("etaoin", k=20_000))

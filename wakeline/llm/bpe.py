@@ -8,6 +8,7 @@ the time is linear even in a word of a million letters.
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from itertools import batched, pairwise
@@ -28,6 +29,22 @@ from wakeline.llm.batches import CHUNK_BYTES, map_texts
 # The split pattern of the GPT-2 vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16.0. The regex package knows them, but to tiktoken they are other signs.
+_NEWER_LETTERS_AND_DIGITS = (
+    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
+# Testing one wide range first spares most characters the walk through the list.
+_NEWER_CHARACTER = re.compile(f"[{_NEWER_LETTERS_AND_DIGITS[0]}-\U0010ffff](?<=[{_NEWER_LETTERS_AND_DIGITS}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # Entries that a worker remembers, of encoded pieces and of compared neighbours: at most some 80 MB each.
 _MEMO_ENTRIES = 1 << 19
 _LONGEST_REMEMBERED_PIECE = 32
@@ -141,9 +158,11 @@ class Encoder:
 
     def _split(self, text: str) -> Iterable[Sequence[str]]:
         """All matches of the pattern, in lists of bounded length."""
-        if len(text) <= CHUNK_BYTES and not self._splitter.groups:
+        masked, newer = _NEWER_CHARACTER.subn(_NEVER_ASSIGNED, text)
+        if len(text) <= CHUNK_BYTES and not newer and not self._splitter.groups:
             return [self._splitter.findall(text, concurrent=False)]
-        return batched((match[0] for match in self._splitter.finditer(text, concurrent=False)), CHUNK_BYTES)
+        matches = self._splitter.finditer(masked, concurrent=False)
+        return batched((text[match.start() : match.end()] for match in matches), CHUNK_BYTES)
 
     def _longest_proper_prefix(self, spelling: str) -> int:
         prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
