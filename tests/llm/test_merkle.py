@@ -7,14 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import clashing_columns_survive, documents, odd_rows, runs_python, table, with_clashing_columns
-from wakeline.llm.merkle import (
-    SENTENCE_PATTERN,
-    fingerprint_documents,
-    merkle_tree,
-    sentence_edits,
-    tree_edits,
-    tree_likeness,
-)
+from wakeline.llm.merkle import SENTENCE_PATTERN, fingerprint_documents, merkle_tree, tree_edits, tree_likeness
 
 
 def plain_root(text):
@@ -30,17 +23,19 @@ def plain_root(text):
 
 
 def plain_likeness(old, new):
-    def sentences(text):
-        return Counter(each for paragraph in text.split("\n") for each in re.findall(SENTENCE_PATTERN, f"{paragraph} "))
+    def sentences(paragraphs):
+        return {sentence for paragraph in paragraphs for sentence in re.findall(SENTENCE_PATTERN, paragraph)}
 
-    return 2 * sum(map(len, (sentences(old) & sentences(new)).elements())) / (len(old + new) + 2)
+    olds, news = (Counter(f"{paragraph} " for paragraph in text.split("\n")) for text in (old, new))
+    common = [*(olds & news).elements(), *(sentences(olds - news) & sentences(news - olds))]
+    return 2 * sum(map(len, common)) / (len(old + new) + 2)
 
 
-def compared(spark, pairs, edits=tree_edits):
+def compared(spark, pairs):
     texts = table(spark, "n int, old string, new string", [(n, *pair) for n, pair in enumerate(pairs)])
     trees = texts.select("n", merkle_tree("old").alias("old"), merkle_tree("new").alias("new"))
     old, new = F.col("old"), F.col("new")
-    rows = trees.select("n", edits(old, new).alias("edits"), tree_likeness(old, new).alias("likeness")).collect()
+    rows = trees.select("n", tree_edits(old, new).alias("edits"), tree_likeness(old, new).alias("likeness")).collect()
     return [([tuple(edit) for edit in row.edits], row.likeness) for row in sorted(rows)]
 
 
@@ -56,16 +51,16 @@ def test_edits_are_located(spark):
     ]
 
 
-def test_an_edit_is_located_within_its_paragraph(spark):
+def test_the_unchanged_part_of_an_edited_paragraph_counts(spark):
     first, second, other = "The first sentence stays. ", "The second one will go.", "Another takes its place."
     pairs = [(f"title\n{first}{second}", f"title\n{first}{other}"), ("ab" * 128, "ab" * 64 + "c" * 128)]
-    assert compared(spark, pairs, sentence_edits) == [
-        ([("added", 1, 1, 25), ("removed", 1, 1, 24)], pytest.approx(64 / 113)),
-        ([("added", 0, 1, 129), ("removed", 0, 1, 129)], pytest.approx(128 / 257)),
+    assert compared(spark, pairs) == [
+        ([("added", 1, 51), ("removed", 1, 50)], pytest.approx(64 / 113)),
+        ([("added", 0, 257), ("removed", 0, 257)], pytest.approx(128 / 257)),
     ]
 
 
-def test_likeness_equals_a_count_of_common_sentences(spark):
+def test_likeness_equals_a_count_of_common_paragraphs_and_sentences(spark):
     chance = random.Random(0)
     choices = ["\n", "\n", "\n\n", "😀" * 70, "\r", "語。", *("é" * length + ". " for length in range(10, 20))]
     pairs = [tuple("".join(chance.choices(choices, k=chance.randint(1, 60))) for _ in "ab") for _ in range(150)]
@@ -76,7 +71,7 @@ def test_likeness_equals_a_count_of_common_sentences(spark):
 def test_one_edit_in_a_huge_paragraph_is_one_sentence(spark):
     sentences = [f"This is sentence {n}." for n in range(50_000)]
     old, new = " ".join(sentences), " ".join([*sentences[:17], "This one was inserted.", *sentences[17:]])
-    assert compared(spark, [(old, new)], sentence_edits)[0][0] == [("added", 0, 17, 23)]
+    assert (1 - compared(spark, [(old, new)])[0][1]) * (len(old + new) + 2) == pytest.approx(23)
 
 
 def test_one_edit_among_many_paragraphs_changes_one_branch(spark):

@@ -2,7 +2,7 @@
 
 The leaves are paragraphs, which end at a line feed. A section ends after a blank paragraph, or after one whose hash
 says so, on average every eighth. Because content decides the boundaries, an insertion leaves all other sections as
-they were. A leaf also lists the hashes of its sentences, which tell how much of an edited paragraph is left.
+they were. A leaf also lists digests of its sentences, which tell how much of an edited paragraph is left.
 Everything is a column expression within one row, so nothing is shuffled.
 """
 
@@ -15,7 +15,8 @@ from wakeline.llm.expressions import let, packed, runs, unpacked
 REMOVED, ADDED = "removed", "added"
 
 # A sentence runs to the first full stop after its 16th character. Text without one is cut every 128 characters or so.
-SENTENCE_PATTERN = r"(?s).{1,16}[^.!?。！？]{0,112}[.!?。！？]? ?"
+SENTENCE_PATTERN = r"(?s).{1,16}+[^.!?。]{0,112}+[.!?。]? ?"
+_SIZE_BITS = 8
 
 
 def merkle_tree(text: Operand) -> Column:
@@ -23,12 +24,12 @@ def merkle_tree(text: Operand) -> Column:
 
     A paragraph has a ``hash``, its ``number`` from 0 and its ``size``: its characters plus one for its end. Hashes
     are SHA-256 in hex, prefixed by level so that no text can pose as an inner node. A paragraph's ``sentences``
-    cover it and have the same three fields; their hashes never decide equality, so 64 bits are enough. Null counts
-    as the empty text, which is one empty paragraph.
+    cover it; each is one long, a hash with the size in its last byte, and none decides equality. Null counts as the
+    empty text, which is one empty paragraph.
     """
 
-    def sentence(wording: Column, number: Column) -> Column:
-        return record(hash=F.xxhash64(wording), number=number, size=F.length(wording))
+    def sentence(wording: Column) -> Column:
+        return F.shiftleft(F.xxhash64(wording), _SIZE_BITS).bitwiseOR(F.length(wording))
 
     def leaf(paragraph: Column, number: Column) -> Column:
         digest = F.sha2(F.concat(F.lit("paragraph:"), paragraph), 256)
@@ -57,18 +58,23 @@ def tree_edits(old: Column, new: Column) -> Column:
     return F.sort_array(F.transform(_edited_paragraphs(old, new), lambda leaf: leaf.dropFields("hash", "sentences")))
 
 
-def sentence_edits(old: Column, new: Column) -> Column:
-    """Within ``tree_edits``, the sentences that only one tree has: ``change``, ``paragraph``, ``number`` and ``size``.
+def tree_likeness(old: Column, new: Column) -> Column:
+    """The share of both texts that they have in common: 1 for equal texts, 0 if no sentence is common.
 
-    Equal sentences are matched one to one among all edited paragraphs.
+    Matched paragraphs count whole. Of the others, each distinct sentence that both sides have counts once.
     """
-    return F.sort_array(F.transform(_edited_sentences(old, new), lambda sentence: sentence.dropFields("hash")))
 
+    def total(sizes: Column) -> Column:
+        return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
 
-def tree_likeness(old: Column, new: Column) -> Column:
-    """The share of both texts that lies outside ``sentence_edits``: 1 for equal texts, 0 if no sentence is common."""
-    edited = F.aggregate(_edited_sentences(old, new), F.lit(0).cast("bigint"), lambda total, it: total + it["size"])
-    return 1 - edited / (old["size"] + new["size"])
+    def edited_size(leaves: Column) -> Column:
+        def sentences(change: str) -> Column:
+            return F.flatten(F.filter(leaves, lambda leaf: leaf["change"] == change)["sentences"])
+
+        common = F.array_intersect(sentences(REMOVED), sentences(ADDED))
+        return total(leaves["size"]) - 2 * total(F.transform(common, lambda it: it.bitwiseAND((1 << _SIZE_BITS) - 1)))
+
+    return 1 - let(_edited_paragraphs(old, new), edited_size) / (old["size"] + new["size"])
 
 
 def fingerprint_documents(docs: DataFrame, *, text: str = "text") -> DataFrame:
@@ -99,17 +105,6 @@ def _edited_paragraphs(old: Column, new: Column) -> Column:
     return F.when(old["root"] != new["root"], leaves).otherwise(F.array())
 
 
-def _edited_sentences(old: Column, new: Column) -> Column:
-    def sentences(leaf: Column) -> Column:
-        def marked(sentence: Column) -> Column:
-            details = {name: sentence[name] for name in ("number", "size")}
-            return record(hash=sentence["hash"], change=leaf["change"], paragraph=leaf["number"], **details)
-
-        return F.transform(leaf["sentences"], marked)
-
-    return _unmatched(F.flatten(F.transform(_edited_paragraphs(old, new), sentences)))
-
-
 def _unmatched(nodes: Column) -> Column:
     """The nodes that are left when those of equal ``hash`` and opposite ``change`` cancel in pairs.
 
