@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import table, with_clashing_columns
-from wakeline.llm import queries_sql
+from wakeline.llm import queries_sql, top_k
 from wakeline.llm.cover_tree import CoverTree, DualTreeSearch
 from wakeline.llm.queries import nearest_embeddings
 from wakeline.llm.top_k import top_inner_products
@@ -54,7 +54,9 @@ def test_pruning_skips_pairs_but_no_match(width, spread, most_scored):
     assert search.scored_pairs <= most_scored * 100 * 900
 
 
-def test_many_blocks_equal_brute_force_with_a_third_of_the_rows_tied(spark, scattered_tasks):
+@pytest.mark.parametrize("room", [1, 800, top_k._TASK_NUMBERS], ids=["one tree a task", "two trees", "all trees"])
+def test_many_blocks_equal_brute_force_with_a_third_of_the_rows_tied(spark, scattered_tasks, monkeypatch, room):
+    monkeypatch.setattr(top_k, "_TASK_NUMBERS", room)
     rows = [(n, [70, 70, -70, 70] if n % 3 == 0 else point) for n, point in enumerate(clustered(300, 4, 30).tolist())]
     data = with_clashing_columns(table(spark, INTEGERS, rows))
     found = top_inner_products(data.where("vec_id % 4 = 0"), data, 7, block_rows=20, leaf_size=2)

@@ -17,6 +17,8 @@ from wakeline.sources.scratch import materialize
 
 # The most components in a block, which bounds a task's memory however long the vectors are.
 _BLOCK_COMPONENTS = 1 << 21
+# The most numbers, of eight bytes each, that a task holds for its queries and their matches.
+_TASK_NUMBERS = 1 << 23
 
 
 def top_inner_products(
@@ -38,8 +40,8 @@ def top_inner_products(
     names. If either table is empty, so is the result.
 
     Both tables are dealt into even blocks by the hash of their ids, so copies of one vector cause no skew, and each
-    block is indexed once. A task holds one query tree and streams its share of the data trees past it, so that the
-    kth scores found in one block prune the next.
+    block is indexed once. A task holds as many query trees as fit in 64 MB and streams its share of the data trees
+    past them, so the data is copied once per such group, and the kth scores found in one block prune the next.
     """
     if min(k, block_rows, leaf_size) < 1:
         raise ValueError("k, block_rows and leaf_size must be positive")
@@ -51,7 +53,8 @@ def top_inner_products(
     rows_each = max(min(block_rows, _BLOCK_COMPONENTS // width), 1)
     query_blocks, data_blocks = (max(math.ceil(count / rows_each), 1) for count in counts)
     tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = min(data_blocks, math.ceil(tasks / query_blocks))
+    groups = math.ceil(query_blocks / max(_TASK_NUMBERS // (rows_each * (width + 2 * k)), 1))
+    lanes = min(data_blocks, math.ceil(tasks / groups))
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -59,11 +62,11 @@ def top_inner_products(
     query_trees = _trees(sides[0], query_blocks, tasks, width, leaf_size)
     data_trees = _trees(sides[1], data_blocks, tasks, width, leaf_size)
     found = (
-        query_trees.select("block", every(lanes), F.lit(False), "tree")
-        .union(data_trees.select(every(query_blocks), F.col("block") % lanes, F.lit(True), "tree"))
-        .toDF("query_block", "lane", "is_data", "tree")
-        .withColumn("job", F.col("query_block").cast("bigint") * lanes + F.col("lane"))
-        .repartitionById(min(tasks, query_blocks * lanes), (F.col("job") % tasks).cast("int"))
+        query_trees.select(F.col("block") % groups, every(lanes), F.lit(False), "tree")
+        .union(data_trees.select(every(groups), F.col("block") % lanes, F.lit(True), "tree"))
+        .toDF("group", "lane", "is_data", "tree")
+        .withColumn("job", F.col("group").cast("bigint") * lanes + F.col("lane"))
+        .repartitionById(min(tasks, groups * lanes), (F.col("job") % tasks).cast("int"))
         .sortWithinPartitions("job", "is_data")
         .mapInArrow(partial(_search, k=k), f"query_id bigint, vec_id bigint, score {number}")
     )
@@ -96,13 +99,16 @@ def _trees(rows: DataFrame, blocks: int, tasks: int, width: int, leaf_size: int)
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Run each query tree against the data trees that follow it under the same job number."""
+    """Run each query tree against the data trees of the same job, which arrive after all its query trees."""
     rows = (row for batch in batches for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist())
     for _, job in groupby(rows, itemgetter("job")):
-        first = next(job)
-        if first["is_data"]:
-            continue
-        search = DualTreeSearch(CoverTree.from_bytes(first["tree"]), k)
+        searches = []
         for row in job:
-            search.search(CoverTree.from_bytes(row["tree"]))
-        yield pa.record_batch(list(search.matches()), ["query_id", "vec_id", "score"])
+            tree = CoverTree.from_bytes(row["tree"])
+            if row["is_data"]:
+                for search in searches:
+                    search.search(tree)
+            else:
+                searches.append(DualTreeSearch(tree, k))
+        for search in searches:
+            yield pa.record_batch(list(search.matches()), ["query_id", "vec_id", "score"])
