@@ -1,3 +1,4 @@
+import re
 import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
@@ -60,6 +61,13 @@ def test_a_key_with_a_third_of_the_rows_overflows_and_small_groups_stay_whole(sp
         assert assign_shards(docs.repartition(5), 8, key="text", slack=0.1).orderBy("doc_id").collect() == rows
 
 
+def test_the_rows_are_shuffled_once_however_many_keys_repeat(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assign_shards(ids(spark, 100).withColumn("text", F.col("doc_id") % 40), 8, key="text").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
+
+
 def test_odd_rows(spark, tmp_path):
     assigned = assign_shards(with_clashing_columns(documents(spark, odd_rows())).withColumn("shard", F.lit("")), 4)
     assert not runs_python(assigned)

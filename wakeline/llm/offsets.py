@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 _SLICES_PER_TASK = 4
 
 
-def with_offset(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, summary: DataFrame | None = None
-) -> DataFrame:
+def with_offset(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
     """Add ``offset``: the sum of ``amount`` over the earlier rows of the same keys, which must not be null.
 
     The first column of ``order`` is a 64-bit hash. Its leading bits cut every key into even slices, whose totals
     are summed before the shuffle, so a window never spans more than a slice. The number of slices follows the
-    session's shuffle partitions and does not affect the result. The rows are shuffled once and read twice; if they
-    are costly to read, pass a narrow copy of them as ``summary``.
+    session's shuffle partitions and does not affect the result. The rows are shuffled once and read twice.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     number = F.shiftright(order[0], 64 - (_SLICES_PER_TASK * tasks).bit_length())
@@ -26,8 +23,7 @@ def with_offset(
         earlier = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
-    counted = rows if summary is None else summary
-    totals = counted.groupBy(*keys, number.alias("slice")).agg(F.sum(amount).alias("sum"))
+    totals = rows.groupBy(*keys, number.alias("slice")).agg(F.sum(amount).alias("sum"))
     starts = totals.select(*cell, total_before(F.col("sum"), keys, ["slice"]).alias("offset"))
     sliced = rows.withColumn("slice", number).join(starts.hint("merge"), cell)
     return sliced.select(*rows.columns, (F.col("offset") + total_before(amount, cell, order)).alias("offset"))

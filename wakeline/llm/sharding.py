@@ -4,8 +4,8 @@ A key belongs to the next virtual node clockwise from its hash. When that node's
 clockwise to the first node whose shard has room (Mirrokni, Thorup and Zadimoghaddam, "Consistent Hashing with Bounded
 Loads", 2018). Balance is thereby guaranteed, and adding a shard or some rows moves only a small part of the rest.
 
-All keys on one arc of the ring walk the same way, so the walk is planned from one count per arc. The rows themselves
-are handled by built-in functions only.
+All keys on one arc of the ring walk the same way, so the walk is planned from one count per arc. Ranks are worked
+out on two hashes per row, and the rows themselves are shuffled once, to meet them. All of it is built-in functions.
 """
 
 import hashlib
@@ -14,7 +14,7 @@ from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.expressions import constant_table, count_below, packed, unpacked
@@ -26,6 +26,8 @@ from wakeline.sources.scratch import materialize
 # Bounds the counts that are collected and the plan that is broadcast, whatever the number of rows.
 MAX_RING_NODES = 1 << 18
 
+_ENTRY = ["draw", "position"]
+
 
 @dataclass(frozen=True)
 class Placement:
@@ -106,28 +108,31 @@ def assign_shards(
         raise ValueError("slack must not be negative")
     ring = Ring(shards, virtual_nodes)
     hashed = packed(rows, position=F.xxhash64(key), draw=F.xxhash64(doc_id, key))
-    hashes = materialize(hashed.drop("row"))
-    repeated = hashes.groupBy("position").count().where(F.col("count") > 1)
-    tiers = materialize(repeated.select("position", F.floor(F.log2("count")).alias("tier")))
-
-    def on_ring(table: DataFrame) -> DataFrame:
-        tiered = lookup_join(table, tiers, ["position"], "left")
-        return tiered.withColumns({"tier": F.coalesce("tier", F.lit(0)), "arc": ring.arc(F.col("position"))})
-
-    summary = on_ring(hashes)
-    counts = {(tier, arc): count for tier, arc, count in summary.groupBy("tier", "arc").count().collect()}
+    entries = materialize(_on_ring(hashed, ring))
+    counts = {(tier, arc): count for tier, arc, count in entries.groupBy("tier", "arc").sum("count").collect()}
     placements = ring.place(counts, shard_capacities(sum(counts.values()), shards, slack))
     plan = constant_table(
         rows.sparkSession,
         [asdict(placement) for placement in placements],
         "tier bigint, arc int, start bigint, stop bigint, shard int, first_slot bigint",
     )
-    ranked = with_offset(on_ring(hashed), ["tier", "arc"], ["draw"], F.lit(1), summary)
-    rank = F.col("offset")
+    firsts = with_offset(entries, ["tier", "arc"], _ENTRY, F.col("count")).drop("count")
+    repeat = F.row_number().over(Window.partitionBy(*_ENTRY).orderBy(F.lit(0))) - 1
+    ranked = hashed.join(firsts.hint("merge"), _ENTRY).withColumn("rank", F.col("offset") + repeat)
+    rank = F.col("rank")
     placed = ranked.join(F.broadcast(plan), ["tier", "arc"]).where((rank >= F.col("start")) & (rank < F.col("stop")))
     return unpacked(placed, shard="shard", slot=F.col("first_slot") + rank - F.col("start"))
 
 
+def _on_ring(hashed: DataFrame, ring: Ring) -> DataFrame:
+    """Per distinct pair of hashes: the ``count`` of its rows, its ``arc``, and a ``tier`` that grows with its key."""
+    entries = materialize(hashed.groupBy(*_ENTRY).count())
+    repeated = entries.groupBy("position").agg(F.sum("count").alias("rows")).where(F.col("rows") > 1)
+    tiers = materialize(repeated.select("position", F.floor(F.log2("rows")).alias("tier")))
+    tiered = lookup_join(entries, tiers, ["position"], "left")
+    return tiered.withColumns({"tier": F.coalesce("tier", F.lit(0)), "arc": ring.arc(F.col("position"))})
+
+
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
     """Write assigned rows as Parquet to ``shard=N`` under ``folder``, which must be new, and return that table.
 
