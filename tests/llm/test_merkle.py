@@ -23,12 +23,10 @@ def plain_root(text):
 
 
 def plain_likeness(old, new):
-    def sentences(paragraphs):
-        return {sentence for paragraph in paragraphs for sentence in re.findall(SENTENCE_PATTERN, paragraph)}
+    def sentences(text):
+        return Counter(each for paragraph in text.split("\n") for each in re.findall(SENTENCE_PATTERN, f"{paragraph} "))
 
-    olds, news = (Counter(f"{paragraph} " for paragraph in text.split("\n")) for text in (old, new))
-    common = [*(olds & news).elements(), *(sentences(olds - news) & sentences(news - olds))]
-    return 2 * sum(map(len, common)) / (len(old + new) + 2)
+    return 2 * sum(map(len, (sentences(old) & sentences(new)).elements())) / (len(old + new) + 2)
 
 
 def compared(spark, pairs):
@@ -60,6 +58,13 @@ def test_the_unchanged_part_of_an_edited_paragraph_counts(spark):
     ]
 
 
+def test_a_repeated_sentence_counts_as_often_as_both_texts_have_it(spark):
+    refrain, copies = "The same sentence again. ", [(3, 3), (5, 2), (2, 5), (1, 4), (0, 3), (50_000, 40_000)]
+    pairs = [(refrain * before + "Old end.", refrain * after + "New end.") for before, after in copies]
+    expected = [2 * 25 * min(counts) / (25 * sum(counts) + 18) for counts in copies]
+    assert [likeness for _, likeness in compared(spark, pairs)] == pytest.approx(expected)
+
+
 def test_likeness_equals_a_count_of_common_paragraphs_and_sentences(spark):
     chance = random.Random(0)
     choices = ["\n", "\n", "\n\n", "😀" * 70, "\r", "語。", *("é" * length + ". " for length in range(10, 20))]

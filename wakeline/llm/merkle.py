@@ -61,18 +61,16 @@ def tree_edits(old: Column, new: Column) -> Column:
 def tree_likeness(old: Column, new: Column) -> Column:
     """The share of both texts that they have in common: 1 for equal texts, 0 if no sentence is common.
 
-    Matched paragraphs count whole. Of the others, each distinct sentence that both sides have counts once.
+    Matched paragraphs count whole. Among the others, equal sentences are matched one to one, so a repeated sentence
+    counts as often as the side with fewer copies has it.
     """
 
-    def total(sizes: Column) -> Column:
-        return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
-
     def edited_size(leaves: Column) -> Column:
         def sentences(change: str) -> Column:
             return F.flatten(F.filter(leaves, lambda leaf: leaf["change"] == change)["sentences"])
 
-        common = F.array_intersect(sentences(REMOVED), sentences(ADDED))
-        return total(leaves["size"]) - 2 * total(F.transform(common, lambda it: it.bitwiseAND((1 << _SIZE_BITS) - 1)))
+        total = F.aggregate(leaves["size"], F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
+        return total - 2 * _common_size(sentences(REMOVED), sentences(ADDED))
 
     return 1 - let(_edited_paragraphs(old, new), edited_size) / (old["size"] + new["size"])
 
@@ -105,6 +103,29 @@ def _edited_paragraphs(old: Column, new: Column) -> Column:
     return F.when(old["root"] != new["root"], leaves).otherwise(F.array())
 
 
+def _common_size(old: Column, new: Column) -> Column:
+    """The total size of the sentences that two arrays share, each copy being matched at most once.
+
+    Both arrays are sorted and then walked side by side, which takes one step per sentence however often it repeats.
+    """
+
+    def walk(olds: Column, news: Column) -> Column:
+        def step(at: Column, _: Column) -> Column:
+            left, right = F.get(olds, at["old"]), F.get(news, at["new"])
+            size = left.bitwiseAND((1 << _SIZE_BITS) - 1)
+            return (
+                F.when(left < right, record(old=at["old"] + 1, new=at["new"], size=at["size"]))
+                .when(left > right, record(old=at["old"], new=at["new"] + 1, size=at["size"]))
+                .when(left == right, record(old=at["old"] + 1, new=at["new"] + 1, size=at["size"] + size))
+                .otherwise(at)
+            )
+
+        start = record(old=F.lit(0), new=F.lit(0), size=F.lit(0).cast("bigint"))
+        return F.aggregate(F.concat(olds, news), start, step)["size"]
+
+    return let(F.sort_array(old), lambda olds: let(F.sort_array(new), lambda news: walk(olds, news)))
+
+
 def _unmatched(nodes: Column) -> Column:
     """The nodes that are left when those of equal ``hash`` and opposite ``change`` cancel in pairs.
 
