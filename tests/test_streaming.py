@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 from pathlib import Path
 
@@ -127,6 +128,47 @@ def test_deliveries_that_break_the_order_of_the_feed_are_not_lost_silently(recei
     assert "1 on-time reports were delivered after later ones" in caplog.text
 
 
+def test_overlapping_parts_of_a_delivery_larger_than_a_batch_are_read_whole_and_once(spark, tmp_path):
+    for part in range(3):
+        heard = [report(part, part), report(part, 9000 + part), report(9, part, received_at=at(5000))]
+        feed(spark, heard).coalesce(1).write.parquet(f"{tmp_path}/feed", "append")
+    job = DistinctPositions(Feed(spark, f"{tmp_path}/feed", batch_bytes=1), f"{tmp_path}/job")
+    job.catch_up(state_partitions=2)
+    job.catch_up(state_partitions=2)
+    assert tuples(job.result(), "mmsi", "report_time") == [(n, start + n) for n in range(3) for start in (0, 9000)]
+    assert tuples(job.set_aside(), "mmsi", "report_time") == [(9, 0), (9, 1), (9, 2)]
+    assert len(list(Path(job.output_dir, "checkpoints/set_aside/commits").glob("[0-9]*"))) == 3
+
+
+def test_a_job_that_keeps_running_logs_overtaken_reports(receiver, caplog):
+    def wait_for(condition):
+        deadline = time.monotonic() + 60
+        while not condition() and not watching.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    spark, folder = receiver.feed.spark, receiver.feed.folder
+    feed(spark, [report(1, 9000)]).coalesce(1).write.parquet(folder, "append")
+    command = ["watch", "--job", "positions", "--every", "200 milliseconds", folder, receiver.output_dir]
+    arguments = cli.build_parser().parse_args(command)
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(arguments.run, spark, arguments)
+        try:
+            wait_for(Path(receiver.output_dir, "checkpoints/result/commits/1").exists)
+            feed(spark, [report(2, 0)]).coalesce(1).write.parquet(folder, "append")
+            wait_for(lambda: "on-time reports" in caplog.text)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    watching.result()
+    assert caplog.text.count("1 on-time reports were delivered after later ones") == 1
+
+
+def test_a_job_that_read_its_feed_in_place_does_not_resume_on_a_sorted_copy(receiver):
+    Path(receiver.output_dir, "checkpoints").mkdir(parents=True)
+    with pytest.raises(ValueError, match="in_order=True"):
+        DistinctPositions(receiver.feed, receiver.output_dir).catch_up()
+
+
 def test_a_regatta_backlog_runs_in_bounded_batches_across_a_restart(spark, tmp_path):
     chance = random.Random(3)
     fixes = [

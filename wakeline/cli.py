@@ -119,12 +119,11 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.every is None:
         job.catch_up()
     else:
-        job.start(processingTime=arguments.every)
-        spark.streams.awaitAnyTermination()
+        job.run(processingTime=arguments.every)
 
 
 def _live_job(spark: SparkSession, arguments: Arguments) -> LiveJob:
-    feed = Feed(spark, arguments.input)
+    feed = Feed(spark, arguments.input, batch_bytes=arguments.batch_bytes, in_order=arguments.in_order)
     if arguments.job in FEED_JOBS:
         return FEED_JOBS[arguments.job](feed, arguments.output)
     if arguments.job in STUDY_JOBS:
@@ -212,6 +211,8 @@ def build_parser() -> argparse.ArgumentParser:
     watching = command("watch", _watch, "input", "output")
     watching.add_argument("--job", required=True, choices=[*FEED_JOBS, *STUDY_JOBS, *AREA_JOBS, "archive"])
     watching.add_argument("--every", help='keep running at this interval, such as "1 minute"; else catch up and stop')
+    watching.add_argument("--batch-bytes", type=int, default=Feed.batch_bytes, metavar="N", help="feed bytes per batch")
+    watching.add_argument("--in-order", action="store_true", help="the feed's files never overlap, so do not sort them")
     watching.add_argument("--watch-areas", help="Parquet table of circular areas")
 
     querying = command("query", _query)

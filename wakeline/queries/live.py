@@ -18,7 +18,7 @@ from wakeline.streaming.tracks import CleanTracks, DistinctPositions, LatestPosi
 
 def _replayed(spark: SparkSession, data_dir: str, make_job: Callable[..., LiveJob], *arguments: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "live")
-    feed = Feed(spark, f"{folder}/feed")
+    feed = Feed(spark, f"{folder}/feed", in_order=True)
     job = make_job(feed, f"{folder}/job", *arguments)
     for _ in feed.replay(position_reports(spark, data_dir)):
         job.catch_up()

@@ -101,6 +101,10 @@ class FileSystem:
             output.close()
         self.move(f"{path}.part", path)
 
+    def modified(self, path: str) -> float:
+        """A file's modification time in epoch seconds."""
+        return self._files.getFileStatus(self._path(path)).getModificationTime() / 1000
+
     def set_modified(self, path: str, epoch_seconds: float) -> None:
         """Set a file's modification time, on file systems that allow it."""
         self._files.setTimes(self._path(path), round(1000 * epoch_seconds), -1)

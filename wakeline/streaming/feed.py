@@ -21,6 +21,14 @@ from wakeline.sources.scratch import scratch_folder
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
 # By default Spark never reads a file that is a week older than the newest, although moved files keep their age.
 FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+ROWS_PER_FILE = 1_000_000
+
+
+def write_in_order(reports: DataFrame, folder: str, parts: int) -> list[str]:
+    """Write ``reports`` to a new ``folder``, each file a span of ``received_at``; return the names, earliest first."""
+    numbered = reports.select(*FEED_SCHEMA.names, F.spark_partition_id().alias("_split"))
+    numbered.repartitionByRange(parts, "received_at", "_split").drop("_split").write.parquet(folder)
+    return [name for name in FileSystem(reports.sparkSession, folder).names_in(folder) if name.endswith(".parquet")]
 
 
 @dataclass(frozen=True)
@@ -30,14 +38,16 @@ class Feed:
     A report is on time if it was received within ``max_delay_seconds`` after it was made. That is a property of
     the row, not of the batch it came in, so results never depend on batch boundaries or restarts.
 
-    A backlog is read oldest file first, in batches of about ``batch_bytes``, which bounds a job's state. Files whose
-    ``received_at`` overlap, such as the parts of one delivery, must together be no larger than that.
+    A backlog is read oldest file first, in batches of about ``batch_bytes``, which bounds a job's state. The parts of
+    a delivery may overlap in ``received_at``, so jobs with a watermark read a sorted copy. Set ``in_order`` to spare
+    them the copy if no file holds a report received before one in an older file, as after :meth:`replay`.
     """
 
     spark: SparkSession
     folder: str
     max_delay_seconds: int = MAX_DELAY_SECONDS
     batch_bytes: int = 1 << 30
+    in_order: bool = False
 
     def reports(self) -> DataFrame:
         """Every report, as it arrives."""
@@ -71,7 +81,7 @@ class Feed:
         clock = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(ticks)).alias("received_at"))
         clock.write.parquet(f"{self.folder}/end-of-feed", "ignore")
 
-    def replay(self, reports: DataFrame, deliveries: int = 2, rows_per_file: int = 1_000_000) -> Iterator[int]:
+    def replay(self, reports: DataFrame, deliveries: int = 2, rows_per_file: int = ROWS_PER_FILE) -> Iterator[int]:
         """Deliver recorded ``reports`` in the order they were received, then close the feed.
 
         Yields each delivery's number once it is in the folder. Every file holds a span of time of its own, so a
@@ -79,11 +89,9 @@ class Feed:
         """
         parts = max(deliveries, self.spark.sparkContext.defaultParallelism, math.ceil(reports.count() / rows_per_file))
         staging = f"{scratch_folder(self.spark, 'replay')}/files"
-        numbered = reports.select(*FEED_SCHEMA.names, F.spark_partition_id().alias("_split"))
-        numbered.repartitionByRange(parts, "received_at", "_split").drop("_split").write.parquet(staging)
+        names = write_in_order(reports, staging, parts)
 
         files = FileSystem(self.spark, self.folder)
-        names = [name for name in files.names_in(staging) if name.endswith(".parquet")]
         oldest = time.time() - len(names) - 1
         files.make_folder(self.folder)
         for number in range(deliveries):

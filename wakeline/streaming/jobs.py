@@ -1,7 +1,11 @@
 """What all live jobs share: checkpoints, the side table of untimely reports, and exactly-once output."""
 
 import logging
+import math
+import time
+import uuid
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.schemas import FEED_SCHEMA, FIX
 from wakeline.session import shuffle_partitions
+from wakeline.sources.files import FileSystem
 from wakeline.sources.scratch import Generations
 from wakeline.sources.stored import SnapshotTable
 from wakeline.sources.tables import read_stored
-from wakeline.streaming.feed import Feed
+from wakeline.streaming.feed import FILE_STREAM_OPTIONS, ROWS_PER_FILE, Feed, write_in_order
 
 logger = logging.getLogger(__name__)
 
 FIX_SCHEMA = "mmsi bigint, report_time timestamp, latitude double, longitude double"
+# Spark remembers the progress of a query's last hundred batches only, so it is read while the query runs.
+_PROGRESS_SECONDS = 2
 
 
 class LiveJob(ABC):
@@ -49,26 +56,82 @@ class LiveJob(ABC):
                 for name, writer in writers.items()
             ]
 
-    def catch_up(self, state_partitions: int | None = None) -> None:
-        """Process everything that has arrived, then stop. Deliveries that broke the feed's order are logged."""
-        queries = self.start(state_partitions, availableNow=True)
+    def run(self, state_partitions: int | None = None, **trigger: Any) -> None:
+        """Run the queries until all have ended or one fails. Deliveries that broke the feed's order are logged."""
+        queries = self.start(state_partitions, **trigger)
+        running = dict.fromkeys(queries, -1)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                for query, last_logged in list(running.items()):
+                    try:
+                        ended = query.awaitTermination(_PROGRESS_SECONDS)
+                    finally:
+                        running[query] = _log_overtaken(query, last_logged)
+                    if ended:
+                        del running[query]
         finally:
             for query in queries:
                 query.stop()
-        states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
-        if overtaken := sum(state.numRowsDroppedByWatermark for state in states):
-            logger.error("%d on-time reports were delivered after later ones and are not in the result", overtaken)
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
+        """Process everything that has arrived, then stop."""
+        self.run(state_partitions, availableNow=True)
+
+
+class FeedSorter(LiveJob):
+    """Copies what arrives in ``source`` to ``feed``, whose files follow each other in ``received_at``.
+
+    All files that are waiting are sorted together, however large they are. That needs no state, and wherever the
+    copy is later cut into batches, none of them moves a watermark past the reports of the next.
+    """
+
+    def __init__(self, source: Feed, output_dir: str):
+        super().__init__(source.spark, output_dir)
+        self.source = source
+        self.feed = replace(source, folder=f"{output_dir}/feed", in_order=True)
+        self._files = FileSystem(self.spark, output_dir)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        arrivals = self.spark.readStream.schema(FEED_SCHEMA).options(**FILE_STREAM_OPTIONS).parquet(self.source.folder)
+        sized = arrivals.select("*", "_metadata.file_path", "_metadata.file_size")
+        return {"feed": sized.writeStream.foreachBatch(self._deliver)}
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(FEED_SCHEMA).parquet(self.feed.folder, recursiveFileLookup=True)
+
+    def _deliver(self, reports: DataFrame, batch_id: int) -> None:
+        previous, target = (f"{self.feed.folder}/delivery-{number}" for number in (batch_id - 1, batch_id))
+        # A delivery enters the feed in one move, so that of an interrupted attempt is either whole or absent.
+        if self._files.exists(target):
+            return
+        staging = f"{self.output_dir}/staging/{uuid.uuid4().hex}"
+        names = write_in_order(reports, staging, self._parts(reports))
+        times = (self._files.modified(f"{previous}/{name}") for name in self._files.names_in(previous))
+        latest = max([time.time() - len(names), *times])
+        for place, name in enumerate(names, 1):
+            self._files.set_modified(f"{staging}/{name}", latest + place)
+        self._files.move(staging, target)
+
+    def _parts(self, reports: DataFrame) -> int:
+        """How many files to write. A batch takes whole files, so those that arrive are not merged beyond its size."""
+        per_file = reports.groupBy("file_path", "file_size").count()
+        files, size, rows = per_file.agg(F.count("*"), F.sum("file_size"), F.sum("count")).fillna(0).first()
+        return max(1, math.ceil(rows / ROWS_PER_FILE), min(files, math.ceil(size / self.feed.batch_bytes)))
 
 
 class OnTimeJob(LiveJob):
-    """A job over the on-time reports of ``feed``. The others go to a side table, for a batch job to pick up."""
+    """A job over the on-time reports of ``feed``. The others go to a side table, for a batch job to pick up.
+
+    Unless the feed is ``in_order``, the job keeps a sorted copy of it in ``output_dir`` and reads that.
+    """
 
     def __init__(self, feed: Feed, output_dir: str):
         super().__init__(feed.spark, output_dir)
-        self.feed = feed
+        self._sorter = None if feed.in_order else FeedSorter(feed, f"{output_dir}/sorted")
+        self.feed = self._sorter.feed if self._sorter else feed
+        self._files = FileSystem(self.spark, output_dir)
+        if self._sorter:
+            self._files.make_folder(self.feed.folder)
         self.table = f"{output_dir}/result"
         self._side_table = f"{output_dir}/set_aside"
 
@@ -79,6 +142,18 @@ class OnTimeJob(LiveJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"set_aside": _appender(self.feed.not_on_time(), self._side_table), "result": self.writer()}
 
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> list[StreamingQuery]:
+        # Checkpoints know files by their paths, so a job that changed folders would read every report again.
+        resumed, was_sorted = (self._files.exists(f"{self.output_dir}/{part}checkpoints") for part in ("", "sorted/"))
+        if resumed and was_sorted != bool(self._sorter):
+            raise ValueError(f"the job in {self.output_dir} can only resume on a feed with in_order={not was_sorted}")
+        if not self._sorter:
+            return super().start(state_partitions, **trigger)
+        self._sorter.catch_up()
+        queries = super().start(state_partitions, **trigger)
+        ends = trigger.get("availableNow") or trigger.get("once")
+        return queries if ends else [*queries, *self._sorter.start(**trigger)]
+
     def set_aside(self) -> DataFrame:
         """The reports that were not on time."""
         return read_stored(self.spark, self._side_table, FEED_SCHEMA)
@@ -153,5 +228,15 @@ def last_fixes(reports: DataFrame) -> DataFrame:
     return latest.select("mmsi", "last.*")
 
 
+def _log_overtaken(query: StreamingQuery, last_logged: int) -> int:
+    """Log the reports that a watermark dropped after batch ``last_logged``; return the last batch logged by now."""
+    for batch in query.recentProgress:
+        overtaken = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        if overtaken and batch.batchId > last_logged:
+            logger.error("%d on-time reports were delivered after later ones and are not in the result", overtaken)
+            last_logged = batch.batchId
+    return last_logged
+
+
 def _appender(stream: DataFrame, table: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", table)
