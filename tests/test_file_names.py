@@ -2,6 +2,7 @@
 
 import os
 import time
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.builders import tuples, write_tables
 from wakeline.plans.loading import IncrementalLoader
 from wakeline.queries import ingest, live
 from wakeline.sources.archive import CsvArchive
+from wakeline.sources.scratch import shared_folder
 from wakeline.streaming.ingest import ArchiveIngest
 
 PATHS = ["a.csv", "_b.csv", "_resent/c.csv", ".d.csv", "ais-2021-12-02T00:00.csv", "_e=1 +%.csv", "10:30/f.csv"]
@@ -31,6 +33,22 @@ def test_a_folder_is_read_in_full(spark, tmp_path):
     assert tuples(CsvArchive(spark, str(tmp_path)).read(), "mmsi", "file_path") == [(str(n), p) for n, p in NUMBERED]
 
 
+@pytest.mark.parametrize("path", ["ais-2021-12-02T00:00.csv", "_resent/.b.csv"])
+def test_a_file_that_spark_would_not_list_is_read_in_place_by_several_tasks(spark, tmp_path, path):
+    lines = [f'16/12/2021 10:25:03,{mmsi},55.2,,"Ærø, ""{mmsi}"""' for mmsi in range(500)]
+    text = "\r\n".join(["\N{BYTE ORDER MARK}Timestamp,MMSI,Latitude,Longitude,Name", *lines, "", "cut,short"])
+    for name in (path, "plain.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    session, scratch = spark.newSession(), set(Path(shared_folder(spark)).iterdir())
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    archive = CsvArchive(session, str(tmp_path))
+    rows, plain = (archive.read(archive.layouts([name])).drop("file_path") for name in (path, "plain.csv"))
+    assert rows.count() == 501 and set(rows.collect()) == set(plain.collect())
+    assert rows.rdd.getNumPartitions() > 4
+    assert set(Path(shared_folder(spark)).iterdir()) <= scratch
+
+
 def test_loads_and_the_stream_take_old_and_hidden_files_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     loader, stream = IncrementalLoader(spark, f"{tmp_path}/store"), ArchiveIngest(spark, str(inbox), f"{tmp_path}/job")

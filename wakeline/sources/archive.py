@@ -21,6 +21,7 @@ from wakeline.schemas import RAW_COLUMNS, REQUIRED_FIELDS
 from wakeline.sources.files import PARALLEL_REQUESTS, FileSystem, literal_path
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.tables import empty_table
+from wakeline.sources.unlisted import read_unlisted_csv
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +44,7 @@ _ALIAS_PREFIX = "alias-of-"
 # A folder named in the same way holds the rest of a restored file, in parts that repeat its header.
 _REST_PREFIX = "rest-of-"
 PART_LINES = 2_000_000
+_CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
 
 
 def needs_alias(path: str) -> bool:
@@ -86,8 +88,8 @@ class Layout:
 class CsvArchive:
     """The ``*.csv`` files at any depth under ``root``, named by their paths relative to it.
 
-    No name is special. Files that Spark cannot read where they are, such as ``_resent/a.csv`` or ``T00:00.csv``,
-    are read from copies in scratch space. A file that is still being written must not end in ``.csv`` yet.
+    No name is special. Files that Spark would not list, such as ``_resent/a.csv`` or ``T00:00.csv``, are read in
+    place by a scan of their own. A file that is still being written must not end in ``.csv`` yet.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -128,33 +130,25 @@ class CsvArchive:
 
     def _scan(self, layout: Layout, paths: Sequence[str]) -> DataFrame:
         positions = dict(layout.positions)
+        schema = ", ".join(f"field_{place} string" for place in range(max(positions.values()) + 1))
         rests = set(map(_rest_folder, paths)).intersection(self._files.names_in(self.root))
-        locations = [*map(self._readable_location, paths), *(f"{self.root}/{rest}" for rest in rests)]
-        lines = self.spark.read.csv(
-            list(map(literal_path, locations)),
-            schema=", ".join(f"field_{place} string" for place in range(max(positions.values()) + 1)),
-            header=True,
-            escape='"',
-            mode="PERMISSIVE",
-        )
+        names, scans = list(map(self._stored_name, paths)), []
+        if listed := [*(name for name in names if not needs_alias(name)), *rests]:
+            locations = [literal_path(f"{self.root}/{name}") for name in listed]
+            lines = self.spark.read.csv(locations, schema, **_CSV_OPTIONS)
+            scans.append(lines.withColumn("file_path", self._file_path()))
+        if unlisted := list(filter(needs_alias, names)):
+            scans.append(read_unlisted_csv(self.spark, self.root, unlisted, schema, _CSV_OPTIONS))
 
         def field(name: str) -> Column:
             return non_empty(f"field_{positions[name]}") if name in positions else F.lit(None).cast("string")
 
-        return lines.select(self._file_path().alias("file_path"), *(field(name).alias(name) for name in RAW_COLUMNS))
+        return reduce(DataFrame.union, scans).select("file_path", *(field(name).alias(name) for name in RAW_COLUMNS))
 
     def _stored_name(self, path: str) -> str:
         alias = readable_name(path)
         return alias if alias == path or self._files.exists(f"{self.root}/{alias}") else path
 
-    def _readable_location(self, path: str) -> str:
-        name = self._stored_name(path)
-        if not needs_alias(name):
-            return f"{self.root}/{name}"
-        copy = f"{scratch_folder(self.spark, 'copy')}/{readable_name(path)}"
-        self._files.copy(f"{self.root}/{name}", copy)
-        return copy
-
     def _file_path(self) -> Column:
         # A plus sign in a path is literal, whereas url_decode would read it as a space.
         uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

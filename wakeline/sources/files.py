@@ -29,6 +29,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def status(self, path: str) -> JavaObject:
+        """Hadoop's record of a file: its full path, length and times."""
+        return self._files.getFileStatus(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """Names of the direct children of ``folder``; none if it does not exist."""
         if not self.exists(folder):
@@ -103,18 +107,12 @@ class FileSystem:
 
     def modified(self, path: str) -> float:
         """A file's modification time in epoch seconds."""
-        return self._files.getFileStatus(self._path(path)).getModificationTime() / 1000
+        return self.status(path).getModificationTime() / 1000
 
     def set_modified(self, path: str, epoch_seconds: float) -> None:
         """Set a file's modification time, on file systems that allow it."""
         self._files.setTimes(self._path(path), round(1000 * epoch_seconds), -1)
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file to ``target``, which must be new and may lie on another file system."""
-        destination, settings = self._path(target), self._files.getConf()
-        output = destination.getFileSystem(settings).create(destination, False)
-        getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(self._open(source), output, settings, True)
-
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to ``target``, which must not exist yet."""
         destination = self._path(target)
