@@ -98,6 +98,20 @@ def test_a_pair_arriving_out_of_order_joins_two_episodes(receiver):
     assert tuples(job.result(), "start_time", "end_time", "alerts") == [(0, 1200, 3), (1801, 1801, 1)]
 
 
+def remembered_rows(job):
+    assert not Path(job.output_dir, "checkpoints/result/state").exists()
+    return SnapshotTable(job.spark, f"{job.output_dir}/carried").read(job.carried_schema).count()
+
+
+def test_a_long_episode_is_remembered_by_its_totals_and_waits_for_the_last_possible_straggler(receiver):
+    job = EncounterEpisodes(receiver.feed, receiver.output_dir)
+    side_by_side = [report(mmsi, second) for mmsi in (1, 2) for second in range(0, 30_001, 100)]
+    receiver.deliver(job, *side_by_side, report(1, 30_600), report(9, 31_260, (0.0, 0.0)))
+    assert job.result().isEmpty() and remembered_rows(job) == 3
+    receiver.deliver(job, report(2, 30_660, received_at=at(31_260)), report(9, 31_861, (0.0, 0.0)))
+    assert tuples(job.result()) == [(1, 2, 0, 30_600, 302, 0.0)]
+
+
 def test_an_encounter_is_judged_only_when_its_window_is_complete(receiver):
     def both(*seconds):
         northbound = [report(1, second, moved(CENTRE, 2 * second)) for second in seconds]

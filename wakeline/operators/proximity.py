@@ -92,7 +92,9 @@ def _within_meters(pairs: DataFrame, first: str, second: str, meters: float) ->
     )
 
 
-def close_pairs(tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str] = ()) -> DataFrame:
+def close_pairs(
+    tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str] = (), shard_rows: int | None = None
+) -> DataFrame:
     """Every pair of reports from different vessels within ``reach``, once, with the lower id as side ``a``.
 
     Each input column but the ``scope`` comes back twice, ending in ``_a`` and ``_b``; ``report_time`` becomes
@@ -100,7 +102,8 @@ def close_pairs(tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str]
     and ``distance_meters``. ``tracks`` is read several times, so pass a stored table, or a watermarked stream.
 
     The earlier report of a pair looks for the later one. That tests each pair once instead of twice, and puts
-    about 2.3 copies of a report into the shuffle where a full neighbourhood would take 27.
+    about 2.3 copies of a report into the shuffle where a full neighbourhood would take 27. Cells with more than
+    ``shard_rows`` reports are spread over several tasks.
     """
     grid = GlobeGrid(reach, _STREAM_CELL_REACHES_WIDE) if tracks.isStreaming else GlobeGrid(reach)
     carried = [name for name in tracks.columns if name not in scope]
@@ -110,7 +113,7 @@ def close_pairs(tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str]
     if tracks.isStreaming:
         candidates = evenly_sharded_join(earlier, later, keys, _STREAM_CELL_SHARDS)
     else:
-        candidates = sharded_join(later, earlier, keys)
+        candidates = sharded_join(later, earlier, keys, shard_rows=shard_rows)
 
     start, end = F.col("report_time_earlier"), F.col("report_time_later")
     in_id_order = F.col("mmsi_earlier") < F.col("mmsi_later")

@@ -1,19 +1,24 @@
 """Live jobs about pairs of vessels: immediate alerts, finished meetings and the validated shortlist."""
 
+import math
+from abc import abstractmethod
+from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import time_bucket
 from wakeline.functions.predicates import has_stationary_status, in_circle, in_period
 from wakeline.operators.encounters import EPISODE_GAP_SECONDS, find_encounters, rank_closest
+from wakeline.operators.joins import PAIRING_SHARD_ROWS
 from wakeline.operators.proximity import close_pairs
 from wakeline.operators.support import with_support
 from wakeline.schemas import ENCOUNTER_KEY, REPORT_KEY, VESSEL_PAIR
 from wakeline.settings import SearchSettings
 from wakeline.sources.stored import SnapshotTable
 from wakeline.streaming.feed import Feed
-from wakeline.streaming.jobs import FIX_SCHEMA, AppendJob, SequencedJob, last_fixes, latest_second
+from wakeline.streaming.jobs import FIX_SCHEMA, AppendJob, CarryingJob, SequencedJob, last_fixes, latest_second, log_overtaken
 from wakeline.streaming.tracks import continue_tracks
 
 
@@ -28,6 +33,52 @@ def live_pairs(feed: Feed, settings: SearchSettings) -> DataFrame:
     return close_pairs(reports.select(*REPORT_KEY), settings.reach)
 
 
+class PairingJob(CarryingJob):
+    """A job over the close pairs among vessels that report being under way in the study's period and area.
+
+    A pair is found in the batch that brings its second report. No jump test applies, since that would mean waiting
+    for each vessel's stragglers. Only the feed's clock and the reports that a straggler could still meet are
+    carried on, so what the job remembers does not grow with the size of a batch.
+    """
+
+    def __init__(self, feed: Feed, output_dir: str, settings: SearchSettings = SearchSettings()):
+        super().__init__(feed, output_dir)
+        self.settings = settings
+
+    @abstractmethod
+    def record(self, pairs: DataFrame, carried: DataFrame, open_from: int, batch_id: int) -> DataFrame | None:
+        """Write what the new ``pairs`` add to the result, and return any rows of the job's own to carry.
+
+        Pairs that are still to come have no report before the epoch second ``open_from``.
+        """
+
+    def inflow(self) -> DataFrame:
+        rules = self.settings.rules
+        has_speed = F.col("sog").between(rules.min_moving_knots, rules.max_reported_knots)
+        in_study = in_period(self.settings.period) & in_circle(self.settings.area)
+        return self.feed.reports_and_ticks(in_study & has_speed & ~has_stationary_status(rules)).select(*REPORT_KEY)
+
+    def step(self, batch: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
+        second, is_report = F.unix_seconds("report_time"), F.col("mmsi").isNotNull()
+        old_clock = F.lit(latest_second(carried)).cast("bigint")
+        is_overtaken = (second < old_clock - self.feed.max_delay_seconds).eqNullSafe(True)
+        clock, overtaken = batch.agg(F.greatest(F.max(second), old_clock), F.count_if(is_report & is_overtaken)).first()
+        log_overtaken(overtaken)
+
+        known = carried.select(*REPORT_KEY, F.lit(False).alias("is_new"))
+        copies = batch.where(~is_overtaken).withColumn("is_new", F.lit(True)).unionByName(known).where(is_report)
+        reports = self.stage(copies.groupBy(*REPORT_KEY).agg(F.bool_and("is_new").alias("is_new")), "reports")
+        # In a small batch a cell is already crowded if it holds more than one core's share of the reports.
+        share = math.ceil(reports.count() / self.spark.sparkContext.defaultParallelism)
+        pairs = close_pairs(reports, self.settings.reach, shard_rows=min(share, PAIRING_SHARD_ROWS))
+
+        open_from = clock - self.feed.max_delay_seconds - self.settings.reach.seconds
+        own = self.record(pairs.where(F.col("is_new_a") | F.col("is_new_b")), carried, open_from, batch_id)
+        tick = self.spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(clock)).alias("report_time"))
+        onward = reports.where(second >= open_from).drop("is_new").unionByName(tick, allowMissingColumns=True)
+        return onward if own is None else onward.unionByName(own, allowMissingColumns=True)
+
+
 class ProximityAlerts(AppendJob):
     """Appends an alert for each close pair as soon as its second report arrives."""
 
@@ -40,9 +91,15 @@ class ProximityAlerts(AppendJob):
         return live_pairs(self.feed, self.settings).select(*ENCOUNTER_KEY, *positions, "distance_meters")
 
 
-class EncounterEpisodes(AppendJob):
+class EncounterEpisodes(PairingJob):
     """Appends one record per meeting, once the two vessels have been apart for ``gap_seconds``."""
 
+    result_schema = (
+        "mmsi_a bigint, mmsi_b bigint, start_time timestamp, end_time timestamp, alerts bigint, "
+        "min_distance_meters double"
+    )
+    carried_schema = f"{FIX_SCHEMA}, {result_schema}"
+
     def __init__(
         self,
         feed: Feed,
@@ -50,21 +107,44 @@ class EncounterEpisodes(AppendJob):
         settings: SearchSettings = SearchSettings(),
         gap_seconds: int = EPISODE_GAP_SECONDS,
     ):
-        super().__init__(feed, output_dir)
-        self.settings = settings
+        super().__init__(feed, output_dir, settings)
         self.gap_seconds = gap_seconds
 
-    def stream(self) -> DataFrame:
+    def record(self, pairs: DataFrame, carried: DataFrame, open_from: int, batch_id: int) -> DataFrame:
+        moments = pairs.select(
+            *VESSEL_PAIR,
+            F.col("event_timestamp").alias("start_time"),
+            F.col("event_timestamp").alias("end_time"),
+            F.lit(1).alias("alerts"),
+            F.col("distance_meters").alias("min_distance_meters"),
+        )
+        unfinished = carried.select(*moments.columns).dropna(subset=["alerts"])
+        episodes = self.stage(self._joined_up(moments.union(unfinished)), "episodes")
+        is_over = F.unix_seconds("end_time") + self.gap_seconds < open_from
+        self.append(episodes.where(is_over), batch_id)
+        return episodes.where(~is_over)
+
+    def _joined_up(self, parts: DataFrame) -> DataFrame:
+        """Merge the parts of meetings that overlap or follow each other within the gap."""
+        totals = [
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("alerts").alias("alerts"),
+            F.min("min_distance_meters").alias("min_distance_meters"),
+        ]
+        # Parts that start within one gap's length belong together, so even a busy pair has few rows left to sort.
+        bucket = time_bucket("start_time", max(self.gap_seconds, 1)).alias("_bucket")
+        in_order = Window.partitionBy(*VESSEL_PAIR).orderBy("_bucket")
+        last_met = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        continues = F.col("start_time") <= last_met + timedelta(seconds=self.gap_seconds)
         return (
-            live_pairs(self.feed, self.settings)
-            .groupBy(*VESSEL_PAIR, F.session_window("event_timestamp", f"{self.gap_seconds} seconds"))
-            .agg(
-                F.min("event_timestamp").alias("start_time"),
-                F.max("event_timestamp").alias("end_time"),
-                F.count("*").alias("alerts"),
-                F.min("distance_meters").alias("min_distance_meters"),
-            )
-            .drop("session_window")
+            parts.groupBy(*VESSEL_PAIR, bucket)
+            .agg(*totals)
+            .withColumn("_opens", F.when(continues, 0).otherwise(1))
+            .withColumn("_episode", F.sum("_opens").over(in_order))
+            .groupBy(*VESSEL_PAIR, "_episode")
+            .agg(*totals)
+            .drop("_episode")
         )
 
 

@@ -57,6 +57,21 @@ class Feed:
         """The reports that came too late, claim to be from the future or have no time."""
         return self.reports().where(~self._is_on_time())
 
+    def reports_and_ticks(self, wanted: Column | None = None) -> DataFrame:
+        """Every copy of each valid, on-time, ``wanted`` report, as soon as it arrives.
+
+        Other rows pass through without ``mmsi``, as bare ticks of the receiver's clock. So time moves on while nothing
+        wanted arrives, and a transponder whose clock is ahead cannot push it past reports still to come.
+        """
+        kept = self._is_on_time() & is_valid_position() & (F.lit(True) if wanted is None else wanted)
+        return (
+            self._rows()
+            .select("received_at", F.when(kept, F.struct(*REPORT_COLUMNS)).alias("report"))
+            .select("report.*", "received_at")
+            .withColumn("report_time", F.coalesce("report_time", "received_at"))
+            .drop("received_at")
+        )
+
     def distinct_reports(self, wanted: Column | None = None) -> DataFrame:
         """The first copy of each valid, on-time, ``wanted`` report, as soon as it arrives; watermarked.
 
@@ -110,18 +125,9 @@ class Feed:
         return elapsed_seconds("report_time", "received_at").between(0, self.max_delay_seconds).eqNullSafe(True)
 
     def _watermarked(self, wanted: Column | None) -> DataFrame:
-        """Valid, on-time, ``wanted`` reports and the closing ticks, under a watermark that none of them is behind.
-
-        Other rows pass through as bare ticks of the receiver's clock. So time moves on while nothing wanted
-        arrives, and a transponder whose clock is ahead cannot push the watermark past reports still to come.
-        """
-        kept = self._is_on_time() & is_valid_position() & (F.lit(True) if wanted is None else wanted)
+        """Valid, on-time, ``wanted`` reports and the closing ticks, under a watermark that none of them is behind."""
         return (
-            self._rows()
-            .select("received_at", F.when(kept, F.struct(*REPORT_COLUMNS)).alias("report"))
-            .select("report.*", "received_at")
-            .withColumn("report_time", F.coalesce("report_time", "received_at"))
-            .drop("received_at")
+            self.reports_and_ticks(wanted)
             .withWatermark("report_time", f"{self.max_delay_seconds + 1} seconds")
             .where(F.col("mmsi").isNotNull() | (F.col("report_time") >= F.lit(END_OF_FEED)))
         )

@@ -66,7 +66,7 @@ class LiveJob(ABC):
                     try:
                         ended = query.awaitTermination(_PROGRESS_SECONDS)
                     finally:
-                        running[query] = _log_overtaken(query, last_logged)
+                        running[query] = _log_dropped(query, last_logged)
                     if ended:
                         del running[query]
         finally:
@@ -173,20 +173,15 @@ class AppendJob(OnTimeJob):
         return read_stored(self.spark, self.table, self.stream().schema.simpleString())
 
 
-class SequencedJob(OnTimeJob):
-    """A job that looks at each vessel's reports in time order.
-
-    Spark's state store holds reports back until they are settled, so each micro-batch continues where the last
-    one ended. The batch operators then do the work, which spreads even one very busy vessel over many tasks, and
-    a few rows per vessel are carried on to the next batch.
-    """
+class CarryingJob(OnTimeJob):
+    """A job that runs batch operators on each micro-batch, and carries a few stored rows on to the next."""
 
     result_schema: str
     carried_schema: str = FIX_SCHEMA
 
     @abstractmethod
-    def settled(self) -> DataFrame:
-        """The feed's settled reports that the job needs."""
+    def inflow(self) -> DataFrame:
+        """The stream whose micro-batches the job works on."""
 
     @abstractmethod
     def step(self, batch: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
@@ -203,20 +198,42 @@ class SequencedJob(OnTimeJob):
         rows.write.parquet(f"{self.table}/batch_id={batch_id}", "overwrite")
 
     def writer(self) -> DataStreamWriter:
-        return self.settled().writeStream.foreachBatch(self._process)
+        return self.inflow().writeStream.foreachBatch(self._process)
 
     def result(self) -> DataFrame:
         return read_stored(self.spark, self.table, self.result_schema)
 
     def _process(self, micro_batch: DataFrame, batch_id: int) -> None:
         # Even a batch that was already processed is read in full, since that is what commits the state store.
-        batch = self.stage(micro_batch, "settled")
+        batch = self.stage(micro_batch, "inflow")
         carry = SnapshotTable(self.spark, f"{self.output_dir}/carried")
         if carry.version < batch_id and not batch.isEmpty():
             with self.batches.next():
                 carry.write(self.step(batch, carry.read(self.carried_schema), batch_id), batch_id)
 
 
+class SequencedJob(CarryingJob):
+    """A job that looks at each vessel's reports in time order.
+
+    Spark's state store holds reports back until they are settled, so each micro-batch continues where the last
+    one ended. The batch operators then do the work, which spreads even one very busy vessel over many tasks, and
+    a few rows per vessel are carried on to the next batch.
+    """
+
+    @abstractmethod
+    def settled(self) -> DataFrame:
+        """The feed's settled reports that the job needs."""
+
+    def inflow(self) -> DataFrame:
+        return self.settled()
+
+
+def log_overtaken(reports: int) -> None:
+    """Tell the operator if any ``reports`` were left out because their delivery broke the order of the feed."""
+    if reports:
+        logger.error("%d on-time reports were delivered after later ones and are not in the result", reports)
+
+
 def latest_second(reports: DataFrame) -> int | None:
     """The epoch second of the latest report, if there is one."""
     return reports.agg(F.unix_seconds(F.max("report_time"))).first()[0]
@@ -228,12 +245,12 @@ def last_fixes(reports: DataFrame) -> DataFrame:
     return latest.select("mmsi", "last.*")
 
 
-def _log_overtaken(query: StreamingQuery, last_logged: int) -> int:
+def _log_dropped(query: StreamingQuery, last_logged: int) -> int:
     """Log the reports that a watermark dropped after batch ``last_logged``; return the last batch logged by now."""
     for batch in query.recentProgress:
         overtaken = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
         if overtaken and batch.batchId > last_logged:
-            logger.error("%d on-time reports were delivered after later ones and are not in the result", overtaken)
+            log_overtaken(overtaken)
             last_logged = batch.batchId
     return last_logged
 
