@@ -112,6 +112,25 @@ def test_a_long_episode_is_remembered_by_its_totals_and_waits_for_the_last_possi
     assert tuples(job.result()) == [(1, 2, 0, 30_600, 302, 0.0)]
 
 
+def test_alerts_remember_only_recent_reports_and_come_once_despite_copies_and_a_crash(receiver, monkeypatch, caplog):
+    def crash(table, rows, version):
+        raise InterruptedError
+
+    job = ProximityAlerts(receiver.feed, receiver.output_dir)
+    seconds = range(0, 30_001, 100)
+    receiver.deliver(job, *(report(mmsi, second) for mmsi in (1, 2) for second in seconds))
+    assert job.result().count() == len(seconds) and remembered_rows(job) == 2 * 7 + 1
+
+    stragglers = [report(mmsi, 29_400, received_at=at(30_000)) for mmsi in (2, 3)]
+    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
+        crashing.setattr(SnapshotTable, "write", crash)
+        receiver.deliver(job, *stragglers, report(1, 0), report(2, 0))
+    ProximityAlerts(receiver.feed, receiver.output_dir).catch_up()
+    expected = [(1, 2, second) for second in seconds] + [(1, 3, 29_400), (2, 3, 29_400)]
+    assert tuples(job.result(), "mmsi_a", "mmsi_b", "timestamp_a") == expected
+    assert "2 on-time reports were delivered after later ones" in caplog.text
+
+
 def test_an_encounter_is_judged_only_when_its_window_is_complete(receiver):
     def both(*seconds):
         northbound = [report(1, second, moved(CENTRE, 2 * second)) for second in seconds]

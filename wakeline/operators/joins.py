@@ -61,13 +61,6 @@ def sharded_join(
     return dealt.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
-def evenly_sharded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
-    """Inner-join on ``keys``, spreading every key over ``shards`` tasks. Nothing is counted, so it suits streams."""
-    dealt = left.withColumn("_shard", F.pmod(F.hash(*left.columns), F.lit(shards)))
-    copied = right.withColumn("_shard", F.explode(F.lit(list(range(shards)))))
-    return dealt.join(copied, [*keys, "_shard"]).drop("_shard")
-
-
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", entries: DataFrame | None = None
 ) -> DataFrame:

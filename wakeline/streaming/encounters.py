@@ -18,21 +18,10 @@ from wakeline.schemas import ENCOUNTER_KEY, REPORT_KEY, VESSEL_PAIR
 from wakeline.settings import SearchSettings
 from wakeline.sources.stored import SnapshotTable
 from wakeline.streaming.feed import Feed
-from wakeline.streaming.jobs import FIX_SCHEMA, AppendJob, CarryingJob, SequencedJob, last_fixes, latest_second, log_overtaken
+from wakeline.streaming.jobs import FIX_SCHEMA, CarryingJob, SequencedJob, last_fixes, latest_second, log_overtaken
 from wakeline.streaming.tracks import continue_tracks
 
 
-def live_pairs(feed: Feed, settings: SearchSettings) -> DataFrame:
-    """The stream of close pairs among vessels that report being under way in the study's period and area.
-
-    No jump test applies, since that would mean waiting for each vessel's stragglers.
-    """
-    rules = settings.rules
-    under_way = F.col("sog").between(rules.min_moving_knots, rules.max_reported_knots) & ~has_stationary_status(rules)
-    reports = feed.distinct_reports(in_period(settings.period) & in_circle(settings.area) & under_way)
-    return close_pairs(reports.select(*REPORT_KEY), settings.reach)
-
-
 class PairingJob(CarryingJob):
     """A job over the close pairs among vessels that report being under way in the study's period and area.
 
@@ -79,16 +68,17 @@ class PairingJob(CarryingJob):
         return onward if own is None else onward.unionByName(own, allowMissingColumns=True)
 
 
-class ProximityAlerts(AppendJob):
+class ProximityAlerts(PairingJob):
     """Appends an alert for each close pair as soon as its second report arrives."""
 
-    def __init__(self, feed: Feed, output_dir: str, settings: SearchSettings = SearchSettings()):
-        super().__init__(feed, output_dir)
-        self.settings = settings
+    result_schema = (
+        "mmsi_a bigint, mmsi_b bigint, timestamp_a timestamp, timestamp_b timestamp, latitude_a double, "
+        "longitude_a double, latitude_b double, longitude_b double, distance_meters double"
+    )
 
-    def stream(self) -> DataFrame:
+    def record(self, pairs: DataFrame, carried: DataFrame, open_from: int, batch_id: int) -> None:
         positions = ("latitude_a", "longitude_a", "latitude_b", "longitude_b")
-        return live_pairs(self.feed, self.settings).select(*ENCOUNTER_KEY, *positions, "distance_meters")
+        self.append(pairs.select(*ENCOUNTER_KEY, *positions, "distance_meters"), batch_id)
 
 
 class EncounterEpisodes(PairingJob):
