@@ -10,6 +10,7 @@ from tests.builders import CENTRE, at, feed, frame, moved, report, tuples
 from tests.comparison import assert_same_rows
 from tests.fleet import MIDNIGHT
 from wakeline import cli
+from wakeline.operators import proximity
 from wakeline.operators.vessels import vessel_register
 from wakeline.plans.census import VesselCensus
 from wakeline.plans.encounter_store import EncounterStore
@@ -159,3 +160,15 @@ def test_withdrawing_a_report_revives_the_next_days_encounter(spark, tmp_path):
     before = files_under(tmp_path)
     assert store.refresh(PositionStore(spark, store_dir).read(), withdrawals).isEmpty()
     assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize("shard_rows", [40, 10_000])
+def test_a_backfill_finds_every_encounter_without_storing_tracks(spark, fleet_dir, tmp_path, monkeypatch, shard_rows):
+    reports = read_table(spark, fleet_dir, "position_reports")
+    expected = EncounterSearch(reports).encounters.toArrow()
+    monkeypatch.delattr(EncounterSearch, "tracks")
+    monkeypatch.setattr(proximity, "TILE_SHARD_ROWS", shard_rows)
+    store = EncounterStore(spark, str(tmp_path))
+    store.backfill(reports, date(2021, 12, 1), date(2021, 12, 31))
+    assert expected.num_rows
+    assert_same_rows(store.read().drop("event_date"), expected)

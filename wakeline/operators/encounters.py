@@ -18,9 +18,11 @@ EPISODE_KEY = (*VESSEL_PAIR, "start_time")
 _TIE_BREAK = ("time_delta_seconds", "event_timestamp", "mmsi_a", "mmsi_b", "timestamp_a")
 
 
-def find_encounters(tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str] = ()) -> DataFrame:
-    """The close pairs of ``tracks`` with the place midway between the two reports; standard columns come first."""
-    pairs = close_pairs(tracks, reach, scope).withColumns(
+def find_encounters(
+    tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str] = (), superset: DataFrame | None = None
+) -> DataFrame:
+    """The :func:`close_pairs` of ``tracks`` with the place midway between the reports; standard columns come first."""
+    pairs = close_pairs(tracks, reach, scope, superset=superset).withColumns(
         {
             "event_latitude": (F.col("latitude_a") + F.col("latitude_b")) / 2,
             "event_longitude": mid_longitude(F.col("longitude_a"), F.col("longitude_b")),

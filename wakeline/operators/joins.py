@@ -28,6 +28,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.count() <= BROADCAST_ROWS
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame | None:
+    """The ``keys`` with more than ``shard_rows`` rows and the ``_shards`` that each needs, if there are any."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_count = F.least(F.ceil(F.col("count") / shard_rows), F.lit(4 * tasks)).alias("_shards")
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > shard_rows).select(*keys, shard_count)
+    with cached(crowded):
+        found = crowded.count()
+        if not found:
+            return None
+        crowded = materialize(crowded)
+    return F.broadcast(crowded) if found <= BROADCAST_ROWS else crowded
+
+
 def sharded_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", shard_rows: int | None = None
 ) -> DataFrame:
@@ -38,17 +51,10 @@ def sharded_join(
     partitions by their bytes, while a few megabytes in one cell already mean billions of comparisons.
     ``how`` is ``inner`` or a left join. ``left`` is read twice, so it should be cheap to compute.
     """
-    shard_rows = shard_rows or PAIRING_SHARD_ROWS
+    crowded = crowded_keys(left, keys, shard_rows or PAIRING_SHARD_ROWS)
+    if crowded is None:
+        return left.join(right.hint("merge"), list(keys), how)
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_count = F.least(F.ceil(F.col("count") / shard_rows), F.lit(4 * tasks)).alias("_shards")
-    crowded = left.groupBy(*keys).count().where(F.col("count") > shard_rows).select(*keys, shard_count)
-    with cached(crowded):
-        crowded_keys = crowded.count()
-        if not crowded_keys:
-            return left.join(right.hint("merge"), list(keys), how)
-        crowded = materialize(crowded)
-    if crowded_keys <= BROADCAST_ROWS:
-        crowded = F.broadcast(crowded)
 
     def spread(side: DataFrame, shard: Column) -> DataFrame:
         sharded = side.join(crowded, list(keys), "left").withColumn("_shard", shard).drop("_shards")

@@ -8,21 +8,26 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import elapsed_seconds, time_bucket
 from wakeline.functions.columns import cells_between
 from wakeline.functions.geo import haversine_km, latitude_reach, longitude_reach, micrometers
-from wakeline.operators.joins import probe_join, sharded_join, suffixed
+from wakeline.operators.joins import crowded_keys, probe_join, sharded_join, suffixed
 from wakeline.schemas import REPORT_KEY
 from wakeline.settings import Reach
+from wakeline.sources.sizing import repartition_for_sorting
 
 CELL = "_cell"
 
 # Larger cells put fewer copies of a report into the shuffle, but bring more distant reports together to be tested.
 _CELL_REACHES_WIDE = 8
 _CELL_REACHES_LONG = 2
+# Tiles are so much larger than cells that only one report in fifteen reaches into a second one.
+_TILE_REACHES_WIDE = 128
+_TILE_REACHES_LONG = 30
+TILE_SHARD_ROWS = 10_000
 
 
 class GlobeGrid:
@@ -32,9 +37,9 @@ class GlobeGrid:
     on it brings every pair within reach together exactly once.
     """
 
-    def __init__(self, reach: Reach, reaches_wide: int = _CELL_REACHES_WIDE):
+    def __init__(self, reach: Reach, reaches_wide: int = _CELL_REACHES_WIDE, reaches_long: int = _CELL_REACHES_LONG):
         self.reach = reach
-        self._seconds = max(_CELL_REACHES_LONG * reach.seconds, 1)
+        self._seconds = max(reaches_long * reach.seconds, 1)
         self._degrees = reaches_wide * latitude_reach(max(reach.meters, 1.0) / 1000)
         self._axis_bits = math.ceil(360 / self._degrees + 4).bit_length()
 
@@ -89,8 +94,51 @@ def _within_meters(pairs: DataFrame, first: str, second: str, meters: float) ->
     )
 
 
+def _candidates_by_cell(tracks: DataFrame, reach: Reach, scope: Sequence[str], shard_rows: int | None) -> DataFrame:
+    """Each report (columns ending in ``_earlier``) with those (``_later``) in the cells that it reaches."""
+    grid, keys = GlobeGrid(reach), [CELL, *scope]
+    earlier = suffixed(grid.reached_cells(tracks, look_back=False), "earlier", but=keys)
+    later = suffixed(grid.home_cells(tracks), "later", but=keys)
+    return sharded_join(later, earlier, keys, shard_rows=shard_rows)
+
+
+def _candidates_by_tile(
+    tracks: DataFrame, superset: DataFrame, reach: Reach, scope: Sequence[str], shard_rows: int | None
+) -> DataFrame:
+    """Like :func:`_candidates_by_cell`, but reports are shuffled by tile and copied into its cells only afterwards.
+
+    The later reports of a crowded tile are dealt into shards, and its earlier ones are copied to every shard.
+    """
+    cells, tiles = GlobeGrid(reach), GlobeGrid(reach, _TILE_REACHES_WIDE, _TILE_REACHES_LONG)
+    lent = tiles.reached_cells(tracks, look_back=False)
+    crowded = crowded_keys(tiles.home_cells(superset), [CELL, *scope], shard_rows or TILE_SHARD_ROWS)
+    task = ["_tile", *scope]
+    is_home = (F.col("_tile") == F.col("_home_tile")) & (F.col(CELL) == F.col("_home_cell"))
+    if crowded is not None:
+        shards = F.coalesce("_shards", F.lit(1))
+        every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+        lent = lent.join(crowded, [CELL, *scope], "left").withColumn("_shard", every_shard)
+        task.append("_shard")
+        is_home &= F.col("_shard") == F.pmod(F.xxhash64(*REPORT_KEY), shards)
+
+    dealt = repartition_for_sorting(lent.withColumnRenamed(CELL, "_tile"), *task)
+    for grid, name in ((tiles, "_home_tile"), (cells, "_home_cell")):
+        dealt = grid.home_cells(dealt).withColumnRenamed(CELL, name)
+
+    def side(suffix: str) -> list[Column]:
+        return [F.col(name).alias(f"{name}_{suffix}") for name in tracks.columns if name not in scope]
+
+    residents = F.collect_list(F.when(is_home, F.struct(*side("later")))).over(Window.partitionBy(CELL, *task))
+    visits = cells.reached_cells(dealt, look_back=False).withColumn("_residents", residents)
+    return visits.select(*scope, *side("earlier"), F.inline("_residents"))
+
+
 def close_pairs(
-    tracks: DataFrame, reach: Reach = Reach(), scope: Sequence[str] = (), shard_rows: int | None = None
+    tracks: DataFrame,
+    reach: Reach = Reach(),
+    scope: Sequence[str] = (),
+    shard_rows: int | None = None,
+    superset: DataFrame | None = None,
 ) -> DataFrame:
     """Every pair of reports from different vessels within ``reach``, once, with the lower id as side ``a``.
 
@@ -101,13 +149,15 @@ def close_pairs(
     The earlier report of a pair looks for the later one. That tests each pair once instead of twice, and puts
     about 2.3 copies of a report into the shuffle where a full neighbourhood would take 27. Cells with more than
     ``shard_rows`` reports are spread over several tasks.
+
+    Given a ``superset`` of the tracks that is cheap to read, such as the reports before cleaning, crowding is counted
+    there, by tiles of many cells. ``tracks`` is then read only once, and about 1.1 copies of it are shuffled.
     """
-    grid = GlobeGrid(reach)
     carried = [name for name in tracks.columns if name not in scope]
-    keys = [CELL, *scope]
-    earlier = suffixed(grid.reached_cells(tracks, look_back=False), "earlier", but=keys)
-    later = suffixed(grid.home_cells(tracks), "later", but=keys)
-    candidates = sharded_join(later, earlier, keys, shard_rows=shard_rows)
+    if superset is None:
+        candidates = _candidates_by_cell(tracks, reach, scope, shard_rows)
+    else:
+        candidates = _candidates_by_tile(tracks, superset, reach, scope, shard_rows)
 
     start, end = F.col("report_time_earlier"), F.col("report_time_later")
     in_id_order = F.col("mmsi_earlier") < F.col("mmsi_later")

@@ -11,12 +11,14 @@ from wakeline.functions.clock import SECONDS_PER_DAY, utc_date
 from wakeline.functions.columns import cells_between
 from wakeline.functions.predicates import in_period
 from wakeline.operators.cleaning import area_reports
+from wakeline.operators.ordering import time_slice
 from wakeline.plans.positions import usable_corrections
 from wakeline.plans.search import EncounterSearch
 from wakeline.schemas import ENCOUNTER_KEY, ENCOUNTER_SCHEMA, VESSEL_PAIR
 from wakeline.settings import Period, SearchSettings
 from wakeline.sources.files import FileSystem
 from wakeline.sources.scratch import materialize
+from wakeline.sources.sizing import repartition_for_sorting
 from wakeline.sources.stored import DailyTable, distinct_days
 
 _REPORTED = [f"{name}_{side}" for side in "ab" for name in ("latitude", "longitude", "vessel_name", "sog", "cog")]
@@ -106,7 +108,8 @@ class EncounterStore:
         # The time range reaches any scan; the list of days also prunes the folders of a table stored by day.
         report_date = F.col("report_date") if "report_date" in reports.columns else utc_date("report_time")
         needed = reports.where(in_period(Period(spans[0].start, spans[-1].end)) & report_date.isin(needed_days))
-        dated = EncounterSearch(needed, self.settings).encounters.withColumn("event_date", utc_date("event_timestamp"))
+        encounters = EncounterSearch(needed, self.settings).encounters_in_one_pass()
+        dated = encounters.withColumn("event_date", utc_date("event_timestamp"))
         return dated.where(F.col("event_date").isin(list(days)))
 
     def _days_affected_by(self, corrections: DataFrame) -> list[date]:
@@ -125,10 +128,14 @@ def compare_encounters(old: DataFrame, new: DataFrame) -> DataFrame:
         distance = F.col("distance_meters").alias(f"{name}_distance_meters")
         return rows.select(*ENCOUNTER_KEY, F.struct(*_REPORTED).alias(name), distance)
 
+    versions = version(old, "old").unionByName(version(new, "new"), allowMissingColumns=True)
+    distances = ("old_distance_meters", "new_distance_meters")
     change_type = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    # The encounters of one meeting repeat the same reports, so they compress well if they travel together.
     return (
-        version(old, "old")
-        .join(version(new, "new"), list(ENCOUNTER_KEY), "full")
+        repartition_for_sorting(versions.withColumn("_slice", time_slice("timestamp_a")), *VESSEL_PAIR, "_slice")
+        .groupBy(*ENCOUNTER_KEY, "_slice")
+        .agg(*(F.max(name).alias(name) for name in ("old", "new", *distances)))
         .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*ENCOUNTER_KEY, change_type.alias("change_type"), "old_distance_meters", "new_distance_meters")
+        .select(*ENCOUNTER_KEY, change_type.alias("change_type"), *distances)
     )

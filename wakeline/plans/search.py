@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import record
 from wakeline.functions.predicates import in_circle, in_period, is_valid_position
 from wakeline.functions.text import summary_text, support_text
-from wakeline.operators.cleaning import clean_tracks, moving_tracks, valid_reports
+from wakeline.operators.cleaning import area_reports, clean_tracks, moving_tracks, valid_reports
 from wakeline.operators.encounters import find_encounters, rank_closest
 from wakeline.operators.maps import draw_maps, encounter_marks
 from wakeline.operators.shapes import area_circles, join_circles
@@ -40,6 +40,12 @@ class EncounterSearch:
         """Every close pair of reports. This is the largest stage, so it streams into its consumer unstored."""
         return find_encounters(self.tracks, self.settings.reach)
 
+    def encounters_in_one_pass(self) -> DataFrame:
+        """The same rows as ``encounters`` without storing the tracks, for callers that need no other stage."""
+        tracks = clean_tracks(self.reports, self.settings).select(*TRACK_COLUMNS)
+        inside = area_reports(self.reports, self.settings.period, self.settings.area)
+        return find_encounters(tracks, self.settings.reach, superset=inside)
+
     @cached_property
     def candidates(self) -> DataFrame:
         """The closest encounters, ranked by ``event_id``."""

@@ -1,7 +1,7 @@
 """File operations through Hadoop, so that any path Spark can read works: HDFS, object stores or local."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
@@ -33,6 +33,11 @@ class FileSystem:
         """Hadoop's record of a file: its full path, length and times."""
         return self._files.getFileStatus(self._path(path))
 
+    def total_bytes(self, paths: Iterable[str]) -> int:
+        """The size of the given files together."""
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            return sum(pool.map(lambda path: self.status(path).getLen(), paths))
+
     def names_in(self, folder: str) -> list[str]:
         """Names of the direct children of ``folder``; none if it does not exist."""
         if not self.exists(folder):
