@@ -6,6 +6,8 @@ import pytest
 
 from wakeline.operators import support
 from wakeline.queries import encounters, incidents, nearness, search, tracks, traffic
+from wakeline.queries.inputs import position_reports
+from wakeline.sources import sizing
 from wakeline.sources.scratch import materialize
 
 
@@ -44,6 +46,13 @@ def test_cleaning_hops_and_days_share_that_shuffle(plan_of):
     assert plan_of(traffic.track_resampling).split("FileScan")[0].count("Exchange") == 1
 
 
+@pytest.mark.parametrize("tasks", [16, 64])
+def test_a_larger_feed_is_cut_into_voyages_by_more_tasks_in_one_shuffle(spark, fleet_dir, plan_of, monkeypatch, tasks):
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.stored_bytes(position_reports(spark, fleet_dir)) / tasks)
+    main_branch = plan_of(traffic.voyage_segments).split("FileScan")[0]
+    assert re.findall(r"(\d+)\), (REPARTITION\w+)", main_branch) == [(str(tasks), "REPARTITION_BY_NUM")]
+
+
 def test_pairs_come_from_one_equi_join(plan_of):
     plan = plan_of(search.proximity_join)
     assert re.findall(r"\w*Join\b", plan) == ["SortMergeJoin"] and plan.count("Exchange") == 2

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import elapsed_seconds, time_bucket
 from wakeline.functions.columns import Operand, as_column, cells_between
 from wakeline.sources.scratch import materialize
+from wakeline.sources.sizing import repartition_for_sorting
 
 SLICE_SECONDS = 3600
 
@@ -38,7 +39,7 @@ def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str], by_size
 
 def _sliced(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
     # Partitioning by the expression, not by the helper column, lets consecutive operators share one shuffle.
-    return rows.repartition(number, *keys).withColumn("_slice", number)
+    return repartition_for_sorting(rows, number, *keys).withColumn("_slice", number)
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
