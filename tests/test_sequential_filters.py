@@ -206,3 +206,20 @@ def test_the_track_queries_on_the_untidy_fleet(spark, fleet_dir):
     smoothed = tuples(queries.track_smoothing(spark, fleet_dir))
     np.testing.assert_allclose(smoothed, plain_kalman(fixes), rtol=0, atol=1e-7)
     assert tuples(queries.track_simplification(spark, fleet_dir)) == plain_simplification(fixes)
+
+
+@pytest.mark.parametrize("piece_rows", [70_000, 500_000])
+def test_a_long_track_reaches_python_in_small_chunks_that_continue_each_other(spark, monkeypatch, piece_rows):
+    class Numbering(walking.Walk):
+        inputs, outputs = (), "place bigint, held bigint"
+
+        def walk(self, state, rows):
+            first = np.searchsorted(rows["mmsi"], rows["mmsi"])
+            place = np.arange(len(first)) - first + (first == 0) * (state or 0)
+            return rows | {"place": place, "held": np.full(len(place), len(place))}, int(place[-1]) + 1
+
+    monkeypatch.setattr(walking, "PIECE_ROWS", piece_rows)
+    tracks = spark.range(240_000).selectExpr("id % 2 AS mmsi", "timestamp_seconds(id DIV 2) AS report_time")
+    walked = walking.walk_tracks(tracks, Numbering())
+    right, held = walked.selectExpr("count_if(place = unix_seconds(report_time))", "max(held)").first()
+    assert right == 240_000 and held <= 50_000

@@ -4,27 +4,31 @@ Some rules decide each row from the outcome of the rows before it, which no wind
 walked whole, many at a time. A long track is cut into pieces of bounded size, and all pieces are walked at once from
 a blank state. Each piece is then tried from the states its predecessor ended in, until the states chain up from the
 start of the track. Rules forget their distant past, so this usually takes two or three passes; the result never
-depends on a guess.
+depends on a guess. Spark sorts the rows, and Python sees them a chunk at a time, however long a track or piece is.
 """
 
 import json
 import math
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, groupby, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import lookup_join
 from wakeline.operators.ordering import with_ordinal
 from wakeline.sources.scratch import Generations, materialize
+from wakeline.sources.sizing import repartition_for_sorting
 from wakeline.sources.tables import empty_table
 
 PIECE_ROWS = 500_000
+# The most rows that a rule is given at once. Its working arrays take many times the room of the rows.
+CHUNK_ROWS = 50_000
 
 # What a rule remembers between rows: anything that survives being stored as JSON. A track starts in None.
 State = Any
@@ -60,16 +64,18 @@ def walk_tracks(rows: DataFrame, rule: Walk) -> DataFrame:
     rows = materialize(rows.select("mmsi", F.unix_seconds("report_time").alias("second"), *rule.inputs))
     schema = f"mmsi bigint, second bigint, {rule.outputs}"
     sizes = rows.groupBy("mmsi").count()
-    total, longest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    bundles = max(math.ceil(total / PIECE_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    (longest,) = sizes.agg(F.zeroifnull(F.max("count"))).first()
 
     def whole(tracks: DataFrame) -> DataFrame:
-        bundled = tracks.groupBy(F.pmod(F.xxhash64("mmsi"), F.lit(bundles)))
-        return bundled.applyInArrow(lambda bundle: pa.table(rule.walk(None, _in_order(bundle, rule))[0]), schema)
+        in_order = repartition_for_sorting(tracks, "mmsi").sortWithinPartitions("mmsi", "second", *rule.inputs)
+        return in_order.mapInArrow(lambda batches: _walk_whole(batches, rule), schema)
 
-    def from_entry(piece: pa.Table, entered: pa.Table) -> pa.Table:
-        state = json.loads(entered["entry"][0].as_py()) if entered.num_rows else None
-        return pa.table(rule.walk(state, _in_order(piece, rule))[0])
+    def from_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, entries, chunks in _pieces(batches, rule):
+            state = json.loads(entries[0]) if entries else None
+            for chunk in chunks:
+                output, state = rule.walk(state, chunk)
+                yield pa.record_batch(output)
 
     if longest <= PIECE_ROWS:
         walked = whole(rows)
@@ -77,21 +83,59 @@ def walk_tracks(rows: DataFrame, rule: Walk) -> DataFrame:
         long = materialize(sizes.where(F.col("count") > PIECE_ROWS))
         numbered = with_ordinal(lookup_join(rows, long, ["mmsi"], "left_semi"), ["mmsi"], ["second", *rule.inputs])
         pieces = materialize(numbered.select(*rows.columns, F.floor(F.col("ordinal") / PIECE_ROWS).alias("piece")))
-        walked = _with_entries(pieces, _settle_entries(pieces, rule)).applyInArrow(from_entry, schema)
+        walked = _with_entries(pieces, _settle_entries(pieces, rule), rule).mapInArrow(from_entries, schema)
         walked = walked.union(whole(lookup_join(rows, long, ["mmsi"], "left_anti")))
     return walked.withColumn("second", F.timestamp_seconds("second")).withColumnRenamed("second", "report_time")
 
 
-def _with_entries(pieces: DataFrame, entries: DataFrame) -> PandasCogroupedOps:
-    # The renaming gives the entries columns of their own, although they derive from the pieces.
-    states = entries.select(*_PIECE, "entry").toDF("vessel", "number", "entry")
-    return pieces.groupBy(*_PIECE).cogroup(states.groupBy("vessel", "number"))
+def _chunks(batches: Iterable[pa.RecordBatch], rule: Walk) -> Iterator[Rows]:
+    """The rule's input, regrouped into chunks of ``CHUNK_ROWS`` rows and a shorter last one."""
 
+    def arrays(table: pa.Table) -> Rows:
+        return {name: table[name].to_numpy() for name in ("mmsi", "second", *rule.inputs)}
 
-def _in_order(rows: pa.Table, rule: Walk) -> Rows:
-    columns = {name: rows[name].to_numpy() for name in ("mmsi", "second", *rule.inputs)}
-    order = np.lexsort(list(columns.values())[::-1])
-    return {name: values[order] for name, values in columns.items()}
+    waiting = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        while table.num_rows >= CHUNK_ROWS:
+            yield arrays(table.slice(0, CHUNK_ROWS))
+            table = table.slice(CHUNK_ROWS)
+        waiting = table.to_batches() if table.num_rows else []
+    if waiting:
+        yield arrays(pa.Table.from_batches(waiting))
+
+
+def _walk_whole(batches: Iterator[pa.RecordBatch], rule: Walk) -> Iterator[pa.RecordBatch]:
+    """Walk sorted, whole tracks. A track that goes on in the next chunk takes its state along."""
+    vessel, state = None, None
+    for chunk in _chunks(batches, rule):
+        output, state = rule.walk(state if chunk["mmsi"][0] == vessel else None, chunk)
+        vessel = chunk["mmsi"][-1]
+        yield pa.record_batch(output)
+
+
+def _with_entries(pieces: DataFrame, entries: DataFrame, rule: Walk) -> DataFrame:
+    """Each piece's rows in order within one task, after a row without ``second`` for each of its ``entries``."""
+    headed = pieces.unionByName(entries.select(*_PIECE, "entry"), allowMissingColumns=True)
+    return repartition_for_sorting(headed, *_PIECE).sortWithinPartitions(*_PIECE, "second", *rule.inputs)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], rule: Walk) -> Iterator[tuple[dict, list[str], Iterator[Rows]]]:
+    """Per piece in a task of :func:`_with_entries`: its key, its entry states and the chunks of its rows."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            labels = np.stack([*(batch[name] for name in _PIECE), batch["entry"].is_valid().cast(pa.int64())])
+            cuts = 1 + np.flatnonzero((labels[:, 1:] != labels[:, :-1]).any(axis=0))
+            yield from (batch[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(batch)]))
+
+    for key, piece in groupby(parts(), lambda part: {name: part[name][0].as_py() for name in _PIECE}):
+        entries = []
+        for part in piece:
+            if part["entry"].null_count:
+                yield key, entries, _chunks(chain([part], piece), rule)
+                break
+            entries += part["entry"].to_pylist()
 
 
 def _settle_entries(pieces: DataFrame, rule: Walk) -> DataFrame:
@@ -113,18 +157,17 @@ def _settle_entries(pieces: DataFrame, rule: Walk) -> DataFrame:
 def _try_entries(pieces: DataFrame, wanted: DataFrame, rule: Walk, attempt: int) -> DataFrame:
     """Walk pieces from each of their wanted entry states, keeping only the states they end in."""
 
-    def exits(key: tuple, piece: pa.Table, entered: pa.Table) -> pa.Table:
-        rows = _in_order(piece, rule)
-        common = {"mmsi": key[0].as_py(), "piece": key[1].as_py(), "attempt": attempt}
-        return pa.Table.from_pylist(
-            [
-                common | {"entry": entry, "exit": json.dumps(rule.walk(json.loads(entry), rows)[1])}
-                for entry in entered["entry"].to_pylist()
-            ]
-        )
+    def exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, entries, chunks in _pieces(batches, rule):
+            states = {entry: json.loads(entry) for entry in entries}
+            for chunk in chunks:
+                states = {entry: rule.walk(state, chunk)[1] for entry, state in states.items()}
+            yield pa.RecordBatch.from_pylist(
+                [key | {"entry": entry, "exit": json.dumps(left), "attempt": attempt} for entry, left in states.items()]
+            )
 
     needed = lookup_join(pieces, wanted.select(*_PIECE), _PIECE, "left_semi")
-    return _with_entries(needed, wanted).applyInArrow(exits, _TRIALS)
+    return _with_entries(needed, wanted, rule).mapInArrow(exits, _TRIALS)
 
 
 def _chain(trials: pa.Table, rule: Walk) -> pa.Table:
@@ -133,12 +176,12 @@ def _chain(trials: pa.Table, rule: Walk) -> pa.Table:
     for trial in trials.sort_by([("piece", "ascending"), ("attempt", "descending")]).to_pylist():
         tried[trial["piece"]].append((json.loads(trial["entry"]), json.loads(trial["exit"])))
 
-    chain, untried, state = set(), set(), None
+    links, untried, state = set(), set(), None
     for piece, walks in tried.items():
         left, certain = rule.foresee(state, walks)
         if not certain:
             untried.add((piece, json.dumps(state)))
-        chain.add((piece + 1, json.dumps(left)))
+        links.add((piece + 1, json.dumps(left)))
         state = left
 
     if untried:
@@ -146,4 +189,4 @@ def _chain(trials: pa.Table, rule: Walk) -> pa.Table:
         onward = ((piece + 1, left) for piece in tried if piece + 1 in tried for _, left in tried[piece])
         untried |= {(piece, json.dumps(entry)) for piece, entry in onward if not rule.foresee(entry, tried[piece])[1]}
     common = {"mmsi": trials["mmsi"][0].as_py(), "settled": not untried}
-    return pa.Table.from_pylist([common | {"piece": piece, "entry": entry} for piece, entry in untried or chain])
+    return pa.Table.from_pylist([common | {"piece": piece, "entry": entry} for piece, entry in untried or links])
