@@ -10,7 +10,7 @@ from tests.builders import CENTRE, at, feed, frame, moved, report, tuples
 from tests.comparison import assert_same_rows
 from tests.fleet import MIDNIGHT
 from wakeline import cli
-from wakeline.operators import proximity
+from wakeline.operators import joins, proximity
 from wakeline.operators.vessels import vessel_register
 from wakeline.plans.census import VesselCensus
 from wakeline.plans.encounter_store import EncounterStore
@@ -105,6 +105,25 @@ def test_an_older_correction_arriving_late_never_undoes_a_newer_one(spark, tmp_p
     assert tuples(store.read(), "mmsi", "sog", "correction_id") == [(2, None, 8), (3, 2.0, None), (5, 2.0, 4)]
 
 
+def test_reports_are_shuffled_once_when_stored_and_not_again_by_many_corrections(spark, tmp_path, monkeypatch, capsys):
+    shuffles, write_parquet = [], DataFrameWriter.parquet
+
+    def count_shuffles(writer, *arguments):
+        writer._df.explain()
+        shuffles.append(capsys.readouterr().out.split("Scan")[0].count("Exchange"))
+        write_parquet(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_shuffles)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    seconds = [0, 86_400, 172_800]
+    store = PositionStore(spark, str(tmp_path))
+    store.create(feed(spark, [report(mmsi, second) for mmsi in (1, 2, 2) for second in seconds]))
+    days = store.apply(corrections(spark, *((second, 0, "delete", report(1, second)) for second in seconds)))
+    assert days == [EVE, MORNING, date(2021, 12, 18)]
+    assert tuples(store.read(), "mmsi", "report_time") == [(2, second) for second in seconds]
+    assert shuffles[0] == sum(shuffles) == 1
+
+
 def test_the_register_ignores_how_declarations_are_batched(spark, fleet_dir, tmp_path):
     declarations = read_table(spark, fleet_dir, "static_reports")
     register = VesselRegister(spark, str(tmp_path))

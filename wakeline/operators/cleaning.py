@@ -18,6 +18,7 @@ from wakeline.operators.ordering import time_slice, with_previous
 from wakeline.schemas import ATTRIBUTES, FIX, REPORT_COLUMNS, REPORT_KEY
 from wakeline.settings import Circle, Period, SearchSettings, TrackRules
 from wakeline.sources.scratch import materialize
+from wakeline.sources.sizing import sorting_tasks
 
 STEP_COLUMNS = (
     "prev_timestamp",
@@ -63,6 +64,19 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     return merge_copies(valid_reports(reports))
 
 
+def deduplicate_by_time(reports: DataFrame) -> DataFrame:
+    """The reports that :func:`deduplicate` keeps, each task holding one span of time, from a single shuffle.
+
+    That shuffle does not combine copies on the way, so those of flooding ids are merged before it.
+    """
+    valid, flood = _split_off_floods(reports, ATTRIBUTES)
+    if flood is not None:
+        valid = valid.unionByName(deduplicate(flood).drop("copies"))
+    order, tasks = (*FIX, "mmsi"), sorting_tasks(reports)
+    spans = valid.repartitionByRange(tasks, *order) if tasks else valid.repartitionByRange(*order)
+    return deduplicate(spans).drop("copies")
+
+
 def flooded_slices(reports: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The vessel-hours that hold far more of the valid ``reports`` than one transponder can send."""
     sizes = reports.groupBy(time_slice("report_time").alias("slice"), *scope, "mmsi").count()

@@ -28,6 +28,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.count() <= BROADCAST_ROWS
 
 
+def broadcast_groups(table: DataFrame, column: str) -> list[list]:
+    """The few values of ``column`` in order, in groups whose rows fit a broadcast. A larger value stands alone."""
+    sizes = table.groupBy(column).count().toArrow().to_pydict()
+    groups, room = [], 0
+    for value, rows in sorted(zip(sizes[column], sizes["count"], strict=True)):
+        if rows > room:
+            groups.append([])
+            room = BROADCAST_ROWS
+        groups[-1].append(value)
+        room -= rows
+    return groups
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame | None:
     """The ``keys`` with more than ``shard_rows`` rows and the ``_shards`` that each needs, if there are any."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

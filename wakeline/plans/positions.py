@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from wakeline.functions.clock import utc_date
-from wakeline.operators.cleaning import deduplicate, valid_reports
-from wakeline.operators.joins import lookup_join
+from wakeline.operators.cleaning import deduplicate_by_time, valid_reports
+from wakeline.operators.joins import broadcast_groups, fits_broadcast, lookup_join
 from wakeline.schemas import ATTRIBUTES, REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
-from wakeline.sources.stored import DailyTable, distinct_days
+from wakeline.sources.stored import DailyTable
 
 # Which correction last decided a row. Withdrawn reports stay as tombstones, so that older upserts cannot revive them.
 _DECISION = StructType(
@@ -37,7 +37,9 @@ class PositionStore:
     def create(self, reports: DataFrame) -> None:
         """Start the table afresh from the distinct valid ``reports``."""
         undecided = {field.name: F.lit(None).cast(field.dataType) for field in _DECISION}
-        self._table.create(deduplicate(reports).withColumns(undecided | {"report_date": utc_date("report_time")}))
+        rows = deduplicate_by_time(reports).withColumns(undecided | {"report_date": utc_date("report_time")})
+        # A vessel's consecutive reports are much alike, so files in this order are smaller.
+        self._table.create(rows.sortWithinPartitions("report_date", *REPORT_KEY), arranged=True)
 
     def read(self) -> DataFrame:
         """The current reports, with the ``correction_id`` that decided each, if any, and their ``report_date``."""
@@ -48,16 +50,20 @@ class PositionStore:
         """Merge a batch of corrections, rewriting only the days that it names, and return those days.
 
         Per report the latest issued correction wins, then the greatest id, whether it is in this batch or an
-        earlier one. So batches may come in any order, and any number of times.
+        earlier one. So batches may come in any order, and any number of times. A batch that was stopped may have
+        reached only some of its days, and applying it again finishes it.
         """
         self._table.recover()
         changes = usable_corrections(corrections).withColumns(
             {"withdrawn": F.col("change_type") == "delete", "report_date": utc_date("report_time")}
         )
-        days = distinct_days(changes, "report_date")
-        if not days:
-            return days
+        steps = broadcast_groups(changes, "report_date")
+        for days in steps:
+            self._merge(changes.where(F.col("report_date").isin(days)), days)
+        return [day for days in steps for day in days]
 
+    def _merge(self, changes: DataFrame, days: list[date]) -> None:
+        """Rewrite ``days``. If their ``changes`` fit a broadcast, the untouched reports are never shuffled."""
         stored = self._table.read(days)
         was_corrected = F.col("correction_id").isNotNull()
         decided = (
@@ -69,5 +75,6 @@ class PositionStore:
         )
         named = changes.select(*REPORT_KEY).distinct()
         untouched = lookup_join(stored.where(~was_corrected), named, REPORT_KEY, "left_anti")
-        self._table.replace_days(untouched.unionByName(decided), days)
+        merged = untouched.unionByName(decided.hint("rebalance", "report_date"))
+        self._table.replace_days(merged, days, arranged=fits_broadcast(named))
         return days

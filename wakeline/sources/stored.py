@@ -13,11 +13,19 @@ from pyspark.sql.types import DateType, StructField, StructType
 from wakeline.sources.files import FileSystem
 from wakeline.sources.tables import empty_table, read_stored
 
+_COMPRESSION = "zstd"
 
-def write_partitioned(rows: DataFrame, folder: str, *columns: str, keep_other_partitions: bool = False) -> None:
-    """Replace a table, or only the partitions in ``rows``. Busy partitions are split and quiet ones merged."""
+
+def write_partitioned(
+    rows: DataFrame, folder: str, *columns: str, keep_other_partitions: bool = False, arranged: bool = False
+) -> None:
+    """Replace a table, or only the partitions in ``rows``. Busy partitions are split and quiet ones merged.
+
+    That takes a shuffle, unless the rows are already ``arranged``: balanced, and with few partitions in each task.
+    """
     FileSystem(rows.sparkSession, folder).require_replaceable(folder, f"{columns[0]}=")
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
+    balanced = rows if arranged else rows.hint("rebalance", *columns)
+    writer = balanced.write.partitionBy(*columns).mode("overwrite").option("compression", _COMPRESSION)
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static").parquet(folder)
 
 
@@ -42,11 +50,11 @@ class DailyTable:
         rows = read_stored(self.spark, self.folder, self.schema)
         return rows if days is None else rows.where(F.col(self.day).isin(list(days)))
 
-    def create(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        write_partitioned(rows.select(*self.schema.names), self.folder, self.day)
+    def create(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Make ``rows`` the whole table. See :func:`write_partitioned` for ``arranged``."""
+        write_partitioned(rows.select(*self.schema.names), self.folder, self.day, arranged=arranged)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date], arranged: bool = False) -> None:
         """Make ``rows`` the content of ``days``, emptying those without rows and leaving other days alone.
 
         ``rows`` may be computed from this table. They are staged in full first, so that a stop while the days are
@@ -54,7 +62,7 @@ class DailyTable:
         """
         self.recover()
         wanted = rows.where(F.col(self.day).isin(list(days))).select(*self.schema.names)
-        write_partitioned(wanted, self._staged, self.day)
+        write_partitioned(wanted, self._staged, self.day, arranged=arranged)
         for day in days:
             self._files.make_folder(f"{self._staged}/{self.day}={day}")
         self._files.touch(f"{self._staged}/_PENDING")
@@ -70,7 +78,8 @@ class DailyTable:
             self._files.move(f"{self._staged}/{name}", f"{self.folder}/{name}")
         if replaced:
             staged = read_stored(self.spark, self._staged, self.schema)
-            staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite", self.day)
+            writer = staged.write.options(partitionOverwriteMode="dynamic", compression=_COMPRESSION)
+            writer.parquet(self.folder, "overwrite", self.day)
             for name in replaced:
                 if not self._files.names_in(f"{self._staged}/{name}"):
                     staged.drop(self.day).limit(0).write.parquet(f"{self.folder}/{name}", "overwrite")
