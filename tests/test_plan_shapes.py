@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from wakeline.operators import support
 from wakeline.queries import encounters, incidents, nearness, search, tracks, traffic
 from wakeline.queries.inputs import position_reports
@@ -53,6 +54,14 @@ def test_a_larger_feed_is_cut_into_voyages_by_more_tasks_in_one_shuffle(spark, f
     assert re.findall(r"(\d+)\), (REPARTITION\w+)", main_branch) == [(str(tasks), "REPARTITION_BY_NUM")]
 
 
+def test_stops_in_a_large_feed_are_found_by_many_tasks_with_the_same_result(spark, fleet_dir, plan_of, monkeypatch):
+    expected = traffic.vessel_stops(spark, fleet_dir).toArrow()
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.stored_bytes(position_reports(spark, fleet_dir)) / 32)
+    main_branch = plan_of(traffic.vessel_stops).split("FileScan")[0]
+    assert re.findall(r"(\d+)\), (REPARTITION\w+)", main_branch) == [("32", "REPARTITION_BY_NUM")]
+    assert_same_rows(traffic.vessel_stops(spark, fleet_dir), expected)
+
+
 def test_pairs_come_from_one_equi_join(plan_of):
     plan = plan_of(search.proximity_join)
     assert re.findall(r"\w*Join\b", plan) == ["SortMergeJoin"] and plan.count("Exchange") == 2
