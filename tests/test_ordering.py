@@ -1,6 +1,7 @@
 """The sliced operators must give what one plain pass over each key's rows gives."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, in_order, tuples
 from wakeline.operators import ordering
+from wakeline.sources import sizing
+from wakeline.sources.scratch import materialize
 
 SCHEMA = "key bigint, time timestamp, value bigint"
 TO_FULL_HOUR = 2097
@@ -112,6 +115,17 @@ def test_runs_are_stitched_across_slices(spark, max_gap, by_value):
     assert tuples(runs, "key", "start_time", "end_time", "rows", "next_start_time") == expected
 
 
+@pytest.mark.parametrize("tasks", [16, 64])
+def test_no_task_stitches_much_more_than_its_share_if_every_row_is_a_run(spark, monkeypatch, tasks):
+    rows = [(key, 600 * step, step % 2) for key in range(1000) for step in range(12)]
+    stored = materialize(table(spark, rows))
+    monkeypatch.setattr(sizing, "SUMMARY_TASK_BYTES", sizing.stored_bytes(stored) / tasks)
+    runs = ordering.collapse_runs(stored, ["key"], "time", None, {}, ["value"])
+    found = tuples(runs.select("key", "start_time", "value", F.spark_partition_id().alias("task")))
+    assert [run[:3] for run in found] == rows
+    assert max(Counter(run[3] for run in found).values()) < 2 * len(rows) / tasks
+
+
 def test_each_row_learns_when_its_run_started(spark):
     rows = timeline(10)
     expected = [(*row, run[0][1]) for track in tracks(rows) for run in plain_runs(track, 1800, False) for row in run]

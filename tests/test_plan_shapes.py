@@ -62,6 +62,19 @@ def test_stops_in_a_large_feed_are_found_by_many_tasks_with_the_same_result(spar
     assert_same_rows(traffic.vessel_stops(spark, fleet_dir), expected)
 
 
+@pytest.mark.parametrize("query", [traffic.vessel_stops, traffic.port_calls, traffic.voyage_segments])
+def test_the_hours_of_a_large_feed_are_connected_by_many_tasks(spark, fleet_dir, plan_of, monkeypatch, query):
+    expected, shuffles = query(spark, fleet_dir).toArrow(), plan_of(query).count("Exchange")
+    stored = sizing.stored_bytes(position_reports(spark, fleet_dir))
+    monkeypatch.setattr(sizing, "TASK_BYTES", stored / 24)
+    monkeypatch.setattr(sizing, "SUMMARY_TASK_BYTES", stored / 12)
+    plan = plan_of(query)
+    sized = re.findall(r"hashpartitioning\((\w+).*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert set(sized) == {("FLOOR", "32"), ("mmsi", "16"), ("_lane", "16")}
+    assert plan.count("Exchange") == shuffles
+    assert_same_rows(query(spark, fleet_dir), expected)
+
+
 def test_pairs_come_from_one_equi_join(plan_of):
     plan = plan_of(search.proximity_join)
     assert re.findall(r"\w*Join\b", plan) == ["SortMergeJoin"] and plan.count("Exchange") == 2

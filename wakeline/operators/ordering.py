@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import elapsed_seconds, time_bucket
 from wakeline.functions.columns import Operand, as_column, cells_between
 from wakeline.sources.scratch import materialize
-from wakeline.sources.sizing import repartition_for_sorting
+from wakeline.sources.sizing import repartition_for_sorting, spread_summary
 
 SLICE_SECONDS = 3600
 
@@ -50,7 +50,7 @@ def _inheritance(rows: DataFrame, keys: Sequence[str], number: Column, value: Co
     """Per key and slice, the greatest ``value`` of the latest earlier slice that has one."""
     lasts = rows.groupBy(number.alias("_slice"), *keys).agg(F.max(value).alias("_last"))
     inherited = F.last("_last", ignorenulls=True).over(_earlier_slices(keys))
-    return lasts.select("_slice", *keys, inherited.alias("_inherited"))
+    return spread_summary(lasts, keys, rows).select("_slice", *keys, inherited.alias("_inherited"))
 
 
 def with_previous(
@@ -181,7 +181,8 @@ def collapse_runs(
     ``end_time``, the ``totals``, and ``next_start_time``, which is null for a key's last run.
 
     Runs are first formed inside each slice. Only a slice's first and last run can go on elsewhere, so only
-    those two join the key's common lane; the others stay in a lane of their slice.
+    those two join the key's common lane; the others stay in a lane of their slice. Sparse or wavering rows make
+    nearly a run each, so the lanes too get more tasks for a larger input.
     """
     merged = [
         F.min("start_time").alias("start_time"),
@@ -206,7 +207,8 @@ def collapse_runs(
         .agg(*merged, F.min_by("_max_gap", "start_time").alias("_max_gap"))
         .withColumn("_lane", F.when(is_enclosed, F.col("_slice")))
     )
-    runs = _number_runs(fragments, ["_lane", *keys], same).groupBy("_lane", *keys, "_run", *same).agg(*merged)
+    lane = ["_lane", *keys]
+    runs = _number_runs(spread_summary(fragments, lane, rows), lane, same).groupBy(*lane, "_run", *same).agg(*merged)
     return runs.drop("_lane", "_run")
 
 

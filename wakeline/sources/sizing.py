@@ -1,6 +1,7 @@
 """Shuffles whose number of tasks follows the size of the input."""
 
 import math
+from collections.abc import Sequence
 from itertools import groupby
 from urllib.parse import unquote, urlsplit
 
@@ -10,6 +11,8 @@ from wakeline.sources.files import FileSystem
 
 # Stored bytes for each task that sorts: about half a million reports, which take many times that room in memory.
 TASK_BYTES = 16 << 20
+# The same for a task that sorts a summary: at worst a row per report, but held by half as many sorts.
+SUMMARY_TASK_BYTES = 32 << 20
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -28,9 +31,13 @@ def sorting_tasks(rows: DataFrame) -> int | None:
     a task. The number goes up by doubling, so that a small table joined in between two operators hardly ever
     changes it and they can still share a shuffle.
     """
+    return _tasks(rows, TASK_BYTES)
+
+
+def _tasks(rows: DataFrame, task_bytes: int) -> int | None:
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = math.ceil(stored_bytes(rows) / TASK_BYTES)
+    needed = math.ceil(stored_bytes(rows) / task_bytes)
     if needed <= min(configured, spark.sparkContext.defaultParallelism):
         return None
     return max(configured, 1 << (needed - 1).bit_length())
@@ -40,3 +47,12 @@ def repartition_for_sorting(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition ``rows`` by ``keys``, so that a larger input makes more tasks and not larger ones."""
     tasks = sorting_tasks(rows)
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def spread_summary(summary: DataFrame, keys: Sequence[str], source: DataFrame) -> DataFrame:
+    """Prepare a ``summary`` of ``source`` for a window over ``keys``, with more tasks for a larger source.
+
+    This takes the place of the window's own shuffle, which is left to Spark if the source is small.
+    """
+    tasks = _tasks(source, SUMMARY_TASK_BYTES)
+    return summary.repartition(tasks, *keys) if tasks else summary
